@@ -1,11 +1,12 @@
 """Rankings. Every ``order`` must break all ties, so that ranks are repeatable."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.operators.sequences import with_running_sum
+
 _MAX_RANGES = 256
 _SAMPLES_PER_RANGE = 50
 
@@ -54,43 +55,48 @@ def top_at_each_step(
     return top_per_group(contenders, ["at"], order, limit)
 
 
-def range_boundaries(keys: DataFrame, key: str, keys_per_range: int) -> list:
-    """Values that cut the distinct keys into ranges of about ``keys_per_range``; none if they fit.
+def sampled_ranges(sample_of: DataFrame, order: Sequence[Column], ranges: int) -> Column:
+    """An expression that cuts the ascending ``order`` into numbered ranges of about equal size.
 
-    They come from a sample of bounded size, and affect only how evenly work is spread.
+    The cuts come from a sample of bounded size, which affects only how evenly work is spread.
+    ``order`` must consist of numbers and text.
     """
-    distinct_keys = keys.agg(F.approx_count_distinct(key)).first()[0]
-    ranges = min(math.ceil(distinct_keys / keys_per_range), _MAX_RANGES)
-    if ranges <= 1:
-        return []
-    shuffled = keys.select(key).distinct().orderBy(F.xxhash64(key))
-    sample = sorted(row[key] for row in shuffled.take(ranges * _SAMPLES_PER_RANGE))
-    return sorted({sample[len(sample) * cut // ranges] for cut in range(1, ranges)})
-
-
-def _range_number(key: str, boundaries: Sequence, skipped: int = 0) -> Column:
-    """How many of the sorted ``boundaries`` are not above ``key``, by binary search."""
-    if not boundaries:
-        return F.lit(skipped)
-    middle = len(boundaries) // 2
-    lower = _range_number(key, boundaries[:middle], skipped)
-    upper = _range_number(key, boundaries[middle + 1 :], skipped + middle + 1)
-    return F.when(F.col(key) < boundaries[middle], lower).otherwise(upper)
-
-
-def rank_all(rows: DataFrame, group: str, score: str, key: str, boundaries: Sequence) -> DataFrame:
-    """Add every row's ``rank`` in its group, by ``score`` descending and then by ``key``.
-
-    With ``boundaries`` no task sorts a whole group. Rows are numbered within bands of one score and
-    one range of keys, and shifted by the sizes of the bands ahead. ``rows`` is then read twice.
+    ranges = min(ranges, _MAX_RANGES)
+    key = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(order)])
+    keys = sample_of.select(key.alias("key"))
+    shuffled = keys.orderBy(F.xxhash64("key")).take(ranges * _SAMPLES_PER_RANGE)
+    sample = sorted(row.key for row in shuffled)
+    cuts = sample[:: max(1, len(sample) // ranges)][1:]
+
+    def binary_search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        cut = F.struct(*map(F.lit, cuts[middle])).cast(keys.schema["key"].dataType)
+        return F.when(key < cut, binary_search(low, middle)).otherwise(binary_search(middle + 1, high))
+
+    return binary_search(0, len(cuts))
+
+
+def rank_overall(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add every row's ``rank`` in the ascending ``order``, sorting in parallel. Reads twice."""
+    ranges = sampled_ranges(rows, order, rows.sparkSession.sparkContext.defaultParallelism)
+    return with_running_sum(rows, [], order, F.lit(1), "rank", part=ranges)
+
+
+def rank_in_groups(
+    rows: DataFrame, group: str, order: Sequence[Column], ranges: Column | None = None
+) -> DataFrame:
+    """Add every row's ``rank`` in the ascending ``order`` of its group.
+
+    With ``ranges`` from ``sampled_ranges`` no task sorts a whole group. Rows are numbered within
+    their range and shifted by the sizes of the ranges ahead, for which ``rows`` is read twice.
     """
-    if not boundaries:
-        whole_group = Window.partitionBy(group).orderBy(F.desc(score), key)
-        return rows.withColumn("rank", F.row_number().over(whole_group))
-    band = [group, score, "_range"]
-    banded = rows.withColumn("_range", _range_number(key, boundaries))
-    band_order = Window.partitionBy(group).orderBy(F.desc(score), "_range")
-    ahead = F.sum("count").over(band_order) - F.col("count")
+    if ranges is None:
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    band = [group, "_range"]
+    banded = rows.withColumn("_range", ranges)
+    ahead = F.sum("count").over(Window.partitionBy(group).orderBy("_range")) - F.col("count")
     offsets = banded.groupBy(*band).count().select(*band, ahead.alias("_ahead"))
-    rank = F.col("_ahead") + F.row_number().over(Window.partitionBy(*band).orderBy(key))
+    rank = F.col("_ahead") + F.row_number().over(Window.partitionBy(*band).orderBy(*order))
     return banded.join(offsets, band).select(*rows.columns, rank.cast("int").alias("rank"))

@@ -5,7 +5,15 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.clock import HOUR, from_seconds, hour_label, interval_start
+from logweir.functions.clock import (
+    HOUR,
+    MICROS,
+    epoch_micros,
+    from_micros,
+    from_seconds,
+    hour_label,
+    interval_start,
+)
 
 
 def steps(rows: DataFrame, second: Column | str, step: int) -> range:
@@ -27,3 +35,9 @@ def hourly_loads(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     for start, name in sorted(hours.collect()):
         since, until = from_seconds(F.lit(start)), from_seconds(F.lit(start + HOUR))
         yield name, rows.where((F.col("ts") >= since) & (F.col("ts") < until))
+
+
+def holdout_start(rows: DataFrame, seconds: int, time: str = "ts") -> Column:
+    """The time ``seconds`` before the table's last. Models learn from what lies before it."""
+    last = rows.agg(epoch_micros(F.max(time))).first()[0] or 0
+    return from_micros(F.lit(last - seconds * MICROS))

@@ -8,7 +8,7 @@ their number and their first few clicks. A session has the same layout as a piec
 same step for a stored log and for a live table that new hits are added to.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 
 from logweir.functions.clock import floor_to, interval_end
 from logweir.operators.ranking import top_per_group
+from logweir.operators.sequences import with_sessions
 from logweir.sources import access_log
 from logweir.sources.tables import ACCESS_LINES, LINE_ORDER
 
+SESSION = ("ip", "session_start")
 PIECES = (
     "ip string, first_ts timestamp_ntz, last_ts timestamp_ntz, visits bigint, "
     "clicks array<struct<ts: timestamp_ntz, seq: bigint, url: string>>"
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class SessionRules:
     """A hit counts at its *tick*, the end of its ``tick_seconds`` interval.
 
@@ -50,6 +52,17 @@ class SessionRules:
 DEFAULT_RULES = SessionRules()
 
 
+def in_sessions(
+    rows: DataFrame,
+    rules: SessionRules,
+    counters: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Assign typed lines to the sessions of their address, as in ``with_sessions``."""
+    tick = rules.tick()
+    return with_sessions(rows, "ip", LINE_ORDER, tick, rules.idle_seconds, counters, latest, tick)
+
+
 def clickstream() -> Column:
     """The URLs of a piece's ``clicks``, joined by spaces."""
     return F.array_join("clicks.url", " ").alias("clickstream")

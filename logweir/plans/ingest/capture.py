@@ -19,6 +19,7 @@ from logweir.sources.tables import (
     by_feed,
 )
 from logweir.storage.scratch import scratch_folder
+from logweir.streaming.console import PREVIEW_ROWS
 from logweir.streaming.feeds import Feed, ParquetFeed, Until
 from logweir.streaming.output import Output
 from logweir.streaming.supervise import keep_running
@@ -30,6 +31,12 @@ def start_capture(source: Feed, output: Output, *, trigger_seconds: int = 1) ->
     return output.start_table(rows, source.trigger(trigger_seconds), ARRIVAL_HOUR)
 
 
+def start_viewer(source: Feed, output: Output, *, trigger_seconds: int = 1) -> StreamingQuery:
+    """Print the first raw rows of each trigger, to see what a feed delivers."""
+    writer = source.rows().writeStream.format("console").options(numRows=PREVIEW_ROWS, truncate=False)
+    return output.start(writer, source.trigger(trigger_seconds))
+
+
 def capture(source: Feed, output: Output) -> None:
     """Capture a feed until it ends, resuming from the checkpoint whenever the connection fails."""
     keep_running(lambda: start_capture(source, output))

@@ -7,11 +7,12 @@ from logweir.functions.measures import sums
 from logweir.operators.skew import with_group_totals
 from logweir.plans.addresses.sessions import (
     DEFAULT_RULES,
+    SESSION,
     SessionRules,
+    in_sessions,
     merge_pieces,
     session_pieces,
 )
-from logweir.plans.navigation.moves import SESSION, in_sessions
 from logweir.sources.access_log import clicks
 from logweir.sources.tables import ACCESS_LINES
 from logweir.storage.scratch import materialize

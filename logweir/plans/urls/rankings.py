@@ -1,11 +1,18 @@
 """URL rankings by arrival time. Unreadable lines count as one URL, so a broken feed shows up."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.clock import duration, from_seconds
-from logweir.operators.ranking import range_boundaries, rank_all, top_at_each_step, top_per_group
+from logweir.operators.ranking import (
+    rank_in_groups,
+    sampled_ranges,
+    top_at_each_step,
+    top_per_group,
+)
 from logweir.operators.windows import each_window, sliding_runs, tumbling_counts
 from logweir.sources.access_log import hits
 from logweir.sources.tables import ACCESS_LINES
@@ -18,6 +25,11 @@ from logweir.streaming.windows import SlidingCounts
 URL_RANKING = "window_end timestamp_ntz, rank int, url string, visits bigint"
 
 
+def _leaders(runs: DataFrame, top: int, slide_seconds: int) -> DataFrame:
+    leaders = top_at_each_step(runs, [F.desc("visits"), "url"], top, slide_seconds)
+    return leaders.select(from_seconds("at").alias("window_end"), "rank", "url", "visits")
+
+
 def start_top_urls(
     source: Feed,
     output: Output,
@@ -34,8 +46,7 @@ def start_top_urls(
     """
 
     def rank(runs: DataFrame, trigger_id: int) -> None:
-        leaders = top_at_each_step(runs, [F.desc("visits"), "url"], top, slide_seconds)
-        ranking = leaders.select(from_seconds("at").alias("window_end"), "rank", "url", "visits")
+        ranking = _leaders(runs, top, slide_seconds)
         output.report(ranking, trigger_id, "top URLs", ["rank"], limit=top)
 
     counts = SlidingCounts(
@@ -45,6 +56,14 @@ def start_top_urls(
     return counts.start_incremental(output, trigger, rank, idle_keys=top if keep_zero else 0)
 
 
+def top_urls(
+    lines: DataFrame, window_seconds: int = 600, slide_seconds: int = 10, top: int = 10
+) -> DataFrame:
+    """The rows of the live ranking for a stored log, without ever listing a whole window."""
+    runs = sliding_runs(hits(lines), ["url"], {"visits": F.count("*")}, window_seconds, slide_seconds)
+    return _leaders(runs, top, slide_seconds)
+
+
 def rank_urls(
     lines: DataFrame,
     window_seconds: int = 600,
@@ -55,8 +74,10 @@ def rank_urls(
     visits = {"visits": F.count("*")}
     runs = sliding_runs(hits(lines), ["url"], visits, window_seconds, slide_seconds)
     runs = materialize(runs, "url-runs")
-    boundaries = range_boundaries(runs, "url", urls_per_task)
-    ranked = rank_all(each_window(runs, slide_seconds), "window_end", "visits", "url", boundaries)
+    order = [-F.col("visits"), F.col("url")]
+    tasks = math.ceil(runs.agg(F.approx_count_distinct("url")).first()[0] / urls_per_task)
+    ranges = sampled_ranges(runs, order, tasks) if tasks > 1 else None
+    ranked = rank_in_groups(each_window(runs, slide_seconds), "window_end", order, ranges)
     return ranked.select("window_end", "rank", "url", "visits")
 
 
@@ -85,6 +106,11 @@ def top_urls_keep_zero_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(spark, data_dir, start_top_urls, ACCESS_LINES, keep_zero=True).read(URL_RANKING)
 
 
+def top_urls_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the ten-minute top ten, rebuilt from the stored log as a batch job."""
+    return top_urls(ACCESS_LINES.read(spark, data_dir))
+
+
 def url_counts_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """All URLs of the stored log, ranked in each ten-minute window that slides by ten seconds."""
     return rank_urls(ACCESS_LINES.read(spark, data_dir))

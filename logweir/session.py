@@ -60,6 +60,15 @@ def streaming_settings(spark: SparkSession) -> dict[str, str]:
     return {**_STREAMING, **_LOCAL_STREAMING, "spark.sql.shuffle.partitions": cores}
 
 
+def many_small_files(spark: SparkSession) -> dict[str, str]:
+    """Defaults for watching a folder of tiny files, which would otherwise get a task each."""
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+
+
 def ship_with_tasks() -> None:
     """Send this package's functions along with their tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

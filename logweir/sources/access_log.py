@@ -9,6 +9,9 @@ from logweir.functions.text import evaluated_once, split_fields
 # The label under which unreadable lines and requests are counted.
 INVALID = "InvalidLogFound"
 
+# What a server logs for a missing account, size or referer.
+NO_VALUE = "-"
+
 # The combined log format, and the names of its nine groups.
 LINE_PATTERN = (
     r"(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) \[(.+?)\] "

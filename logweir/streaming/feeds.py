@@ -44,8 +44,8 @@ class Feed(ABC):
     """A stream of raw rows with their arrival time ``ts``.
 
     A window closes once the feed's clock is ``lateness_seconds`` past its end; rows that come later
-    still are dropped. The clock is the greatest ``ts`` so far. With ``wall_clock`` it also follows
-    real time, so that a silent feed keeps reporting.
+    still are dropped. The clock is the greatest ``ts`` so far. With ``wall_clock``, a job that
+    runs until stopped also goes by real time, so that a silent feed keeps reporting.
     """
 
     spark: SparkSession = field(repr=False)
@@ -92,8 +92,10 @@ class Feed(ABC):
         return {"availableNow": True}
 
     def _heartbeat_time(self, run_on_seconds: int | None) -> Column:
+        if self.until is Until.STOPPED and self.wall_clock:
+            return from_instant(F.current_timestamp())
         if self.until is not Until.DRAINED:
-            return from_instant(F.current_timestamp()) if self.wall_clock else from_micros(F.lit(0))
+            return from_micros(F.lit(0))
         if run_on_seconds is None:
             return F.expr(_END_OF_TIME)
         last_row = self.stored().agg(epoch_micros(F.max("ts"))).first()[0] or 0
@@ -162,6 +164,8 @@ class TextFolderFeed(Feed):
     """
 
     path: str
+    _: KW_ONLY
+    wall_clock: bool = True
 
     def _load(self, reader):
         file = F.col("_metadata")
