@@ -1,7 +1,7 @@
 """Route templates such as ``/p/*/*`` or ``/search?q=*``, learnt from the URLs themselves.
 
-Query values and numbers are always variable. The rest is learnt one path level at a time, from the
-values that follow each template learnt so far:
+Query values and numbers are always variable, and a trailing slash makes no new route. The rest is
+learnt one path level at a time, from the values that follow each template learnt so far:
 
 * if visits are spread over many values, like product names, the whole position is variable;
 * otherwise its common values are routes of their own, and a long tail of rare ones is pooled.
@@ -28,8 +28,8 @@ def _wildcard(segment: Column) -> Column:
 
 
 def _segments() -> Column:
-    path = F.split(F.substring_index("url", "?", 1), "/")
-    return F.transform(path, lambda part: F.regexp_replace(part, _IDENTIFIER, "*$1"))
+    path = F.regexp_replace(F.substring_index("url", "?", 1), r"(?<=.)/\z", "")
+    return F.transform(F.split(path, "/"), lambda part: F.regexp_replace(part, _IDENTIFIER, "*$1"))
 
 
 def _query_template() -> Column:

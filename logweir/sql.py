@@ -15,6 +15,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_files())
+
+
 def _with_dependencies(name: str, files: dict[str, Path]) -> dict[str, str]:
     """The text of a statement, after that of every statement it builds on."""
     text = files[name].read_text(encoding="utf-8")

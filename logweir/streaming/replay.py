@@ -17,7 +17,8 @@ from logweir.streaming.feeds import ParquetFeed, Until
 from logweir.streaming.output import Output
 from logweir.streaming.supervise import finish
 
-# How much compressed input one core takes on per trigger.
+# The Spark setting for how much compressed input one trigger takes on, and its default per core.
+BYTES_PER_TRIGGER = "spark.logweir.replay.bytesPerTrigger"
 _BYTES_PER_CORE = 64 * 2**20
 
 # Takes one feed per table and then the output.
@@ -42,12 +43,7 @@ def _in_arrival_order(
     return ordered.path
 
 
-def replay(
-    start: StartJob,
-    schemas: Mapping[str, str],
-    output: Output,
-    bytes_per_trigger: int | None = None,
-) -> None:
+def replay(start: StartJob, schemas: Mapping[str, str], output: Output) -> None:
     """Run a job over whole Parquet tables, given as ``{path: schema}``, and close all its windows.
 
     No row is late, in whatever order the tables are stored. Tables that fit into one trigger are
@@ -56,7 +52,7 @@ def replay(
     """
     spark = output.spark
     cores = spark.sparkContext.defaultParallelism
-    budget = bytes_per_trigger or cores * _BYTES_PER_CORE
+    budget = int(spark.conf.get(BYTES_PER_TRIGGER, None) or cores * _BYTES_PER_CORE)
     sizes = {path: files.total_bytes(spark, path) for path in schemas}
 
     def run(tables: Mapping[str, str], until: Until) -> None:

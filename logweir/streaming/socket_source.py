@@ -33,6 +33,7 @@ class LineReader(SimpleDataSourceStreamReader):
     def connect(self) -> socket.socket:
         connection = socket.create_connection(self._address, timeout=_CONNECT_SECONDS)
         connection.setsockopt(socket.SOL_SOCKET, socket.SO_KEEPALIVE, 1)
+        connection.setblocking(False)
         return connection
 
     def initialOffset(self) -> dict:
@@ -55,7 +56,6 @@ class LineReader(SimpleDataSourceStreamReader):
         try:
             if self._connection is None:
                 self._connection = self.connect()
-                self._connection.setblocking(False)
             deadline = time.monotonic() + _READ_SECONDS
             while time.monotonic() < deadline:
                 chunk = self._connection.recv(_CHUNK_BYTES)
