@@ -20,10 +20,12 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineMod
     even if the examples hold only one outcome, or none.
     """
     labelled = examples.select(*features, F.col(label).cast("double").alias("label"))
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(labelled.unionByName(prior, True))
+    prior = examples.sparkSession.range(2, numPartitions=1).toDF("label")
+    stages = [
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
+        LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4),
+    ]
+    return Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True))
 
 
 def with_score(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -93,7 +93,8 @@ def overlaps(
 
     entries = catalogue.select("block", "slot", F.struct("item", "size").alias("entry"))
     for side in "ab":
-        cells = cells.join(_suffixed(entries, side, *entries.columns), [f"block_{side}", f"slot_{side}"])
+        place = [f"block_{side}", f"slot_{side}"]
+        cells = cells.join(_suffixed(entries, side, *entries.columns), place)
     first, second = F.least("entry_a", "entry_b"), F.greatest("entry_a", "entry_b")
     return cells.select(
         first["item"].alias("item_a"),

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Nodes and edges stay distributed; only a few numbers are collected."""
+"""Iterative graph algorithms. Only a few numbers per iteration are ever collected."""
 
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, count
@@ -76,7 +76,7 @@ def _own(name: str) -> Column:
 
 
 def breadth_first_depths(graph: Graph, is_root: Column) -> DataFrame:
-    """Add ``depth``, the least number of edges from a root to each node; null if there is no way."""
+    """Add ``depth``, the least number of edges from a root to each node, if there is a way."""
     state = graph.nodes.select("id", "shards", F.when(is_root, 0).alias("depth"))
     iterations = Iterations("depths")
     for explored in count(0, _SEARCH_STEPS):
@@ -125,7 +125,7 @@ def solve_flow(graph: Graph, base: Column, tolerance: float, max_steps: int = 5_
         state, measured = iterations.advance(state, change=F.max(F.abs(changes[-1])), **products)
         if (measured["change"] or 0) <= tolerance:
             return graph.named(state, values[-1].alias("value"))
-        weights = _extrapolation_weights({pair: measured[name] for pair, name in zip(pairs, products)})
+        weights = _extrapolation_weights(dict(zip(pairs, map(measured.get, products))))
         mix = sum(float(weight) * value for weight, value in zip(weights, values[1:]))
         state = state.select(*constants, F.when(mix > 0, mix).otherwise(values[-1]).alias("x0"))
     raise NotConverged(f"values still change by more than {tolerance} after {max_steps} steps")
@@ -158,6 +158,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for earlier in reversed(merges):
         merged_on = earlier.join(components.toDF("component", "final"), "component", "left")
-        final = F.coalesce("final", "component").alias("component")
-        components = materialize(merged_on.select("node", final), "components")
-    return components
+        components = merged_on.select("node", F.coalesce("final", "component").alias("component"))
+    return materialize(components, "components")

@@ -35,10 +35,9 @@ def values_at_positions(
 
     reached = F.sum("count").over(Window.partitionBy(key, "bin").orderBy(value))
     candidates = binned.join(bins.where(holds_one), [key, "bin"]).withColumn("reached", reached)
-    first_position = F.col("reached") - F.col("count") + 1
-    return candidates.groupBy(key).agg(
-        *[
-            F.max(F.when(offset.between(first_position, F.col("reached")), F.col(value))).alias(name)
-            for name, offset in wanted.items()
-        ]
-    )
+    occupied = (F.col("reached") - F.col("count") + 1, F.col("reached"))
+    found = [
+        F.max(F.when(offset.between(*occupied), F.col(value))).alias(name)
+        for name, offset in wanted.items()
+    ]
+    return candidates.groupBy(key).agg(*found)

@@ -73,7 +73,8 @@ def sampled_ranges(sample_of: DataFrame, order: Sequence[Column], ranges: int) -
             return F.lit(low)
         middle = (low + high) // 2
         cut = F.struct(*map(F.lit, cuts[middle])).cast(keys.schema["key"].dataType)
-        return F.when(key < cut, binary_search(low, middle)).otherwise(binary_search(middle + 1, high))
+        below, from_cut = binary_search(low, middle), binary_search(middle + 1, high)
+        return F.when(key < cut, below).otherwise(from_cut)
 
     return binary_search(0, len(cuts))
 
@@ -93,7 +94,8 @@ def rank_in_groups(
     their range and shifted by the sizes of the ranges ahead, for which ``rows`` is read twice.
     """
     if ranges is None:
-        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+        whole_group = Window.partitionBy(group).orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(whole_group))
     band = [group, "_range"]
     banded = rows.withColumn("_range", ranges)
     ahead = F.sum("count").over(Window.partitionBy(group).orderBy("_range")) - F.col("count")

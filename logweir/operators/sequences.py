@@ -56,7 +56,7 @@ def with_previous(
     columns: Sequence[str],
     part: Column | None = None,
 ) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first."""
+    """Add ``previous``: a struct of ``columns`` from the key's preceding row, if any."""
     return _with_neighbour(rows, keys, order, part, "previous", F.lag(F.struct(*columns)))
 
 
@@ -67,7 +67,7 @@ def with_next(
     columns: Sequence[str],
     part: Column | None = None,
 ) -> DataFrame:
-    """Add ``next``: a struct of ``columns`` from the key's following row, null for its last."""
+    """Add ``next``: a struct of ``columns`` from the key's following row, if any."""
     return _with_neighbour(rows, keys, order, part, "next", F.lead(F.struct(*columns)))
 
 

@@ -59,6 +59,12 @@ def runs(changes: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> Da
     return summed.where(~F.col("stop").eqNullSafe(F.col("start")))
 
 
+def closed_at(all_runs: DataFrame, stop: int) -> DataFrame:
+    """End each key's last run at ``stop``."""
+    closed = all_runs.withColumn("stop", F.coalesce("stop", F.lit(stop)))
+    return closed.where(F.col("start") < F.col("stop"))
+
+
 def any_positive(counters: Sequence[str]) -> Column:
     """Whether a run or window counted anything."""
     return reduce(or_, [F.col(name) > 0 for name in counters])
@@ -73,14 +79,25 @@ def each_window(closed_runs: DataFrame, slide: int) -> DataFrame:
 
 
 def sliding_runs(
-    rows: DataFrame, keys: Sequence[str], counters: Mapping[str, Column], length: int, slide: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    counters: Mapping[str, Column],
+    length: int,
+    slide: int,
+    zeros_until: int | None = None,
 ) -> DataFrame:
-    """The runs of sliding windows in which a key's ``counters`` are not all zero."""
+    """The runs of sliding windows in which a key's ``counters`` are not all zero.
+
+    With ``zeros_until``, a key that has left stays on at zero in the windows that end before then.
+    """
     entering = change("enters", {name: F.col(name) for name in counters})
     leaving = change("leaves", {name: -F.col(name) for name in counters})
     panes = counted_panes(rows, keys, counters, length, slide)
     changes = panes.select(*keys, F.inline(F.array(entering, leaving)))
-    return runs(changes, keys, list(counters)).where(any_positive(list(counters)))
+    all_runs = runs(changes, keys, list(counters))
+    if zeros_until is None:
+        return all_runs.where(any_positive(list(counters)))
+    return closed_at(all_runs, zeros_until)
 
 
 def sliding_distinct(

@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import MINUTE, epoch_micros, epoch_seconds
-from logweir.functions.measures import named
 from logweir.operators.ranking import rank_overall
-from logweir.plans.addresses.behaviour import trait_counts
+from logweir.plans.addresses.behaviour import traits
 from logweir.plans.addresses.sessions import DEFAULT_RULES, SESSION, SessionRules, in_sessions
 from logweir.sources.access_log import requests
 from logweir.sources.tables import ACCESS_LINES
 from logweir.storage.models import ModelFolder
 from logweir.storage.scratch import materialize, scratch_folder
 
-FEATURES = ("volume", "pace", "breadth", "client_errors", "unreferred", "not_get")
+_SHARES = ("client_errors", "unreferred", "not_get")
+FEATURES = ("volume", "pace", "breadth", *_SHARES)
 
 _NORMS = "norms"
 # Shares count this many extra harmless requests, so that one 404 does not make a scan.
@@ -31,16 +31,23 @@ _MIN_SPREAD = 0.05
 
 def session_profiles(lines: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """The ``FEATURES`` of each session of valid lines with an address. Higher is more suspect."""
-    sessions = in_sessions(requests(lines).dropna(subset="ip"), rules).groupBy(*SESSION).agg(
+    assigned = in_sessions(requests(lines).dropna(subset="ip").withColumns(traits()), rules)
+    sessions = assigned.groupBy(*SESSION).agg(
         F.max("ts").alias("session_end"),
         F.count("*").alias("requests"),
         F.count_distinct("url").alias("urls"),
-        *named(trait_counts()),
+        *[F.count_if(name).alias(name) for name in _SHARES],
     )
     minutes = 1 + (epoch_seconds("session_end") - epoch_seconds("session_start")) / MINUTE
-    shares = [F.col(name) / (F.col("requests") + _BENEFIT_OF_DOUBT) for name in FEATURES[3:]]
-    values = [F.log("requests"), F.log1p(F.col("requests") / minutes), F.log("urls"), *shares]
-    return sessions.select(*SESSION, "session_end", "requests", *named(dict(zip(FEATURES, values))))
+    return sessions.select(
+        *SESSION,
+        "session_end",
+        "requests",
+        F.log("requests").alias("volume"),
+        F.log1p(F.col("requests") / minutes).alias("pace"),
+        F.log("urls").alias("breadth"),
+        *[(F.col(name) / (F.col("requests") + _BENEFIT_OF_DOUBT)).alias(name) for name in _SHARES],
+    )
 
 
 def _norms(profiles: DataFrame) -> DataFrame:
@@ -52,14 +59,15 @@ def _norms(profiles: DataFrame) -> DataFrame:
 
 
 def _scored(profiles: DataFrame, norms: Row) -> DataFrame:
-    """``score`` is the distance above the norms in standard deviations; ``reason`` its main part."""
+    """Add ``score``, the standard deviations above the norms, and its main ``reason``."""
     excess = {
         name: F.greatest((F.col(name) - norms[name].mean) / norms[name].spread, F.lit(0.0))
         for name in FEATURES
     }
     score = F.sqrt(reduce(add, [part**2 for part in excess.values()]))
-    parts = [F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in excess.items()]
-    return profiles.withColumns({"score": score, "reason": F.when(score > 0, F.greatest(*parts)["name"])})
+    parts = [F.struct(excess[name].alias("size"), F.lit(name).alias("name")) for name in FEATURES]
+    reason = F.when(score > 0, F.greatest(*parts)["name"])
+    return profiles.withColumns({"score": score, "reason": reason})
 
 
 def _ranking(profiles: DataFrame, norms: Row) -> DataFrame:
@@ -73,14 +81,15 @@ def train_session_anomalies(
 ) -> DataFrame:
     """Learn and save the norms, and rank all sessions from the most unusual down.
 
-    Unusual sessions would stretch the norms until they fit in. So a first fit only serves to set the
-    highest scores aside, and the norms are fitted again to the ``ordinary_share`` that is left.
+    Unusual sessions would stretch the norms until they fit in. So a first fit only serves to set
+    the highest scores aside, and the norms are fitted again to the ``ordinary_share`` that is left.
     """
     profiles = materialize(session_profiles(lines, rules), "session-profiles")
     first_fit = _scored(profiles, _norms(profiles).first())
     cutoff = first_fit.agg(F.percentile_approx("score", ordinary_share)).scalar()
     norms = _norms(first_fit.where(F.col("score") <= cutoff))
-    return _ranking(profiles, ModelFolder(lines.sparkSession, path).write_table(_NORMS, norms).first())
+    saved = ModelFolder(lines.sparkSession, path).write_table(_NORMS, norms)
+    return _ranking(profiles, saved.first())
 
 
 def score_session_anomalies(

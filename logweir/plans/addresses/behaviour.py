@@ -9,13 +9,13 @@ from logweir.sources.access_log import NO_VALUE, is_client_error
 _ASSET = r"\.(css|js|png|jpe?g|gif|svg|webp|ico|woff2?)(\?|\z)"
 
 
-def trait_counts() -> dict[str, Column]:
-    """Aggregates that count the requests with each trait."""
+def traits() -> dict[str, Column]:
+    """For each kind of request, whether a typed line is one."""
     return {
-        "unreferred": F.count_if(F.col("referer").isin(NO_VALUE, "")),
-        "assets": F.count_if(F.col("url").rlike(_ASSET)),
-        "robots_file": F.count_if(F.col("url") == "/robots.txt"),
-        "signed_in": F.count_if(F.col("uid") != NO_VALUE),
-        "client_errors": F.count_if(is_client_error()),
-        "not_get": F.count_if(~F.col("request").startswith("GET ")),
+        "unreferred": F.col("referer").isin(NO_VALUE, ""),
+        "assets": F.col("url").rlike(_ASSET),
+        "robots_file": F.col("url") == "/robots.txt",
+        "signed_in": F.col("uid") != NO_VALUE,
+        "client_errors": is_client_error(),
+        "not_get": ~F.col("request").startswith("GET "),
     }

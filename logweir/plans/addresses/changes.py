@@ -1,139 +1,76 @@
 """A change log of per-address state, expiries included, for downstream consumers.
 
-Unlike the monitor, this job never needs all addresses at once. It keeps them in Spark's state store
-with event-time timeouts, so a trigger only handles the addresses that are active or due.
+A tick is logged once, so it waits until the feed's clock has passed it. The state table holds each
+live session as of the last logged tick, and the pieces of the ticks that are still open.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logweir.functions.clock import from_seconds
-from logweir.plans.addresses.sessions import DEFAULT_RULES, SessionRules
-from logweir.session import ship_with_tasks
+from logweir.functions.clock import duration, from_seconds, interval_start
+from logweir.plans.addresses.sessions import (
+    DEFAULT_RULES,
+    PIECES,
+    SessionRules,
+    clickstream,
+    running_sessions,
+    tick_pieces,
+)
 from logweir.sources import access_log
 from logweir.sources.tables import ACCESS_LINES
-from logweir.streaming.feeds import Feed
-from logweir.streaming.output import Output
+from logweir.storage.tables import Snapshot
+from logweir.streaming.feeds import Feed, Until
+from logweir.streaming.output import Output, cached
 from logweir.streaming.replay import replayed
-from logweir.streaming.windows import as_event_time
-
-_CHANGE_VALUES = "ip string, expired boolean, visits bigint, clickstream string"
-ADDRESS_CHANGES = f"tick timestamp_ntz, {_CHANGE_VALUES}"
 
-_WEIGHTED_HITS = "ip string, tick bigint, micros bigint, seq bigint, url string, weight bigint"
-_STATE = (
-    "last_tick bigint, visits bigint, urls array<string>, "
-    "waiting array<struct<tick: bigint, micros: bigint, seq: bigint, url: string, weight: bigint>>"
+ADDRESS_CHANGES = (
+    "tick timestamp_ntz, ip string, expired boolean, visits bigint, clickstream string"
 )
-_HIT_COLUMNS = ["tick", "micros", "seq", "url", "weight"]
-
-
-def _condense(hits: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Keep the first ``length`` hits per address and tick; the last takes the others' weight."""
-    hits = hits.sort_values(["micros", "seq"])
-    group = hits.groupby(["ip", "tick"], dropna=False, sort=False)["weight"]
-    position = group.cumcount() + 1
-    after = group.transform("sum") - group.cumsum()
-    return hits.assign(weight=hits["weight"] + after * (position == length))[position <= length]
-
-
-@dataclass
-class _Address:
-    """The current session, and the hits of ticks that the watermark has not closed yet."""
-
-    last_tick: int | None = None
-    visits: int = 0
-    urls: list[str] = field(default_factory=list)
-    waiting: list[tuple] = field(default_factory=list)
-
-    def advance(self, clock: int, rules: SessionRules) -> list[tuple]:
-        """Apply all ticks up to ``clock``; return (tick, expired, visits, clickstream) rows."""
-        changes = {}
-        for tick, _, _, url, weight in sorted(hit for hit in self.waiting if hit[0] <= clock):
-            changes |= self._expire(tick, rules)
-            self.last_tick = tick
-            self.visits += weight
-            self.urls = [*self.urls, url][: rules.clickstream_length]
-            changes[tick, False] = (self.visits, self.urls)
-        changes |= self._expire(clock, rules)
-        self.waiting = [hit for hit in self.waiting if hit[0] > clock]
-        return [(*key, visits, " ".join(urls)) for key, (visits, urls) in changes.items()]
 
-    def _expire(self, clock: int, rules: SessionRules) -> dict:
-        if self.last_tick is None or clock < self.last_tick + rules.expiry_seconds:
-            return {}
-        expiry = {(self.last_tick + rules.expiry_seconds, True): (self.visits, self.urls)}
-        self.last_tick, self.visits, self.urls = None, 0, []
-        return expiry
 
-    def next_due(self, rules: SessionRules) -> int | None:
-        """The next tick at which there is something to report, if any."""
-        due = [hit[0] for hit in self.waiting]
-        if self.last_tick is not None:
-            due.append(self.last_tick + rules.expiry_seconds)
-        return min(due, default=None)
-
-
-def _track(
-    key: tuple, frames: Iterable[pd.DataFrame], state: GroupState, rules: SessionRules
-) -> Iterator[pd.DataFrame]:
-    address = _Address(*state.get) if state.exists else _Address()
-    for frame in frames:
-        address.waiting += zip(*(frame[name].tolist() for name in _HIT_COLUMNS))
-    changes = address.advance(state.getCurrentWatermarkMs() // 1_000, rules)
-
-    due = address.next_due(rules)
-    if due is None:
-        state.remove()
-    else:
-        state.update((address.last_tick, address.visits, address.urls, address.waiting))
-        # A timeout fires only once the watermark has passed it.
-        state.setTimeoutTimestamp(due * 1_000 - 1)
-    if changes:
-        rows = [(*key, *change) for change in changes]
-        yield pd.DataFrame(rows, columns=["ip", "tick", "expired", "visits", "clickstream"])
+def _changes(states: DataFrame, after: int, up_to: int) -> DataFrame:
+    """The updates and expiries among ``running_sessions`` whose ticks lie in ``(after, up_to]``."""
+    update = F.struct("tick", F.lit(False).alias("expired"))
+    expiry = F.struct(F.col("expiry").alias("tick"), F.lit(True).alias("expired"))
+    changes = states.select(F.inline(F.array(update, expiry)), "ip", "visits", "clicks")
+    return changes.where((F.col("tick") > after) & (F.col("tick") <= up_to)).select(
+        from_seconds("tick").alias("tick"), "ip", "expired", "visits", clickstream()
+    )
 
 
 def start_address_changes(
     source: Feed, output: Output, *, rules: SessionRules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Log each address's session after every tick with hits, and once more when it expires."""
-    ship_with_tasks()
-    # Sessions that are live when the feed ends stay open, so its clock stops at the last tick.
-    lines = source.timed(run_on_seconds=rules.tick_seconds)
-    hits = access_log.hits(lines).select(
-        "ip",
-        rules.tick().alias("tick"),
-        F.unix_micros("event_time").alias("micros"),
-        "seq",
-        "url",
-        F.lit(1).cast("bigint").alias("weight"),
-    )
-
-    def condense(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_condense(frame, rules.clickstream_length) for frame in frames)
-
-    changes = (
-        hits.mapInPandas(condense, _WEIGHTED_HITS)
-        .select("*", as_event_time(F.timestamp_seconds("tick"), lines))
-        .groupBy("ip")
-        .applyInPandasWithState(
-            partial(_track, rules=rules),
-            f"tick bigint, {_CHANGE_VALUES}",
-            _STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .withColumn("tick", from_seconds("tick"))
-    )
-    return output.start_table(changes, source.trigger(rules.tick_seconds))
+    """Log each address's session after every tick with hits, and once more when it expires.
+
+    A line that comes after its tick was logged counts at the next open one. Sessions that are live
+    when a feed is drained stay open.
+    """
+    state = output.state(PIECES)
+    last_hit = F.max(F.when(~F.col("heartbeat"), rules.tick()))
+    passed = interval_start(F.max("ts") - duration(source.lateness_seconds), rules.tick_seconds)
+
+    def merge(rows: DataFrame, previous: Snapshot, trigger_id: int) -> None:
+        logged = previous.notes.get("logged_tick", 0)
+        rows = rows.withColumn("ts", F.greatest("ts", from_seconds(F.lit(logged))))
+        newest, clock = rows.agg(last_hit, passed).first()
+        newest = max(newest or 0, previous.notes.get("newest_tick", 0))
+        closed = max(logged, newest if source.until is Until.DRAINED else clock)
+
+        is_open = rules.tick("last_ts") > closed
+        new_pieces = tick_pieces(rows.where(~F.col("heartbeat")), rules)
+        with (
+            cached(new_pieces.unionByName(previous.rows)) as pieces,
+            cached(running_sessions(pieces.where(~is_open), rules)) as states,
+        ):
+            output.append(_changes(states, logged, closed), trigger_id)
+            live = states.where(F.col("expiry") > closed).select(pieces.columns)
+            kept = live.unionByName(pieces.where(is_open))
+            state.commit(kept, trigger_id, logged_tick=closed, newest_tick=newest)
+
+    hits = access_log.hits(source.with_heartbeats())
+    return output.start_merge(hits, source.trigger(rules.tick_seconds), state, merge)
 
 
 def ip_state_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.clock import epoch_seconds
 from logweir.functions.measures import named
 from logweir.operators import classifier
-from logweir.plans.addresses.behaviour import trait_counts
+from logweir.plans.addresses.behaviour import traits
 from logweir.sources.access_log import requests
 from logweir.sources.tables import ACCESS_LINES
 from logweir.storage.models import ModelFolder
@@ -20,8 +20,10 @@ def address_profiles(lines: DataFrame, min_requests: int = 3) -> DataFrame:
 
     The agent text gives only the label, and the address only holds out a quarter for testing.
     """
-    counts = {**trait_counts(), "urls": F.count_distinct("url")}
-    addresses = requests(lines).dropna(subset="ip").groupBy("ip").agg(
+    counts = {name: F.count_if(trait) for name, trait in traits().items()}
+    counts["urls"] = F.count_distinct("url")
+    addressed = requests(lines).dropna(subset="ip")
+    addresses = addressed.groupBy("ip").agg(
         F.count("*").alias("requests"),
         F.some(F.col("agent").rlike("(?i)bot")).alias("declared_bot"),
         (epoch_seconds(F.max("ts")) - epoch_seconds(F.min("ts"))).alias("seconds"),
@@ -40,7 +42,7 @@ def address_profiles(lines: DataFrame, min_requests: int = 3) -> DataFrame:
 
 
 def train_crawler_classifier(lines: DataFrame, path: str) -> DataFrame:
-    """Train and save the model, report its quality on the held-out addresses, and score them all."""
+    """Train and save the model, report its held-out quality, and score every address."""
     folder = ModelFolder(lines.sparkSession, path)
     profiles = materialize(address_profiles(lines), "address-profiles")
     features = [name for name in profiles.columns if name not in _NOT_FEATURES]

@@ -23,7 +23,8 @@ def account_clusters(lines: DataFrame) -> DataFrame:
     nodes = connected_components(materialize(links.distinct(), "sign-ins"))
 
     is_account = F.col("node").startswith(_ACCOUNT)
-    members = nodes.withColumn("uid", F.when(is_account, F.substr("node", F.lit(len(_ACCOUNT) + 1))))
+    uid = F.substr("node", F.lit(len(_ACCOUNT) + 1))
+    members = nodes.withColumn("uid", F.when(is_account, uid))
     cluster = {
         "cluster_uid": (F.min, "uid"),
         "accounts": (F.sum, is_account.cast("int")),

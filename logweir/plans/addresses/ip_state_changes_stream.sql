@@ -12,7 +12,8 @@ updates AS (
     FROM session_hits
     GROUP BY ip, session, tick
 )
-SELECT tick, updates.ip, false AS expired, visits, array_to_string(urls[:visits], ' ') AS clickstream
+SELECT tick, updates.ip, false AS expired, visits,
+       array_to_string(urls[:visits], ' ') AS clickstream
 FROM updates JOIN sessions
     ON updates.ip IS NOT DISTINCT FROM sessions.ip AND updates.session = sessions.session
 UNION ALL

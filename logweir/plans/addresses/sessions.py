@@ -11,10 +11,11 @@ same step for a stored log and for a live table that new hits are added to.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import floor_to, interval_end
+from logweir.functions.measures import named
 from logweir.operators.ranking import top_per_group
 from logweir.operators.sequences import with_sessions
 from logweir.sources import access_log
@@ -92,28 +93,67 @@ def session_pieces(hits: DataFrame, rules: SessionRules) -> DataFrame:
     return _pieces(hits, [period], rules.clickstream_length)
 
 
-def merge_pieces(pieces: DataFrame, rules: SessionRules) -> DataFrame:
-    """Merge pieces, which may overlap in time, into sessions."""
+def tick_pieces(hits: DataFrame, rules: SessionRules) -> DataFrame:
+    """Cut hits into one piece per address and tick."""
+    return _pieces(hits, [rules.tick().alias("tick")], rules.clickstream_length)
+
+
+def _in_session() -> WindowSpec:
+    return Window.partitionBy("ip", "session").orderBy("first_ts", "last_ts")
+
+
+def _numbered(pieces: DataFrame, rules: SessionRules) -> DataFrame:
+    """Number each address's sessions, and drop the clicks that come after a full clickstream.
+
+    Only a handful of pieces per session keep their clicks, however long the session lasts.
+    """
     in_order = Window.partitionBy("ip").orderBy("first_ts", "last_ts")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("reached", F.max("last_ts").over(earlier))
+    earlier = (Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("reached", F.max("last_ts").over(in_order.rowsBetween(*earlier)))
     pause = rules.tick("first_ts") - rules.tick("reached")
     numbered = pieces.withColumn("session", F.count_if(pause > rules.idle_seconds).over(in_order))
 
-    # Pieces that begin after the clickstream is full add no clicks, however long the session is.
-    in_session = Window.partitionBy("ip", "session").orderBy("first_ts", "last_ts")
-    hits_before = F.sum("visits").over(in_session.rowsBetween(Window.unboundedPreceding, -1))
+    hits_before = F.sum("visits").over(_in_session().rowsBetween(*earlier))
     is_full = (hits_before >= rules.clickstream_length) & (F.col("reached") < F.col("first_ts"))
-    needed = numbered.withColumn("clicks", F.when(is_full, None).otherwise(F.col("clicks")))
-
-    clicks = F.sort_array(F.flatten(F.collect_list("clicks")))
-    sessions = needed.groupBy("ip", "session").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("visits").alias("visits"),
-        F.slice(clicks, 1, rules.clickstream_length).alias("clicks"),
+    return numbered.withColumn("clicks", F.when(is_full, None).otherwise(F.col("clicks")))
+
+
+def _merging() -> dict[str, Column]:
+    return {
+        "first_ts": F.min("first_ts"),
+        "last_ts": F.max("last_ts"),
+        "visits": F.sum("visits"),
+        "clicks": F.collect_list("clicks"),
+    }
+
+
+def _first_clicks(rules: SessionRules) -> Column:
+    return F.slice(F.sort_array(F.flatten("clicks")), 1, rules.clickstream_length)
+
+
+def merge_pieces(pieces: DataFrame, rules: SessionRules) -> DataFrame:
+    """Merge pieces, which may overlap in time, into sessions."""
+    sessions = _numbered(pieces, rules).groupBy("ip", "session").agg(*named(_merging()))
+    return sessions.withColumn("clicks", _first_clicks(rules)).drop("session")
+
+
+def running_sessions(pieces: DataFrame, rules: SessionRules) -> DataFrame:
+    """Each session as it stood after each ``tick`` that ends one of its pieces.
+
+    A session's last row has the tick of its ``expiry``, should no more hits come.
+    """
+    so_far = _in_session().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: merged.over(so_far) for name, merged in _merging().items()}
+    states = (
+        _numbered(pieces, rules)
+        .withColumn("tick", rules.tick("last_ts"))
+        .withColumns({"next_tick": F.lead("tick").over(_in_session()), **running})
+        .where(~F.col("next_tick").eqNullSafe(F.col("tick")))
+    )
+    expiry = F.when(F.col("next_tick").isNull(), F.col("tick") + rules.expiry_seconds)
+    return states.withColumn("clicks", _first_clicks(rules)).select(
+        *pieces.columns, "tick", expiry.alias("expiry")
     )
-    return sessions.drop("session")
 
 
 def address_sessions(lines: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:

@@ -19,39 +19,47 @@ from logweir.streaming.windows import tumbling_counts
 DEVICE_COUNTS = (
     "window_end timestamp_ntz, new_devices bigint, returning_devices bigint, total_devices bigint"
 )
-KNOWN_DEVICES = "device string, window_end timestamp_ntz"
+
+
+def _device_counts(presence: DataFrame, devices_before: int) -> DataFrame:
+    counts = presence.groupBy("window_end").agg(
+        F.count_if("is_new").alias("new_devices"),
+        F.count_if(~F.col("is_new")).alias("returning_devices"),
+    )
+    day = F.col("window_end").cast("date")
+    running = with_running_sum(counts, [], ["window_end"], F.col("new_devices"), "so_far", day)
+    return running.withColumn("total_devices", F.col("so_far") + devices_before).drop("so_far")
 
 
 def start_new_and_returning(
-    source: Feed, output: Output, *, window_seconds: int = MINUTE
+    source: Feed, output: Output, *, window_seconds: int = MINUTE, trigger_seconds: int = 10
 ) -> StreamingQuery:
     """Split each window's devices into new and returning, and count all devices so far.
 
-    The state table lists every device with the window in which it first came.
+    Spark's state store remembers every device and announces each once, so a trigger never reads
+    the whole audience. An announced device waits in the state table until its first window closes.
     """
-    state = output.state(KNOWN_DEVICES)
-
-    def merge(active: DataFrame, previous: Snapshot, trigger_id: int) -> None:
-        history = active.unionByName(previous.rows, allowMissingColumns=True)
-        is_first = F.row_number().over(Window.partitionBy("device").orderBy("window_end")) == 1
-        with cached(history.withColumn("is_first", is_first)) as marked:
-            counts = (
-                marked.dropna(subset="views")
-                .groupBy("window_end")
-                .agg(
-                    F.count_if("is_first").alias("new_devices"),
-                    F.count_if(~F.col("is_first")).alias("returning_devices"),
-                )
-            )
-            new, day = F.col("new_devices"), F.col("window_end").cast("date")
-            counts = with_running_sum(counts, [], ["window_end"], new, "total_devices", part=day)
-            so_far = F.col("total_devices") + previous.rows.count()
-            output.append(counts.withColumn("total_devices", so_far), trigger_id)
-            state.commit(marked.where("is_first").select("device", "window_end"), trigger_id)
-
-    counters = {"views": F.count("*")}
-    devices = tumbling_counts(views(source.timed()), ["device"], counters, window_seconds)
-    return output.start_merge(devices, source.trigger(window_seconds), state, merge)
+    state = output.state("device string")
+    is_announcement = F.col("window_end").isNull()
+    in_order = Window.partitionBy("device").orderBy(F.asc_nulls_first("window_end"))
+    marks = {
+        "is_new": F.lag(is_announcement, default=False).over(in_order),
+        "is_waiting": is_announcement & F.lead("window_end").over(in_order).isNull(),
+    }
+
+    def merge(rows: DataFrame, previous: Snapshot, trigger_id: int) -> None:
+        before = previous.notes.get("devices", 0)
+        with cached(rows.unionByName(previous.rows, True).withColumns(marks)) as marked:
+            counts = _device_counts(marked.where(~is_announcement), before)
+            total = output.append(counts, trigger_id).agg(F.max("total_devices")).first()[0]
+            waiting = marked.where("is_waiting").select("device")
+            state.commit(waiting, trigger_id, devices=total or before)
+
+    timed = views(source.timed())
+    presence = tumbling_counts(timed, ["device"], {"views": F.count("*")}, window_seconds)
+    announcements = timed.select("device").dropDuplicates()
+    both = presence.drop("views").unionByName(announcements, allowMissingColumns=True)
+    return output.start_merge(both, source.trigger(trigger_seconds), state, merge)
 
 
 def cohort_retention(messages: DataFrame, period_seconds: int = 1_800) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Estimated audiences from HyperLogLog sketches, which stay small however many devices there are."""
+"""Estimated audiences from HyperLogLog sketches, which stay small however many devices come."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ def read_page_reach(output: Output) -> DataFrame:
 
 
 def write_minute_summaries(messages: DataFrame, path: str) -> DataFrame:
-    """Store the site's views and a device sketch per minute, replacing the hours that are loaded."""
+    """Store the site's views and a device sketch per minute, replacing whole hours."""
     minutes = unique_views(messages).groupBy(interval_end("ts", MINUTE).alias("minute_end"))
     summaries = minutes.agg(F.count("*").alias("views"), _device_sketch())
     hour = hour_label(from_seconds(F.col("minute_end") - MINUTE))

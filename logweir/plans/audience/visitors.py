@@ -40,9 +40,8 @@ def start_page_visitors(
         .groupBy("window", "page")
         .agg(F.sum("count").alias("views"), F.count("*").alias("unique_devices"))
     )
-    return output.start_report(
-        with_window_end(visitors), source.trigger(period), "page visitors", [F.desc("views"), "page"]
-    )
+    trigger, most_viewed = source.trigger(period), [F.desc("views"), "page"]
+    return output.start_report(with_window_end(visitors), trigger, "page visitors", most_viewed)
 
 
 def sliding_visitors(

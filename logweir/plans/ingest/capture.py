@@ -33,7 +33,8 @@ def start_capture(source: Feed, output: Output, *, trigger_seconds: int = 1) ->
 
 def start_viewer(source: Feed, output: Output, *, trigger_seconds: int = 1) -> StreamingQuery:
     """Print the first raw rows of each trigger, to see what a feed delivers."""
-    writer = source.rows().writeStream.format("console").options(numRows=PREVIEW_ROWS, truncate=False)
+    console = source.rows().writeStream.format("console")
+    writer = console.options(numRows=PREVIEW_ROWS, truncate=False)
     return output.start(writer, source.trigger(trigger_seconds))
 
 

@@ -7,7 +7,8 @@ WITH verdicts AS (
     UNION ALL SELECT 'activity_messages', ts, len(fields) = 6 FROM activity_deliveries
 ),
 minutes AS (
-    SELECT unnest(generate_series(date_trunc('minute', min(ts)), max(ts), INTERVAL 1 MINUTE)) AS start
+    SELECT unnest(generate_series(date_trunc('minute', min(ts)), max(ts), INTERVAL 1 MINUTE))
+        AS start
     FROM verdicts
 ),
 grid AS (

@@ -54,7 +54,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     ends are then compared with its neighbours.
     """
     partition = ["feed", "partition_no"]
-    blocks = messages.groupBy(*partition, F.shiftright("msg_offset", _BLOCK_BITS).alias("block")).agg(
+    block = F.shiftright("msg_offset", _BLOCK_BITS).alias("block")
+    blocks = messages.groupBy(*partition, block).agg(
         F.count("*").alias("deliveries"), F.sort_array(F.collect_set("msg_offset")).alias("offsets")
     )
     offsets = F.col("offsets")
@@ -142,5 +143,5 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the stored access-log lines arrived, to choose a lateness limit and spot backlogs."""
+    """How late the stored log lines arrived, to choose a lateness limit and spot backlogs."""
     return arrival_lag(ACCESS_LINES.read(spark, data_dir))

@@ -1,8 +1,8 @@
 -- Redelivered and missing offsets per topic partition.
 WITH offsets AS (
     SELECT feed, partition_no, msg_offset, count(*) AS deliveries,
-           msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY feed, partition_no ORDER BY msg_offset)
-               AS skipped
+           msg_offset - 1 - lag(msg_offset)
+               OVER (PARTITION BY feed, partition_no ORDER BY msg_offset) AS skipped
     FROM (
         SELECT 'page_view_messages' AS feed, partition_no, msg_offset FROM page_view_messages
         UNION ALL SELECT 'activity_messages', partition_no, msg_offset FROM activity_messages

@@ -105,8 +105,9 @@ def start_activity_table(
 
     def load(batch: DataFrame, trigger_id: int) -> None:
         with cached(_once_each(batch).withColumn(ARRIVAL_HOUR, hour_label("ts"))) as messages:
-            new = _not_yet_loaded(messages, path, trigger_id).withColumn("trigger", F.lit(trigger_id))
-            replace_partitions(new, path, "is_valid", ARRIVAL_HOUR, "trigger")
+            new = _not_yet_loaded(messages, path, trigger_id)
+            numbered = new.withColumn("trigger", F.lit(trigger_id))
+            replace_partitions(numbered, path, "is_valid", ARRIVAL_HOUR, "trigger")
 
     writer = activity.parse(source.rows()).writeStream.foreachBatch(load)
     return output.start(writer, source.trigger(trigger_seconds))

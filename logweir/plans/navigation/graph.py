@@ -42,7 +42,7 @@ def importance(
 def click_depths(
     lines: DataFrame, rules: SessionRules = DEFAULT_RULES, home: str = "/"
 ) -> DataFrame:
-    """The fewest observed moves, of any sessions, from ``home`` to each URL; null if none lead there."""
+    """The fewest observed moves, of any sessions, from ``home`` to each URL that they reach."""
     graph = Graph.build(*_urls_and_moves(lines, rules))
     depths = breadth_first_depths(graph, F.col("node") == home)
     return depths.select(F.col("node").alias("url"), "depth", "clicks")

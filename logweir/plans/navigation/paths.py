@@ -45,10 +45,15 @@ def transitions(lines: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFr
     return pairs.withColumn("share", F.col("moves") / F.col("leaving")).drop("leaving")
 
 
-def _paths(starts: Column, length: Column) -> Column:
-    """One row per distinct path of ``length`` URLs that begins at one of ``starts`` in ``urls``."""
-    paths = F.transform(starts, lambda start: F.array_join(F.slice("urls", start, length), " "))
-    return F.explode(F.array_distinct(paths)).alias("path")
+def _move_starts() -> Column:
+    return F.sequence(F.lit(1), F.size("urls") - 1)
+
+
+def _paths_from(start: Column) -> Column:
+    """The paths in ``urls`` that begin at ``start`` and end before the next of its ``stops``."""
+    longest = F.array_position(F.slice("stops", start, F.size("stops")), True)
+    lengths = F.array_remove(F.sequence(F.lit(1), longest), 1)
+    return F.transform(lengths, lambda length: F.array_join(F.slice("urls", start, length), " "))
 
 
 def frequent_paths(
@@ -61,32 +66,26 @@ def frequent_paths(
 
     A clickstream of twenty URLs holds 190 paths, nearly all of them rare. A path can be frequent
     only if all its moves are, so those are found first and no other path is ever built. There are
-    fewer than ``clickstream_length / min_share`` of them, whatever the size of the log.
+    fewer than ``clickstream_length / min_share`` such moves, whatever the size of the log.
     """
     sessions = merge_pieces(session_pieces(clicks(lines), rules), rules)
     alike = materialize(sessions.groupBy(F.col("clicks.url").alias("urls")).count(), "clickstreams")
     all_sessions = alike.agg(F.sum("count")).first()[0] or 1
-    support = F.sum("count").alias("sessions")
-    is_frequent = (F.col("sessions") >= min_sessions) & (F.col("sessions") / all_sessions >= min_share)
-
-    move_starts = F.sequence(F.lit(1), F.size("urls") - 1)
-    move_hashes = F.transform(move_starts, lambda start: F.xxhash64(F.slice("urls", start, 2)))
-    walks = alike.where(F.size("urls") >= 2).withColumn("moves", move_hashes)
-    moves = walks.select(F.explode(F.array_distinct("moves")).alias("move"), "count")
-    frequent_moves = [row.move for row in moves.groupBy("move").agg(support).where(is_frequent).collect()]
-
-    length = F.col("path_length")
-    usable_starts = F.filter(
-        F.sequence(F.lit(1), F.size("urls") - length + 1),
-        lambda start: F.array_min(F.slice("is_common", start, length - 1)),
-    )
-    return (
-        walks.withColumn("is_common", F.transform("moves", lambda move: move.isin(frequent_moves)))
-        .withColumn("path_length", F.explode(F.sequence(F.lit(2), F.size("urls"))))
-        .select(_paths(usable_starts, length), length, "count")
-        .groupBy("path", "path_length")
-        .agg(support)
-        .where(is_frequent)
+
+    def frequent(walks: DataFrame, items: Column, name: str) -> DataFrame:
+        listed = walks.select(F.explode(F.array_distinct(items)).alias(name), "count")
+        counted = listed.groupBy(name).agg(F.sum("count").alias("sessions"))
+        support = F.col("sessions")
+        return counted.where((support >= min_sessions) & (support / all_sessions >= min_share))
+
+    # Moves are compared by hash. A collision only lets a few more paths through to be counted.
+    moves = F.transform(_move_starts(), lambda start: F.xxhash64(F.slice("urls", start, 2)))
+    walks = alike.where(F.size("urls") >= 2)
+    common = [row.move for row in frequent(walks, moves, "move").collect()]
+    stops = F.array_append(F.transform(moves, lambda move: ~move.isin(common)), True)
+    paths = F.flatten(F.transform(_move_starts(), _paths_from))
+    return frequent(walks.withColumn("stops", stops), paths, "path").select(
+        "path", F.size(F.split("path", " ")).alias("path_length"), "sessions"
     )
 
 

@@ -29,7 +29,7 @@ def _last_two_urls() -> Column:
 
 
 def clicks_in_context(lines: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
-    """Each click with the two before it in its session, ``from_url`` and ``earlier_url``, if any."""
+    """Each click with the two before it in its session, as ``from_url`` and ``earlier_url``."""
     linked = with_previous(clicks_with_origin(lines, rules), ["ip"], LINE_ORDER, ["from_url"])
     earlier_url = F.when(F.col("from_url").isNotNull(), F.col("previous.from_url"))
     return linked.select("seq", "ts", earlier_url.alias("earlier_url"), "from_url", "url")
@@ -65,7 +65,11 @@ def predict(moves: DataFrame, successors: DataFrame, min_moves: int = 3) -> Data
 
 
 def train_next_url(
-    lines: DataFrame, path: str, *, holdout_seconds: int = 3_600, rules: SessionRules = DEFAULT_RULES
+    lines: DataFrame,
+    path: str,
+    *,
+    holdout_seconds: int = 3_600,
+    rules: SessionRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Learn from all but the last moves of a log, save the model, and predict those last moves."""
     folder = ModelFolder(lines.sparkSession, path)
@@ -75,10 +79,13 @@ def train_next_url(
     successors = folder.write_table(SUCCESSORS, learn_successors(moves.where(is_training)))
     predicted = folder.write_table("predictions", predict(moves.where(~is_training), successors))
 
+    def accuracy(guess: str) -> Column:
+        return F.avg(F.col(guess).eqNullSafe(F.col("url")).cast("int"))
+
     quality = predicted.agg(
         F.count("*").alias("moves"),
-        F.avg(F.col("predicted_url").eqNullSafe(F.col("url")).cast("int")).alias("accuracy"),
-        F.avg(F.col("baseline_url").eqNullSafe(F.col("url")).cast("int")).alias("baseline_accuracy"),
+        accuracy("predicted_url").alias("accuracy"),
+        accuracy("baseline_url").alias("baseline_accuracy"),
     )
     folder.report("next URL", quality.first().asDict())
     return predicted.select("seq", "from_url", F.col("url").alias("actual_url"), "predicted_url")

@@ -22,7 +22,8 @@ def attribute_sales(messages: DataFrame, lookback_seconds: int = 1_800) -> DataF
     events = events.where(is_touch | is_action(SALE)).withColumn("is_touch", is_touch)
 
     both_ends = F.array(F.col("ts") - duration(lookback_seconds), F.col("ts"))
-    points = events.withColumn("ts", F.explode(F.when(is_touch, F.array("ts")).otherwise(both_ends)))
+    times = F.when(is_touch, F.array("ts")).otherwise(both_ends)
+    points = events.withColumn("ts", F.explode(times))
     # An end sorts before the touches at the same time, which makes the lookback half open.
     order = ["ts", "is_touch", *MESSAGE_ID]
     numbered = with_running_sum(

@@ -64,7 +64,7 @@ def start_abandoned_carts(
             output.append(abandoned.drop("action").withColumnRenamed("ts", "cart_ts"), trigger_id)
             state.commit(recent.where(~is_decided), trigger_id, horizon=horizon)
 
-    stream = activity.events(source.rows()).select(*MESSAGE_ID, "visitor", "product", "action", "ts")
+    stream = activity.events(source.rows()).drop("time_text", "referrer", "page")
     return output.start_merge(stream, source.trigger(trigger_seconds), state, merge)
 
 

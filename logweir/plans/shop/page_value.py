@@ -1,6 +1,6 @@
 """The value of a page: the chance that browsing on from it ends in a sale."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.graphs import Graph, solve_flow
@@ -24,7 +24,7 @@ def _steps(messages: DataFrame, idle_seconds: int) -> DataFrame:
         latest={"last_page": viewed_page},
     )
 
-    def step(condition, page, next_page=None, sold=False):
+    def step(condition: Column, page: Column, next_page=None, sold: bool = False) -> Column:
         next_page = F.lit(next_page).cast("string").alias("next_page")
         return F.when(condition, F.struct(page.alias("page"), next_page, F.lit(sold).alias("sold")))
 
@@ -42,7 +42,8 @@ def sale_probabilities(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) ->
     """Per page, the chance that a walker who repeats observed steps at random reaches a sale."""
     steps = materialize(_steps(messages, idle_seconds), "page-steps")
     pages = steps.groupBy(F.col("page").alias("node")).agg(
-        F.sum("count").alias("views"), F.sum(F.col("count") * F.col("sold").cast("int")).alias("sales")
+        F.sum("count").alias("views"),
+        F.sum(F.col("count") * F.col("sold").cast("int")).alias("sales"),
     )
     # Value flows backwards, from the next page to the page that led there.
     onward = with_group_totals(steps, ["page"], {"views": (F.sum, "count")}, ["next_page"])
@@ -52,7 +53,8 @@ def sale_probabilities(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) ->
         (F.col("count") / F.col("views")).alias("weight"),
     )
     chances = solve_flow(Graph.build(pages, edges), F.col("sales") / F.col("views"), _TOLERANCE)
-    return chances.select(F.col("node").alias("page"), "views", F.col("value").alias("sale_probability"))
+    probability = F.least("value", F.lit(1.0)).alias("sale_probability")
+    return chances.select(F.col("node").alias("page"), "views", probability)
 
 
 def page_sale_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,14 +31,20 @@ TOP_PRODUCTS = (
 
 
 def start_top_products(
-    source: Feed, output: Output, *, window_seconds: int = 300, slide_seconds: int = 10, top: int = 10
+    source: Feed,
+    output: Output,
+    *,
+    window_seconds: int = 300,
+    slide_seconds: int = 10,
+    top: int = 10,
 ) -> StreamingQuery:
     """List the best-selling products of each sliding window with their cart adds and views."""
     counters = {name: count for name, count in action_counts().items() if name != "events"}
 
     def rank(runs: DataFrame, trigger_id: int) -> None:
         selling = runs.where(F.col("sales") > 0)
-        ranking = top_at_each_step(selling, [F.desc("sales"), "product"], top, slide_seconds).select(
+        leaders = top_at_each_step(selling, [F.desc("sales"), "product"], top, slide_seconds)
+        ranking = leaders.select(
             from_seconds("at").alias("window_end"), "rank", "product", *counters
         )
         output.report(ranking, trigger_id, "top products", ["rank"], limit=top)

@@ -1,7 +1,7 @@
 """Predicting from the opening of a shop visit whether it will lead to a sale."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import epoch_seconds
@@ -39,7 +39,8 @@ def visit_openings(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Dat
     """
     events = unique_events(messages, "visitor", "action", "referrer", "product")
     in_opening = F.col("step") <= OPENING_EVENTS
-    visits = in_visits(events, idle_seconds, counters={"step": F.lit(True)}).groupBy(*VISIT).agg(
+    numbered = in_visits(events, idle_seconds, counters={"step": F.lit(True)})
+    visits = numbered.groupBy(*VISIT).agg(
         *named(action_counts()),
         F.max("ts").alias("session_end"),
         F.max(F.when(in_opening, F.col("ts"))).alias("opening_end"),
@@ -50,7 +51,7 @@ def visit_openings(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Dat
     )
     history = Window.partitionBy("visitor").orderBy("session_start")
 
-    def earlier(value):
+    def earlier(value: Column | str) -> Column:
         return or_zero(F.sum(value).over(history.rowsBetween(Window.unboundedPreceding, -1)))
 
     # The constants start a new visitor at typical rates, which their own history soon outweighs.
@@ -69,13 +70,14 @@ def visit_openings(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Dat
 
 
 def _scores(visits: DataFrame, model: PipelineModel) -> DataFrame:
-    return classifier.with_score(visits.where("is_undecided"), model).select(*VISIT, "bought", "score")
+    scored = classifier.with_score(visits.where("is_undecided"), model)
+    return scored.select(*VISIT, "bought", "score")
 
 
 def train_purchase_propensity(
     messages: DataFrame, path: str, *, holdout_seconds: int = 3_600
 ) -> DataFrame:
-    """Learn from visits that ended before the holdout, save the model, and score those begun in it."""
+    """Learn from visits that ended before the holdout, save the model, and score those in it."""
     folder = ModelFolder(messages.sparkSession, path)
     visits = materialize(visit_openings(messages), "visit-openings")
     cutoff = holdout_start(visits, holdout_seconds, "session_end")

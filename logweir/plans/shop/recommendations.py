@@ -26,7 +26,8 @@ def nearest_products(touched: DataFrame, neighbours: int) -> DataFrame:
     pairs = both_directions(overlaps(touched, "visitor", "product", _MIN_COMMON_VISITORS))
     cosine = F.col("shared") / F.sqrt(F.col("size").cast("double") * F.col("other_size"))
     similar = pairs.select(F.col("item").alias("product"), "other", cosine.alias("similarity"))
-    return top_per_group(similar, ["product"], [F.desc("similarity"), "other"], neighbours).drop("rank")
+    nearest = top_per_group(similar, ["product"], [F.desc("similarity"), "other"], neighbours)
+    return nearest.drop("rank")
 
 
 def _popular_unseen(touched: DataFrame, top: int) -> DataFrame:
@@ -47,11 +48,12 @@ def _recommend(touched: DataFrame, nearest: DataFrame, popular: DataFrame, top:
     votes = touched.join(nearest, "product").select(
         "visitor", F.col("other").alias("product"), "similarity"
     )
+    # Decimals add up to the same score in any order, which keeps ties repeatable.
+    score = F.sum(F.col("similarity").cast("decimal(8, 7)"))
     candidates = (
         votes.unionByName(popular, allowMissingColumns=True)
         .groupBy(*_PAIR)
-        # Decimals add up to the same score in any order, which keeps ties repeatable.
-        .agg(F.sum(F.col("similarity").cast("decimal(8, 7)")).alias("score"), F.min("rank").alias("place"))
+        .agg(score.alias("score"), F.min("rank").alias("place"))
         .join(touched, _PAIR, "left_anti")
     )
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "product"]
@@ -63,15 +65,20 @@ def _visitors(pairs: DataFrame) -> int:
 
 
 def train_recommendations(
-    messages: DataFrame, path: str, *, holdout_seconds: int = 3_600, top: int = 10, neighbours: int = 20
+    messages: DataFrame,
+    path: str,
+    *,
+    holdout_seconds: int = 3_600,
+    top: int = 10,
+    neighbours: int = 20,
 ) -> DataFrame:
     """Write recommendations from the events before the holdout, and test them on what followed.
 
     A visitor who touched a new product in the holdout is served if one such was recommended.
     """
     folder = ModelFolder(messages.sparkSession, path)
-    contacts = events(messages).groupBy(*_PAIR).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    contacts = materialize(contacts, "product-contacts")
+    span = [F.min("ts").alias("first"), F.max("ts").alias("last")]
+    contacts = materialize(events(messages).groupBy(*_PAIR).agg(*span), "product-contacts")
     is_training = F.col("first") < holdout_start(contacts, holdout_seconds, "last")
     touched = contacts.where(has_product() & is_training).select(*_PAIR)
 

@@ -27,9 +27,11 @@ def _visitor_counts(messages: DataFrame) -> DataFrame:
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The index of the centre that is closest to a row's counts."""
-    distances = F.array(
-        *[reduce(add, [(F.log1p(n) - x) ** 2 for n, x in zip(_COUNTS, centre)]) for centre in centres]
-    ).cast("array<double>")
+
+    def distance(centre: list[float]) -> Column:
+        return reduce(add, [(F.log1p(name) - at) ** 2 for name, at in zip(_COUNTS, centre)])
+
+    distances = F.array(*map(distance, centres)).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -56,15 +58,16 @@ def train_visitor_segments(messages: DataFrame, path: str, *, segments: int = 4)
     points = materialize(visitors.groupBy(*_COUNTS).agg(F.count("*").alias("visitors")), "points")
     centres = _fit_centres(points, segments)
 
-    sizes = points.groupBy(_nearest(centres).alias("segment")).agg(F.sum("visitors").alias("visitors"))
+    members = points.groupBy(_nearest(centres).alias("segment"))
     centre = F.get(F.lit(centres).cast("array<array<double>>"), "segment")
-    ModelFolder(messages.sparkSession, path).write_table(SEGMENTS, sizes.withColumn("centre", centre))
+    described = members.agg(F.sum("visitors").alias("visitors")).withColumn("centre", centre)
+    ModelFolder(messages.sparkSession, path).write_table(SEGMENTS, described)
     return visitors.withColumn("segment", _nearest(centres))
 
 
 def assign_visitor_segments(messages: DataFrame, path: str) -> DataFrame:
     """Put the visitors of other messages into the nearest of the saved segments."""
-    saved = ModelFolder(messages.sparkSession, path).read_table(SEGMENTS).orderBy("segment").collect()
+    saved = sorted(ModelFolder(messages.sparkSession, path).read_table(SEGMENTS).collect())
     numbers = F.lit([row.segment for row in saved]).cast("array<int>")
     segment = F.get(numbers, _nearest([row.centre for row in saved]))
     return _visitor_counts(messages).withColumn("segment", segment)

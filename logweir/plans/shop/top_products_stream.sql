@@ -5,7 +5,7 @@ WITH counts AS (
            count(*) FILTER (action = 'sale') AS sales,
            count(*) FILTER (action = 'add_to_cart') AS add_to_carts,
            count(*) FILTER (action = 'page_view') AS page_views
-    FROM (SELECT ts, product, action, unnest(generate_series(10, 300, 10)) AS ahead FROM shop_events)
+    FROM (SELECT *, unnest(generate_series(10, 300, 10)) AS ahead FROM shop_events)
     WHERE product <> ''
     GROUP BY ALL
 )

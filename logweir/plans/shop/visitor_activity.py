@@ -46,7 +46,8 @@ def sliding_activity(
     messages: DataFrame, window_seconds: int = 300, slide_seconds: int = 10
 ) -> DataFrame:
     """The rows of the live report for stored messages, in whatever order they are stored."""
-    runs = sliding_runs(events(messages), ["visitor"], action_counts(), window_seconds, slide_seconds)
+    accepted = events(messages)
+    runs = sliding_runs(accepted, ["visitor"], action_counts(), window_seconds, slide_seconds)
     return each_window(runs, slide_seconds)
 
 
@@ -86,7 +87,7 @@ def backfill_visitor_activity(
 
 
 def write_batch_activity(messages: DataFrame, path: str, *, batch_seconds: int = 10) -> DataFrame:
-    """Store each visitor's counts per batch, which longer reports can sum, replacing whole hours."""
+    """Store each visitor's counts per batch for longer reports to sum, replacing whole hours."""
     batches = tumbling_counts(events(messages), ["visitor"], action_counts(), batch_seconds)
     return _replace_hours(batches, path)
 
@@ -101,10 +102,10 @@ def merge_visitor_totals(messages: DataFrame, path: str, *, load: str) -> None:
     merged_loads = current.notes.get("loads", [])
     if load in merged_loads:
         return
-    additions = events(messages).groupBy("visitor").agg(
-        *named(action_counts()), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    totals = additions.unionByName(current.rows).groupBy("visitor").agg(
+    span = {"first_ts": F.min("ts"), "last_ts": F.max("ts")}
+    additions = events(messages).groupBy("visitor").agg(*named(action_counts() | span))
+    known_and_new = current.rows.unionByName(additions)
+    totals = known_and_new.groupBy("visitor").agg(
         *sums(COUNTERS), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     )
     table.commit(totals, current.version + 1, loads=[*merged_loads, load])

@@ -40,7 +40,8 @@ def start_visit_summaries(
 ) -> StreamingQuery:
     """Write each visit's source, landing page and action counts once the visitor has gone idle."""
     events = unique_events(source.timed(), "visitor", "action", "referrer", "page")
-    visits = events.groupBy("visitor", F.session_window("event_time", f"{idle_seconds} seconds")).agg(
+    visit = F.session_window("event_time", f"{idle_seconds} seconds")
+    visits = events.groupBy("visitor", visit).agg(
         F.min(F.struct(*MESSAGE_ORDER, "referrer", "page")).alias("first_event"),
         F.max("ts").alias("session_end"),
         *named(action_counts()),

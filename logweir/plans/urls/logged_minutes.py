@@ -57,7 +57,8 @@ def start_logged_url_counts(
             untimely = rows.where(F.col("url").isNull()).select("set_aside.*")
             output.append(untimely, trigger_id, _UNTIMELY)
 
-    return output.start(counts.writeStream.foreachBatch(write_both), source.trigger(trigger_seconds))
+    writer = counts.writeStream.foreachBatch(write_both)
+    return output.start(writer, source.trigger(trigger_seconds))
 
 
 def read_untimely_lines(output: Output) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.clock import duration, from_seconds
+from logweir.functions.clock import duration, epoch_seconds, floor_to, from_seconds
 from logweir.operators.ranking import (
     rank_in_groups,
     sampled_ranges,
     top_at_each_step,
     top_per_group,
 )
+from logweir.operators.timeline import steps
 from logweir.operators.windows import each_window, sliding_runs, tumbling_counts
 from logweir.sources.access_log import hits
 from logweir.sources.tables import ACCESS_LINES
@@ -57,10 +58,19 @@ def start_top_urls(
 
 
 def top_urls(
-    lines: DataFrame, window_seconds: int = 600, slide_seconds: int = 10, top: int = 10
+    lines: DataFrame,
+    window_seconds: int = 600,
+    slide_seconds: int = 10,
+    top: int = 10,
+    keep_zero: bool = False,
 ) -> DataFrame:
     """The rows of the live ranking for a stored log, without ever listing a whole window."""
-    runs = sliding_runs(hits(lines), ["url"], {"visits": F.count("*")}, window_seconds, slide_seconds)
+    until = None
+    if keep_zero:
+        last_window = floor_to(epoch_seconds("ts") + window_seconds, slide_seconds)
+        until = steps(lines, last_window, slide_seconds).stop
+    visits = {"visits": F.count("*")}
+    runs = sliding_runs(hits(lines), ["url"], visits, window_seconds, slide_seconds, until)
     return _leaders(runs, top, slide_seconds)
 
 

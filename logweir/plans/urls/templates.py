@@ -7,15 +7,16 @@ learnt one path level at a time, from the values that follow each template learn
 * otherwise its common values are routes of their own, and a long tail of rare ones is pooled.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.measures import sums
+from logweir.operators.ranking import top_per_group
 from logweir.operators.skew import with_group_totals
+from logweir.operators.windows import tumbling_counts
 from logweir.sources.access_log import INVALID, hits
 from logweir.sources.tables import ACCESS_LINES
-from logweir.storage.scratch import Iterations
+from logweir.storage.scratch import Iterations, materialize
 
 _EXTENSION = r"(\.[A-Za-z][A-Za-z0-9]{0,4})?\z"
 # A number, or a longer hexadecimal id or UUID with at least one digit.
@@ -35,16 +36,51 @@ def _segments() -> Column:
 def _query_template() -> Column:
     """The sorted names of the query's parameters; empty without a query."""
     names = F.regexp_extract_all(F.regexp_extract("url", r"\?.*", 0), F.lit("[?&]([^&=]+)="), 1)
-    parameters = F.transform(F.array_sort(F.array_distinct(names)), lambda n: F.concat(n, F.lit("=*")))
-    query = F.coalesce(F.nullif(F.array_join(parameters, "&"), F.lit("")), F.lit("*"))
-    return F.when(F.col("url").contains("?"), F.concat(F.lit("?"), query)).otherwise("")
-
-
-def learn_templates(visited: DataFrame, many_values: int = 20, rare_share: float = 0.001) -> DataFrame:
-    """Add a ``template`` to a table of distinct ``url`` and their ``visits``."""
+    listed = F.array_join(F.array_sort(F.array_distinct(names)), "=*&")
+    query = F.when(listed == "", "?*").otherwise(F.concat(F.lit("?"), listed, F.lit("=*")))
+    return F.when(F.col("url").contains("?"), query).otherwise("")
+
+
+def _classify_values(urls: DataFrame, many_values: int, rare_share: float) -> DataFrame:
+    """Whether each ``value`` that follows a ``prefix`` is variable, and the prefix's URL count."""
+    deep_enough = urls.dropna(subset="value")
+    values = deep_enough.groupBy("prefix", "value").agg(
+        F.sum("visits").alias("n"), F.count("*").alias("urls")
+    )
+    siblings = {
+        "values": (F.sum, F.lit(1)),
+        "prefix_urls": (F.sum, "urls"),
+        "total": (F.sum, "n"),
+        "information": (F.sum, F.col("n") * F.log("n")),
+    }
+    # The perplexity is the number of equally visited values that would be as unpredictable.
+    # A site's top level is never one variable, however many sections it has.
+    perplexity = F.col("total") / F.exp(F.col("information") / F.col("total"))
+    is_spread = (perplexity >= many_values) & (F.col("prefix") != "")
+    is_tail = (F.col("values") >= many_values) & (F.col("n") < rare_share * F.col("total"))
+    return with_group_totals(values, ["prefix"], siblings, ["value"]).select(
+        "prefix", "value", "prefix_urls", (is_spread | is_tail).alias("is_variable")
+    )
+
+
+def _generalised(level: int) -> Column:
+    def replace(segment: Column, index: Column) -> Column:
+        is_variable = F.col("is_variable") & (index == level)
+        return F.when(is_variable, _wildcard(segment)).otherwise(segment)
+
+    return F.transform("segments", replace).alias("segments")
+
+
+def learn_templates(
+    visited: DataFrame, many_values: int = 20, rare_share: float = 0.001, levels: int = 8
+) -> DataFrame:
+    """Add a ``template`` to a table of distinct ``url`` and their ``visits``.
+
+    Beyond the first ``levels`` of a path, only numbers and ids count as variable.
+    """
     url_states, value_states = Iterations("templates"), Iterations("template-values")
     urls = visited.withColumn("segments", _segments())
-    for level in count(1):
+    for level in range(1, levels + 1):
         position = {
             "prefix": F.array_join(F.slice("segments", 1, level), "/"),
             "value": F.get("segments", level),
@@ -52,44 +88,39 @@ def learn_templates(visited: DataFrame, many_values: int = 20, rare_share: float
         urls, deeper = url_states.advance(urls.withColumns(position), urls=F.count("value"))
         if deeper["urls"] < many_values:
             break
-
-        values = urls.dropna(subset="value").groupBy(*position).agg(
-            F.sum("visits").alias("n"), F.count("*").alias("urls")
-        )
-        siblings = {
-            "values": (F.sum, F.lit(1)),
-            "all_urls": (F.sum, "urls"),
-            "total": (F.sum, "n"),
-            "information": (F.sum, F.col("n") * F.log("n")),
-        }
-        # The perplexity is the number of equally visited values that would be as unpredictable.
-        perplexity = F.col("total") / F.exp(F.col("information") / F.col("total"))
-        is_spread = (perplexity >= many_values) & F.lit(level > 1)
-        is_tail = (F.col("values") >= many_values) & (F.col("n") < rare_share * F.col("total"))
-        judged = with_group_totals(values, ["prefix"], siblings, ["value"])
-        judged, widest = value_states.advance(
-            judged.select(*position, "all_urls", (is_spread | is_tail).alias("is_variable")),
-            urls=F.max("all_urls"),
-        )
+        values = _classify_values(urls, many_values, rare_share)
+        values, widest = value_states.advance(values, urls=F.max("prefix_urls"))
         if widest["urls"] < many_values:
             break
-
-        def generalise(segment: Column, index: Column, level: int = level) -> Column:
-            return F.when(F.col("is_variable") & (index == level), _wildcard(segment)).otherwise(segment)
-
-        urls = urls.join(judged.where("is_variable"), list(position), "left").select(
-            "url", "visits", F.transform("segments", lambda s, i: generalise(s, i)).alias("segments")
-        )
+        marked = urls.join(values.where("is_variable"), list(position), "left")
+        urls = marked.select("url", "visits", _generalised(level))
     template = F.concat(F.array_join("segments", "/"), _query_template())
     return urls.select("url", template.alias("template"), "visits")
 
 
 def route_templates(lines: DataFrame) -> DataFrame:
-    """Each URL of a log with its template and visits. Join on ``url`` to group any report by route."""
+    """Each URL of a log with its template and visits. Join on ``url`` to group by route."""
     requested = hits(lines).where(F.col("url") != INVALID)
     return learn_templates(requested.groupBy("url").agg(F.count("*").alias("visits")))
 
 
+def busiest_routes(lines: DataFrame, period_seconds: int = 600, top: int = 10) -> DataFrame:
+    """The templates with most visits in each period, and how many URLs each stands for."""
+    requested = hits(lines).where(F.col("url") != INVALID)
+    counts = tumbling_counts(requested, ["url"], {"visits": F.count("*")}, period_seconds)
+    counts = materialize(counts, "url-periods")
+    templates = learn_templates(counts.groupBy("url").agg(*sums(["visits"]))).drop("visits")
+    routes = counts.join(templates, "url").groupBy("window_end", "template")
+    totals = routes.agg(*sums(["visits"]), F.count("*").alias("urls"))
+    leaders = top_per_group(totals, ["window_end"], [F.desc("visits"), "template"], top)
+    return leaders.select("window_end", "rank", "template", "visits", "urls")
+
+
 def url_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route template of every URL in the stored log."""
     return route_templates(ACCESS_LINES.read(spark, data_dir))
+
+
+def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest routes per ten minutes, where URL rankings scatter searches and products."""
+    return busiest_routes(ACCESS_LINES.read(spark, data_dir))

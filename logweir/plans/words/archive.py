@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.clock import epoch_seconds, floor_to, interval_end, interval_start
 from logweir.operators.timeline import steps
-from logweir.operators.windows import each_window, runs
+from logweir.operators.windows import closed_at, each_window, runs
 from logweir.sources.tables import TEXT_LINES
 from logweir.sources.text import words
 from logweir.storage import files
@@ -29,7 +29,7 @@ def word_snapshots(
         .groupBy("word", next_snapshot.alias("at"))
         .agg(F.sum("count").alias("total"), F.count("*").alias("batches_seen"))
     )
-    unchanged = runs(changes, ["word"], ["total", "batches_seen"]).fillna({"stop": times.stop})
+    unchanged = closed_at(runs(changes, ["word"], ["total", "batches_seen"]), times.stop)
     return each_window(unchanged, snapshot_seconds).withColumnRenamed("window_end", "snapshot_ts")
 
 

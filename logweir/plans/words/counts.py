@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators.ranking import top_per_group
+from logweir.operators.windows import each_window, sliding_runs
 from logweir.sources.tables import TEXT_LINES
 from logweir.sources.text import words
 from logweir.streaming.feeds import Feed
@@ -62,6 +63,14 @@ def start_top_words(
     return output.start(windows.writeStream.foreachBatch(rank), source.trigger(slide_seconds))
 
 
+def stored_word_counts(
+    lines: DataFrame, window_seconds: int = 20, slide_seconds: int = 5
+) -> DataFrame:
+    """The rows of the sliding count for stored lines. Equal durations give counts per batch."""
+    runs = sliding_runs(words(lines), ["word"], {"n": F.count("*")}, window_seconds, slide_seconds)
+    return each_window(runs, slide_seconds)
+
+
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts for every second of the stored text feed."""
     return replayed(spark, data_dir, start_word_count, TEXT_LINES).read(WORD_COUNTS)
@@ -72,6 +81,11 @@ def word_count_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(spark, data_dir, start_sliding_word_count, TEXT_LINES).read(WORD_COUNTS)
 
 
+def word_count_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the twenty-second word counts, rebuilt from the stored feed as a batch job."""
+    return stored_word_counts(TEXT_LINES.read(spark, data_dir))
+
+
 def top_words_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest words of the last twenty seconds, every five seconds of the stored feed."""
     return replayed(spark, data_dir, start_top_words, TEXT_LINES).read(TOP_WORDS)

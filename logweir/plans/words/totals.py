@@ -53,8 +53,8 @@ def _start_word_state(
         history = increments.unionByName(previous.rows, allowMissingColumns=True)
 
         so_far = Window.partitionBy("word").orderBy(F.asc_nulls_first("window_end"))
-        running = history.select("window_end", "word", "n", F.sum(measure).over(so_far).alias(measure))
-        counts = running.dropna(subset="window_end")
+        running = F.sum(measure).over(so_far).alias(measure)
+        counts = history.select("window_end", "word", "n", running).dropna(subset="window_end")
         output.report(counts, trigger_id, "word counts", [F.desc("n"), "word"])
 
         every_word = history.groupBy("word").agg(*sums(_MEASURES))
@@ -91,8 +91,8 @@ def start_word_state_export(
     """
 
     def export(every_word: DataFrame, as_of: int) -> None:
-        word = _replaced(F.col("word"), _ESCAPES)
-        lines = every_word.select(F.concat_ws(" ", word, "batches_seen"), F.lit(as_of).alias("as_of"))
+        line = F.concat_ws(" ", _replaced(F.col("word"), _ESCAPES), "batches_seen")
+        lines = every_word.select(line.alias("line"), F.lit(as_of).alias("as_of"))
         replace_partitions(lines, output.folder(_EXPORT), "as_of", file_format="text")
 
     return _start_word_state(source, output, batch_seconds, "batches_seen", export)

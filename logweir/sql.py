@@ -32,5 +32,6 @@ def _with_dependencies(name: str, files: dict[str, Path]) -> dict[str, str]:
 
 def statement(name: str) -> str:
     """A self-contained query for the result called ``name``."""
-    tables = [f"{table} AS (\n{text})" for table, text in _with_dependencies(name, _files()).items()]
+    texts = _with_dependencies(name, _files())
+    tables = [f"{table} AS (\n{text})" for table, text in texts.items()]
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"

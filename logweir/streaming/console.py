@@ -1,5 +1,6 @@
 """Previews of results on standard output."""
 
+import sys
 from collections.abc import Iterable, Sequence
 from enum import Enum
 from itertools import groupby
@@ -40,7 +41,8 @@ class Preview(Enum):
 def _print(rows: Iterable[Row], title: str, time: str) -> None:
     for moment, group in groupby(rows, itemgetter(time)):
         lines = [f"--- {title} at {moment} ---", *(_line(row, time) for row in group)]
-        print("\n".join(lines), flush=True)
+        encoding = getattr(sys.stdout, "encoding", None) or "utf-8"
+        print("\n".join(lines).encode(encoding, "backslashreplace").decode(encoding), flush=True)
 
 
 def _line(row: Row, time: str) -> str:

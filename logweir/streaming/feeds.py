@@ -9,13 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from logweir.functions.clock import (
-    MICROS,
-    epoch_micros,
-    from_instant,
-    from_micros,
-    to_instant,
-)
+from logweir.functions.clock import from_instant, from_seconds, to_instant
 from logweir.sources.tables import ARRIVAL_HOUR
 from logweir.storage import files
 from logweir.streaming.socket_source import SocketLines
@@ -66,24 +60,20 @@ class Feed(ABC):
         """What the feed holds right now as a batch, for backfills."""
         return self._load(self.spark.read)
 
-    def with_heartbeats(self, run_on_seconds: int | None = None) -> DataFrame:
-        """The stream plus one ``heartbeat`` row per trigger that carries only the feed's clock.
-
-        A drained feed's clock runs on for ever, or for ``run_on_seconds`` after its last row.
-        """
+    def with_heartbeats(self) -> DataFrame:
+        """The stream plus one ``heartbeat`` row per trigger, whose ``ts`` can advance the clock."""
         one_per_trigger = self.spark.readStream.format("rate-micro-batch").load(
             rowsPerBatch=1, numPartitions=1
         )
         heartbeats = one_per_trigger.select(
-            self._heartbeat_time(run_on_seconds).alias("ts"), F.lit(True).alias("heartbeat")
+            self._heartbeat_time().alias("ts"), F.lit(True).alias("heartbeat")
         )
         rows = self.rows().withColumn("heartbeat", F.lit(False))
         return rows.unionByName(heartbeats, allowMissingColumns=True)
 
-    def timed(self, run_on_seconds: int | None = None, name: str = "feed") -> DataFrame:
+    def timed(self, name: str = "feed") -> DataFrame:
         """The stream with ``ts`` also as the watermarked column ``event_time``."""
-        rows = self.with_heartbeats(run_on_seconds)
-        return watermarked(rows, F.col("ts"), self.lateness_seconds, name)
+        return watermarked(self.with_heartbeats(), F.col("ts"), self.lateness_seconds, name)
 
     def trigger(self, every_seconds: int) -> dict:
         """The arguments for ``DataStreamWriter.trigger``."""
@@ -91,23 +81,19 @@ class Feed(ABC):
             return {"processingTime": f"{every_seconds} seconds"}
         return {"availableNow": True}
 
-    def _heartbeat_time(self, run_on_seconds: int | None) -> Column:
+    def _heartbeat_time(self) -> Column:
+        if self.until is Until.DRAINED:
+            return F.expr(_END_OF_TIME)
         if self.until is Until.STOPPED and self.wall_clock:
             return from_instant(F.current_timestamp())
-        if self.until is not Until.DRAINED:
-            return from_micros(F.lit(0))
-        if run_on_seconds is None:
-            return F.expr(_END_OF_TIME)
-        last_row = self.stored().agg(epoch_micros(F.max("ts"))).first()[0] or 0
-        delay = self.lateness_seconds * MICROS + _WATERMARK_SLACK_MILLIS * 1_000
-        return from_micros(F.lit(last_row + run_on_seconds * MICROS + delay))
+        return from_seconds(F.lit(0))
 
     def _rate_limit(self, option: str, limit: int | None) -> dict:
         """A reader option that bounds a trigger, unless the clock could overtake the backlog."""
         if limit is None or self.until is Until.DRAINED:
             return {}
         if self.wall_clock:
-            raise ValueError("a rate limit would hold rows back until the wall clock makes them late")
+            raise ValueError("rows held back by a rate limit would be late by the wall clock")
         return {option: limit}
 
 
@@ -136,7 +122,7 @@ def watermarked(
 
 @dataclass(frozen=True)
 class ParquetFeed(Feed):
-    """A Parquet file, or a folder to which files are added in order of ``ts``, such as a capture."""
+    """A Parquet file, or a folder that gains files in order of ``ts``, such as a capture."""
 
     path: str
     schema: str

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.clock import from_instant
 from logweir.functions.measures import named, sums
-from logweir.operators.windows import any_positive, runs
+from logweir.operators.windows import any_positive, closed_at, runs
 from logweir.storage.tables import Snapshot
 from logweir.streaming.output import Output, cached
 
@@ -29,11 +29,6 @@ def with_window_end(windows: DataFrame) -> DataFrame:
     return windows.select(from_instant("window.end").alias("window_end"), *others)
 
 
-def as_event_time(instant: Column, timed: DataFrame) -> Column:
-    """Make ``instant`` the new ``event_time``, to be compared with the watermark of ``timed``."""
-    return instant.alias("event_time", metadata=timed.schema["event_time"].metadata)
-
-
 def tumbling_counts(
     rows: DataFrame, keys: Sequence[str], counters: Mapping[str, Column], seconds: int
 ) -> DataFrame:
@@ -72,8 +67,9 @@ class SlidingCounts:
         """
         signed = self._panes().withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
         due = F.unix_seconds("window.start") + F.when(F.col("sign") < 0, self.length).otherwise(0)
+        watermark = self.rows.schema["event_time"].metadata
         dated = signed.select(
-            as_event_time(F.timestamp_seconds(due), self.rows),
+            F.timestamp_seconds(due).alias("event_time", metadata=watermark),
             *self.keys,
             *[(F.col(name) * F.col("sign")).alias(name) for name in self.counters],
         )
@@ -97,20 +93,18 @@ class SlidingCounts:
         changes = self._changes()
         state = output.state(changes.drop("at").schema.toDDL())
         is_active = any_positive(list(self.counters))
-        is_current = F.col("stop").isNull()
 
         def merge(new: DataFrame, previous: Snapshot, trigger_id: int) -> None:
             carried = previous.rows.withColumn("at", F.lit(previous.notes.get("next_window")))
             with cached(runs(new.unionByName(carried), self.keys, list(self.counters))) as all_runs:
-                newest, active = all_runs.agg(F.max("start"), F.some(is_current & is_active)).first()
+                current = all_runs.where(F.col("stop").isNull())
+                newest, active = current.agg(F.max("start"), F.some(is_active)).first()
                 next_window = newest + self.slide if active else newest
-                closed = all_runs.withColumn("stop", F.coalesce("stop", F.lit(next_window)))
-                closed = closed.where(F.col("start") < F.col("stop"))
+                closed = closed_at(all_runs, next_window)
                 report(closed if idle_keys else closed.where(is_active), trigger_id)
 
-                current = all_runs.where(is_current).drop("start", "stop")
                 idle = current.where(~is_active).orderBy(*self.keys).limit(idle_keys)
-                kept = current.where(is_active).unionByName(idle)
+                kept = current.where(is_active).unionByName(idle).drop("start", "stop")
                 state.commit(kept, trigger_id, next_window=next_window)
 
         return output.start_merge(changes, trigger, state, merge)

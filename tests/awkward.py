@@ -88,7 +88,7 @@ class _Maker:
         return self._random.sample(rows, len(rows))
 
     def records(self, count: int) -> list[tuple]:
-        times = [None, at(309.007_9), at(43_200), at(86_399.999_999), at(3_600.05), at(-(10**10) + 0.5)]
+        times = [None, *map(at, [309.007_9, 43_200, 86_399.999_999, 3_600.05, -(10**10) + 0.5])]
         values = [None, "a,b", 'say "hi"', "two\nlines", *_ODD_TEXT]
         return [(n, self.pick(times), *self._random.choices(values, k=5)) for n in range(count)]
 

@@ -98,7 +98,8 @@ class Inbox:
         self._delivered = 0
 
     def deliver_rows(self, rows: list[tuple]) -> StreamingQuery:
-        pq.write_table(_arrow_table(rows, self._schema), self._folder / f"{self._delivered}.parquet")
+        file = self._folder / f"{self._delivered}.parquet"
+        pq.write_table(_arrow_table(rows, self._schema), file)
         self._delivered += len(rows)
         return self.run()
 

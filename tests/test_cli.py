@@ -21,7 +21,8 @@ def test_every_job_has_help_and_takes_as_many_inputs_as_it_declares(capsys):
     for command, jobs in {"stream": catalog.STREAMS, "batch": catalog.BATCHES}.items():
         for name, job in jobs.items():
             parameters = inspect.signature(job.run).parameters.values()
-            assert sum(p.kind is p.POSITIONAL_OR_KEYWORD for p in parameters) == len(job.schemas) + 1
+            positional = [p for p in parameters if p.kind is p.POSITIONAL_OR_KEYWORD]
+            assert len(positional) == len(job.schemas) + 1
             with pytest.raises(SystemExit, match="0"):
                 parser.parse_args([command, name, "--help"])
             assert "--output" in capsys.readouterr().out
@@ -29,7 +30,8 @@ def test_every_job_has_help_and_takes_as_many_inputs_as_it_declares(capsys):
 
 def test_a_stream_takes_its_durations_from_options(tmp_path, output, capsys):
     hits = [(0, "/expired"), (100, "/a"), (101, "/b")]
-    data = write_tables(tmp_path / "data", access_lines=as_lines((s, log_line(url=u)) for s, u in hits))
+    lines = as_lines((second, log_line(url=url)) for second, url in hits)
+    data = write_tables(tmp_path / "data", access_lines=lines)
     run(
         "stream traffic-monitor --idle-seconds 60 --tick-seconds 10 --clickstream-length 1",
         f"--source=replay:{data}/access_lines.parquet",

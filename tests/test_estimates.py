@@ -47,7 +47,8 @@ def test_word_estimates_are_never_low_and_seldom_high(spark, data_dir):
     assert [word for word, _, _ in result] == sorted(exact)
     assert all(exact[word] <= estimate <= total == all_words for word, estimate, total in result)
     allowed = math.ceil(all_words / 10_000)
-    assert sum(estimate - exact[word] <= allowed for word, estimate, _ in result) >= 0.99 * len(exact)
+    close = sum(estimate - exact[word] <= allowed for word, estimate, _ in result)
+    assert close >= 0.99 * len(exact)
 
 
 def test_the_word_sketch_does_not_grow_with_the_vocabulary(spark, crowded_dir):

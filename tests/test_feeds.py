@@ -174,7 +174,8 @@ def test_records_go_to_a_topic_as_values_without_a_key(spark, monkeypatch):
     records = spark.createDataFrame([(1, None, "r", "sale", "v", "/", None)], RECORDS)
     publish_to_topic(records, "a:9092", "shop")
     assert sent == {"source": "kafka", "rows": [{"value": ",r,sale,v,/,\n"}]}
-    assert connector.options.call_args.kwargs == {"kafka.bootstrap.servers": "a:9092", "topic": "shop"}
+    options = connector.options.call_args.kwargs
+    assert options == {"kafka.bootstrap.servers": "a:9092", "topic": "shop"}
     connector.options.return_value.save.assert_called_once()
 
 

@@ -11,7 +11,7 @@ from logweir.plans.audience.forecast import train_page_forecast
 from logweir.plans.navigation import prediction
 from logweir.plans.shop import propensity, segments
 from logweir.plans.shop.recommendations import train_recommendations
-from logweir.plans.urls.templates import route_templates, url_templates
+from logweir.plans.urls.templates import route_templates, top_routes, url_templates
 from logweir.sources.tables import ACCESS_LINES, ACTIVITY_MESSAGES, PAGE_VIEW_MESSAGES
 from logweir.storage.models import ModelFolder
 from tests.support import duck, event, lines_frame, log_line, messages_frame, rows_of, view
@@ -251,7 +251,8 @@ def test_every_session_is_ranked_by_its_score(spark, awkward_dir):
 
 def test_templates_recover_the_routes_that_made_the_urls(spark):
     names = [first + second for first in "klmnopq" for second in "rstuvw"]
-    expected = {url: url for url in ["/", "", "/cart", "/shop/hats", "/shop/shoes", "/static/a.css"]}
+    fixed = ["/", "", "/cart", "/shop/hats", "/shop/shoes", "/static/a.css"]
+    expected = {"/cart/": "/cart", **dict(zip(fixed, fixed))}
     for number, name in enumerate(names):
         expected[f"/p/{number}/{name}"] = "/p/*/*"
         expected[f"/p/{number}/{name}/reviews"] = "/p/*/*/reviews"
@@ -263,8 +264,25 @@ def test_templates_recover_the_routes_that_made_the_urls(spark):
 
 
 def test_templates_cover_every_url_with_far_fewer_routes(spark, data_dir, has_signal):
-    query = "SELECT url, count(*) FROM hits WHERE url <> 'InvalidLogFound' GROUP BY url ORDER BY url"
+    query = "SELECT url, count(*) FROM hits WHERE url <> 'InvalidLogFound' GROUP BY 1 ORDER BY 1"
     result = rows_of(url_templates(spark, data_dir))
     assert [(url, visits) for url, _, visits in result] == duck(data_dir, query, "hits").fetchall()
     if has_signal:
         assert len({template for _, template, _ in result}) < len(result) / 20
+
+
+def test_top_routes_rank_the_summed_visits_of_each_template(spark, data_dir):
+    query = """
+        SELECT time_bucket(INTERVAL 10 MINUTE, ts) + INTERVAL 10 MINUTE, url
+        FROM hits WHERE url <> 'InvalidLogFound'
+    """
+    templates = dict(rows_of(url_templates(spark, data_dir), "url", "template"))
+    periods = defaultdict(lambda: defaultdict(list))
+    for end, url in duck(data_dir, query, "hits").fetchall():
+        periods[end][templates[url]].append(url)
+    expected = []
+    for end, routes in sorted(periods.items()):
+        busiest = sorted(routes, key=lambda route: (-len(routes[route]), route))[:10]
+        for rank, route in enumerate(busiest, 1):
+            expected.append((end, rank, route, len(routes[route]), len(set(routes[route]))))
+    assert rows_of(top_routes(spark, data_dir)) == expected

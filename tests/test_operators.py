@@ -32,8 +32,8 @@ ORDER = ["ts", "seq"]
 def frame(spark):
     """The empty key of ``ROWS`` is a null key here."""
     rows = [(key or None, at(second), seq, value) for key, second, seq, value in ROWS]
-    shuffled = _random.sample(rows, len(rows))
-    return spark.createDataFrame(shuffled, "key string, ts timestamp_ntz, seq int, value int").cache()
+    schema = "key string, ts timestamp_ntz, seq int, value int"
+    return spark.createDataFrame(_random.sample(rows, len(rows)), schema).cache()
 
 
 def by_key():
@@ -56,7 +56,8 @@ def test_sliding_counts_and_distinct_members(frame, length, slide):
     assert Counter(rows_of(windows.each_window(runs, slide))) == Counter(
         (*window, len(values)) for window, values in expected.items()
     )
-    assert Counter(rows_of(windows.sliding_distinct(frame, ["key"], "value", length, slide))) == Counter(
+    distinct = windows.sliding_distinct(frame, ["key"], "value", length, slide)
+    assert Counter(rows_of(distinct)) == Counter(
         (*window, len(values), len(set(values))) for window, values in expected.items()
     )
 
@@ -69,8 +70,8 @@ def test_top_at_each_step_equals_ranking_every_step(spark):
         runs.append((name, _random.randrange(6), start, start + length))
     expected = []
     for step in range(-400, 900, 5):
-        covering = sorted((-score, name) for name, score, start, stop in runs if start <= step < stop)
-        expected += [(step, rank, name) for rank, (_, name) in enumerate(covering[:3], 1)]
+        covering = [(-score, name) for name, score, start, stop in runs if start <= step < stop]
+        expected += [(step, rank, name) for rank, (_, name) in enumerate(sorted(covering)[:3], 1)]
     frame = spark.createDataFrame(runs, "name int, score int, start bigint, stop bigint")
     leaders = ranking.top_at_each_step(frame, [F.desc("score"), "name"], 3, 5)
     assert rows_of(leaders, "at", "rank", "name") == expected
@@ -139,7 +140,7 @@ def test_group_totals_reach_every_row(frame):
 
 
 def test_values_at_positions_across_several_bins(frame):
-    positions = {"least": lambda _: F.lit(1), "middle": lambda n: F.ceil(n / 2), "most": lambda n: n}
+    positions = {"low": lambda _: F.lit(1), "middle": lambda n: F.ceil(n / 2), "high": lambda n: n}
     histogram = frame.dropna().groupBy("key", "value").count()
     expected = []
     for rows in by_key()[1:]:

@@ -16,7 +16,8 @@ REPORTS = catalog.reports()
 STATED = sorted(set(REPORTS) & set(sql.names()))
 
 # Trigger sizes that cut the awkward feed behind each subject into about three parts.
-TRIGGER_BYTES = {"words": 5_000, "audience": 8_000, "shop": 15_000, "ingest": 15_000, "urls": 30_000}
+TRIGGER_BYTES = {"words": 5_000, "audience": 8_000, "shop": 15_000, "ingest": 15_000}
+ACCESS_LOG_TRIGGER_BYTES = 30_000
 
 
 @pytest.fixture(scope="module")
@@ -30,10 +31,12 @@ def results(spark, request):
         session = spark.newSession()
         if feeds == "awkward_dir":
             subject = REPORTS[name].__module__.split(".")[-2]
-            session.conf.set(BYTES_PER_TRIGGER, TRIGGER_BYTES.get(subject, TRIGGER_BYTES["urls"]))
+            size = TRIGGER_BYTES.get(subject, ACCESS_LOG_TRIGGER_BYTES)
+            session.conf.set(BYTES_PER_TRIGGER, size)
         return REPORTS[name](session, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["feeds"]): pool.submit(

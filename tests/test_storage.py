@@ -73,8 +73,9 @@ def test_page_views_and_their_rejects_are_stored_once(spark, path):
 
 def test_the_quarantine_notices_two_different_messages_under_one_offset(spark, path):
     clashing = messages_frame(spark, [(0, view("d", "/"))]).union(messages_frame(spark, [(0, "x")]))
+    feeds = [lines_frame(spark, []), clashing, messages_frame(spark, [])]
     with pytest.raises(quarantine.UnaccountedRows, match="page_view_messages: 1 received"):
-        quarantine.write_quarantine(lines_frame(spark, []), clashing, messages_frame(spark, []), path)
+        quarantine.write_quarantine(*feeds, path)
 
 
 def test_visitor_totals_ignore_the_order_and_repeats_of_loads(spark, path):

@@ -8,18 +8,28 @@ from pyspark.errors import StreamingQueryException
 
 from logweir.plans.addresses import changes, monitor
 from logweir.plans.addresses.sessions import SessionRules
-from logweir.plans.audience import visitors
+from logweir.plans.audience import loyalty, visitors
 from logweir.plans.ingest import typed_tables
 from logweir.plans.shop import carts, visitor_activity, visits
 from logweir.plans.traffic import status
 from logweir.plans.urls import logged_minutes, rankings
 from logweir.plans.words import counts, resumable, totals
-from logweir.sources.tables import LINES, MESSAGES
+from logweir.sources.tables import ACCESS_LINES, LINES, MESSAGES
 from logweir.storage.tables import SnapshotTable
 from logweir.streaming.console import Preview
 from logweir.streaming.output import RESULTS
 from logweir.streaming.supervise import late_rows
-from tests.support import Inbox, as_messages, at, event, log_line, messages_frame, rows_of, view
+from tests.support import (
+    Inbox,
+    as_messages,
+    assert_matches_statement,
+    at,
+    event,
+    log_line,
+    messages_frame,
+    rows_of,
+    view,
+)
 
 
 def stored_keys(output) -> int:
@@ -65,12 +75,12 @@ def test_a_resumed_count_reads_only_new_lines(output):
     assert rows_of(resumable.read_lifetime_totals(output)) == [("a", 3), ("b", 1)]
 
 
-@pytest.mark.parametrize("state_was_committed", [False, True])
-def test_a_crash_within_a_trigger_neither_loses_nor_recounts(output, monkeypatch, state_was_committed):
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_crash_within_a_trigger_neither_loses_nor_recounts(output, monkeypatch, committed):
     commit = SnapshotTable.commit
 
     def crash(*arguments, **notes):
-        if state_was_committed:
+        if committed:
             commit(*arguments, **notes)
         raise OSError("made-up crash")
 
@@ -81,9 +91,8 @@ def test_a_crash_within_a_trigger_neither_loses_nor_recounts(output, monkeypatch
         inbox.deliver((11, "a c"))
     inbox.run()
     inbox.drain()
-    assert rows_of(output.read(totals.WORD_BATCHES_SEEN).where("word = 'a'"), "batches_seen", "n") == [
-        (1, 2), (2, 1), (3, 1),
-    ]
+    reported = output.read(totals.WORD_BATCHES_SEEN).where("word = 'a'")
+    assert rows_of(reported, "batches_seen", "n") == [(1, 2), (2, 1), (3, 1)]
     assert rows_of(totals.read_latest_export(output)) == [
         (at(15), "a 3"), (at(15), "b 1"), (at(15), "c 1"),
     ]
@@ -154,7 +163,32 @@ def test_the_change_log_reports_expiries_and_frees_their_state(output):
         (at(70), "10.0.0.1", True, 3, "/a /b"),
         (at(70), "10.0.0.2", True, 1, "/x"),
     ]
-    assert stored_keys(output) == 1
+    assert rows_of(output.state("ip string").latest().rows) == [("10.0.0.1",)]
+
+
+def test_the_change_log_counts_a_late_line_at_the_next_open_tick(output):
+    inbox = Inbox(output, LINES, changes.start_address_changes)
+    inbox.deliver((0, log_line(url="/a")), (21, log_line(url="/b")))
+    inbox.deliver((1, log_line(url="/late")))
+    inbox.drain()
+    logged = rows_of(output.read(changes.ADDRESS_CHANGES), "tick", "clickstream")
+    assert logged == [(at(5), "/a"), (at(25), "/a /late /b")]
+
+
+def test_a_device_is_new_in_its_first_window_however_long_that_stays_open(output):
+    inbox = Inbox(output, MESSAGES, loyalty.start_new_and_returning)
+    inbox.deliver((0, view("a", "/")), (61, view("b", "/")))
+    assert rows_of(output.state("device string").latest().rows) == [("b",)]
+    inbox.deliver((62, view("b", "/")), (63, view("a", "/")), (90_000, view("a", "/")))
+    inbox.drain()
+    assert rows_of(output.read(loyalty.DEVICE_COUNTS)) == [
+        (at(60), 1, 0, 1), (at(120), 1, 1, 2), (at(90_060), 0, 1, 2),
+    ]
+
+
+def test_a_backfill_can_keep_urls_at_zero_too(spark, awkward_dir):
+    ranking = rankings.top_urls(ACCESS_LINES.read(spark, awkward_dir), keep_zero=True)
+    assert_matches_statement(ranking.toArrow(), awkward_dir, "top_urls_keep_zero_stream")
 
 
 def test_the_activity_table_takes_late_messages_but_no_redeliveries(spark, output):
