@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from logweir import catalog
 from logweir.plans.ingest.publish import publish_to_folder, publish_to_topic
-from logweir.session import many_small_files, set_defaults
+from logweir.session import many_small_files, session_builder, set_defaults
 from logweir.sources.tables import RECORDS
 from logweir.streaming.console import Preview
 from logweir.streaming.feeds import Feed, ParquetFeed, SocketFeed, TextFolderFeed, TopicFeed, Until
@@ -186,4 +186,4 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    arguments.run(SparkSession.builder.appName("logweir").getOrCreate(), arguments)
+    arguments.run(session_builder().getOrCreate(), arguments)

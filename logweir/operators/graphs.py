@@ -1,7 +1,7 @@
 """Iterative graph algorithms. Only a few numbers per iteration are ever collected."""
 
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, count
+from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -55,24 +55,24 @@ class Graph:
         links = others.union(own).toDF("id", "shard", "to", "weight", "is_own")
         return cls(nodes, materialize(links, "links"))
 
-    def step(self, state: DataFrame, sends: Column, **received: Column) -> DataFrame:
+    def step(self, state: DataFrame, sends: str, **received: str) -> DataFrame:
         """Aggregate, per node, the rows of ``state`` that reach it where ``sends`` holds.
 
         ``state`` has ``id`` and ``shards``. Its columns that ``received`` does not replace stay.
+        Conditions and aggregates are SQL, which is far quicker to build in a loop than columns.
         """
-        copies = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        arriving = copies.join(self.links, ["id", "shard"]).where(F.col("is_own") | sends)
-        kept = {name: _own(name) for name in state.columns if name != "id"}
-        columns = [column.alias(name) for name, column in (kept | received).items()]
-        return arriving.groupBy(F.col("to").alias("id")).agg(*columns)
+        copies = state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        arriving = copies.join(self.links, ["id", "shard"]).where(f"is_own OR ({sends})")
+        aggregates = {name: _own(name) for name in state.columns if name != "id"} | received
+        return arriving.groupBy("to").agg(*map(F.expr, aggregates.values())).toDF("id", *aggregates)
 
     def named(self, state: DataFrame, value: Column) -> DataFrame:
         """The nodes as they were given, with a ``value`` taken from their state."""
         return self.nodes.join(state.select("id", value), "id").drop("id", "shards", "loop_weight")
 
 
-def _own(name: str) -> Column:
-    return F.max(F.when(F.col("is_own"), F.col(name)))
+def _own(name: str) -> str:
+    return f"max(if(is_own, {name}, NULL))"
 
 
 def breadth_first_depths(graph: Graph, is_root: Column) -> DataFrame:
@@ -81,21 +81,20 @@ def breadth_first_depths(graph: Graph, is_root: Column) -> DataFrame:
     iterations = Iterations("depths")
     for explored in count(0, _SEARCH_STEPS):
         for depth in range(explored, explored + _SEARCH_STEPS):
-            nearest = F.min(F.when(F.col("is_own"), F.col("depth")).otherwise(depth + 1))
-            state = graph.step(state, F.col("depth") == depth, depth=nearest)
+            nearest = f"min(if(is_own, depth, {depth + 1}))"
+            state = graph.step(state, f"depth = {depth}", depth=nearest)
         state, measured = iterations.advance(state, deepest=F.max("depth"))
         if measured["deepest"] != explored + _SEARCH_STEPS:
             return graph.named(state, F.col("depth"))
 
 
-def _extrapolation_weights(products: dict[tuple[int, int], float]) -> np.ndarray:
-    """The weights, summing to 1, of the shortest combination of vectors with these dot products."""
-    gram = np.zeros((_SOLVER_STEPS, _SOLVER_STEPS))
-    for (row, column), product in products.items():
-        gram[row, column] = gram[column, row] = product
-    ridge = 1e-12 * np.trace(gram) * np.eye(_SOLVER_STEPS)
-    weights = np.linalg.solve(gram + ridge, np.ones(_SOLVER_STEPS))
-    return weights / weights.sum()
+def _extrapolation_weights(dot_products: list[float]) -> list[float]:
+    """The weights, summing to 1, of the shortest mix of vectors with this upper Gram triangle."""
+    upper = np.zeros((_SOLVER_STEPS, _SOLVER_STEPS))
+    upper[np.triu_indices(_SOLVER_STEPS)] = dot_products
+    ridge = 1e-12 * np.trace(upper) * np.eye(_SOLVER_STEPS)
+    weights = np.linalg.solve(upper + np.triu(upper, 1).T + ridge, np.ones(_SOLVER_STEPS))
+    return (weights / weights.sum()).tolist()
 
 
 def solve_flow(graph: Graph, base: Column, tolerance: float, max_steps: int = 5_000) -> DataFrame:
@@ -111,23 +110,23 @@ def solve_flow(graph: Graph, base: Column, tolerance: float, max_steps: int = 5_
     state = graph.nodes.withColumns({"base": base.cast("double"), "gain": gain})
     state = state.select(*constants, (F.col("base") * F.col("gain")).alias("x0"))
 
-    values = [F.col(f"x{step}") for step in range(_SOLVER_STEPS + 1)]
-    scale = F.when(values[-1] > 0, values[-1]).otherwise(1)
-    changes = [(after - before) / scale for before, after in zip(values, values[1:])]
-    pairs = list(combinations_with_replacement(range(_SOLVER_STEPS), 2))
-    products = {f"product_{i}_{j}": F.sum(changes[i] * changes[j]) for i, j in pairs}
+    values = [f"x{step}" for step in range(_SOLVER_STEPS + 1)]
+    last = values[-1]
+    changes = [f"try_divide({after} - {before}, {last})" for before, after in pairwise(values)]
+    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
+    measures = {"change": F.expr(f"max(abs({changes[-1]}))"), "gram": F.expr(f"array({products})")}
 
     iterations = Iterations("flow")
     for _ in range(0, max_steps, _SOLVER_STEPS):
-        for step, value in enumerate(values[:-1], start=1):
-            inflow = _own("base") + F.sum(F.col("weight") * value)
-            state = graph.step(state, value > 0, **{f"x{step}": _own("gain") * inflow})
-        state, measured = iterations.advance(state, change=F.max(F.abs(changes[-1])), **products)
+        for before, after in pairwise(values):
+            inflow = f"{_own('gain')} * ({_own('base')} + sum(weight * {before}))"
+            state = graph.step(state, f"{before} > 0", **{after: inflow})
+        state, measured = iterations.advance(state, **measures)
         if (measured["change"] or 0) <= tolerance:
-            return graph.named(state, values[-1].alias("value"))
-        weights = _extrapolation_weights(dict(zip(pairs, map(measured.get, products))))
-        mix = sum(float(weight) * value for weight, value in zip(weights, values[1:]))
-        state = state.select(*constants, F.when(mix > 0, mix).otherwise(values[-1]).alias("x0"))
+            return graph.named(state, F.col(last).alias("value"))
+        weights = _extrapolation_weights(measured["gram"])
+        mix = sum(weight * F.col(value) for weight, value in zip(weights, values[1:]))
+        state = state.select(*constants, F.when(mix > 0, mix).otherwise(F.col(last)).alias("x0"))
     raise NotConverged(f"values still change by more than {tolerance} after {max_steps} steps")
 
 

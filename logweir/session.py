@@ -1,4 +1,4 @@
-"""Spark settings that suit these jobs. Whatever the cluster or the user has set always wins."""
+"""Spark settings that suit these jobs. In a caller's session, whatever is already set wins."""
 
 import sys
 from collections.abc import Iterator, Mapping
@@ -28,6 +28,16 @@ _LOCAL_STREAMING = {
 }
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder for applications that run only these jobs.
+
+    Streams build plans in every trigger, and recording the Python line behind each column doubles
+    the time that takes.
+    """
+    builder = SparkSession.builder.appName("logweir")
+    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

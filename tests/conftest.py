@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from logweir.session import session_builder
 from logweir.streaming.console import Preview
 from logweir.streaming.output import Output
 from tests.awkward import awkward_tables
@@ -14,7 +14,8 @@ from tests.support import write_tables
 def spark():
     """The zone is deliberately not UTC: no result may depend on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
