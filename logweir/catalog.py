@@ -30,7 +30,7 @@ from logweir.sources.tables import LINES, MESSAGES
 
 @dataclass(frozen=True)
 class Job:
-    """An entry point that takes one input per schema, then its output, then keyword settings."""
+    """An entry point that takes one input per schema, then its folder, then keyword settings."""
 
     run: Callable
     schemas: list[str]
@@ -88,6 +88,14 @@ BATCHES = {
     "train-segments": Job(segments.train_visitor_segments, [MESSAGES]),
 }
 
+SCORERS = {
+    "crawlers": Job(crawlers.score_crawlers, [LINES]),
+    "anomalies": Job(anomalies.score_session_anomalies, [LINES]),
+    "next-url": Job(prediction.score_next_url, [LINES]),
+    "propensity": Job(propensity.score_purchase_propensity, [MESSAGES]),
+    "segments": Job(segments.assign_visitor_segments, [MESSAGES]),
+}
+
 
 def reports() -> dict[str, Callable]:
     """Every function of ``(spark, data_dir)`` in ``logweir.plans``, under its own name."""

@@ -7,6 +7,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -22,7 +23,7 @@ from logweir.streaming.supervise import keep_running
 
 _SOURCE_FORMS = {
     "socket": "socket://HOST:PORT",
-    "kafka": "kafka://SERVER[,SERVER]/TOPIC",
+    "kafka": "kafka://SERVER[,SERVER]/TOPIC[?OPTION=VALUE&...]",
     "text": "text:FOLDER",
     "parquet": "parquet:FOLDER",
     "replay": "replay:TABLE",
@@ -37,11 +38,13 @@ def _source(text: str) -> tuple[str, str]:
     return kind, address
 
 
-def _topic(address: str) -> tuple[str, str]:
-    servers, _, topic = address.removeprefix("//").rpartition("/")
-    if not servers or not topic:
+def _topic(address: str) -> tuple[str, str, dict[str, str]]:
+    """Split a Kafka address into its servers, its topic and its connector options."""
+    parts = urlsplit(address)
+    topic = parts.path.strip("/")
+    if not parts.netloc or not topic:
         raise ValueError(f"expected {_SOURCE_FORMS['kafka']}")
-    return servers, topic
+    return parts.netloc, topic, dict(parse_qsl(parts.query))
 
 
 def open_feed(spark: SparkSession, kind: str, address: str, schema: str, **timing) -> Feed:
@@ -50,7 +53,10 @@ def open_feed(spark: SparkSession, kind: str, address: str, schema: str, **timin
         host, _, port = address.removeprefix("//").rpartition(":")
         return SocketFeed(spark, host, int(port), **timing)
     if kind == "kafka":
-        return TopicFeed(spark, *_topic(address), **timing)
+        servers, topic, options = _topic(address)
+        limit = int(options.pop("maxOffsetsPerTrigger", 0)) or None
+        timing |= {"messages_per_trigger": limit}
+        return TopicFeed(spark, servers, topic, options=options, **timing)
     if kind == "text":
         set_defaults(spark, many_small_files(spark))
         return TextFolderFeed(spark, address, **timing)
@@ -115,6 +121,12 @@ def _run_batch(spark: SparkSession, arguments: Namespace) -> None:
     job.run(*inputs, arguments.output, **_settings(arguments, job.run))
 
 
+def _run_score(spark: SparkSession, arguments: Namespace) -> None:
+    job = catalog.SCORERS[arguments.job]
+    rows = spark.read.schema(job.schemas[0]).parquet(arguments.input)
+    job.run(rows, arguments.model, **_settings(arguments, job.run)).write.parquet(arguments.output)
+
+
 def _run_report(spark: SparkSession, arguments: Namespace) -> None:
     result = catalog.reports()[arguments.job](spark, arguments.data)
     if arguments.output:
@@ -172,6 +184,14 @@ def build_parser() -> ArgumentParser:
         batch.add_argument("--output", required=True, help="folder of the table or model")
         _add_settings(batch, job.run)
 
+    scorers = jobs_of(command("score", _run_score, "apply a trained model to another table"))
+    for name, job in catalog.SCORERS.items():
+        scorer = _job_parser(scorers, name, job.run)
+        scorer.add_argument("--input", required=True, help="raw Parquet")
+        scorer.add_argument("--model", required=True, help="output folder of a training run")
+        scorer.add_argument("--output", required=True, help="new Parquet folder")
+        _add_settings(scorer, job.run)
+
     reports = jobs_of(command("report", _run_report, "compute a report over stored feeds"))
     for name, function in sorted(catalog.reports().items()):
         report = _job_parser(reports, name, function)

@@ -8,7 +8,7 @@ They use windows only, so the input is computed once and null keys form a group
 A ``part`` expression must never fall as the order rises. By default it is a few seconds of ``ts``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -71,30 +71,15 @@ def with_next(
     return _with_neighbour(rows, keys, order, part, "next", F.lead(F.struct(*columns)))
 
 
-def with_sessions(
+def _summarise_parts(
     rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    clock: Column,
-    max_gap: int,
-    counters: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
-    part: Column | None = None,
+    within: WindowSpec,
+    counters: Mapping[str, Column],
+    latest: Mapping[str, Column],
 ) -> DataFrame:
-    """Add ``session_start``, the first ``ts`` of each row's session, and ``ends_session``.
-
-    A session ends where the number ``clock`` rises by more than ``max_gap`` from one row of the key
-    to the next, which must not be possible inside a ``part``. Each of ``counters`` counts the
-    session's rows up to this one that meet a condition. Each of ``latest`` is the last non-null
-    value of an expression on the session's earlier rows.
-    """
-    counters, latest = counters or {}, latest or {}
-    within = Window.partitionBy(key, "_part").orderBy(*order)
+    """Follow each part on its own. Its last row ends up with a summary of the whole part."""
     so_far = _so_far(within)
-
-    # Within each part. Its last row ends up with the summary of the whole part.
-    local = _in_parts(rows, part).withColumn("_clock", clock)
-    local = local.withColumns(
+    return rows.withColumns(
         {
             "_inner_part": F.lead("_part").over(within),
             "_first_ts": F.first("ts").over(so_far),
@@ -105,30 +90,59 @@ def with_sessions(
         }
     )
 
-    # Across parts. The last rows meet under a null and learn what precedes their part.
+
+def _link_parts(
+    rows: DataFrame, key: str, max_gap: int, counters: Iterable[str], latest: Iterable[str]
+) -> DataFrame:
+    """Give each part's last row, as ``_carry``, what its session brings from earlier parts.
+
+    The last rows have no ``_inner_part``, so they meet under a null while the others stay apart.
+    """
     across = Window.partitionBy(key, "_inner_part").orderBy("_part")
     is_last = F.col("_inner_part").isNull()
     continues = F.col("_first_clock") - F.lag("_clock").over(across) <= max_gap
     goes_on = F.lead("_first_clock").over(across) - F.col("_clock") <= max_gap
-    linked = local.withColumns(
+    linked = rows.withColumns(
         {
             "_opens_at": F.when(continues, None).otherwise(F.col("_first_ts")),
             "ends_session": F.when(goes_on, False).otherwise(is_last),
         }
-    )
-    linked = linked.withColumn("session_start", F.max("_opens_at").over(_so_far(across)))
+    ).withColumn("session_start", F.max("_opens_at").over(_so_far(across)))
+
     preceding = _earlier(Window.partitionBy(key, "_inner_part", "session_start").orderBy("_part"))
     carry = F.struct(
         "session_start",
         *[or_zero(F.sum(name).over(preceding)).alias(name) for name in counters],
         *[F.last(f"_{name}", True).over(preceding).alias(name) for name in latest],
     )
-    linked = linked.withColumn("_carry", F.when(is_last, carry))
+    return linked.withColumn("_carry", F.when(is_last, carry))
+
+
+def with_sessions(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    clock: Column,
+    max_gap: int,
+    counters: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
+    part: Column | None = None,
+) -> DataFrame:
+    """Add ``session_start``, the first ``ts`` of each row's session, and ``ends_session``.
+
+    A session ends where the number ``clock`` rises by more than ``max_gap`` from one row of the key
+    to the next, which must not be possible inside a ``part``. Each of ``counters`` counts the
+    session's rows up to this one that meet a condition. Each of ``latest`` is the last non-null
+    value of an expression on the session's earlier rows.
+    """
+    counters, latest = counters or {}, latest or {}
+    same_part = Window.partitionBy(key, "_part")
+    clocked = _in_parts(rows, part).withColumn("_clock", clock)
+    summarised = _summarise_parts(clocked, same_part.orderBy(*order), counters, latest)
+    linked = _link_parts(summarised, key, max_gap, counters, latest)
 
-    # Within each part again, to hand that to the other rows.
-    handed_on = F.first("_carry", True).over(Window.partitionBy(key, "_part"))
     carried = F.col("_carry")
-    return linked.withColumn("_carry", handed_on).select(
+    return linked.withColumn("_carry", F.first(carried, True).over(same_part)).select(
         *rows.columns,
         carried["session_start"].alias("session_start"),
         "ends_session",

@@ -27,4 +27,4 @@ def with_group_totals(
     merged = partial.withColumns(
         {name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()}
     )
-    return salted.join(merged, [*keys, "_salt"]).drop("_salt")
+    return salted.drop(*totals).join(merged, [*keys, "_salt"]).drop("_salt")

@@ -54,9 +54,11 @@ def start_address_changes(
     def merge(rows: DataFrame, previous: Snapshot, trigger_id: int) -> None:
         logged = previous.notes.get("logged_tick", 0)
         rows = rows.withColumn("ts", F.greatest("ts", from_seconds(F.lit(logged))))
-        newest, clock = rows.agg(last_hit, passed).first()
-        newest = max(newest or 0, previous.notes.get("newest_tick", 0))
+        arrived, clock = rows.agg(last_hit, passed).first()
+        newest = max(arrived or 0, previous.notes.get("newest_tick", 0))
         closed = max(logged, newest if source.until is Until.DRAINED else clock)
+        if arrived is None and closed == logged:
+            return
 
         is_open = rules.tick("last_ts") > closed
         new_pieces = tick_pieces(rows.where(~F.col("heartbeat")), rules)

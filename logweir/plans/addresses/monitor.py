@@ -1,7 +1,8 @@
 """A queryable table of all live addresses, and the traffic monitor that ranks it.
 
-Each trigger's hits are merged into the table, which holds one session per live address. The clock
-is the greatest tick so far. Nothing waits for a watermark, and a late line still joins its session.
+Each trigger's hits are merged into the table, which holds one session per live address. Nothing
+waits for a watermark, and a late line still joins its session. The clock is the greatest tick so
+far, or real time if the feed follows it.
 """
 
 from collections.abc import Callable
@@ -37,9 +38,13 @@ def _start_live_table(
     report: Callable[[DataFrame, int, int], None] | None = None,
 ) -> StreamingQuery:
     state = output.state(PIECES)
+    is_hit = ~F.col("heartbeat")
+    newest_tick = F.max(F.when(is_hit | F.lit(source.follows_real_time), rules.tick()))
 
-    def merge(hits: DataFrame, previous: Snapshot, trigger_id: int) -> None:
-        newest = hits.agg(F.max(rules.tick())).first()[0]
+    def merge(rows: DataFrame, previous: Snapshot, trigger_id: int) -> None:
+        hits, newest = rows.where(is_hit), rows.agg(newest_tick).first()[0]
+        if newest is None:
+            return
         clock = max(newest, previous.notes.get("clock", newest))
         sessions = merge_pieces(session_pieces(hits, rules).unionByName(previous.rows), rules)
         with cached(sessions.where(clock - rules.tick("last_ts") <= rules.idle_seconds)) as live:
@@ -48,7 +53,7 @@ def _start_live_table(
             state.commit(live, trigger_id, clock=clock)
 
     trigger = source.trigger(rules.tick_seconds)
-    return output.start_merge(access_log.hits(source.rows()), trigger, state, merge)
+    return output.start_merge(access_log.hits(source.with_heartbeats()), trigger, state, merge)
 
 
 def start_live_addresses(

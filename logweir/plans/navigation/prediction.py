@@ -91,6 +91,18 @@ def train_next_url(
     return predicted.select("seq", "from_url", F.col("url").alias("actual_url"), "predicted_url")
 
 
+def score_next_url(
+    lines: DataFrame, path: str, *, rules: SessionRules = DEFAULT_RULES
+) -> DataFrame:
+    """For each click of another log, the URL that a saved model would prefetch after it."""
+    successors = ModelFolder(lines.sparkSession, path).read_table(SUCCESSORS)
+    coming_moves = clicks_with_origin(lines, rules).select(
+        "seq", F.col("from_url").alias("earlier_url"), F.col("url").alias("from_url")
+    )
+    predicted = predict(coming_moves, successors)
+    return predicted.select("seq", F.col("from_url").alias("url"), "predicted_url")
+
+
 def next_url_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves of the stored log's last hour, as predicted from the hours before."""
     return train_next_url(ACCESS_LINES.read(spark, data_dir), scratch_folder(spark, "next-url"))

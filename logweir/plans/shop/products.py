@@ -65,11 +65,17 @@ def funnels(messages: DataFrame) -> DataFrame:
         return F.when(is_action(action), F.col("ts"))
 
     pair = ["visitor", "product"]
-    steps = events(messages).where(has_product() & is_action(PAGE_VIEW, ADD_TO_CART, SALE))
-    bounds = {"first_view": (F.min, time_of(PAGE_VIEW)), "last_sale": (F.max, time_of(SALE))}
-    viewers = with_group_totals(steps, pair, bounds, ["ts"]).dropna(subset="first_view")
-    carted = time_of(ADD_TO_CART) > F.col("first_view")
-    bought = carted & (F.col("ts") < F.col("last_sale"))
+    ends = {"first_view": (F.min, "first_view"), "last_sale": (F.max, "last_sale")}
+    steps = (
+        events(messages)
+        .where(has_product())
+        .groupBy(*pair, time_of(ADD_TO_CART).alias("cart_add"))
+        .agg(F.min(time_of(PAGE_VIEW)).alias("first_view"), F.max(time_of(SALE)).alias("last_sale"))
+    )
+    informed = with_group_totals(materialize(steps, "funnel-steps"), pair, ends, ["cart_add"])
+    viewers = informed.dropna(subset="first_view")
+    carted = F.col("cart_add") > F.col("first_view")
+    bought = carted & (F.col("cart_add") < F.col("last_sale"))
     return (
         viewers.groupBy(*pair)
         .agg(F.some(carted).alias("carted"), F.some(bought).alias("bought"))

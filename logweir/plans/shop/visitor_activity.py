@@ -5,11 +5,11 @@ These reports count deliveries, so a redelivered message counts again.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.clock import duration, hour_label, utc_literal
+from logweir.functions.clock import duration, from_seconds, hour_label, utc_literal
 from logweir.functions.measures import named, sums
 from logweir.operators.timeline import hourly_loads
 from logweir.operators.windows import each_window, sliding_runs, tumbling_counts
@@ -42,20 +42,21 @@ def start_visitor_activity(
     return counts.start_incremental(output, source.trigger(slide_seconds), report)
 
 
+def _activity_runs(messages: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
+    accepted = events(messages)
+    return sliding_runs(accepted, ["visitor"], action_counts(), window_seconds, slide_seconds)
+
+
 def sliding_activity(
     messages: DataFrame, window_seconds: int = 300, slide_seconds: int = 10
 ) -> DataFrame:
     """The rows of the live report for stored messages, in whatever order they are stored."""
-    accepted = events(messages)
-    runs = sliding_runs(accepted, ["visitor"], action_counts(), window_seconds, slide_seconds)
-    return each_window(runs, slide_seconds)
+    return each_window(_activity_runs(messages, window_seconds, slide_seconds), slide_seconds)
 
 
-def _replace_hours(activity: DataFrame, path: str) -> DataFrame:
+def _hour_of(window_end: Column) -> Column:
     """A window belongs to the hour that holds its last second."""
-    hour = hour_label(F.col("window_end") - duration(1))
-    replace_partitions(clustered(activity, "hour", hour), path, "hour")
-    return read_table(activity.sparkSession, path, VISITOR_ACTIVITY)
+    return hour_label(window_end - duration(1))
 
 
 def backfill_visitor_activity(
@@ -82,14 +83,19 @@ def backfill_visitor_activity(
     if until:
         messages = messages.where(F.col("ts") < utc_literal(until))
         wanted &= F.col("window_end") <= utc_literal(until)
-    activity = sliding_activity(messages, window_seconds, slide_seconds)
-    return _replace_hours(activity.where(wanted), path)
+    # Runs are far fewer than windows, so it is they that are grouped by hour for writing.
+    runs = _activity_runs(messages, window_seconds, slide_seconds)
+    activity = each_window(clustered(runs, "hour", _hour_of(from_seconds("start"))), slide_seconds)
+    dated = activity.where(wanted).withColumn("hour", _hour_of(F.col("window_end")))
+    replace_partitions(dated, path, "hour")
+    return read_table(messages.sparkSession, path, VISITOR_ACTIVITY)
 
 
 def write_batch_activity(messages: DataFrame, path: str, *, batch_seconds: int = 10) -> DataFrame:
     """Store each visitor's counts per batch for longer reports to sum, replacing whole hours."""
     batches = tumbling_counts(events(messages), ["visitor"], action_counts(), batch_seconds)
-    return _replace_hours(batches, path)
+    replace_partitions(clustered(batches, "hour", _hour_of(F.col("window_end"))), path, "hour")
+    return read_table(messages.sparkSession, path, VISITOR_ACTIVITY)
 
 
 def merge_visitor_totals(messages: DataFrame, path: str, *, load: str) -> None:

@@ -1,4 +1,6 @@
 """The raw feeds: their layouts, and the rules that turn lines and messages into typed rows.
 
-Every parser works on batch and streaming DataFrames and passes unrelated columns through.
+Every parser works on batch and streaming DataFrames and passes unrelated columns through. The
+typed tables of ``plans.ingest.typed_tables`` pass through unparsed, so a batch job can read one
+instead of the raw feed and then scans only the columns that it needs.
 """

@@ -18,6 +18,7 @@ LINE_PATTERN = (
     r'"(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"'
 )
 _GROUPS = ("ip", "client", "uid", "date", "request", "status", "size", "referer", "agent")
+_TYPED_FIELDS = (*_GROUPS, "is_valid", "has_url", "log_ts", "url", "bytes")
 
 # Logged dates look like 01/Jun/2024:04:43:36 +0530. The format alone would accept any letter case.
 _DATE_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -40,18 +41,12 @@ def _logged_time(date: Column) -> Column:
     return from_instant(F.try_to_timestamp(well_formed, F.lit(_DATE_FORMAT)))
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of ``line`` to every row.
-
-    ``is_valid`` tells whether the whole line fits the format; if not, the fields are null. An
-    absent ``ip``, an unreadable ``log_ts`` or non-numeric ``bytes`` are null on a valid line too.
-    ``url`` is the middle of a three-part request (``has_url``), and otherwise ``INVALID``.
-    """
+def _typed_fields() -> dict[str, Column]:
     group = {name: F.col("_captures")[index] for index, name in enumerate(_GROUPS)}
     is_valid = group["status"] != ""
     request_parts = split_fields(group["request"], " ")
     has_url = F.size(request_parts) == 3
-    fields = {
+    return {
         "is_valid": is_valid,
         "has_url": has_url,
         "ip": F.when(group["ip"] != "", group["ip"]),
@@ -65,8 +60,20 @@ def parse(lines: DataFrame) -> DataFrame:
         "referer": F.when(is_valid, group["referer"]),
         "agent": F.when(is_valid, group["agent"]),
     }
+
+
+def parse(lines: DataFrame) -> DataFrame:
+    """Add the typed fields of ``line`` to every row.
+
+    ``is_valid`` tells whether the whole line fits the format; if not, the fields are null. An
+    absent ``ip``, an unreadable ``log_ts`` or non-numeric ``bytes`` are null on a valid line too.
+    ``url`` is the middle of a three-part request (``has_url``), and otherwise ``INVALID``.
+    A table that is already typed is returned as it is.
+    """
+    if "is_valid" in lines.columns:
+        return lines
     captured = lines.withColumn("_captures", evaluated_once(_captures(F.col("line"))))
-    return captured.withColumns(fields).drop("_captures")
+    return captured.withColumns(_typed_fields()).drop("_captures")
 
 
 def is_client_error() -> Column:
@@ -84,7 +91,7 @@ def requests(lines: DataFrame) -> DataFrame:
 
 def hits(lines: DataFrame) -> DataFrame:
     """Every line as an ``ip`` and a ``url``. For an invalid line both are ``INVALID``."""
-    passed_through = [name for name in lines.columns if name != "line"]
+    passed_through = [name for name in lines.columns if name not in ("line", *_TYPED_FIELDS)]
     ip = F.when(F.col("is_valid"), F.col("ip")).otherwise(INVALID)
     return parse(lines).select(*passed_through, ip.alias("ip"), "url")
 

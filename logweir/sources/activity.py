@@ -56,6 +56,8 @@ def parse(messages: DataFrame) -> DataFrame:
 
 def events(messages: DataFrame) -> DataFrame:
     """One typed row per accepted delivery, so a redelivered message counts again."""
+    if "msg_value" not in messages.columns:
+        return messages
     return parse(messages).where(F.col("reason").isNull()).drop("msg_key", "msg_value", "reason")
 
 

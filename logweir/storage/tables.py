@@ -58,13 +58,14 @@ class SnapshotTable:
 
     Plain Parquet has no MERGE, so a merge reads the latest version and writes the next one beside
     it. A version counts only once its commit file exists; a writer that stops halfway leaves the
-    earlier one readable. A writer keeps the last ``retain`` versions that it wrote itself.
+    earlier one readable. So that readers can finish, a writer keeps the last ``retain`` versions
+    that it wrote. It never removes those of another run.
     """
 
     _VERSION_FOLDER = re.compile(r"v(\d{12})-[0-9a-f]+")
     _COMMIT_FILE = "_commit.json"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, retain: int = 3):
+    def __init__(self, spark: SparkSession, path: str, schema: str, retain: int = 12):
         self._spark = spark
         self._path = path
         self._schema = schema

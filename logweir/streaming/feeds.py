@@ -1,15 +1,19 @@
 """Sources of raw lines and messages. A job works with any feed of the right layout."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import KW_ONLY, dataclass, field
 from enum import Enum
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logweir.functions.clock import from_instant, from_seconds, to_instant
+from logweir.session import ship_with_tasks
 from logweir.sources.tables import ARRIVAL_HOUR
 from logweir.storage import files
 from logweir.streaming.socket_source import SocketLines
@@ -52,6 +56,10 @@ class Feed(ABC):
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The feed's rows through a batch or a stream reader."""
 
+    @property
+    def follows_real_time(self) -> bool:
+        return self.wall_clock and self.until is Until.STOPPED
+
     def rows(self) -> DataFrame:
         """The stream as it is, for jobs that keep no windows."""
         return self._load(self.spark.readStream)
@@ -84,7 +92,7 @@ class Feed(ABC):
     def _heartbeat_time(self) -> Column:
         if self.until is Until.DRAINED:
             return F.expr(_END_OF_TIME)
-        if self.until is Until.STOPPED and self.wall_clock:
+        if self.follows_real_time:
             return from_instant(F.current_timestamp())
         return from_seconds(F.lit(0))
 
@@ -92,7 +100,7 @@ class Feed(ABC):
         """A reader option that bounds a trigger, unless the clock could overtake the backlog."""
         if limit is None or self.until is Until.DRAINED:
             return {}
-        if self.wall_clock:
+        if self.follows_real_time:
             raise ValueError("rows held back by a rate limit would be late by the wall clock")
         return {option: limit}
 
@@ -140,9 +148,17 @@ class ParquetFeed(Feed):
         return reader.parquet(path).drop(ARRIVAL_HOUR)
 
 
+def _line_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Numbers that rise through each task's input, which streams have no built-in for."""
+    first = TaskContext.get().partitionId() << 40
+    for batch in batches:
+        yield pa.array(np.arange(first, first + len(batch)))
+        first += len(batch)
+
+
 @dataclass(frozen=True)
 class TextFolderFeed(Feed):
-    """The lines of the text files that appear in a folder, each file once, as ``ts`` and ``line``.
+    """The lines of the text files that appear in a folder, each file once.
 
     Files must appear complete, so write them under a name starting with ``.`` or ``_``, which is
     ignored, and rename them. ``ts`` is when a following job noticed the file; a job that catches up
@@ -158,7 +174,10 @@ class TextFolderFeed(Feed):
         following = self.until is Until.STOPPED and isinstance(reader, DataStreamReader)
         appeared = F.current_timestamp() if following else file["file_modification_time"]
         visible = reader.text(self.path).where(~file["file_name"].rlike(r"\A[._]"))
-        return visible.select(from_instant(appeared).alias("ts"), F.col("value").alias("line"))
+        ship_with_tasks()
+        # Only the jobs that read the order of lines pay for numbering them.
+        seq = F.arrow_udf(_line_numbers, "bigint")(file["file_block_start"])
+        return visible.select(seq, from_instant(appeared), "value").toDF("seq", "ts", "line")
 
 
 @dataclass(frozen=True)

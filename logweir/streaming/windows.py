@@ -38,7 +38,7 @@ def tumbling_counts(
 
 @dataclass(frozen=True)
 class SlidingCounts:
-    """Counters per key over windows of ``length`` seconds that end every ``slide`` seconds."""
+    """Counters per non-null key over windows of ``length`` seconds that end every ``slide``."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -60,17 +60,21 @@ class SlidingCounts:
         window = F.window("window", f"{self.length} seconds", f"{self.slide} seconds")
         return with_window_end(self._panes().groupBy(window, *self.keys).agg(*sums(self.counters)))
 
-    def _changes(self) -> DataFrame:
+    def _changes(self, punctual: bool) -> DataFrame:
         """How each key's counters in the window ending ``at`` differ from the window before.
 
-        A closed pane is added at once, and waits in the state store to be subtracted again.
+        A closed pane is added at once, and waits in the state store to be subtracted again. If
+        ``punctual``, it also leaves a zero under a null key in each window between, so that windows
+        without any change are reported on time and not only with the next change.
         """
-        signed = self._panes().withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
-        due = F.unix_seconds("window.start") + F.when(F.col("sign") < 0, self.length).otherwise(0)
-        watermark = self.rows.schema["event_time"].metadata
+        between = range(self.slide, self.length, self.slide) if punctual else []
+        signs = {0: 1, self.length: -1} | dict.fromkeys(between, 0)
+        schedule = F.map_from_arrays(F.lit(list(signs)), F.lit(list(signs.values())))
+        signed = self._panes().select("*", F.explode(schedule).alias("delay", "sign"))
+        due = F.timestamp_seconds(F.unix_seconds("window.start") + F.col("delay"))
         dated = signed.select(
-            F.timestamp_seconds(due).alias("event_time", metadata=watermark),
-            *self.keys,
+            due.alias("event_time", metadata=self.rows.schema["event_time"].metadata),
+            *[F.when(F.col("sign") != 0, F.col(name)).alias(name) for name in self.keys],
             *[(F.col(name) * F.col("sign")).alias(name) for name in self.counters],
         )
         net = dated.groupBy(tumbling(self.slide), *self.keys).agg(*sums(self.counters))
@@ -90,7 +94,7 @@ class SlidingCounts:
         zero are forgotten, except that the first ``idle_keys`` in key order stay on, and then runs
         of zeros are reported too.
         """
-        changes = self._changes()
+        changes = self._changes(punctual="processingTime" in trigger)
         state = output.state(changes.drop("at").schema.toDDL())
         is_active = any_positive(list(self.counters))
 
@@ -100,11 +104,12 @@ class SlidingCounts:
                 current = all_runs.where(F.col("stop").isNull())
                 newest, active = current.agg(F.max("start"), F.some(is_active)).first()
                 next_window = newest + self.slide if active else newest
-                closed = closed_at(all_runs, next_window)
+                closed = closed_at(all_runs, next_window).dropna()
                 report(closed if idle_keys else closed.where(is_active), trigger_id)
 
+                current = current.drop("start", "stop").dropna()
                 idle = current.where(~is_active).orderBy(*self.keys).limit(idle_keys)
-                kept = current.where(is_active).unionByName(idle).drop("start", "stop")
+                kept = current.where(is_active).unionByName(idle)
                 state.commit(kept, trigger_id, next_window=next_window)
 
         return output.start_merge(changes, trigger, state, merge)

@@ -11,7 +11,7 @@ from tests.support import at, event, log_line, view
 
 _ANCHORS = [0, 10, 60, 600, 2_400, 2_405, 4_210, 6_010, 7_200, 10_800, 12_600]
 _OFFSETS = [0, 0, 0, 1e-6, 0.000_5, 1, 4.999_999, 5, -1e-6, 20, 29.5]
-_ODD_TEXT = ["", "A", "a", "é", "é", "～", "\U0001f600", "x\ty", "-", "null"]
+_ODD_TEXT = ["", "A", "a", "\xe9", "e\u0301", "\uff5e", "\U0001f600", "x\ty", "-", "null"]
 
 
 class _Maker:
@@ -29,7 +29,7 @@ class _Maker:
         return self.pick(broken) if self._random.random() < 0.15 else usual
 
     def text(self, _second: float) -> str | None:
-        others = [*_ODD_TEXT, "new\nline", "cr\r", "﻿mark", "back\\n"]
+        others = [*_ODD_TEXT, "new\nline", "cr\r", "\ufeffmark", "back\\n"]
         words = [self.skewed("the", others) for _ in range(self.pick([1, 2, 5]))]
         return self.sometimes(" ".join(words), [None, "", " ", "   "])
 
@@ -38,10 +38,10 @@ class _Maker:
             self.skewed("192.0.2.1", ["", "999.0.0.4", *(f"10.0.0.{n}" for n in range(40))]),
             self.skewed("/", ["/a", "/b", "/c?x=1", "InvalidLogFound", *_ODD_TEXT]),
             logged=int(second) + self.pick([0, 0, -1, 120, -120, 121, -121, -4_000, 10**9]),
-            uid=self.pick(["-"] * 150 + ["10.0.0.1", "～", "\U0001f600", *"abcdefghijkl"]),
+            uid=self.pick(["-"] * 150 + ["10.0.0.1", "\uff5e", "\U0001f600", *"abcdefghijkl"]),
             status=self.pick([200, 200, 399, 400, 499, 500, 599, 600]),
             size=self.pick([0, 7, 7, 1_500, 2**53 + 1, "-", "-5", "9" * 19]),
-            referer=self.pick(["-", "HTTP://Shop.Éx:80/a", "https://b?x", "http://", "ftp://c"]),
+            referer=self.pick(["-", "HTTP://Shop.\xc9x:80/a", "https://b?x", "http://", "ftp://c"]),
             agent=self.pick(["browser"] * 20 + ["SomeBOT/1", 'quoted \\" agent']),
         )
         broken = [
@@ -50,7 +50,7 @@ class _Maker:
             line[:40],
             line + "\n",
             line + line,
-            line.replace("browser", " "),
+            line.replace("browser", "\u2028"),
             line.replace(" HTTP/1.1", ""),
             line.replace("HTTP/1.1", "HTTP/1.1  "),
             line.replace("+0000", "-0330"),

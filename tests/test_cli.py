@@ -9,7 +9,7 @@ from logweir.plans.addresses.monitor import MONITOR_REPORT
 from logweir.plans.shop.visitor_activity import read_visitor_totals
 from logweir.sources.tables import LINES, MESSAGES
 from logweir.streaming.feeds import SocketFeed, TopicFeed
-from tests.support import as_lines, at, log_line, rows_of, write_tables
+from tests.support import as_lines, as_messages, at, event, log_line, rows_of, write_tables
 
 
 def run(command: str, *more: str) -> None:
@@ -65,9 +65,20 @@ def test_a_report_is_written_as_parquet(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [("10.0.0.1", 1, "/")]
 
 
+def test_a_trained_model_scores_another_table(spark, awkward_dir, tmp_path):
+    newcomer = as_messages([(0, event("page_view", "newcomer"))])
+    data = write_tables(tmp_path / "data", activity_messages=newcomer)
+    table, model, scores = "activity_messages.parquet", tmp_path / "model", f"{tmp_path}/scores"
+    run("batch train-segments --segments 2", f"--input={awkward_dir}/{table}", f"--output={model}")
+    run("score segments", f"--input={data}/{table}", f"--model={model}", f"--output={scores}")
+    assert rows_of(spark.read.parquet(scores), "visitor", "segment") == [("newcomer", 0)]
+
+
 def test_source_addresses_name_their_feeds(spark):
     assert cli.open_feed(spark, "socket", "//logs:99", LINES) == SocketFeed(spark, "logs", 99)
-    topic = cli.open_feed(spark, "kafka", "//a:1,b:2/shop", MESSAGES)
-    assert topic == TopicFeed(spark, "a:1,b:2", "shop")
+    address = "//a:1,b:2/shop?maxOffsetsPerTrigger=9&startingOffsets=latest"
+    assert cli.open_feed(spark, "kafka", address, MESSAGES) == TopicFeed(
+        spark, "a:1,b:2", "shop", messages_per_trigger=9, options={"startingOffsets": "latest"}
+    )
     with pytest.raises(SystemExit):
         run("stream word-count --source ftp://x --output nowhere")

@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import UTC
+from itertools import pairwise
 from unittest.mock import Mock
 
 import pytest
@@ -10,8 +11,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from logweir.plans.addresses import monitor
+from logweir.plans.addresses.sessions import SessionRules
 from logweir.plans.ingest.capture import start_capture
 from logweir.plans.ingest.publish import publish_to_topic
+from logweir.plans.urls import rankings
 from logweir.plans.words import counts
 from logweir.session import defaults
 from logweir.sources.tables import LINES, RECORDS, TEXT_LINES
@@ -21,7 +25,7 @@ from logweir.streaming.output import RESULTS, Output
 from logweir.streaming.replay import BYTES_PER_TRIGGER, replay
 from logweir.streaming.socket_source import LineReader, SocketLines
 from logweir.streaming.supervise import finish, keep_running
-from tests.support import Inbox, assert_matches_statement, at, rows_of
+from tests.support import Inbox, assert_matches_statement, at, log_line, rows_of
 
 
 def scripted_reader(*connections: list) -> LineReader:
@@ -76,7 +80,7 @@ def test_the_socket_reader_joins_chunks_and_numbers_on_across_disconnects():
     for _ in range(4):
         rows, offset = reader.read(offset)
         triggers.append([(seq, line) for seq, _, line in rows])
-    assert triggers == [[], [(0, "one"), (1, ""), (2, "twö"), (3, "cut")], [], [(4, "�")]]
+    assert triggers == [[], [(0, "one"), (1, ""), (2, "tw\xf6"), (3, "cut")], [], [(4, "\ufffd")]]
 
 
 @pytest.fixture
@@ -118,6 +122,32 @@ def test_a_watched_folder_yields_each_visible_file_once(spark, output, tmp_path)
     wait_until(lambda: word_totals(output) == {"a": 2, "b": 1, "c": 1}, query)
 
 
+def test_a_sliding_ranking_is_reported_on_time_while_nothing_changes(spark, output, tmp_path):
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "access.log").write_text(log_line())
+    query = rankings.start_top_urls(TextFolderFeed(spark, str(folder)), output, slide_seconds=2)
+    wait_until(lambda: output.read(rankings.URL_RANKING).count() >= 3, query)
+    ranking = rows_of(output.read(rankings.URL_RANKING))
+    assert {row[1:] for row in ranking} == {(1, "/", 1)}
+    assert {(later[0] - earlier[0]).seconds for earlier, later in pairwise(ranking)} == {2}
+
+
+def test_log_files_keep_their_order_and_their_sessions_expire_in_silence(spark, output, tmp_path):
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "access.log").write_text("\n".join(log_line(url=url) for url in ("/z", "/a", "/m")))
+    rules = SessionRules(tick_seconds=1, idle_seconds=2)
+    query = monitor.start_traffic_monitor(TextFolderFeed(spark, str(folder)), output, rules=rules)
+
+    def has_expired() -> bool:
+        table = output.state("ip string").latest()
+        return table.version > 0 and table.rows.isEmpty()
+
+    wait_until(has_expired, query)
+    assert set(rows_of(output.read(monitor.MONITOR_REPORT), "clickstream")) == {("/z /a /m",)}
+
+
 def test_a_drained_folder_goes_by_modification_times(spark, output, tmp_path):
     folder = tmp_path / "archive"
     folder.mkdir()
@@ -152,7 +182,7 @@ def test_a_topic_feed_subscribes_and_projects_the_connectors_rows(spark):
     feed = TopicFeed(
         session, "a:9092", "shop", messages_per_trigger=5, options={"startingOffsets": "latest"}
     )
-    assert rows_of(feed.rows()) == [(3, 2**40, at(1.5), None, "café�")]
+    assert rows_of(feed.rows()) == [(3, 2**40, at(1.5), None, "caf\xe9\ufffd")]
     session.readStream.format.assert_called_once_with("kafka")
     assert connector.options.call_args.kwargs == {
         "kafka.bootstrap.servers": "a:9092",
@@ -204,7 +234,7 @@ def test_a_large_replay_arrives_in_order_and_resumes_after_a_crash(spark, awkwar
         replay(start, tables, output)
     triggers = list(spans.values())
     assert len(triggers) > 2
-    assert all(earlier[1] < later[0] for earlier, later in zip(triggers, triggers[1:]))
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(triggers))
     assert sum(rows for _, _, rows in triggers) == TEXT_LINES.read(spark, awkward_dir).count()
 
 

@@ -126,6 +126,10 @@ def test_next_url_uses_the_click_before_last(spark, folder):
     assert [row[2] for row in rows_of(result)] == [row[3] for row in rows_of(result)]
     assert folder.read_quality() == {"moves": 4, "accuracy": 1, "baseline_accuracy": 0.75}
 
+    browsing = lines_frame(spark, [(0, log_line(url="/b")), (1, log_line(url="/hub"))])
+    prefetches = rows_of(prediction.score_next_url(browsing, folder.path))
+    assert prefetches == [(0, "/b", "/hub"), (1, "/hub", "/after-b")]
+
 
 def test_recommendations(spark, data_dir, has_signal, folder):
     query = """

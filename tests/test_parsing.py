@@ -57,7 +57,7 @@ def test_every_line_is_a_hit(spark):
         log_line("999.0.0.2", ""): ("999.0.0.2", ""),
         log_line("", "/$1\\"): (None, "/$1\\"),
         log_line("host.example"): (INVALID, INVALID),
-        log_line(agent="a b"): (INVALID, INVALID),
+        log_line(agent="a\u2028b"): (INVALID, INVALID),
         good.rsplit(' "-"', 1)[0]: (INVALID, INVALID),
         good + "\n": (INVALID, INVALID),
         "": (INVALID, INVALID),

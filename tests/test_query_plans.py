@@ -6,8 +6,12 @@ import pytest
 
 from logweir import catalog
 from logweir.operators.timeline import hourly_loads
+from logweir.plans.addresses.sessions import address_sessions
+from logweir.plans.audience.visitors import visitor_totals
+from logweir.plans.shop.products import funnels
 from logweir.sources import access_log
 from logweir.sources.tables import ACCESS_LINES
+from tests.support import assert_matches_statement
 
 REPORTS = catalog.reports()
 
@@ -63,3 +67,15 @@ def test_the_offset_audit_reads_no_message_values(plan_of):
 def test_the_bounds_of_an_hourly_load_reach_the_scan(spark, awkward_dir, plan_of):
     _, load = next(hourly_loads(ACCESS_LINES.read(spark, awkward_dir)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts", plan_of(load))
+
+
+def test_jobs_read_typed_tables_without_parsing_again(spark, awkward_dir, plan_of):
+    sessions = address_sessions(REPORTS["access_log_table"](spark, awkward_dir))
+    assert not re.search("regexp|agent|referer", plan_of(sessions))
+    results = {
+        "ip_sessions": sessions,
+        "page_visitors_rollup": visitor_totals(REPORTS["page_view_table"](spark, awkward_dir)),
+        "purchase_funnel": funnels(REPORTS["activity_table_stream"](spark, awkward_dir)),
+    }
+    for name, result in results.items():
+        assert_matches_statement(result.toArrow(), awkward_dir, name)

@@ -37,7 +37,7 @@ def results(spark, request):
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(min(8, spark.sparkContext.defaultParallelism))
     yield {
         (case["name"], case["feeds"]): pool.submit(
             run, **case, data_dir=request.getfixturevalue(case["feeds"])
