@@ -14,7 +14,7 @@ _HASHED_FEATURES = 2**12
 
 
 def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Learn the boolean ``label`` from numeric features of moderate size and from text categories.
+    """Learn the boolean ``label`` from numeric features and text categories.
 
     One featureless example of each outcome is added as a weak prior. The model is then defined
     even if the examples hold only one outcome, or none.
@@ -23,7 +23,7 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineMod
     prior = examples.sparkSession.range(2, numPartitions=1).toDF("label")
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4),
+        LogisticRegression(regParam=0.01, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True))
 

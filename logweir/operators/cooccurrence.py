@@ -1,23 +1,27 @@
 """How many owners each two items share, without listing the pairs of any owner's items.
 
-The counts are the product of the owner-by-item matrix with itself. Items are dealt into blocks, and
+The counts are the product of the owner-by-item matrix with itself. Items are cut into blocks, and
 each task adds up one tile of that product, a block against a block, in a fixed-size array. An owner
 with thousands of items is shuffled as one short list per tile, and its work is shared by all tiles.
+
+Blocks go by popularity, so an ordinary owner touches only the first few however long the tail of
+rare items is. Those few tiles see most owners, and are split into shards of bounded size.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.clock import floor_to
+from logweir.functions.measures import sums
+from logweir.operators.ranking import rank_overall
 from logweir.session import ship_with_tasks
 from logweir.storage.scratch import materialize
 
-_CELLS = "block_a int, block_b int, slot_a int, slot_b int, shared bigint"
-_CELL = ["block_a", "block_b", "slot_a", "slot_b"]
+_PLACES = ["place_a", "place_b"]
 
 
 def _lists(column: pa.ListArray) -> list[np.ndarray]:
@@ -25,20 +29,21 @@ def _lists(column: pa.ListArray) -> list[np.ndarray]:
     return np.split(column.flatten().to_numpy(), offsets[1:-1] - offsets[0])
 
 
-def _tile_counter(width: int, min_shared: int):
+def _tile_counter(width: int, min_shared: int) -> Callable:
     def count_tile(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        block_a, block_b, shards, _ = (part.as_py() for part in key)
         shared = np.zeros((width, width), np.int64)
         for batch in batches:
             for rows, columns in zip(_lists(batch["slots_a"]), _lists(batch["slots_b"])):
                 shared[rows[:, None], columns] += 1
-        if key[0] == key[1]:
+        if block_a == block_b:
             shared = np.triu(shared, 1)
-        rows, columns = np.nonzero(shared >= min_shared)
-        blocks = [pa.repeat(block, len(rows)) for block in key[:2]]
-        cells = [*blocks, rows.astype(np.int32), columns.astype(np.int32), shared[rows, columns]]
-        yield pa.record_batch(cells, names=[*_CELL, "shared"])
+        # A shard cannot know whether the others will bring a pair up to the minimum.
+        rows, columns = np.nonzero(shared >= (min_shared if shards == 1 else 1))
+        cells = [block_a + rows, block_b + columns, shared[rows, columns]]
+        yield pa.record_batch(cells, names=[*_PLACES, "shared"])
 
     return count_tile
 
@@ -47,56 +52,63 @@ def _suffixed(rows: DataFrame, side: str, *names: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
 
 
+def _catalogue(members: DataFrame, min_shared: int, width: int, per_task: int) -> DataFrame:
+    """The items that can be in a pair, each with its ``place`` by popularity.
+
+    A ``block`` is named after its first place, and needs ``shards`` tasks for all its owners.
+    """
+    sizes = members.groupBy("item").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where(F.col("size") >= min_shared), "item-sizes")
+    catalogue = (
+        rank_overall(sizes, [-F.col("size"), F.col("item")])
+        .select("item", "size", (F.col("rank") - 1).alias("place"))
+        .withColumn("block", floor_to("place", width))
+        .withColumn("shards", F.ceil(F.sum("size").over(Window.partitionBy("block")) / per_task))
+    )
+    return materialize(catalogue, "item-places")
+
+
 def overlaps(
     memberships: DataFrame,
     owner: str,
     item: str,
     min_shared: int,
     items_per_block: int = 1_024,
-    memberships_per_task: int = 1_000_000,
+    memberships_per_task: int = 250_000,
 ) -> DataFrame:
     """Every pair ``item_a < item_b`` with at least ``min_shared`` common owners, exactly.
 
     ``shared`` counts those, and ``size_a`` and ``size_b`` all owners of each item. ``memberships``
-    must be distinct and non-null, and is read more than once.
+    must be distinct and non-null, and is read twice.
     """
     ship_with_tasks()
     members = memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item"))
-    sizes = members.groupBy("item").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") >= min_shared), "item-sizes")
-    item_count, membership_count = sizes.agg(F.count("*"), F.sum("size")).first()
-    blocks = max(1, math.ceil(item_count / items_per_block))
-    shards = max(1, math.ceil((membership_count or 0) / blocks / memberships_per_task))
-
-    slot = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
-    catalogue = sizes.withColumn("block", F.pmod(F.hash("item"), F.lit(blocks)))
-    catalogue = materialize(catalogue.withColumn("slot", slot), "item-slots")
-    width = (catalogue.agg(F.max("slot")).first()[0] or 0) + 1
-
-    lists = members.join(catalogue, "item").groupBy("owner", "block")
-    lists = lists.agg(F.collect_list("slot").alias("slots"))
-    tiles = (
-        _suffixed(lists, "a", "block", "slots")
-        .join(_suffixed(lists, "b", "block", "slots"), "owner")
+    catalogue = _catalogue(members, min_shared, items_per_block, memberships_per_task)
+    lists = (
+        members.join(catalogue, "item")
+        .groupBy("owner", "block", "shards")
+        .agg(F.collect_list((F.col("place") - F.col("block")).cast("int")).alias("slots"))
+    )
+    left, right = (_suffixed(lists, side, "block", "shards", "slots") for side in "ab")
+    # A tile has no more owners than its rarer block, which is the second.
+    cells = (
+        left.join(right, "owner")
         .where(F.col("block_a") <= F.col("block_b"))
-        .withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
-        .drop("owner")
-        .groupBy("block_a", "block_b", "shard")
+        .withColumn("shard", F.pmod(F.xxhash64("owner"), F.col("shards_b")))
+        .drop("owner", "shards_a")
+        .groupBy("block_a", "block_b", "shards_b", "shard")
+        .applyInArrow(
+            _tile_counter(items_per_block, min_shared),
+            "place_a bigint, place_b bigint, shared bigint",
+        )
     )
-    if shards == 1:
-        cells = tiles.applyInArrow(_tile_counter(width, min_shared), _CELLS)
-    else:
-        # A tile with too many owners for one task is counted in shards, which are then added up.
-        partial = tiles.applyInArrow(_tile_counter(width, 1), _CELLS)
-        cells = partial.groupBy(*_CELL).agg(F.sum("shared").alias("shared"))
-        cells = cells.where(F.col("shared") >= min_shared)
-
-    entries = catalogue.select("block", "slot", F.struct("item", "size").alias("entry"))
+    pairs = cells.groupBy(*_PLACES).agg(*sums(["shared"])).where(F.col("shared") >= min_shared)
+
+    entries = catalogue.select("place", F.struct("item", "size").alias("entry"))
     for side in "ab":
-        place = [f"block_{side}", f"slot_{side}"]
-        cells = cells.join(_suffixed(entries, side, *entries.columns), place)
+        pairs = pairs.join(_suffixed(entries, side, "place", "entry"), f"place_{side}")
     first, second = F.least("entry_a", "entry_b"), F.greatest("entry_a", "entry_b")
-    return cells.select(
+    return pairs.select(
         first["item"].alias("item_a"),
         second["item"].alias("item_b"),
         "shared",
@@ -108,7 +120,7 @@ def overlaps(
 def both_directions(pairs: DataFrame) -> DataFrame:
     """List each pair of ``overlaps`` under both of its items."""
 
-    def seen_from(own: str, other: str):
+    def seen_from(own: str, other: str) -> Column:
         return F.struct(
             F.col(f"item_{own}").alias("item"),
             F.col(f"item_{other}").alias("other"),

@@ -37,8 +37,11 @@ def counted_panes(
         "enters": floor_to(second, slide) + slide,
         "leaves": floor_to(second + length, slide) + slide,
     }
-    in_some_window = rows.withColumns(spans).where(F.col("enters") < F.col("leaves"))
-    return in_some_window.groupBy(*keys, *spans).agg(*named(counters))
+    spanned = rows.withColumns(spans)
+    if length < slide:
+        # Rows in the gap between two windows count nowhere.
+        spanned = spanned.where(F.col("enters") < F.col("leaves"))
+    return spanned.groupBy(*keys, *spans).agg(*named(counters))
 
 
 def change(at: str, amounts: Mapping[str, Column]) -> Column:

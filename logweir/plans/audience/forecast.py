@@ -8,7 +8,7 @@ pages together, so a quiet page benefits from what the busy ones show.
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import MINUTE, from_seconds, interval_end
@@ -27,7 +27,7 @@ _LEVEL_MINUTES = 30
 _FEATURES = {"last_minute": -1, "last_five": -5, "all_history": Window.unboundedPreceding}
 
 
-def _histories(counts: DataFrame, minutes: range, is_training, min_views: int) -> DataFrame:
+def _histories(counts: DataFrame, minutes: range, is_training: Column, min_views: int) -> DataFrame:
     """Every minute of each page with enough training views, described by earlier minutes only."""
     pages = counts.where(is_training).groupBy("page").agg(F.sum("views").alias("views"))
     every_minute = F.sequence(F.lit(minutes[0]), F.lit(minutes[-1]), F.lit(MINUTE))

@@ -1,6 +1,6 @@
 """Checks on the feeds themselves: are they flowing, complete and on time?"""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +90,7 @@ def arrival_lag(
 ) -> DataFrame:
     """Per window of arrival, how many whole seconds after their logged time the lines came in."""
 
-    def percentile(percent: int):
+    def percentile(percent: int) -> Callable[[Column], Column]:
         return lambda size: F.ceil(size * percent / 100)
 
     lag = F.col("lag")

@@ -77,8 +77,8 @@ def merge_url_counts(lines: DataFrame, path: str, *, load: str) -> None:
     counts = (
         access_log.requests(lines)
         .groupBy(from_seconds(interval_end("log_ts", MINUTE)).alias("window_end"), "url")
-        .agg(F.count("*").alias("visits"))
-        .dropna(subset="window_end")
+        .agg(F.count("log_ts").alias("visits"))
+        .where(F.col("visits") > 0)
     )
     touched = Observation()
     partitioned = clustered(counts, _LOGGED_HOUR, logged_hour).withColumn("load", F.lit(load))
