@@ -16,6 +16,7 @@ from logweir.functions.measures import sums
 from logweir.plans.words.counts import WORD_COUNTS
 from logweir.sources.tables import TEXT_LINES
 from logweir.sources.text import line_words
+from logweir.storage import files
 from logweir.storage.tables import Snapshot, empty, replace_partitions
 from logweir.streaming.feeds import Feed
 from logweir.streaming.output import Output
@@ -99,11 +100,12 @@ def start_word_state_export(
 
 
 def read_latest_export(output: Output) -> DataFrame:
-    """The lines of the newest complete export, with its time."""
+    """The lines of the newest complete export, with its time; none before the first word."""
     as_of = output.state(WORD_STATE).latest().notes.get("as_of")
-    if as_of is None:
+    folder = output.folder(f"{_EXPORT}/as_of={as_of}")
+    if not files.exists(output.spark, folder):
         return empty(output.spark, EXPORTED_LINES)
-    lines = output.spark.read.text(output.folder(f"{_EXPORT}/as_of={as_of}"), lineSep="\n")
+    lines = output.spark.read.text(folder, lineSep="\n")
     line = _replaced(F.col("value"), {escape: plain for plain, escape in _ESCAPES.items()})
     return lines.select(from_seconds(F.lit(as_of)).alias("snapshot_ts"), line.alias("line"))
 

@@ -32,10 +32,13 @@ def session_builder() -> SparkSession.Builder:
     """A builder for applications that run only these jobs.
 
     Streams build plans in every trigger, and recording the Python line behind each column doubles
-    the time that takes.
+    the time that takes. Progress bars would garble the printed results.
     """
-    builder = SparkSession.builder.appName("logweir")
-    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return (
+        SparkSession.builder.appName("logweir")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -64,7 +64,9 @@ class Output:
         limit: int = PREVIEW_ROWS,
     ) -> None:
         """Append a trigger's results and print the first rows of each window."""
-        self.preview.show(self.append(rows, trigger_id), title, order, time, limit)
+        stored = self.append(rows, trigger_id)
+        if stored.inputFiles():
+            self.preview.show(stored, title, order, time, limit)
 
     def state(self, schema: str) -> SnapshotTable:
         """The table that the job merges each trigger into. Others may read it at any time."""

@@ -24,7 +24,6 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -99,6 +99,11 @@ def test_a_crash_within_a_trigger_neither_loses_nor_recounts(output, monkeypatch
     assert len(list(Path(output.folder("export")).glob("as_of=*"))) == 3
 
 
+def test_a_feed_without_any_word_exports_nothing(output):
+    Inbox(output, LINES, totals.start_word_state_export).deliver((0, None), (9, "  "))
+    assert totals.read_latest_export(output).isEmpty()
+
+
 def test_incremental_windows_equal_the_backfill_for_uneven_durations(spark, output):
     deliveries = [
         [(1, event("sale", "a")), (7, event("page_view", "a")), (12, event("wish", "b"))],
