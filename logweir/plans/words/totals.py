@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.clock import epoch_seconds, from_seconds
-from logweir.functions.measures import sums
 from logweir.plans.words.counts import WORD_COUNTS
 from logweir.sources.tables import TEXT_LINES
 from logweir.sources.text import line_words
 from logweir.storage import files
 from logweir.storage.tables import Snapshot, empty, replace_partitions
 from logweir.streaming.feeds import Feed
-from logweir.streaming.output import Output
+from logweir.streaming.output import Output, cached
 from logweir.streaming.replay import replayed
 from logweir.streaming.windows import tumbling_counts
 
@@ -28,7 +27,6 @@ WORD_TOTALS = f"{WORD_COUNTS}, total bigint"
 WORD_BATCHES_SEEN = f"{WORD_COUNTS}, batches_seen bigint"
 EXPORTED_LINES = "snapshot_ts timestamp_ntz, line string"
 
-_MEASURES = ("total", "batches_seen")
 _EXPORT = "export"
 
 # Stand-ins for the characters that a line of a text file cannot carry. No word holds a space, so
@@ -36,6 +34,17 @@ _EXPORT = "export"
 _ESCAPES = {"\n": r" \n", "\r": r" \r", "\ufeff": r" \ufeff"}
 
 
+def _running_state(batches: DataFrame, earlier_state: DataFrame) -> DataFrame:
+    """Each word's earlier state, then its state after each batch. The last row ``is_current``."""
+    increments = {"total": F.col("n"), "batches_seen": F.lit(1)}
+    new = batches.dropna(subset="word").withColumns(increments)
+    in_order = Window.partitionBy("word").orderBy(F.asc_nulls_first("window_end"))
+    running = {name: F.sum(name).over(in_order) for name in increments}
+    is_current = F.lead("n").over(in_order).isNull()
+    history = new.unionByName(earlier_state, allowMissingColumns=True)
+    return history.withColumns({**running, "is_current": is_current})
+
+
 def _start_word_state(
     source: Feed,
     output: Output,
@@ -48,20 +57,13 @@ def _start_word_state(
 
     def merge(batches: DataFrame, previous: Snapshot, trigger_id: int) -> None:
         as_of = batches.agg(epoch_seconds(F.max("window_end"))).first()[0]
-        increments = batches.dropna(subset="word").withColumns(
-            {"total": F.col("n"), "batches_seen": F.lit(1)}
-        )
-        history = increments.unionByName(previous.rows, allowMissingColumns=True)
-
-        so_far = Window.partitionBy("word").orderBy(F.asc_nulls_first("window_end"))
-        running = F.sum(measure).over(so_far).alias(measure)
-        counts = history.select("window_end", "word", "n", running).dropna(subset="window_end")
-        output.report(counts, trigger_id, "word counts", [F.desc("n"), "word"])
-
-        every_word = history.groupBy("word").agg(*sums(_MEASURES))
-        if export is not None:
-            export(every_word, as_of)
-        snapshot = state.commit(every_word, trigger_id, as_of=as_of).rows
+        with cached(_running_state(batches, previous.rows)) as history:
+            counts = history.dropna(subset="n").select("window_end", "word", "n", measure)
+            output.report(counts, trigger_id, "word counts", [F.desc("n"), "word"])
+            every_word = history.where("is_current").select("word", "total", "batches_seen")
+            if export is not None:
+                export(every_word, as_of)
+            snapshot = state.commit(every_word, trigger_id, as_of=as_of).rows
         dated = snapshot.select(from_seconds(F.lit(as_of)).alias("window_end"), "word", measure)
         output.preview.show(dated, "word state", [F.desc(measure), "word"])
 

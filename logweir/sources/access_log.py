@@ -20,6 +20,16 @@ LINE_PATTERN = (
 _GROUPS = ("ip", "client", "uid", "date", "request", "status", "size", "referer", "agent")
 _TYPED_FIELDS = (*_GROUPS, "is_valid", "has_url", "log_ts", "url", "bytes")
 
+# Nearly all lines are plain: ASCII, with quotes and spaces only where the format puts them. They
+# fit LINE_PATTERN too, but can be recognised without backtracking, and then only the fields that a
+# job reads are cut out, by counting delimiters.
+_TOKEN = "[#-~]++"
+_PLAIN_LINE = (
+    r"\A\d{1,3}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}+ "
+    rf"{_TOKEN} {_TOKEN} \[\d{_TOKEN} [+-]\d++\] "
+    rf'"{_TOKEN} {_TOKEN} {_TOKEN}" \d\d\d {_TOKEN} "{_TOKEN}" "[ #-~]*+"\z'
+)
+
 # Logged dates look like 01/Jun/2024:04:43:36 +0530. The format alone would accept any letter case.
 _DATE_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _DATE_SHAPE = r"\A\d\d/[A-Z][a-z][a-z]/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
@@ -32,8 +42,7 @@ def _captures(line: Column) -> Column:
     """
     whole_line_or_anything = rf"\A(?:{LINE_PATTERN}\z|(?s:.*))"
     groups = "\n".join(f"${number}" for number in range(1, len(_GROUPS) + 1))
-    text = F.coalesce(line, F.lit(""))
-    return F.split(F.regexp_replace(text, whole_line_or_anything, groups), "\n")
+    return F.split(F.regexp_replace(line, whole_line_or_anything, groups), "\n")
 
 
 def _logged_time(date: Column) -> Column:
@@ -41,24 +50,50 @@ def _logged_time(date: Column) -> Column:
     return from_instant(F.try_to_timestamp(well_formed, F.lit(_DATE_FORMAT)))
 
 
-def _typed_fields() -> dict[str, Column]:
-    group = {name: F.col("_captures")[index] for index, name in enumerate(_GROUPS)}
-    is_valid = group["status"] != ""
+def _plain_groups() -> dict[str, Column]:
+    def tokens(last: int, count: int = 1, delimiter: str = " ") -> Column:
+        return F.substring_index(F.substring_index("line", delimiter, last), delimiter, -count)
+
+    return {
+        "ip": tokens(1),
+        "client": tokens(2),
+        "uid": tokens(3),
+        "date": F.btrim(tokens(5, 2), F.lit("[]")),
+        "request": tokens(2, delimiter='"'),
+        "url": tokens(7),
+        "status": tokens(9),
+        "size": tokens(10),
+        "referer": tokens(4, delimiter='"'),
+        "agent": tokens(6, delimiter='"'),
+    }
+
+
+def _captured_groups() -> dict[str, Column]:
+    """The groups of any other line, null if it is invalid; ``url`` is null without three parts."""
+    captures = F.col("_captures")
+    is_valid = captures[_GROUPS.index("status")] != ""
+    group = {name: F.when(is_valid, captures[index]) for index, name in enumerate(_GROUPS)}
     request_parts = split_fields(group["request"], " ")
-    has_url = F.size(request_parts) == 3
+    url = F.when(F.size(request_parts) == 3, F.get(request_parts, 1))
+    return group | {"ip": F.when(group["ip"] != "", group["ip"]), "url": url}
+
+
+def _typed_fields() -> dict[str, Column]:
+    is_plain, plain, captured = F.col("_is_plain"), _plain_groups(), _captured_groups()
+    group = {name: F.when(is_plain, plain[name]).otherwise(captured[name]) for name in plain}
     return {
-        "is_valid": is_valid,
-        "has_url": has_url,
-        "ip": F.when(group["ip"] != "", group["ip"]),
-        "client": F.when(is_valid, group["client"]),
-        "uid": F.when(is_valid, group["uid"]),
+        "is_valid": is_plain | captured["status"].isNotNull(),
+        "has_url": is_plain | captured["url"].isNotNull(),
+        "ip": group["ip"],
+        "client": group["client"],
+        "uid": group["uid"],
         "log_ts": _logged_time(group["date"]),
-        "request": F.when(is_valid, group["request"]),
-        "url": F.when(has_url, F.get(request_parts, 1)).otherwise(INVALID),
-        "status": F.when(is_valid, group["status"]).cast("int"),
+        "request": group["request"],
+        "url": F.coalesce(group["url"], F.lit(INVALID)),
+        "status": group["status"].cast("int"),
         "bytes": F.when(group["size"].rlike(r"\A\d{1,18}\z"), group["size"]).cast("bigint"),
-        "referer": F.when(is_valid, group["referer"]),
-        "agent": F.when(is_valid, group["agent"]),
+        "referer": group["referer"],
+        "agent": group["agent"],
     }
 
 
@@ -72,8 +107,13 @@ def parse(lines: DataFrame) -> DataFrame:
     """
     if "is_valid" in lines.columns:
         return lines
-    captured = lines.withColumn("_captures", evaluated_once(_captures(F.col("line"))))
-    return captured.withColumns(_typed_fields()).drop("_captures")
+    line = F.coalesce("line", F.lit(""))
+    return (
+        lines.withColumn("_is_plain", evaluated_once(line.rlike(_PLAIN_LINE)))
+        .withColumn("_captures", evaluated_once(F.when(~F.col("_is_plain"), _captures(line))))
+        .withColumns(_typed_fields())
+        .drop("_is_plain", "_captures")
+    )
 
 
 def is_client_error() -> Column:

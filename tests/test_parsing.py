@@ -1,5 +1,6 @@
 """The reading rules of the feeds. All lines and messages here are made up, many of them broken."""
 
+import re
 from datetime import UTC, datetime
 
 from hypothesis import given, settings
@@ -66,6 +67,29 @@ def test_every_line_is_a_hit(spark):
     assert parse_lines(spark, access_log.hits, expected, "ip", "url") == list(expected.values())
 
 
+def test_the_shortcut_for_plain_lines_agrees_with_the_full_pattern(spark):
+    plain = log_line(url="/a", uid="u", referer="r", agent="a b")
+    edits = ["", " ", '"', "[", "]", "7", "!", "\t", "\xe9", '] "', '" "', '" 404 1 "']
+    lines = [
+        plain[:position] + edit + plain[position + removed :]
+        for position in range(len(plain) + 1)
+        for edit in edits
+        for removed in (0, 1)
+    ]
+
+    def expected(line):
+        match = re.fullmatch(access_log.LINE_PATTERN, line, re.ASCII)
+        if not match:
+            return (None,) * 7 + (INVALID,)
+        ip, client, uid, _, request, status, _, referer, agent = match.groups()
+        parts = request.rstrip(" ").split(" ")
+        url = parts[1] if len(parts) == 3 else INVALID
+        return ip, client, uid, request, int(status), referer, agent, url
+
+    columns = ["ip", "client", "uid", "request", "status", "referer", "agent", "url"]
+    assert parse_lines(spark, access_log.parse, lines, *columns) == list(map(expected, lines))
+
+
 def test_an_unreadable_date_is_null_on_a_valid_line(spark):
     expected = {
         "01/Jun/2024:04:43:36 +0530": datetime(2024, 5, 31, 23, 13, 36),
