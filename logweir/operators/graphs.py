@@ -89,12 +89,19 @@ def breadth_first_depths(graph: Graph, is_root: Column) -> DataFrame:
 
 
 def _extrapolation_weights(dot_products: list[float]) -> list[float]:
-    """The weights, summing to 1, of the shortest mix of vectors with this upper Gram triangle."""
+    """Weights for the results of a batch of steps, from the dot products of their changes.
+
+    They sum to 1 and make the mixed change as short as possible. If that is hardly shorter than a
+    plain average of unrelated changes, as when values still travel down a chain, mixing would only
+    undo progress, and all weight goes to the last step.
+    """
     upper = np.zeros((_SOLVER_STEPS, _SOLVER_STEPS))
     upper[np.triu_indices(_SOLVER_STEPS)] = dot_products
-    ridge = 1e-12 * np.trace(upper) * np.eye(_SOLVER_STEPS)
-    weights = np.linalg.solve(upper + np.triu(upper, 1).T + ridge, np.ones(_SOLVER_STEPS))
-    return (weights / weights.sum()).tolist()
+    gram, identity = upper + np.triu(upper, 1).T, np.eye(_SOLVER_STEPS)
+    weights = np.linalg.solve(gram + 1e-12 * np.trace(gram) * identity, np.ones(_SOLVER_STEPS))
+    weights /= weights.sum()
+    pays_off = weights @ gram @ weights < 0.8 * gram[-1, -1] / _SOLVER_STEPS
+    return (weights if pays_off else identity[-1]).tolist()
 
 
 def solve_flow(graph: Graph, base: Column, tolerance: float, max_steps: int = 5_000) -> DataFrame:

@@ -53,10 +53,13 @@ def test_flow_through_a_cycle_that_hardly_leaks(spark):
     assert dict(rows_of(values)) == pytest.approx({0: 1, 1: 0.999_99, 2: 0.999_99, 3: 0}, rel=1e-4)
 
 
-def test_flow_that_is_cut_short_is_an_error(spark):
-    chain = build(spark, [(n, n + 1, 0.5) for n in range(15)])
+def test_flow_down_a_chain_takes_no_more_steps_than_it_must(spark):
+    chain = build(spark, [(n, n + 1, 0.5) for n in range(25)])
+    base = (F.col("node") == 0).cast("int")
     with pytest.raises(graphs.NotConverged):
-        graphs.solve_flow(chain, (F.col("node") == 0).cast("int"), 1e-9, max_steps=10)
+        graphs.solve_flow(chain, base, 1e-9, max_steps=10)
+    values = graphs.solve_flow(chain, base, 1e-9, max_steps=30)
+    assert rows_of(values) == [(n, 0.5**n) for n in range(26)]
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
