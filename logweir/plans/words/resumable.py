@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.clock import epoch_seconds, from_seconds
-from logweir.operators.timeline import steps
 from logweir.sources.tables import TEXT_LINES
 from logweir.sources.text import words
 from logweir.storage.scratch import scratch_folder
-from logweir.streaming.feeds import Feed, ParquetFeed, Until
+from logweir.streaming.feeds import Feed
 from logweir.streaming.output import Output
-from logweir.streaming.supervise import finish
+from logweir.streaming.replay import replay
 
 LIFETIME_TOTALS = "word string, total bigint"
 
@@ -33,14 +31,8 @@ def read_lifetime_totals(output: Output) -> DataFrame:
 
 
 def word_totals_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored text feed in two runs, the second resuming halfway through its time span."""
-    lines = TEXT_LINES.read(spark, data_dir)
-    span = steps(lines, epoch_seconds("ts"), 1)
-    is_early = F.col("ts") < from_seconds(F.lit((span.start + span.stop) // 2))
-
+    """Count the stored text feed in instalments, stopping the job and resuming it between them."""
     output = Output(spark, scratch_folder(spark, "lifetime-words"))
-    inbox = ParquetFeed(spark, output.folder("inbox"), TEXT_LINES.schema, until=Until.CAUGHT_UP)
-    for instalment in (lines.where(is_early), lines.where(~is_early)):
-        instalment.write.mode("append").parquet(inbox.path)
-        finish(start_lifetime_word_count(inbox, output))
+    table = {TEXT_LINES.path(data_dir): TEXT_LINES.schema}
+    replay(start_lifetime_word_count, table, output, min_slices=2)
     return read_lifetime_totals(output)

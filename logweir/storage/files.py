@@ -37,14 +37,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, failing on file systems that silently ignore this."""
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
-    if file_system.getFileStatus(location).getModificationTime() != epoch_millis:
-        raise OSError(f"the file system of {path} cannot set modification times")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small metadata file."""
     file_system, location = _locate(spark, path)

@@ -4,6 +4,7 @@ import json
 import re
 import uuid
 from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,11 +66,19 @@ class SnapshotTable:
     _VERSION_FOLDER = re.compile(r"v(\d{12})-[0-9a-f]+")
     _COMMIT_FILE = "_commit.json"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, retain: int = 12):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        retain: int = 12,
+        partition_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._retain = retain
+        self._partition_by = partition_by
         self._written: deque[files.OwnFolder] = deque()
 
     def latest(self) -> Snapshot:
@@ -86,7 +95,7 @@ class SnapshotTable:
         """Store ``rows`` and the JSON-serializable ``notes`` together as ``version``."""
         name = f"v{version:012d}-{uuid.uuid4().hex[:8]}"
         folder = files.OwnFolder(self._spark, files.join(self._path, name))
-        rows.write.mode("append").parquet(folder.path)
+        rows.write.mode("append").partitionBy(*self._partition_by).parquet(folder.path)
         commit_file = files.join(folder.path, self._COMMIT_FILE)
         files.publish_text(self._spark, commit_file, json.dumps(notes))
         self._written.append(folder)

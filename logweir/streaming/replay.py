@@ -1,11 +1,12 @@
 """Running streaming jobs over stored feeds, to backfill them or to try out a change."""
 
+import json
 import math
-import time
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.sources.tables import RawTable
@@ -21,56 +22,63 @@ from logweir.streaming.supervise import finish
 BYTES_PER_TRIGGER = "spark.logweir.replay.bytesPerTrigger"
 _BYTES_PER_CORE = 64 * 2**20
 
+_FILE_BYTES = 512 * 2**20
+
 # Takes one feed per table and then the output.
 StartJob = Callable[..., StreamingQuery]
 
 
-def _in_arrival_order(
-    spark: SparkSession, path: str, schema: str, folder: str, file_count: int
-) -> str:
-    """Copy a table, once, into files that a file stream reads in order of ``ts``."""
-    copy = SnapshotTable(spark, folder, schema)
-    ordered = copy.latest()
-    if ordered.path is None:
-        by_time = spark.read.schema(schema).parquet(path).repartitionByRange(file_count, "ts")
-        ordered = copy.commit(by_time, 0, written_at=int(time.time()) * 1_000)
-    # File names follow the ranges, but a file stream goes by modification time.
-    names = [name for name in files.list_names(spark, ordered.path) if name.startswith("part-")]
-    for name in names:
-        position = int(name.split("-")[1])
-        modified = ordered.notes["written_at"] + position
-        files.set_modified(spark, files.join(ordered.path, name), modified)
-    return ordered.path
-
-
-def replay(start: StartJob, schemas: Mapping[str, str], output: Output) -> None:
+def _slices(
+    spark: SparkSession, path: str, schema: str, folder: str, slice_count: int
+) -> list[str]:
+    """Copy a table, once, into slices that follow each other in ``ts``; return their patterns."""
+    table = SnapshotTable(spark, folder, schema, partition_by=["slice"])
+    copy = table.latest()
+    if copy.path is None:
+        tasks = max(files.total_bytes(spark, path) / _FILE_BYTES, _cores(spark))
+        files_per_slice = math.ceil(tasks / slice_count)
+        rows = spark.read.schema(schema).parquet(path)
+        by_time = rows.repartitionByRange(slice_count * files_per_slice, "ts")
+        sliced = by_time.withColumn("slice", F.floor(F.spark_partition_id() / files_per_slice))
+        copy = table.commit(sliced, 0)
+    return [files.join(copy.path, f"slice={n}", "part-*") for n in range(slice_count)]
+
+
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def replay(
+    start: StartJob, schemas: Mapping[str, str], output: Output, min_slices: int = 1
+) -> None:
     """Run a job over whole Parquet tables, given as ``{path: schema}``, and close all its windows.
 
     No row is late, in whatever order the tables are stored. Tables that fit into one trigger are
-    read in place. Larger ones are first sorted by arrival time and then fed in slices, which keeps
-    the job's state as small as it is live. An interrupted replay resumes from the same ``output``.
+    read in place. Larger ones are first cut into slices of arrival time, and the job is restarted
+    from its checkpoint for each, which keeps its state small. The checkpoint knows the files that
+    have been read, so an interrupted replay resumes if it is given the same ``output``.
     """
     spark = output.spark
-    cores = spark.sparkContext.defaultParallelism
-    budget = int(spark.conf.get(BYTES_PER_TRIGGER, None) or cores * _BYTES_PER_CORE)
-    sizes = {path: files.total_bytes(spark, path) for path in schemas}
-
-    def run(tables: Mapping[str, str], until: Until) -> None:
-        feeds = [
-            ParquetFeed(spark, path, schema, until=until, bytes_per_trigger=budget)
-            for path, schema in tables.items()
+    plan_file = output.folder("replay.json")
+    if not files.exists(spark, plan_file):
+        budget = int(spark.conf.get(BYTES_PER_TRIGGER, None) or _cores(spark) * _BYTES_PER_CORE)
+        size = sum(files.total_bytes(spark, path) for path in schemas)
+        plan = {"slices": max(min_slices, math.ceil(size / budget))}
+        files.publish_text(spark, plan_file, json.dumps(plan))
+    # A resumed replay must read the same files as before, also on a cluster of another size.
+    slice_count = json.loads(files.read_text(spark, plan_file))["slices"]
+
+    steps = [list(schemas)]
+    if slice_count > 1:
+        per_table = [
+            _slices(spark, path, schema, output.folder(f"replay-{number}"), slice_count)
+            for number, (path, schema) in enumerate(schemas.items())
         ]
-        finish(start(*feeds, output))
-
-    if sum(sizes.values()) > budget:
-        ordered = {}
-        for number, (path, schema) in enumerate(schemas.items()):
-            file_count = max(1, math.ceil(sizes[path] / budget * cores))
-            folder = output.folder(f"replay-{number}")
-            ordered[_in_arrival_order(spark, path, schema, folder, file_count)] = schema
-        schemas = ordered
-        run(schemas, Until.CAUGHT_UP)
-    run(schemas, Until.DRAINED)
+        steps = list(zip(*per_table))
+    for paths in steps:
+        until = Until.DRAINED if paths is steps[-1] else Until.CAUGHT_UP
+        tables = zip(paths, schemas.values())
+        finish(start(*[ParquetFeed(spark, *table, until=until) for table in tables], output))
 
 
 def replayed(

@@ -9,9 +9,6 @@ from logweir.streaming.output import Output
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
-# Hundreds of tiny queries never repay the optimising compiler.
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +19,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

@@ -228,10 +228,9 @@ def test_a_large_replay_arrives_in_order_and_resumes_after_a_crash(spark, awkwar
         return output.start(source.rows().writeStream.foreachBatch(record), source.trigger(1))
 
     tables = {TEXT_LINES.path(awkward_dir): LINES}
-    with defaults(spark, {BYTES_PER_TRIGGER: "4000"}):
-        with pytest.raises(StreamingQueryException):
-            replay(start, tables, output)
+    with defaults(spark, {BYTES_PER_TRIGGER: "1500"}), pytest.raises(StreamingQueryException):
         replay(start, tables, output)
+    replay(start, tables, output)
     triggers = list(spans.values())
     assert len(triggers) > 2
     assert all(earlier[1] < later[0] for earlier, later in pairwise(triggers))

@@ -15,9 +15,9 @@ from tests.support import assert_matches_statement, write_tables
 REPORTS = catalog.reports()
 STATED = sorted(set(REPORTS) & set(sql.names()))
 
-# Trigger sizes that cut the awkward feed behind each subject into about three parts.
-TRIGGER_BYTES = {"words": 5_000, "audience": 8_000, "shop": 15_000, "ingest": 15_000}
-ACCESS_LOG_TRIGGER_BYTES = 30_000
+# Trigger sizes that cut the awkward feed behind each subject into about four slices.
+TRIGGER_BYTES = {"words": 2_000, "audience": 2_500, "shop": 6_000, "ingest": 6_000}
+ACCESS_LOG_TRIGGER_BYTES = 12_000
 
 
 @pytest.fixture(scope="module")
