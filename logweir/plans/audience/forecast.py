@@ -2,7 +2,8 @@
 
 A forecast is the page's mean over the last half hour, corrected by how far its last minute, last
 five minutes and whole history lie from that mean. One linear model learns the corrections for all
-pages together, so a quiet page benefits from what the busy ones show.
+pages together, so a quiet page benefits from what the busy ones show. A count varies more the higher
+it is, so minutes are weighted by the inverse; otherwise a single rush would decide the whole fit.
 """
 
 from pyspark.ml import Pipeline
@@ -38,13 +39,15 @@ def _histories(counts: DataFrame, minutes: range, is_training: Column, min_views
         .fillna({"views": 0})
     )
 
-    def mean_since(first: int):
+    def mean_since(first: int) -> Column:
         earlier = Window.partitionBy("page").orderBy("at").rowsBetween(first, -1)
         return or_zero(F.avg("views").over(earlier))
 
     level = mean_since(-_LEVEL_MINUTES)
     features = {name: mean_since(first) - level for name, first in _FEATURES.items()}
-    return series.withColumns({"level": level, "label": F.col("views") - level, **features})
+    weight = 1 / (1 + F.greatest(level, mean_since(-1)))
+    target = {"level": level, "label": F.col("views") - level, "weight": weight}
+    return series.withColumns(target | features)
 
 
 def train_page_forecast(
@@ -64,7 +67,7 @@ def train_page_forecast(
 
     folder = ModelFolder(spark, path)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    regression = LinearRegression(fitIntercept=False)
+    regression = LinearRegression(fitIntercept=False, weightCol="weight")
     fitted = Pipeline(stages=[assembler, regression]).fit(histories.where(is_training))
     model = folder.write_model(fitted)
 

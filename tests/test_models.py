@@ -224,6 +224,19 @@ def test_a_forecast_does_not_see_its_own_minute(spark, tmp_path, training_second
     assert forecasts(1) == pytest.approx(forecasts(50))
 
 
+def test_one_rush_does_not_spoil_the_forecasts_of_steady_pages(spark, folder):
+    counts = np.random.default_rng(0).poisson(20, size=(20, 120))
+    counts[0, 20:35] = 2_000
+    timed = [
+        (minute * 60, view("d", f"/{page}"))
+        for (page, minute), views in np.ndenumerate(counts)
+        for _ in range(views)
+    ]
+    train_page_forecast(messages_frame(spark, timed), folder.path, test_minutes=40)
+    quality = folder.read_quality()
+    assert quality["squared_error"] < quality["last_minute_squared_error"]
+
+
 def test_scans_and_scraping_rank_above_ordinary_sessions(spark, folder):
     # Made-up traffic: sixty people who each read at their own pace, one scanner and one scraper.
     timed = [
