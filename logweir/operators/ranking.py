@@ -1,13 +1,18 @@
 """Rankings. Every ``order`` must break all ties, so that ranks are repeatable."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from logweir.operators.sequences import with_running_sum
+from logweir.session import parallelism
 
-_MAX_RANGES = 256
+SORT_RANGE = "sort_range"
+
+_MAX_RANGES = 1_024
 _SAMPLES_PER_RANGE = 50
 
 
@@ -55,50 +60,47 @@ def top_at_each_step(
     return top_per_group(contenders, ["at"], order, limit)
 
 
-def sampled_ranges(sample_of: DataFrame, order: Sequence[Column], ranges: int) -> Column:
-    """An expression that cuts the ascending ``order`` into numbered ranges of about equal size.
+def with_sort_range(rows: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame:
+    """Add ``sort_range``, which numbers stretches of about equal size of the ascending ``order``.
 
-    The cuts come from a sample of bounded size, which affects only how evenly work is spread.
-    ``order`` must consist of numbers and text.
+    The cuts come from a sample of bounded size, for which ``rows`` is read once more. It affects
+    only how evenly work is spread. ``order`` must consist of non-null numbers and text.
     """
     ranges = min(ranges, _MAX_RANGES)
     key = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(order)])
-    keys = sample_of.select(key.alias("key"))
-    shuffled = keys.orderBy(F.xxhash64("key")).take(ranges * _SAMPLES_PER_RANGE)
-    sample = sorted(row.key for row in shuffled)
-    cuts = sample[:: max(1, len(sample) // ranges)][1:]
-
-    def binary_search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        cut = F.struct(*map(F.lit, cuts[middle])).cast(keys.schema["key"].dataType)
-        below, from_cut = binary_search(low, middle), binary_search(middle + 1, high)
-        return F.when(key < cut, below).otherwise(from_cut)
+    keyed = rows.withColumns({"_key": key, SORT_RANGE: F.lit(0)})
+    shuffled = keyed.select("_key").orderBy(F.xxhash64("_key"))
+    sample = sorted(row[0] for row in shuffled.take(ranges * _SAMPLES_PER_RANGE))
+    chosen = [cut.asDict() for cut in sample[:: max(1, len(sample) // ranges)][1:]]
+    cuts = F.from_json(F.lit(json.dumps(chosen)), ArrayType(keyed.schema["_key"].dataType))
 
-    return binary_search(0, len(cuts))
+    # A binary search for the number of cuts that are not above the key, one bit at a time.
+    for bit in reversed(range(len(chosen).bit_length())):
+        so_far = F.col(SORT_RANGE)
+        step = F.when(F.col("_key") >= F.get(cuts, so_far + 2**bit - 1), 2**bit).otherwise(0)
+        keyed = keyed.withColumn(SORT_RANGE, so_far + step)
+    return keyed.drop("_key")
 
 
 def rank_overall(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add every row's ``rank`` in the ascending ``order``, sorting in parallel. Reads twice."""
-    ranges = sampled_ranges(rows, order, rows.sparkSession.sparkContext.defaultParallelism)
-    return with_running_sum(rows, [], order, F.lit(1), "rank", part=ranges)
+    ranged = with_sort_range(rows, order, parallelism(rows.sparkSession))
+    return with_running_sum(ranged, [], order, F.lit(1), "rank", F.col(SORT_RANGE)).drop(SORT_RANGE)
 
 
-def rank_in_groups(
-    rows: DataFrame, group: str, order: Sequence[Column], ranges: Column | None = None
-) -> DataFrame:
+def rank_in_groups(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
     """Add every row's ``rank`` in the ascending ``order`` of its group.
 
-    With ``ranges`` from ``sampled_ranges`` no task sorts a whole group. Rows are numbered within
-    their range and shifted by the sizes of the ranges ahead, for which ``rows`` is read twice.
+    If the rows come ``with_sort_range``, no task sorts a whole group. They are numbered within
+    their range and shifted by the sizes of the ranges ahead, for which they are read twice.
     """
-    if ranges is None:
+    if SORT_RANGE not in rows.columns:
         whole_group = Window.partitionBy(group).orderBy(*order)
         return rows.withColumn("rank", F.row_number().over(whole_group))
-    band = [group, "_range"]
-    banded = rows.withColumn("_range", ranges)
-    ahead = F.sum("count").over(Window.partitionBy(group).orderBy("_range")) - F.col("count")
-    offsets = banded.groupBy(*band).count().select(*band, ahead.alias("_ahead"))
+    band = [group, SORT_RANGE]
+    ahead = F.sum("count").over(Window.partitionBy(group).orderBy(SORT_RANGE)) - F.col("count")
+    offsets = rows.groupBy(*band).count().select(*band, ahead.alias("_ahead"))
     rank = F.col("_ahead") + F.row_number().over(Window.partitionBy(*band).orderBy(*order))
-    return banded.join(offsets, band).select(*rows.columns, rank.cast("int").alias("rank"))
+    # A merge join leaves the rows partitioned as the numbering needs them.
+    shifted = rows.join(offsets.hint("merge"), band)
+    return shifted.withColumn("rank", rank.cast("int")).drop(SORT_RANGE, "_ahead")

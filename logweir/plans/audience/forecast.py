@@ -2,8 +2,8 @@
 
 A forecast is the page's mean over the last half hour, corrected by how far its last minute, last
 five minutes and whole history lie from that mean. One linear model learns the corrections for all
-pages together, so a quiet page benefits from what the busy ones show. A count varies more the higher
-it is, so minutes are weighted by the inverse; otherwise a single rush would decide the whole fit.
+pages together, so a quiet page benefits from what the busy ones show. High counts vary more, so
+minutes are weighted by their inverse; otherwise a single rush would decide the whole fit.
 """
 
 from pyspark.ml import Pipeline

@@ -69,7 +69,8 @@ def trailing_reach(summaries: DataFrame, minutes: int = HOUR // MINUTE) -> DataF
 
 def page_reach_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's views and estimated unique devices after all stored page views."""
-    return read_page_reach(replayed(spark, data_dir, start_page_reach, PAGE_VIEW_MESSAGES))
+    output = replayed(spark, data_dir, start_page_reach, PAGE_VIEW_MESSAGES, slices=1)
+    return read_page_reach(output)
 
 
 def site_reach_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

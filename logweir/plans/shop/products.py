@@ -51,7 +51,7 @@ def start_top_products(
 
     product_events = events(source.timed()).where(has_product())
     counts = SlidingCounts(product_events, ["product"], counters, window_seconds, slide_seconds)
-    return counts.start_incremental(output, source.trigger(slide_seconds), rank)
+    return counts.start_incremental(source, output, rank)
 
 
 def funnels(messages: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def start_visitor_activity(
     counts = SlidingCounts(
         events(source.timed()), ["visitor"], action_counts(), window_seconds, slide_seconds
     )
-    return counts.start_incremental(output, source.trigger(slide_seconds), report)
+    return counts.start_incremental(source, output, report)
 
 
 def _activity_runs(messages: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:

@@ -45,4 +45,4 @@ def start_heavy_urls(
 
 def heavy_urls_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs with about 1% or more of the hits in each ten minutes of the stored log."""
-    return replayed(spark, data_dir, start_heavy_urls, ACCESS_LINES).read(HEAVY_URLS)
+    return replayed(spark, data_dir, start_heavy_urls, ACCESS_LINES, slices=1).read(HEAVY_URLS)

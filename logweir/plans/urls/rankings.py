@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.functions.clock import duration, epoch_seconds, floor_to, from_seconds
 from logweir.operators.ranking import (
     rank_in_groups,
-    sampled_ranges,
     top_at_each_step,
     top_per_group,
+    with_sort_range,
 )
 from logweir.operators.timeline import steps
 from logweir.operators.windows import each_window, sliding_runs, tumbling_counts
@@ -53,8 +53,7 @@ def start_top_urls(
     counts = SlidingCounts(
         hits(source.timed()), ["url"], {"visits": F.count("*")}, window_seconds, slide_seconds
     )
-    trigger = source.trigger(slide_seconds)
-    return counts.start_incremental(output, trigger, rank, idle_keys=top if keep_zero else 0)
+    return counts.start_incremental(source, output, rank, idle_keys=top if keep_zero else 0)
 
 
 def top_urls(
@@ -86,8 +85,9 @@ def rank_urls(
     runs = materialize(runs, "url-runs")
     order = [-F.col("visits"), F.col("url")]
     tasks = math.ceil(runs.agg(F.approx_count_distinct("url")).first()[0] / urls_per_task)
-    ranges = sampled_ranges(runs, order, tasks) if tasks > 1 else None
-    ranked = rank_in_groups(each_window(runs, slide_seconds), "window_end", order, ranges)
+    if tasks > 1:
+        runs = with_sort_range(runs, order, tasks)
+    ranked = rank_in_groups(each_window(runs, slide_seconds), "window_end", order)
     return ranked.select("window_end", "rank", "url", "visits")
 
 

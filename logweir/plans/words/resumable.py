@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.sources.tables import TEXT_LINES
 from logweir.sources.text import words
-from logweir.storage.scratch import scratch_folder
 from logweir.streaming.feeds import Feed
 from logweir.streaming.output import Output
-from logweir.streaming.replay import replay
+from logweir.streaming.replay import replayed
 
 LIFETIME_TOTALS = "word string, total bigint"
 
@@ -31,8 +30,6 @@ def read_lifetime_totals(output: Output) -> DataFrame:
 
 
 def word_totals_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored text feed in instalments, stopping the job and resuming it between them."""
-    output = Output(spark, scratch_folder(spark, "lifetime-words"))
-    table = {TEXT_LINES.path(data_dir): TEXT_LINES.schema}
-    replay(start_lifetime_word_count, table, output, min_slices=2)
+    """Count the stored text feed in two runs, the second resuming where the first stopped."""
+    output = replayed(spark, data_dir, start_lifetime_word_count, TEXT_LINES, slices=2)
     return read_lifetime_totals(output)

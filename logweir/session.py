@@ -46,6 +46,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster that scales on demand may not have its cores yet."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the ``settings`` that nobody has set yet, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
@@ -69,13 +77,12 @@ def streaming_settings(spark: SparkSession) -> dict[str, str]:
     """Defaults for starting a stream. Its checkpoint fixes most of them for good."""
     if not is_local(spark):
         return _STREAMING
-    cores = str(spark.sparkContext.defaultParallelism)
-    return {**_STREAMING, **_LOCAL_STREAMING, "spark.sql.shuffle.partitions": cores}
+    return _STREAMING | _LOCAL_STREAMING | {"spark.sql.shuffle.partitions": str(parallelism(spark))}
 
 
 def many_small_files(spark: SparkSession) -> dict[str, str]:
     """Defaults for watching a folder of tiny files, which would otherwise get a task each."""
-    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    listing_tasks = 4 * parallelism(spark)
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
         "spark.sql.files.openCostInBytes": "128k",

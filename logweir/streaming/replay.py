@@ -2,13 +2,14 @@
 
 import json
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.session import parallelism
 from logweir.sources.tables import RawTable
 from logweir.storage import files
 from logweir.storage.scratch import scratch_folder
@@ -18,9 +19,9 @@ from logweir.streaming.feeds import ParquetFeed, Until
 from logweir.streaming.output import Output
 from logweir.streaming.supervise import finish
 
-# The Spark setting for how much compressed input one trigger takes on, and its default per core.
+# The Spark setting for how much compressed input one trigger takes on, and its default per task.
 BYTES_PER_TRIGGER = "spark.logweir.replay.bytesPerTrigger"
-_BYTES_PER_CORE = 64 * 2**20
+_BYTES_PER_TASK = 64 * 2**20
 
 _FILE_BYTES = 512 * 2**20
 
@@ -28,6 +29,17 @@ _FILE_BYTES = 512 * 2**20
 StartJob = Callable[..., StreamingQuery]
 
 
+def _slice_count(paths: Iterable[str], output: Output, wanted: int | None) -> int:
+    """Decide once, since a resumed replay must read the same files on a cluster of any size."""
+    spark, plan_file = output.spark, output.folder("replay.json")
+    if not files.exists(spark, plan_file):
+        budget = spark.conf.get(BYTES_PER_TRIGGER, None) or parallelism(spark) * _BYTES_PER_TASK
+        size = sum(files.total_bytes(spark, path) for path in paths)
+        plan = {"slices": wanted or math.ceil(size / int(budget))}
+        files.publish_text(spark, plan_file, json.dumps(plan))
+    return json.loads(files.read_text(spark, plan_file))["slices"]
+
+
 def _slices(
     spark: SparkSession, path: str, schema: str, folder: str, slice_count: int
 ) -> list[str]:
@@ -35,7 +47,7 @@ def _slices(
     table = SnapshotTable(spark, folder, schema, partition_by=["slice"])
     copy = table.latest()
     if copy.path is None:
-        tasks = max(files.total_bytes(spark, path) / _FILE_BYTES, _cores(spark))
+        tasks = max(files.total_bytes(spark, path) / _FILE_BYTES, parallelism(spark))
         files_per_slice = math.ceil(tasks / slice_count)
         rows = spark.read.schema(schema).parquet(path)
         by_time = rows.repartitionByRange(slice_count * files_per_slice, "ts")
@@ -44,30 +56,19 @@ def _slices(
     return [files.join(copy.path, f"slice={n}", "part-*") for n in range(slice_count)]
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def replay(
-    start: StartJob, schemas: Mapping[str, str], output: Output, min_slices: int = 1
+    start: StartJob, schemas: Mapping[str, str], output: Output, slices: int | None = None
 ) -> None:
     """Run a job over whole Parquet tables, given as ``{path: schema}``, and close all its windows.
 
     No row is late, in whatever order the tables are stored. Tables that fit into one trigger are
     read in place. Larger ones are first cut into slices of arrival time, and the job is restarted
-    from its checkpoint for each, which keeps its state small. The checkpoint knows the files that
-    have been read, so an interrupted replay resumes if it is given the same ``output``.
+    from its checkpoint for each, which keeps its state small. ``slices`` sets their number, for
+    example to 1 for a job whose state is small anyway. The checkpoint knows the files that have
+    been read, so an interrupted replay resumes if it is given the same ``output``.
     """
     spark = output.spark
-    plan_file = output.folder("replay.json")
-    if not files.exists(spark, plan_file):
-        budget = int(spark.conf.get(BYTES_PER_TRIGGER, None) or _cores(spark) * _BYTES_PER_CORE)
-        size = sum(files.total_bytes(spark, path) for path in schemas)
-        plan = {"slices": max(min_slices, math.ceil(size / budget))}
-        files.publish_text(spark, plan_file, json.dumps(plan))
-    # A resumed replay must read the same files as before, also on a cluster of another size.
-    slice_count = json.loads(files.read_text(spark, plan_file))["slices"]
-
+    slice_count = _slice_count(schemas, output, slices)
     steps = [list(schemas)]
     if slice_count > 1:
         per_table = [
@@ -82,10 +83,15 @@ def replay(
 
 
 def replayed(
-    spark: SparkSession, data_dir: str, start: StartJob, *tables: RawTable, **settings
+    spark: SparkSession,
+    data_dir: str,
+    start: StartJob,
+    *tables: RawTable,
+    slices: int | None = None,
+    **settings,
 ) -> Output:
     """Replay tables of a data folder into a scratch output, printing only the newest windows."""
     output = Output(spark, scratch_folder(spark, "replay"), Preview.NEWEST)
     schemas = {table.path(data_dir): table.schema for table in tables}
-    replay(partial(start, **settings), schemas, output)
+    replay(partial(start, **settings), schemas, output, slices)
     return output

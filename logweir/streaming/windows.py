@@ -15,6 +15,7 @@ from logweir.functions.clock import from_instant
 from logweir.functions.measures import named, sums
 from logweir.operators.windows import any_positive, closed_at, runs
 from logweir.storage.tables import Snapshot
+from logweir.streaming.feeds import Feed, Until
 from logweir.streaming.output import Output, cached
 
 
@@ -82,19 +83,19 @@ class SlidingCounts:
 
     def start_incremental(
         self,
+        source: Feed,
         output: Output,
-        trigger: dict,
         report: Callable[[DataFrame, int], None],
         idle_keys: int = 0,
     ) -> StreamingQuery:
         """Keep the latest window in the state table, and pass each trigger's runs to ``report``.
 
-        The cost does not depend on how often windows overlap. Runs are as in ``operators.windows``
+        State does not grow with how often windows overlap. Runs are as in ``operators.windows``
         and cover each window once, up to the last that counts anything. Keys whose counters fall to
         zero are forgotten, except that the first ``idle_keys`` in key order stay on, and then runs
         of zeros are reported too.
         """
-        changes = self._changes(punctual="processingTime" in trigger)
+        changes = self._changes(punctual=source.until is Until.STOPPED)
         state = output.state(changes.drop("at").schema.toDDL())
         is_active = any_positive(list(self.counters))
 
@@ -112,4 +113,4 @@ class SlidingCounts:
                 kept = current.where(is_active).unionByName(idle)
                 state.commit(kept, trigger_id, next_window=next_window)
 
-        return output.start_merge(changes, trigger, state, merge)
+        return output.start_merge(changes, source.trigger(self.slide), state, merge)

@@ -77,12 +77,14 @@ def test_top_at_each_step_equals_ranking_every_step(spark):
     assert rows_of(leaders, "at", "rank", "name") == expected
 
 
-def test_ranking_by_ranges_equals_ranking_whole_groups(frame):
+@pytest.mark.parametrize("ranges", [9, 5_000])
+def test_ranking_by_ranges_equals_ranking_whole_groups(frame, ranges):
     rows = frame.dropna()
     order = [-F.col("value"), F.col("key"), F.col("seq")]
     whole = ranking.rank_in_groups(rows, "key", order)
-    split = ranking.rank_in_groups(rows, "key", order, ranking.sampled_ranges(rows, order, 9))
-    assert rows_of(split) == rows_of(whole)
+    ranged = ranking.with_sort_range(rows, order, ranges)
+    assert max(Counter(rows_of(ranged, "sort_range")).values()) < len(ROWS) / 6
+    assert rows_of(ranking.rank_in_groups(ranged, "key", order)) == rows_of(whole)
 
     ordered = sorted((-value, key, seq) for key, _, seq, value in ROWS if key and value is not None)
     expected = [(rank, seq) for rank, (_, _, seq) in enumerate(ordered, 1)]
