@@ -12,10 +12,11 @@ INVALID = "InvalidLogFound"
 # What a server logs for a missing account, size or referer.
 NO_VALUE = "-"
 
-# The combined log format, and the names of its nine groups.
+# The combined log format, and the names of its nine groups. Ending the date or the referer later
+# never rescues a line, so they are atomic; otherwise a run of glued lines could stall a task.
 LINE_PATTERN = (
-    r"(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) \[(.+?)\] "
-    r'"(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"'
+    r'(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (?>\[(.+?)\] ")'
+    r'(.*?)" (\d{3}) (\S+) (?>"(.*?)" ")(.*?)"'
 )
 _GROUPS = ("ip", "client", "uid", "date", "request", "status", "size", "referer", "agent")
 _TYPED_FIELDS = (*_GROUPS, "is_valid", "has_url", "log_ts", "url", "bytes")

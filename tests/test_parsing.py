@@ -1,6 +1,7 @@
 """The reading rules of the feeds. All lines and messages here are made up, many of them broken."""
 
 import re
+import time
 from datetime import UTC, datetime
 
 from hypothesis import given, settings
@@ -67,18 +68,23 @@ def test_every_line_is_a_hit(spark):
     assert parse_lines(spark, access_log.hits, expected, "ip", "url") == list(expected.values())
 
 
-def test_the_shortcut_for_plain_lines_agrees_with_the_full_pattern(spark):
+def test_the_parser_agrees_with_the_plain_pattern_of_the_format(spark):
+    pattern = (
+        r"(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) \[(ANY+?)\] "
+        r'"(ANY*?)" (\d{3}) (\S+) "(ANY*?)" "(ANY*?)"'
+    ).replace("ANY", "[^\n\r\x85\u2028\u2029]")
     plain = log_line(url="/a", uid="u", referer="r", agent="a b")
-    edits = ["", " ", '"', "[", "]", "7", "!", "\t", "\xe9", '] "', '" "', '" 404 1 "']
+    edits = ["", " ", '"', "[", "]", "7", "!", "\t", "\xe9", "\x85", '] "', '" "', '" 404 \x85 "']
     lines = [
-        plain[:position] + edit + plain[position + removed :]
-        for position in range(len(plain) + 1)
+        line[:position] + edit + line[position + removed :]
+        for line in (plain, plain * 2)
+        for position in range(len(line) + 1)
         for edit in edits
         for removed in (0, 1)
     ]
 
     def expected(line):
-        match = re.fullmatch(access_log.LINE_PATTERN, line, re.ASCII)
+        match = re.fullmatch(pattern, line, re.ASCII)
         if not match:
             return (None,) * 7 + (INVALID,)
         ip, client, uid, _, request, status, _, referer, agent = match.groups()
@@ -90,6 +96,12 @@ def test_the_shortcut_for_plain_lines_agrees_with_the_full_pattern(spark):
     assert parse_lines(spark, access_log.parse, lines, *columns) == list(map(expected, lines))
 
 
+def test_hundreds_of_glued_lines_are_rejected_quickly(spark):
+    started = time.monotonic()
+    assert parse_lines(spark, access_log.parse, [log_line() * 400 + "x"], "is_valid") == [(False,)]
+    assert time.monotonic() - started < 30
+
+
 def test_an_unreadable_date_is_null_on_a_valid_line(spark):
     expected = {
         "01/Jun/2024:04:43:36 +0530": datetime(2024, 5, 31, 23, 13, 36),
@@ -105,7 +117,7 @@ def test_an_unreadable_date_is_null_on_a_valid_line(spark):
     }
     lines = [f'10.0.0.1 - - [{date}] "" 200 1 "" ""' for date in expected]
     parsed = parse_lines(spark, access_log.parse, lines, "is_valid", "log_ts")
-    assert parsed == [(True, time) for time in expected.values()]
+    assert parsed == [(True, logged) for logged in expected.values()]
 
 
 def test_a_size_needs_one_to_eighteen_digits(spark):
@@ -161,12 +173,11 @@ def test_clock_arithmetic_ignores_daylight_saving_and_floors_before_the_epoch(sp
         datetime(2024, 3, 10, 2, 30, 0, 1),
         datetime(2024, 11, 3, 1, 30),
     ]
-    frame = spark.createDataFrame([(time,) for time in times], "ts timestamp_ntz").select(
+    frame = spark.createDataFrame([(ts,) for ts in times], "ts timestamp_ntz").select(
         clock.from_instant(clock.to_instant("ts")).alias("there_and_back"),
         clock.interval_end("ts", 5).alias("tick"),
         clock.hour_label("ts").alias("hour"),
     )
     assert rows_of(frame) == [
-        (time, time.replace(tzinfo=UTC).timestamp() // 5 * 5 + 5, f"{time:%Y-%m-%dT%H}")
-        for time in times
+        (ts, ts.replace(tzinfo=UTC).timestamp() // 5 * 5 + 5, f"{ts:%Y-%m-%dT%H}") for ts in times
     ]
