@@ -13,6 +13,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its qualified path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
