@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +29,16 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
+def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and name for a qualified path, since Python tasks have no JVM."""
+    scheme, authority, name = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), name
+    scheme = "s3" if scheme == "s3a" else scheme
+    system, root = fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
+    return system, root.rstrip("/") + name
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
