@@ -23,7 +23,6 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -57,20 +56,10 @@ class DamagedArchive(ValueError):
     """A file is not a gzip stream of whole WARC records."""
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and name for a path as Hadoop spells it."""
-    scheme, authority, name = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups()
-    if scheme == "file":
-        return fs.LocalFileSystem(), name
-    scheme = "s3" if scheme == "s3a" else scheme
-    system, root = fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
-    return system, root.rstrip("/") + name
-
-
 @contextmanager
 def _published(path: str) -> Iterator[BinaryIO]:
     """Write a file that appears whole or not at all, even if two attempts at a task overlap."""
-    system, name = _locate(path)
+    system, name = files.locate_in_task(path)
     draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft")
     stream = system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
     try:
@@ -132,7 +121,7 @@ def _normalise_file(source: str, folder: str, level: int) -> dict:
     stem = posixpath.basename(source).removesuffix(".gz").removesuffix(".warc")
     name = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
     archive, records = files.join(folder, name), 0
-    system, location = _locate(source)
+    system, location = files.locate_in_task(source)
     with (
         system.open_input_stream(location, compression=None) as compressed,
         io.BufferedReader(gzip.GzipFile(fileobj=compressed, mode="rb"), _BUFFER_BYTES) as inflated,
@@ -190,7 +179,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries = (entry for batch in batches for entry in batch.to_pylist())
     records, size = [], 0
     for archive, wanted in groupby(entries, itemgetter("archive")):
-        system, location = _locate(archive)
+        system, location = files.locate_in_task(archive)
         with io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES) as stream:
             for entry in wanted:
                 stream.seek(entry["offset"])
