@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm.arrays import bounds_of, owners, ranges, run_bounds
 from logweir.llm.frames import stored
-from logweir.llm.proximity_graph import BATCH, GraphShape, beam_search, build_graph
+from logweir.llm.proximity_graph import BATCH, GraphShape, beam_search, build_graph, entry_points
 from logweir.operators.ranking import top_per_group
 from logweir.session import ship_with_tasks
 
@@ -83,6 +83,7 @@ class _Shard:
         nodes = nodes.sort_by("node")
         self._vectors, self._edges = _matrix(nodes["embedding"]), _matrix(nodes["edges"], np.int32)
         self._points = (self._vectors / np.abs(self._vectors).max()).astype(np.float32)
+        self._starts = entry_points(self._vectors)
         members = nodes["vec_ids"].combine_chunks()
         self._ids = members.flatten().to_numpy()
         self._id_bounds = bounds_of(members.value_lengths().to_numpy())
@@ -93,7 +94,7 @@ class _Shard:
         wanted = np.pad(wanted, [(0, 0), (0, dimensions)])[:, :dimensions]
         directions = (wanted / scales).astype(np.float32)
         no_costs = np.zeros(len(self._points), np.float32)
-        found, _ = beam_search(self._points, no_costs, self._edges, directions, beam)
+        found, _ = beam_search(self._points, no_costs, self._edges, self._starts, directions, beam)
         scores = np.column_stack([(wanted * self._vectors[nodes]).sum(axis=1) for nodes in found.T])
 
         # Ties go to the least ids, so only a node's first k + 1 can be among any query's k.

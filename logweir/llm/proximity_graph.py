@@ -41,7 +41,12 @@ def _nodes(entries: np.ndarray) -> np.ndarray:
 
 
 def beam_search(
-    points: np.ndarray, base_costs: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
+    points: np.ndarray,
+    base_costs: np.ndarray,
+    edges: np.ndarray,
+    starts: np.ndarray,
+    queries: np.ndarray,
+    width: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the ``width`` cheapest nodes found, and all nodes that were expanded.
 
@@ -50,7 +55,7 @@ def beam_search(
     size, rows = len(points), np.arange(len(queries))[:, None]
     beam = np.full((len(queries), width), _VACANT)
     is_seen = np.zeros(len(queries) * size, bool)
-    reached = (rows * size + np.arange(min(size, _ENTRY_POINTS))).ravel()
+    reached = (rows * size + starts).ravel()
     trail = []
     while True:
         reached = sorted_distinct(reached[~is_seen[reached]])
@@ -129,12 +134,20 @@ def _link_back(points: np.ndarray, edges: np.ndarray, sources: np.ndarray, shape
         edges[nodes] = _shrink(points, nodes, lists, edges.shape[1], shape)
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Add a coordinate that evens out all lengths, so that nearer means a larger inner product."""
-    scaled = vectors / np.abs(vectors).max()
+def _inverted(vectors: np.ndarray) -> np.ndarray:
+    """Reflect vectors in a sphere, after which near points are rivals for the same inner products.
+
+    Vectors of one length stay as they are (Zhou, Tan, Xu and Li, 2019).
+    """
+    scaled = vectors / np.median(np.abs(vectors).max(axis=1))
     squares = np.einsum("ij,ij->i", scaled, scaled)
-    lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted - np.median(lifted, axis=0)).astype(np.float32)
+    return (scaled / np.maximum(squares, 1e-12)[:, None]).astype(np.float32)
+
+
+def entry_points(vectors: np.ndarray) -> np.ndarray:
+    """Where queries start: at some arbitrary vectors, and at the longest, which win most often."""
+    longest = np.argsort(np.linalg.norm(vectors, axis=1), kind="stable")[-_ENTRY_POINTS:]
+    return np.union1d(longest, np.arange(len(longest)))
 
 
 def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
@@ -142,14 +155,15 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
 
     Each also gets an edge to its successor, so that pruning can leave none out of reach.
     """
-    points, nodes = _on_sphere(vectors), np.arange(len(vectors), dtype=np.int32)
+    points, nodes = _inverted(vectors), np.arange(len(vectors), dtype=np.int32)
     half_squares = np.einsum("ij,ij->i", points, points) / 2
     # Spare room saves pruning a list for every edge that it gains.
     edges = np.full((len(points), shape.degree * 3 // 2), -1, np.int32)
     size = 1
     while size < len(points):
         new = nodes[size : size + min(size // 2 + 1, BATCH)]
-        _, visited = beam_search(points[:size], half_squares, edges, points[new], shape.build_beam)
+        so_far = points[:size], half_squares, edges, nodes[: min(size, _ENTRY_POINTS)]
+        _, visited = beam_search(*so_far, points[new], shape.build_beam)
         edges[new, : shape.degree] = robust_prune(points, new, visited, shape)
         _link_back(points, edges, new, shape)
         size += len(new)
