@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from logweir.llm.arrays import bounds_of, flat_bytes, ranges, sorted_distinct, strings
+from logweir.llm.arrays import bounds_of, flat_bytes, owners, ranges, sorted_distinct, strings
 from logweir.llm.words import Words
 
 MAX_SENTENCE_WORDS = 32
@@ -61,3 +61,9 @@ class Sentences:
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the total of its words' values."""
         return np.bincount(self.sentence, word_values[self.word], self.text_bounds[-1])
+
+    def leaders(self, values: np.ndarray, count: int) -> np.ndarray:
+        """Per text, its ``count`` sentences with the greatest values first, padded with -1."""
+        order = np.append(np.lexsort([-values, owners(np.diff(self.text_bounds))]), -1)
+        places = self.text_bounds[:-1, None] + np.arange(count)
+        return order[np.where(places < self.text_bounds[1:, None], places, -1)]

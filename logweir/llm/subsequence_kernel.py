@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 
 from logweir.llm.arrays import bounds_of, flat_bytes, owners, ranges, run_bounds
 
-DECAY = 0.6
-MAX_GAP = 2
+DECAY = 0.9
+MAX_GAP = 3
 
 _CODE_POINT_BITS = 21
 

@@ -4,9 +4,9 @@ The kernel of two sentences is the sum of the kernels of their words. It is appr
 few hundred landmark words (Nyström; Williams and Seeger, 2001), which makes the machine linear in
 as many features. A trained machine gives each word a weight, so scoring is mostly lookups.
 
-Labels are per document, but the machine learns from sentences: those of a clean document are clean,
-and of a toxic one the worst is toxic (Andrews, Tsochantaridis and Hofmann, 2002). A text is as toxic
-as its worst sentence, however much harmless text surrounds it.
+Labels are per document, but the machine learns from sentences: all of a clean document are clean,
+and at least the worst of a toxic one is toxic (Andrews, Tsochantaridis and Hofmann, 2002). A text is
+judged by its few worst sentences, however much harmless text surrounds them.
 """
 
 from collections.abc import Iterator
@@ -29,14 +29,17 @@ from logweir.llm.subsequence_kernel import Landmarks
 from logweir.operators.ranking import top_per_group
 from logweir.session import ship_with_tasks
 
+_EXAMPLE = "example bigint, label int, plain array<float>, disguised array<float>"
 _SLICE_BYTES = 3 << 20
 _SUSPECT_WORDS = 20_000
 _NOMINATIONS_PER_TEXT = 8
 _SENTENCES_PER_TEXT = 4
-_RELABELLINGS = 4
+_PASSES = 2
+_RELABELLINGS = 3
 _NEWTON_STEPS = 30
-_DISGUISE_WEIGHT = 0.1
-_LOG_ODDS_PER_MARGIN = 3.0
+# A fixed bias puts the empty sentence on the clean margin, so harmless words weigh about nothing.
+_BIAS = -1.0
+_LOG_ODDS_PER_EVIDENCE = 3.0
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +53,8 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield batch[part].drop_columns("text").take(pairs >> 32).append_column("word", words)
 
 
-def _choose_landmarks(sample: DataFrame, count: int) -> list[str]:
-    """The words most peculiar to toxic texts.
+def _choose_landmarks(sample: DataFrame, count: int) -> dict[str, float]:
+    """The words most peculiar to toxic texts, with the odds that a text which has them is toxic.
 
     Each text may nominate only a few, or the near copies of one would take all places.
     """
@@ -62,22 +65,22 @@ def _choose_landmarks(sample: DataFrame, count: int) -> list[str]:
     used = words.where("label = 1 AND word != ''").join(F.broadcast(suspects), "word")
     nominated = top_per_group(used, ["example"], order, _NOMINATIONS_PER_TEXT)
     best = nominated.select("word", "odds").distinct().orderBy(*order).limit(count)
-    return [row.word for row in best.collect()]
+    return dict(best.collect())
 
 
 def _word_weights(landmarks: Landmarks, weights: np.ndarray, words: pa.Array) -> pa.Array:
     return pa.array(np.einsum("ij,j->i", landmarks.likeness(letters_only(words)), weights))
 
 
-def _nearest_sentences(texts: pa.Array, nearness_of: Memo) -> Iterator[list[list[str]]]:
-    """The words of the few sentences of each text that come nearest to the landmarks."""
+def _worst_sentences(texts: pa.Array, weight_of: Memo) -> Iterator[list[list[str]]]:
+    """The words of the few sentences of each text that have the greatest totals."""
     split = Sentences.of(texts)
-    nearness = split.sums(nearness_of(split.vocabulary).to_numpy())
+    totals = split.sums(weight_of(split.vocabulary).to_numpy())
     vocabulary = letters_only(split.vocabulary).to_numpy(zero_copy_only=False)
-    bounds = np.searchsorted(split.sentence, np.arange(len(nearness) + 1))
-    for first, stop in pairwise(split.text_bounds):
-        nearest = first + np.argsort(-nearness[first:stop], kind="stable")[:_SENTENCES_PER_TEXT]
-        yield [vocabulary[split.word[bounds[one] : bounds[one + 1]]].tolist() for one in nearest]
+    bounds = np.searchsorted(split.sentence, np.arange(len(totals) + 1))
+    for leaders in split.leaders(totals, _SENTENCES_PER_TEXT):
+        worst = leaders[leaders >= 0]
+        yield [vocabulary[split.word[bounds[one] : bounds[one + 1]]].tolist() for one in worst]
 
 
 def _disguised(sentence: list[str]) -> list[str]:
@@ -88,14 +91,10 @@ def _disguised(sentence: list[str]) -> list[str]:
     return [word[:cut] + letter + word[cut:] for word, cut, letter in zip(sentence, cuts, letters)]
 
 
-def _kernel_rows(landmark_words: list[str], batches: Iterator[pa.RecordBatch]):
-    """Per text, the kernel of its nearest sentences with the landmarks; if toxic, disguised too.
-
-    Its other sentences are too far from all landmarks to matter as support vectors.
-    """
+def _kernel_rows(landmark_words: list[str], weights: np.ndarray, batches: Iterator[pa.RecordBatch]):
+    """Per text, the kernel of its worst sentences with the landmarks; if toxic, disguised too."""
     landmarks = Landmarks(landmark_words)
-    by_suspicion = np.linspace(1, 0.1, len(landmark_words))
-    nearness_of = Memo(partial(_word_weights, landmarks, by_suspicion))
+    weight_of = Memo(partial(_word_weights, landmarks, weights))
 
     def kernel(sentences: list[list[str]]) -> np.ndarray:
         rows = np.zeros((_SENTENCES_PER_TEXT, len(landmark_words)), np.float32)
@@ -107,7 +106,7 @@ def _kernel_rows(landmark_words: list[str], batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         for examples in (batch[part] for part in slices(batch["text"], _SLICE_BYTES)):
             plain, disguised = [], []
-            chosen = _nearest_sentences(examples["text"], nearness_of)
+            chosen = _worst_sentences(examples["text"], weight_of)
             for sentences, is_toxic in zip(chosen, examples["label"].to_pylist()):
                 plain.append(kernel(sentences))
                 disguised.append(kernel(list(map(_disguised, sentences))) if is_toxic else None)
@@ -116,23 +115,24 @@ def _kernel_rows(landmark_words: list[str], batches: Iterator[pa.RecordBatch]):
             yield pa.record_batch([examples["example"], examples["label"], *kernels], names)
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The weights with the least squared length plus squared hinge loss, weighted by ``costs``.
+def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, bias: float = 0) -> np.ndarray:
+    """The weights with the least squared length plus ``cost`` times the squared hinge loss.
 
     Newton's method on the primal problem (Keerthi and DeCoste, 2005), with a damped step.
     """
     weights, steps = np.zeros(features.shape[1]), 0.5 ** np.arange(12)
     for _ in range(_NEWTON_STEPS):
-        margins = signs * (features @ weights)
+        margins = signs * (features @ weights + bias)
         support = margins < 1
-        scaled = features[support].T * costs[support]
-        curvature = np.eye(len(weights)) + scaled @ features[support]
-        direction = np.linalg.solve(curvature, scaled @ signs[support]) - weights
+        vectors = features[support]
+        curvature = np.eye(len(weights)) / cost + vectors.T @ vectors
+        direction = np.linalg.solve(curvature, (signs[support] - bias) @ vectors) - weights
         if np.abs(direction).max() < 1e-6:
             break
         trials = weights + steps[:, None] * direction
         slack = np.maximum(1 - margins - steps[:, None] * signs * (features @ direction), 0)
-        weights = trials[(np.square(trials).sum(axis=1) + np.square(slack) @ costs).argmin()]
+        objectives = np.square(trials).sum(axis=1) + cost * np.square(slack).sum(axis=1)
+        weights = trials[objectives.argmin()]
     return weights
 
 
@@ -142,55 +142,70 @@ def _nystrom_map(landmarks: Landmarks) -> np.ndarray:
     return vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
 
+def _evidence(totals: np.ndarray) -> np.ndarray:
+    """Pool each row of sentence totals, so that one plain insult counts more than a few lookalikes."""
+    return np.sqrt(np.square(np.maximum(totals, 0)).sum(axis=1))
+
+
+def _best_threshold(clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The middle of the gap in the evidence at which the fewest examples are misjudged."""
+    values = np.unique(np.concatenate([[0], clean, toxic, [toxic.max() + 1]]))
+    cuts = (values[1:] + values[:-1]) / 2
+    errors = np.searchsorted(np.sort(toxic), cuts) - np.searchsorted(np.sort(clean), cuts)
+    return float(cuts[errors.argmin()])
+
+
 def _fit_sentences(
     examples: pa.Table, landmarks: Landmarks, cost: float
 ) -> tuple[np.ndarray, float]:
-    """The landmarks' weights and the bias. Each fit picks the toxic sentences for the next."""
+    """The landmarks' weights, and a threshold that is no lower than the one for a sentence alone.
+
+    Each fit decides which sentences of the toxic texts count as toxic in the next.
+    """
     to_features = _nystrom_map(landmarks)
 
     def features(kernels: pa.ChunkedArray) -> np.ndarray:
         rows = kernels.combine_chunks().flatten().to_numpy().reshape(-1, len(to_features))
-        with_bias = np.column_stack([rows @ to_features, np.ones(len(rows))])
-        return with_bias.reshape(-1, _SENTENCES_PER_TEXT, with_bias.shape[1])
+        return (rows @ to_features).reshape(-1, _SENTENCES_PER_TEXT, to_features.shape[1])
 
     is_toxic = examples["label"].to_numpy() == 1
     toxic, disguised = features(examples["plain"].filter(is_toxic)), features(examples["disguised"])
-    clean = features(examples["plain"].filter(~is_toxic)).reshape(-1, toxic.shape[2])
-    # The empty sentence is always among the clean ones.
-    clean = np.vstack([clean, np.eye(toxic.shape[2])[-1]])
-    counts = [len(clean), len(toxic), len(toxic)]
-    signs, costs = np.repeat([-1, 1, 1], counts), np.repeat([1, 1, _DISGUISE_WEIGHT], counts) * cost
-
-    texts, worst = np.arange(len(toxic)), np.zeros(len(toxic), int)
+    clean = features(examples["plain"].filter(~is_toxic))
+    harmless, is_guilty = clean[clean.any(axis=2)], toxic.any(axis=2)
     for _ in range(_RELABELLINGS):
-        sentences = np.vstack([clean, toxic[texts, worst], disguised[texts, worst]])
-        weights = fit_svm(sentences, signs, costs)
-        worst = (toxic @ weights).argmax(axis=1)
-    return to_features @ weights[:-1], float(weights[-1])
+        sentences = np.vstack([harmless, toxic[is_guilty], disguised[is_guilty]])
+        signs = np.where(np.arange(len(sentences)) < len(harmless), -1, 1)
+        weights = fit_svm(sentences, signs, cost, _BIAS)
+        margins = toxic @ weights + _BIAS
+        is_guilty = margins >= np.minimum(margins.max(axis=1, keepdims=True), 0)
+    threshold = _best_threshold(_evidence(clean @ weights), _evidence(toxic @ weights))
+    return to_features @ weights, max(threshold, -_BIAS)
 
 
 class Scorer:
     """Applies a ``ToxicityModel`` to batches of texts, weighing each distinct word once."""
 
-    def __init__(self, landmarks: list[str], weights: np.ndarray, bias: float):
+    def __init__(self, landmarks: list[str], weights: np.ndarray, threshold: float):
         self._weight_of = Memo(partial(_word_weights, Landmarks(landmarks), weights), 24 << 20)
-        self._bias = bias
+        self._threshold = threshold
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         split = Sentences.of(texts)
         totals = split.sums(self._weight_of(split.vocabulary).to_numpy())
-        worst, has_words = np.zeros(len(texts)), np.diff(split.text_bounds) > 0
-        worst[has_words] = np.maximum.reduceat(totals, split.text_bounds[:-1][has_words])
-        return pa.array(logistic(_LOG_ODDS_PER_MARGIN * (worst + self._bias)))
+        worst = np.append(totals, 0)[split.leaders(totals, _SENTENCES_PER_TEXT)]
+        return pa.array(logistic(_LOG_ODDS_PER_EVIDENCE * (_evidence(worst) - self._threshold)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel with each landmark times that one's weight."""
+    """A sentence's total is the sum of its kernels with the landmarks, times their ``weights``.
+
+    A text is toxic if the pooled totals of its worst sentences reach the ``threshold``.
+    """
 
     landmarks: list[str]
     weights: np.ndarray
-    bias: float
+    threshold: float
 
     @classmethod
     def fit(
@@ -199,7 +214,7 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         landmarks: int = 256,
-        cost: float = 10.0,
+        cost: float = 3.0,
         max_examples_per_label: int = 2_500,
     ) -> "ToxicityModel":
         """Learn from at most ``max_examples_per_label`` toxic and as many clean documents.
@@ -211,12 +226,14 @@ class ToxicityModel:
         ship_with_tasks()
         sample = labelled_sample(docs, labels, max_examples_per_label, per_label=True)
         sample = stored(sample, "toxicity-sample")
-        words = _choose_landmarks(sample, landmarks)
-        if not words:
-            return cls([], np.zeros(0), -1.0)
-        schema = "example bigint, label int, plain array<float>, disguised array<float>"
-        examples = sample.mapInArrow(partial(_kernel_rows, words), schema).toArrow()
-        return cls(words, *_fit_sentences(examples.sort_by("example"), Landmarks(words), cost))
+        odds = _choose_landmarks(sample, landmarks)
+        model = cls(list(odds), np.array(list(odds.values())), threshold=-_BIAS)
+        # Only a text's worst sentences can be support vectors, and each model finds them better.
+        for _ in range(_PASSES if odds else 0):
+            rows = sample.mapInArrow(partial(_kernel_rows, model.landmarks, model.weights), _EXAMPLE)
+            examples, marks = rows.toArrow().sort_by("example"), Landmarks(model.landmarks)
+            model = cls(model.landmarks, *_fit_sentences(examples, marks, cost))
+        return model
 
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add a score from 0 to 1 for each whole ``text``; from 0.5 it is toxic. Nothing is shuffled.
