@@ -147,39 +147,41 @@ def _evidence(totals: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(np.maximum(totals, 0)).sum(axis=1))
 
 
-def _best_threshold(clean: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the gap in the evidence at which the fewest examples are misjudged."""
-    values = np.unique(np.concatenate([[0], clean, toxic, [toxic.max() + 1]]))
+def _best_threshold(clean: np.ndarray, toxic: np.ndarray, disguised: np.ndarray) -> float:
+    """The evidence at which the fewest real examples are misjudged, then the fewest disguised."""
+    values = np.unique(np.concatenate([[0], clean, toxic, disguised, [toxic.max() + 1]]))
     cuts = (values[1:] + values[:-1]) / 2
-    errors = np.searchsorted(np.sort(toxic), cuts) - np.searchsorted(np.sort(clean), cuts)
-    return float(cuts[errors.argmin()])
 
+    def passed(evidence: np.ndarray) -> np.ndarray:
+        return np.sort(evidence).searchsorted(cuts)
 
-def _fit_sentences(
-    examples: pa.Table, landmarks: Landmarks, cost: float
+    return float(cuts[np.lexsort([passed(disguised), passed(toxic) - passed(clean)])[0]])
+
+
+def _refit(
+    examples: pa.Table, landmarks: Landmarks, weights: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
-    """The landmarks' weights, and a threshold that is no lower than the one for a sentence alone.
+    """Better ``weights`` for the landmarks, and a threshold no lower than that for one sentence.
 
-    Each fit decides which sentences of the toxic texts count as toxic in the next.
+    A toxic text's sentences count as toxic if, by the last fit, they are half as bad as its worst.
     """
-    to_features = _nystrom_map(landmarks)
 
-    def features(kernels: pa.ChunkedArray) -> np.ndarray:
-        rows = kernels.combine_chunks().flatten().to_numpy().reshape(-1, len(to_features))
-        return (rows @ to_features).reshape(-1, _SENTENCES_PER_TEXT, to_features.shape[1])
+    def by_text(kernels: pa.ChunkedArray) -> np.ndarray:
+        rows = kernels.combine_chunks().flatten().to_numpy()
+        return rows.reshape(-1, _SENTENCES_PER_TEXT, len(weights))
 
     is_toxic = examples["label"].to_numpy() == 1
-    toxic, disguised = features(examples["plain"].filter(is_toxic)), features(examples["disguised"])
-    clean = features(examples["plain"].filter(~is_toxic))
-    harmless, is_guilty = clean[clean.any(axis=2)], toxic.any(axis=2)
+    toxic, clean = (by_text(examples["plain"].filter(rows)) for rows in (is_toxic, ~is_toxic))
+    harmless, disguised = clean[clean.any(axis=2)], by_text(examples["disguised"])
+    to_features = _nystrom_map(landmarks)
     for _ in range(_RELABELLINGS):
+        worst = (toxic @ weights).max(axis=1, keepdims=True)
+        is_guilty = toxic @ weights >= np.minimum(worst, worst / 2)
         sentences = np.vstack([harmless, toxic[is_guilty], disguised[is_guilty]])
         signs = np.where(np.arange(len(sentences)) < len(harmless), -1, 1)
-        weights = fit_svm(sentences, signs, cost, _BIAS)
-        margins = toxic @ weights + _BIAS
-        is_guilty = margins >= np.minimum(margins.max(axis=1, keepdims=True), 0)
-    threshold = _best_threshold(_evidence(clean @ weights), _evidence(toxic @ weights))
-    return to_features @ weights, max(threshold, -_BIAS)
+        weights = to_features @ fit_svm(sentences @ to_features, signs, cost, _BIAS)
+    threshold = _best_threshold(*(_evidence(kind @ weights) for kind in (clean, toxic, disguised)))
+    return weights, max(threshold, -_BIAS)
 
 
 class Scorer:
@@ -227,13 +229,12 @@ class ToxicityModel:
         sample = labelled_sample(docs, labels, max_examples_per_label, per_label=True)
         sample = stored(sample, "toxicity-sample")
         odds = _choose_landmarks(sample, landmarks)
-        model = cls(list(odds), np.array(list(odds.values())), threshold=-_BIAS)
-        # Only a text's worst sentences can be support vectors, and each model finds them better.
-        for _ in range(_PASSES if odds else 0):
-            rows = sample.mapInArrow(partial(_kernel_rows, model.landmarks, model.weights), _EXAMPLE)
-            examples, marks = rows.toArrow().sort_by("example"), Landmarks(model.landmarks)
-            model = cls(model.landmarks, *_fit_sentences(examples, marks, cost))
-        return model
+        words, weights, threshold = list(odds), np.array(list(odds.values())), -_BIAS
+        # Only a text's worst sentences can be support vectors, and each fit finds them better.
+        for _ in range(_PASSES if words else 0):
+            rows = sample.mapInArrow(partial(_kernel_rows, words, weights), _EXAMPLE).toArrow()
+            weights, threshold = _refit(rows.sort_by("example"), Landmarks(words), weights, cost)
+        return cls(words, weights, threshold)
 
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add a score from 0 to 1 for each whole ``text``; from 0.5 it is toxic. Nothing is shuffled.
