@@ -1,7 +1,7 @@
 """Compact fingerprints from which the Jaccard similarity of two texts' shingles can be estimated.
 
-One-permutation MinHash (Li, Owen and Zhang, 2012) hashes each shingle once: part of the hash picks a
-bin, and each bin keeps its least hash. Empty bins borrow from full ones by optimal densification
+One-permutation MinHash (Li, Owen and Zhang, 2012) hashes each shingle once: part of the hash picks
+a bin, and each bin keeps its least hash. Empty bins borrow from full ones by optimal densification
 (Shrivastava, 2017). Only the lowest bits of each bin are stored (Li and König, 2010).
 """
 

@@ -18,7 +18,7 @@ def logistic(values: np.ndarray) -> np.ndarray:
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, limit: int, per_label: bool = False
 ) -> DataFrame:
-    """At most ``limit`` distinct texts, in all or ``per_label``, as ``example``, ``text``, ``label``.
+    """Up to ``limit`` texts, in all or ``per_label``, as ``example``, ``text`` and ``label``.
 
     ``labels`` has a ``doc_id`` and a ``label`` of 0 or 1. Other labels, and those of no document,
     are ignored. Where labels of one id or one text disagree, 1 wins; of several texts with one id,

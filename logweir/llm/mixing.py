@@ -39,7 +39,10 @@ def _expected_before(expected: Column, within: list[str], *order: Column | str)
 
 
 def _with_starts(bands: DataFrame, sources: DataFrame) -> DataFrame:
-    """Prefix sums from each source's ``start``: over its sizes, then over the salts of each size."""
+    """Prefix sums from each source's ``start``: over its sizes, then over the salts of each size.
+
+    However large a source is, one task gets only a row for each of its distinct document lengths.
+    """
     expected = F.col("expected") * F.col("count").cast("decimal(11, 0)")
     sizes = bands.groupBy("key", "size").agg(F.sum("count").alias("count")).join(sources, "key")
     sizes = sizes.withColumn("start", F.col("start") + _expected_before(expected, ["key"], "size"))

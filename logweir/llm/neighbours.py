@@ -3,9 +3,9 @@
 Vectors are dealt into shards by a hash of their id, so shards are even whatever the vectors are.
 Each shard gets its own graph. Queries go to every shard in blocks, and the shards' best are merged.
 
-Tables have a ``vec_id`` and an ``embedding``; other columns are ignored. Rows take no part if the id
-is null, or if the vector is null, all zero, or has a null or non-finite component. Rows with one id
-count once, with the least of their vectors. A shorter vector is read as padded with zeros.
+Tables have a ``vec_id`` and an ``embedding``; other columns are ignored. Rows take no part if the
+id is null, or if the vector is null, all zero, or has a null or non-finite component. Rows with one
+id count once, with the least of their vectors. A shorter vector is read as padded with zeros.
 """
 
 from dataclasses import dataclass

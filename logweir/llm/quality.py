@@ -29,10 +29,10 @@ class QualityModel:
         hidden_units: int = 32,
         max_examples: int = 10_000,
     ) -> "QualityModel":
-        """Learn word vectors from all ``docs``, and the network from ``max_examples`` labelled ones.
+        """Learn word vectors from all ``docs``, and the network from up to ``max_examples``.
 
-        ``labels`` is read as ``labelled_sample`` says; 1 means good. Unless both labels occur, every
-        text gets the same score: the smoothed share of good examples, 0.5 if there are none.
+        ``labels`` is read as ``labelled_sample`` says; 1 means good. Unless both labels occur, all
+        texts get the same score: the smoothed share of good examples, 0.5 if there are none.
         """
         vectors = indexing.word_vectors(docs)
         shared = docs.sparkSession.sparkContext.broadcast(vectors)

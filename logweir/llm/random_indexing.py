@@ -32,7 +32,7 @@ def _table_rows(texts: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class RandomIndexing:
-    """A table of ``rows`` vectors of ``dimensions``; a context is ``reach`` words to either side."""
+    """A table of ``rows`` vectors of ``dimensions``; contexts ``reach`` words each way."""
 
     rows: int = 65_536
     dimensions: int = 64

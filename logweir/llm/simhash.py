@@ -98,7 +98,7 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def linked_components(fingerprints: DataFrame, rules: SimHash = SimHash()) -> DataFrame:
-    """Of distinct values of ``fingerprint``, each that has a link, with one of its ``component``."""
+    """From distinct values, each ``fingerprint`` that has a link, with its ``component``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, values in _whole_cells(batches):

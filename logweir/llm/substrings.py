@@ -130,7 +130,7 @@ def _unique_in_subtrees(leaves: DataFrame, window: int) -> DataFrame:
 
 
 def _unique_below_oversized_heads(leaves: DataFrame, window: int) -> DataFrame:
-    """Here the prefix grows to the whole window, so a subtree is one node and needs just a count."""
+    """Here the prefix grows to the whole window, so a subtree is one node: a mere count."""
 
     def merged(rows: DataFrame) -> DataFrame:
         place = F.min(F.struct(*_KEY, "first")).alias("place")

@@ -5,8 +5,8 @@ few hundred landmark words (Nyström; Williams and Seeger, 2001), which makes th
 as many features. A trained machine gives each word a weight, so scoring is mostly lookups.
 
 Labels are per document, but the machine learns from sentences: all of a clean document are clean,
-and at least the worst of a toxic one is toxic (Andrews, Tsochantaridis and Hofmann, 2002). A text is
-judged by its few worst sentences, however much harmless text surrounds them.
+and at least the worst of a toxic one is toxic (Andrews, Tsochantaridis and Hofmann, 2002). A text
+is judged by its few worst sentences, however much harmless text surrounds them.
 """
 
 from collections.abc import Iterator
@@ -143,7 +143,7 @@ def _nystrom_map(landmarks: Landmarks) -> np.ndarray:
 
 
 def _evidence(totals: np.ndarray) -> np.ndarray:
-    """Pool each row of sentence totals, so that one plain insult counts more than a few lookalikes."""
+    """Pool each row of sentence totals, so that one plain insult outweighs a few lookalikes."""
     return np.sqrt(np.square(np.maximum(totals, 0)).sum(axis=1))
 
 
@@ -237,7 +237,7 @@ class ToxicityModel:
         return cls(words, weights, threshold)
 
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """Add a score from 0 to 1 for each whole ``text``; from 0.5 it is toxic. Nothing is shuffled.
+        """Add a score from 0 to 1 for each whole ``text``, toxic from 0.5. Nothing is shuffled.
 
         The score depends on the text alone. Null, empty and blank texts score as an empty sentence.
         """

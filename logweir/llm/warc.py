@@ -194,9 +194,9 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_records(index: DataFrame) -> DataFrame:
     """Fetch the records of any selection of index entries, inflating nothing else.
 
-    Gives ``archive``, ``offset``, ``warc_head``, ``http_head`` and ``payload``. If a record holds no
-    HTTP message, ``http_head`` is null and the payload is its whole block. Entries with a null are
-    skipped, and other columns are ignored.
+    Gives ``archive``, ``offset``, ``warc_head``, ``http_head`` and ``payload``. If a record holds
+    no HTTP message, ``http_head`` is null and the payload is its whole block. Entries with a null
+    are skipped, and other columns are ignored.
     """
     ship_with_tasks()
     entries = index.select("archive", "offset", "length").dropna()

@@ -41,12 +41,12 @@ def page_records(pages: DataFrame, date: str, min_revisit_bytes: int = 100) -> D
     of at least ``min_revisit_bytes``, the one with the least id is a response. The others are
     revisits, which refer to it and leave the payload out.
 
-    A null ``html`` is empty and a missing ``url`` is ``about:blank``. Rows that tie for the least id
-    are all responses, and a null id comes after any other. Other columns are ignored.
+    A null ``html`` is empty and a missing ``url`` is ``about:blank``. Rows that tie for the least
+    id are all responses, and a null id comes after any other. Other columns are ignored.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digested = pages.select("page_id", "url", payload, F.sha2(payload, 256))
-    copies = SaltedGroups(digested.toDF("page_id", "url", "payload", "digest"), "digest", ["page_id"])
+    content = payload.alias("payload"), F.sha2(payload, 256).alias("digest")
+    copies = SaltedGroups(pages.select("page_id", "url", *content), "digest", ["page_id"])
     pages = copies.join(copies.summarize(original=F.min("page_id")))
 
     size = F.length("payload")

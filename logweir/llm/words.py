@@ -1,4 +1,4 @@
-"""Words: the stretches of a text between ASCII white space, which is U+0009 to U+000D and U+0020."""
+"""Words: the stretches of a text between ASCII white space (U+0009 to U+000D, and U+0020)."""
 
 import string
 from dataclasses import dataclass

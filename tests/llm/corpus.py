@@ -26,8 +26,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two  WORDS\n",
-    "\xc9cole école İ ΣΟΦΟΣ \U0001f600 中文\x00",
-    "no\xa0break em\x85next\x1cfile  　 end  ",
+    "\xc9cole e\u0301cole \u0130 \u03a3\u039f\u03a6\u039f\u03a3 \U0001f600 \u4e2d\u6587\x00",
+    "no\xa0break\u2003em\x85next\x1cfile  \u3000 end  ",
     "It's 12.5%, they'll say...\n\n'twas  <|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>",
 ]
 

@@ -52,10 +52,11 @@ def test_held_out_labels_are_not_offered_for_training(spark, sample_dir):
 
 
 def test_the_sample_is_bounded_and_settles_odd_labels(spark):
-    docs = documents(spark, [(0, None), (1, "b"), (1, "a"), (2, "c"), (3, "c"), (4, "d"), (None, "e")])
+    rows = [(0, None), (1, "b"), (1, "a"), (2, "c"), (3, "c"), (4, "d"), (None, "e")]
     odd = [(0, 0), (1, 0), (1, 1), (2, 0), (3, 1), (4, None), (4, 7), (None, 1), (99, 1)]
-    labels = spark.createDataFrame(odd, LABELS)
-    assert rows_of(labelled_sample(docs, labels, 9), "text", "label") == [("", 0), ("a", 1), ("c", 1)]
+    docs, labels = documents(spark, rows), spark.createDataFrame(odd, LABELS)
+    sample = labelled_sample(docs, labels, 9)
+    assert rows_of(sample, "text", "label") == [("", 0), ("a", 1), ("c", 1)]
     assert labelled_sample(docs, labels, 1).count() == 1
 
 
@@ -124,8 +125,8 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
     landmarks = ["nitwit", "a", "aaaaaa", "\xe9t\xe9\U0001d49c"]
     words = [*landmarks, "nitxwit", "twit", "aa", "\xe9t\xe9", "zzz"]
     expected = [
-        [product(word, mark) ** 4 / (product(word, word) * product(mark, mark)) ** 2 for mark in landmarks]
-        for word in words
+        [product(a, b) ** 4 / (product(a, a) * product(b, b)) ** 2 for b in landmarks]
+        for a in words
     ]
     likeness = Landmarks(landmarks).likeness(pa.array(["", *words]))
     assert likeness == pytest.approx(np.array([[0] * 4, *expected]))
@@ -141,7 +142,8 @@ def test_the_machine_reaches_the_optimum_of_its_objective():
 
 
 def test_sentences_end_at_marks_and_lines_and_spelled_out_words_are_joined():
-    split = Sentences.of(pa.array(["No no, o a f! It is\na B-u.f​foon a", "", "b c", "la " * 70]))
+    texts = ["No no, o a f! It is\na B-u.f\u200bfoon a", "", "b c", "la " * 70]
+    split = Sentences.of(pa.array(texts))
     words = letters_only(split.vocabulary).take(split.word).to_pylist()
     sentences = [{w for w, at in zip(words, split.sentence) if at == one} for one in range(4)]
     assert sentences == [{"no", "oaf"}, {"it", "is"}, {"a", "buffoon"}, {"b", "c"}]
@@ -156,7 +158,8 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark):
     rows = [(n, text(n, "" if n % 4 else random.Random(n).choice(INSULTS))) for n in range(400)]
     labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n, _ in rows], LABELS)
     model = ToxicityModel.fit(documents(spark, rows), labels)
-    disguised = ["NITWIT!", "b.u.f.f.o.o.n", "d i m w i t", "bufffoon", "dimxwit", "oaf1ish", "nit-wit"]
+    gapped = ["b.u.f.f.o.o.n", "d i m w i t", "nit-wit"]
+    disguised = ["NITWIT!", *gapped, "bufffoon", "dimxwit", "oaf1ish"]
     toxic = [text(500, insult) for insult in disguised] + [text(501, "oafish", sentences=5_000)]
     clean = [text(n) for n in range(500, 600)] + [text for _, text in odd_rows()]
     scores = scores_of(spark, model, toxic + clean)

@@ -45,7 +45,8 @@ def test_a_missing_fingerprint_has_no_similarity(spark):
 
 def test_a_fingerprint_depends_on_its_whole_text_and_on_nothing_else(spark):
     minhash = MinHash()
-    for text, value in documents(spark, odd_rows()).select("text", minhash.fingerprint("text")).collect():
+    prints = documents(spark, odd_rows()).select("text", minhash.fingerprint("text"))
+    for text, value in prints.collect():
         assert len(value) == 128
         assert minhash.of_batch(pa.array([*["tiny"] * 300, text or ""]))[-1].as_py() == value
     start = prose(0, 60_000)

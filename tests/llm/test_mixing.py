@@ -46,7 +46,7 @@ def test_the_report_meets_every_target(spark, sample_dir):
 
 def test_ceilings_cascade_and_the_mix_ignores_partitioning(spark):
     draw = random.Random(3)
-    counts = {"hot": 900, "～": 4, "\U0001f600": 110, "": 200, None: 30, "Z": 65}
+    counts = {"hot": 900, "\uff5e": 4, "\U0001f600": 110, "": 200, None: 30, "Z": 65}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, prose(n, draw.choice([0, 5, 5, 5, 9, 40])), one) for n, one in enumerate(sources)]
     rows.append((len(rows), None, "wordless"))
@@ -55,7 +55,8 @@ def test_ceilings_cascade_and_the_mix_ignores_partitioning(spark):
     def mixed(partitions: int, seed: int = 0) -> list[tuple]:
         weights = recipe.cycling_weights(docs)
         planned = mixing.with_copies(docs.repartition(partitions), weights, seed=seed)
-        return rows_of(planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies t"))
+        with_taken = planned.selectExpr("*", "size * copies AS taken")
+        return rows_of(with_taken, "doc_id", "size", "source_size", "target", "taken")
 
     found = mixed(1)
     assert_mixed(rows, found)
@@ -64,7 +65,8 @@ def test_ceilings_cascade_and_the_mix_ignores_partitioning(spark):
 
 def test_odd_rows_are_repeated_unchanged_and_unweighted_sources_go(spark):
     wanted = [(doc_id, text, "wanted") for doc_id, text in odd_rows()]
-    docs = documents(spark, [*wanted, (99, "a " * 10**6, "other"), (98, "b", None)], "size", "copies")
+    unwanted = [(99, "a " * 10**6, "other"), (98, "b", None)]
+    docs = documents(spark, wanted + unwanted, "size", "copies")
     weights = spark.createDataFrame([("wanted", 1.0), (None, -1.0)], ["source", "weight"])
     mixed = mixing.mix(docs, weights, max_copies=2).cache()
     assert mixed.columns == docs.columns and extras_are_intact(mixed, "size", "copies")

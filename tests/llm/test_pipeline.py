@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from logweir.llm import recipe, reports
+from logweir.llm.__main__ import main
 from logweir.llm.frames import stored
 from tests.llm.corpus import documents, extras_are_intact, odd_rows, prose, write_corpus
 from tests.support import rows_of
@@ -57,3 +58,9 @@ def test_a_stage_passes_the_columns_of_odd_rows_on(spark, tmp_path, name, stage)
 )
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path, [], [])).collect() == []
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, [(1, "two words")], [])
+    main(["token_counts", f"--data={data_dir}", f"--output={tmp_path}/counts"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == [(1, 9, 2, False)]

@@ -91,4 +91,5 @@ def test_the_report_matches_its_statement_and_shuffles_texts_once(spark, sample_
         found = sorted(map(tuple, report.collect()))
     assert found == sorted(connection.sql(statement("repeated_passages")).fetchall())
     report.explain()
-    assert capsys.readouterr().out.partition("Initial Plan")[0].count("struct<doc_id:bigint,text") == 1
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert final_plan.count("struct<doc_id:bigint,text") == 1

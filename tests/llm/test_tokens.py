@@ -22,7 +22,7 @@ from tests.support import rows_of
 BYTE_LEVEL, WORD_LEVEL = Vocabulary.read("byte_bpe_50k.json"), Vocabulary.read("word_bpe_49k.json")
 TOKENIZERS = {vocabulary: vocabulary.tokenizer() for vocabulary in (BYTE_LEVEL, WORD_LEVEL)}
 
-_PARTS = [*" \n\t\r'.,!<|>_1sA\xe9\xa0\x85́ 　Σ", "  ", "the", "ll", "<|endoftext|>"]
+_PARTS = [*" \n\t\r'.,!<|>_1sA\xe9\xa0\x85\u0301\u2003\u3000\u03a3", "  ", "the", "ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_PARTS), max_size=14).map("".join) | st.text())
 
 
@@ -124,7 +124,8 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, monkeypatch):
     sequences = {row.sequence_id: row for row in packing.assemble(packed, 64, pad_id=7).collect()}
     assert len(sequences) == len(filled_lengths(pieces, 64))
     for piece in pieces:
-        assert sequences[piece.sequence_id].token_ids[4 * piece.offset :].startswith(piece.token_ids)
+        whole = sequences[piece.sequence_id].token_ids
+        assert whole.startswith(piece.token_ids, 4 * piece.offset)
     for row in sequences.values():
         used = sum(row.piece_lengths)
         assert np.frombuffer(row.token_ids, "<u4")[used:].tolist() == [7] * (64 - used)

@@ -103,7 +103,7 @@ def test_odd_pages_survive_a_round_trip_with_copies_as_revisits(spark, tmp_path)
 
     fields = ["WARC-Record-ID", "WARC-Refers-To", "WARC-Type", "WARC-Payload-Digest"]
     own, original, *others = [header_field("warc_head", name) for name in fields]
-    read = warc.read_records(index).select(page_id_of(own), page_id_of(original), *others, "payload")
+    read = warc.read_records(index).select(*map(page_id_of, [own, original]), *others, "payload")
     assert Counter(map(tuple, read.collect())) == Counter(
         (
             page_id,

@@ -22,7 +22,8 @@ def test_words_and_their_hashes_follow_the_definition(texts):
 
 def test_spark_splits_words_the_same_way(spark):
     docs = documents(spark, list(enumerate(ODD_TEXTS)))
-    for text, count, joined in docs.select("text", word_count("text"), single_spaced("text")).collect():
+    split = docs.select("text", word_count("text"), single_spaced("text"))
+    for text, count, joined in split.collect():
         assert (count, joined) == (len(words_of(text)), " ".join(words_of(text)))
 
 
