@@ -6,9 +6,13 @@ with thousands of items is shuffled as one short list per tile, and its work is
 
 Blocks go by popularity, so an ordinary owner touches only the first few however long the tail of
 rare items is. Those few tiles see most owners, and are split into shards of bounded size.
+
+A pair that needs two owners has one besides the *largest* owner, such as a shared guest account. So
+that owner enters no tile: its items are marked, and a pair of two marked items gains one.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,34 +20,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import floor_to
-from logweir.functions.measures import sums
 from logweir.operators.ranking import rank_overall
+from logweir.operators.skew import spread_join
 from logweir.session import ship_with_tasks
 from logweir.storage.scratch import materialize
 
 _PLACES = ["place_a", "place_b"]
+_CELLS_AT_ONCE = 1 << 20
 
 
-def _lists(column: pa.ListArray) -> list[np.ndarray]:
-    offsets = column.offsets.to_numpy()
-    return np.split(column.flatten().to_numpy(), offsets[1:-1] - offsets[0])
+def _cells(rows: pa.ListArray, columns: pa.ListArray, width: int) -> Iterator[np.ndarray]:
+    """The cells of a tile that each owner's two lists cross in, a bounded number at a time."""
+    sizes = rows.value_lengths().to_numpy() * columns.value_lengths().to_numpy()
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CELLS_AT_ONCE)) + 1
+    for start, stop in pairwise([0, *cuts, len(rows)]):
+        per_row = columns[start:stop].take(rows[start:stop].value_parent_indices())
+        row_starts = rows[start:stop].flatten().to_numpy() % width * width
+        yield np.repeat(row_starts, per_row.value_lengths()) + per_row.flatten().to_numpy() % width
 
 
 def _tile_counter(width: int, min_shared: int) -> Callable:
+    """A slot is an item's place within its block, plus ``width`` if the item is marked."""
+
     def count_tile(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         block_a, block_b, shards, _ = (part.as_py() for part in key)
-        shared = np.zeros((width, width), np.int64)
+        shared, is_used = np.zeros(width * width, np.int64), np.zeros((2, 2 * width), bool)
         for batch in batches:
-            for rows, columns in zip(_lists(batch["slots_a"]), _lists(batch["slots_b"])):
-                shared[rows[:, None], columns] += 1
-        if block_a == block_b:
-            shared = np.triu(shared, 1)
-        # A shard cannot know whether the others will bring a pair up to the minimum.
-        rows, columns = np.nonzero(shared >= (min_shared if shards == 1 else 1))
-        cells = [block_a + rows, block_b + columns, shared[rows, columns]]
-        yield pa.record_batch(cells, names=[*_PLACES, "shared"])
+            sides = batch["slots_a"], batch["slots_b"]
+            for used, slots in zip(is_used, sides):
+                used[slots.flatten().to_numpy()] = True
+            for cells in _cells(*sides, width):
+                np.add.at(shared, cells, 1)
+        rows, columns = np.divmod(np.flatnonzero(shared), width)
+        counts, marked = shared[shared > 0], is_used[0, width + rows] & is_used[1, width + columns]
+        # Only a tile's sole shard knows that no other will bring a pair up to the minimum.
+        may_count = (counts + marked >= min_shared) | (shards > 1)
+        found = [block_a + rows, block_b + columns, counts, marked.astype(np.int64)]
+        wanted = may_count & (found[0] < found[1])
+        yield pa.record_batch(found, names=[*_PLACES, "shared", "marked"]).filter(wanted)
 
     return count_tile
 
@@ -57,11 +73,13 @@ def _catalogue(members: DataFrame, min_shared: int, width: int, per_task: int) -
 
     A ``block`` is named after its first place, and needs ``shards`` tasks for all its owners.
     """
-    sizes = members.groupBy("item").agg(F.count("*").alias("size"))
+    sizes = members.groupBy("item").agg(
+        F.count("*").alias("size"), F.count_if("is_largest").alias("marked")
+    )
     sizes = materialize(sizes.where(F.col("size") >= min_shared), "item-sizes")
     catalogue = (
         rank_overall(sizes, [-F.col("size"), F.col("item")])
-        .select("item", "size", (F.col("rank") - 1).alias("place"))
+        .select("item", "size", "marked", (F.col("rank") - 1).alias("place"))
         .withColumn("block", floor_to("place", width))
         .withColumn("shards", F.ceil(F.sum("size").over(Window.partitionBy("block")) / per_task))
     )
@@ -79,15 +97,19 @@ def overlaps(
     """Every pair ``item_a < item_b`` with at least ``min_shared`` common owners, exactly.
 
     ``shared`` counts those, and ``size_a`` and ``size_b`` all owners of each item. ``memberships``
-    must be distinct and non-null, and is read twice.
+    must be distinct and non-null, and is read several times, so store it first.
     """
     ship_with_tasks()
     members = memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item"))
+    baskets = members.groupBy("owner").count().orderBy(F.desc("count"), "owner")
+    largest = [row.owner for row in baskets.take(1 if min_shared > 1 else 0)]
+    members = members.withColumn("is_largest", F.col("owner").isin(largest))
     catalogue = _catalogue(members, min_shared, items_per_block, memberships_per_task)
+    slot = F.col("place") - F.col("block") + F.col("marked") * items_per_block
     lists = (
-        members.join(catalogue, "item")
+        spread_join(members.where(~F.col("is_largest")), catalogue, "item", ["owner"])
         .groupBy("owner", "block", "shards")
-        .agg(F.collect_list((F.col("place") - F.col("block")).cast("int")).alias("slots"))
+        .agg(F.collect_list(slot.cast("int")).alias("slots"))
     )
     left, right = (_suffixed(lists, side, "block", "shards", "slots") for side in "ab")
     # A tile has no more owners than its rarer block, which is the second.
@@ -99,14 +121,16 @@ def overlaps(
         .groupBy("block_a", "block_b", "shards_b", "shard")
         .applyInArrow(
             _tile_counter(items_per_block, min_shared),
-            "place_a bigint, place_b bigint, shared bigint",
+            "place_a bigint, place_b bigint, shared bigint, marked bigint",
         )
     )
-    pairs = cells.groupBy(*_PLACES).agg(*sums(["shared"])).where(F.col("shared") >= min_shared)
+    shared = (F.sum("shared") + F.max("marked")).alias("shared")
+    pairs = cells.groupBy(*_PLACES).agg(shared).where(F.col("shared") >= min_shared)
 
     entries = catalogue.select("place", F.struct("item", "size").alias("entry"))
     for side in "ab":
-        pairs = pairs.join(_suffixed(entries, side, "place", "entry"), f"place_{side}")
+        named = _suffixed(entries, side, "place", "entry")
+        pairs = spread_join(materialize(pairs, "item-pairs"), named, f"place_{side}", _PLACES)
     first, second = F.least("entry_a", "entry_b"), F.greatest("entry_a", "entry_b")
     return pairs.select(
         first["item"].alias("item_a"),

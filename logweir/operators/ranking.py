@@ -12,19 +12,22 @@ from logweir.session import parallelism
 
 SORT_RANGE = "sort_range"
 
-_MAX_RANGES = 1_024
 _SAMPLES_PER_RANGE = 50
 
 
 def top_per_group(
-    rows: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], limit: int
+    rows: DataFrame,
+    groups: Sequence[Column | str],
+    order: Sequence[Column | str],
+    limit: int,
+    name: str = "rank",
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``rank``.
+    """The first ``limit`` rows of each group, with their rank as ``name``.
 
     Spark applies the limit within each task before the shuffle, so a huge group is never gathered.
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+    return rows.withColumn(name, rank).where(F.col(name) <= limit)
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -63,10 +66,9 @@ def top_at_each_step(
 def with_sort_range(rows: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame:
     """Add ``sort_range``, which numbers stretches of about equal size of the ascending ``order``.
 
-    The cuts come from a sample of bounded size, for which ``rows`` is read once more. It affects
+    The cuts come from a few rows per range, for which ``rows`` is read once more. They affect
     only how evenly work is spread. ``order`` must consist of non-null numbers and text.
     """
-    ranges = min(ranges, _MAX_RANGES)
     key = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(order)])
     keyed = rows.withColumns({"_key": key, SORT_RANGE: F.lit(0)})
     shuffled = keyed.select("_key").orderBy(F.xxhash64("_key"))
@@ -91,12 +93,9 @@ def rank_overall(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 def rank_in_groups(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
     """Add every row's ``rank`` in the ascending ``order`` of its group.
 
-    If the rows come ``with_sort_range``, no task sorts a whole group. They are numbered within
+    The rows come ``with_sort_range``, so no task sorts a whole group. They are numbered within
     their range and shifted by the sizes of the ranges ahead, for which they are read twice.
     """
-    if SORT_RANGE not in rows.columns:
-        whole_group = Window.partitionBy(group).orderBy(*order)
-        return rows.withColumn("rank", F.row_number().over(whole_group))
     band = [group, SORT_RANGE]
     ahead = F.sum("count").over(Window.partitionBy(group).orderBy(SORT_RANGE)) - F.col("count")
     offsets = rows.groupBy(*band).count().select(*band, ahead.alias("_ahead"))

@@ -1,4 +1,4 @@
-"""Group-wide values on every row of a group, however large the group is."""
+"""Group-wide values and lookups for every row of a group, however large the group is."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 Mergeable = tuple[Callable[[Column | str], Column], Column | str]
 
 _SALTS = 4_096
+_LOOKUP_SALTS = 512
 
 
 def with_group_totals(
@@ -28,3 +29,16 @@ def with_group_totals(
         {name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()}
     )
     return salted.drop(*totals).join(merged, [*keys, "_salt"]).drop("_salt")
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: str, salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which one ``key`` or null may be hot, with a table of a few rows per key.
+
+    A key is split by a hash of ``salt_by``, and its entries in ``table`` are copied to just the
+    splits that occur. ``rows`` is read twice, and nothing needs to be broadcast.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(_LOOKUP_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators.ranking import top_per_group
 from logweir.operators.sequences import with_previous
+from logweir.operators.skew import spread_join
 from logweir.operators.timeline import holdout_start
 from logweir.plans.addresses.sessions import DEFAULT_RULES, SessionRules
 from logweir.plans.navigation.moves import clicks_with_origin
@@ -47,15 +48,18 @@ def learn_successors(moves: DataFrame) -> DataFrame:
 
 
 def predict(moves: DataFrame, successors: DataFrame, min_moves: int = 3) -> DataFrame:
-    """Add ``predicted_url``, and for comparison ``baseline_url``, which ignores ``earlier_url``."""
-
-    def look_up(rows: DataFrame, context: Column, known: DataFrame, name: str) -> DataFrame:
-        known = known.select("context", F.col("successor").alias(name))
-        return rows.withColumn("context", context).join(known, "context", "left")
-
-    well_known = successors.where(F.col("moves") >= min_moves)
-    looked_up = look_up(moves, _last_two_urls(), well_known, "after_two")
-    looked_up = look_up(looked_up, _last_url(), successors, "after_one")
+    """Add ``predicted_url``, and for comparison ``baseline_url``, which ignores ``earlier_url``.
+
+    ``moves`` must have a unique ``seq``, and is read twice.
+    """
+    contexts = F.posexplode(F.array(_last_url(), _last_two_urls())).alias("older_urls", "context")
+    found = spread_join(moves.select("*", contexts), successors, "context", ["seq"], "left")
+    is_short = F.col("older_urls") == 0
+    is_long_and_common = ~is_short & (F.col("moves") >= min_moves)
+    looked_up = found.groupBy(*moves.columns).agg(
+        F.max(F.when(is_short, F.col("successor"))).alias("after_one"),
+        F.max(F.when(is_long_and_common, F.col("successor"))).alias("after_two"),
+    )
     overall = successors.where(F.col("context") == "").select("successor").scalar()
     return looked_up.select(
         *moves.columns,
@@ -99,7 +103,7 @@ def score_next_url(
     coming_moves = clicks_with_origin(lines, rules).select(
         "seq", F.col("from_url").alias("earlier_url"), F.col("url").alias("from_url")
     )
-    predicted = predict(coming_moves, successors)
+    predicted = predict(materialize(coming_moves, "coming-moves"), successors)
     return predicted.select("seq", F.col("from_url").alias("url"), "predicted_url")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators.cooccurrence import both_directions, overlaps
 from logweir.operators.ranking import rank_overall, top_per_group
+from logweir.operators.skew import spread_join
 from logweir.operators.timeline import holdout_start
 from logweir.sources.activity import events, has_product
 from logweir.sources.tables import ACTIVITY_MESSAGES
@@ -39,13 +40,13 @@ def _popular_unseen(touched: DataFrame, top: int) -> DataFrame:
     chart = rank_overall(popularity, [-F.col("count"), F.col("product")])
     chart = materialize(chart.select("product", F.col("rank").alias("place")), "product-chart")
     places = F.explode(F.sequence(F.lit(1), F.col("count") + top)).alias("place")
-    offered = touched.groupBy("visitor").count().select("visitor", places).join(chart, "place")
-    unseen = offered.join(touched, _PAIR, "left_anti")
+    offered = touched.groupBy("visitor").count().select("visitor", places)
+    unseen = spread_join(offered, chart, "place", ["visitor"]).join(touched, _PAIR, "left_anti")
     return top_per_group(unseen, ["visitor"], ["place"], top).select("visitor", "rank", "product")
 
 
 def _recommend(touched: DataFrame, nearest: DataFrame, popular: DataFrame, top: int) -> DataFrame:
-    votes = touched.join(nearest, "product").select(
+    votes = spread_join(touched, nearest, "product", ["visitor"]).select(
         "visitor", F.col("other").alias("product"), "similarity"
     )
     # Decimals add up to the same score in any order, which keeps ties repeatable.

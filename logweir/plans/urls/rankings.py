@@ -1,7 +1,5 @@
 """URL rankings by arrival time. Unreadable lines count as one URL, so a broken feed shows up."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +13,7 @@ from logweir.operators.ranking import (
 )
 from logweir.operators.timeline import steps
 from logweir.operators.windows import each_window, sliding_runs, tumbling_counts
+from logweir.session import parallelism
 from logweir.sources.access_log import hits
 from logweir.sources.tables import ACCESS_LINES
 from logweir.storage.scratch import materialize
@@ -73,21 +72,14 @@ def top_urls(
     return _leaders(runs, top, slide_seconds)
 
 
-def rank_urls(
-    lines: DataFrame,
-    window_seconds: int = 600,
-    slide_seconds: int = 10,
-    urls_per_task: int = 2_000_000,
-) -> DataFrame:
-    """Rank every URL of every sliding window, splitting windows that hold too many for one task."""
+def rank_urls(lines: DataFrame, window_seconds: int = 600, slide_seconds: int = 10) -> DataFrame:
+    """Rank every URL of every sliding window. Each window is sorted in parts, by many tasks."""
     visits = {"visits": F.count("*")}
     runs = sliding_runs(hits(lines), ["url"], visits, window_seconds, slide_seconds)
     runs = materialize(runs, "url-runs")
     order = [-F.col("visits"), F.col("url")]
-    tasks = math.ceil(runs.agg(F.approx_count_distinct("url")).first()[0] / urls_per_task)
-    if tasks > 1:
-        runs = with_sort_range(runs, order, tasks)
-    ranked = rank_in_groups(each_window(runs, slide_seconds), "window_end", order)
+    ranged = with_sort_range(runs, order, parallelism(lines.sparkSession))
+    ranked = rank_in_groups(each_window(ranged, slide_seconds), "window_end", order)
     return ranked.select("window_end", "rank", "url", "visits")
 
 

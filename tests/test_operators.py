@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import epoch_seconds
-from logweir.operators import ranking, sequences, windows
+from logweir.operators import cooccurrence, ranking, sequences, windows
 from logweir.operators.cooccurrence import overlaps
 from logweir.operators.quantiles import values_at_positions
-from logweir.operators.skew import with_group_totals
+from logweir.operators.skew import spread_join, with_group_totals
 from tests.support import at, rows_of
 
 _random = random.Random(7)
@@ -81,7 +82,7 @@ def test_top_at_each_step_equals_ranking_every_step(spark):
 def test_ranking_by_ranges_equals_ranking_whole_groups(frame, ranges):
     rows = frame.dropna()
     order = [-F.col("value"), F.col("key"), F.col("seq")]
-    whole = ranking.rank_in_groups(rows, "key", order)
+    whole = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
     ranged = ranking.with_sort_range(rows, order, ranges)
     assert max(Counter(rows_of(ranged, "sort_range")).values()) < len(ROWS) / 6
     assert rows_of(ranking.rank_in_groups(ranged, "key", order)) == rows_of(whole)
@@ -141,6 +142,14 @@ def test_group_totals_reach_every_row(frame):
     assert rows_of(described, "seq", "rows", "first") == sorted(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_equals_a_plain_one(spark, frame, how):
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], ["key", "n"])
+    columns = ["seq", "key", "n"]
+    expected = rows_of(frame.join(table, "key", how), *columns)
+    assert rows_of(spread_join(frame, table, "key", ["seq"], how), *columns) == expected
+
+
 def test_values_at_positions_across_several_bins(frame):
     positions = {"low": lambda _: F.lit(1), "middle": lambda n: F.ceil(n / 2), "high": lambda n: n}
     histogram = frame.dropna().groupBy("key", "value").count()
@@ -162,3 +171,17 @@ def test_overlaps_do_not_depend_on_tiles_or_shards(spark, items_per_block, per_t
     rows = [(owner, item) for item in owners for owner in owners[item]]
     memberships = spark.createDataFrame(rows, "who int, what string")
     assert rows_of(overlaps(memberships, "who", "what", 2, items_per_block, per_task)) == expected
+
+
+def test_an_owner_of_everything_makes_no_pairs_of_its_own(spark, monkeypatch):
+    cells, counter = spark.sparkContext.accumulator(0), cooccurrence._cells
+
+    def counted_cells(*arguments):
+        for portion in counter(*arguments):
+            cells.add(len(portion))
+            yield portion
+
+    monkeypatch.setattr(cooccurrence, "_cells", counted_cells)
+    memberships = spark.range(4_000).selectExpr("explode(array(-1, greatest(id, 1))) AS who", "id")
+    assert rows_of(overlaps(memberships, "who", "id", 2, 1_024, 1_000)) == [(0, 1, 2, 2, 2)]
+    assert cells.value == 4_002
