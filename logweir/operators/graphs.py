@@ -12,10 +12,12 @@ from logweir.storage.scratch import Iterations, materialize
 # How many steps are planned together before the lineage is cut.
 _SEARCH_STEPS = 6
 _SOLVER_STEPS = 10
+# How many such batches in a row may pass without progress.
+_SOLVER_PATIENCE = 20
 
 
 class NotConverged(RuntimeError):
-    """An iteration did not reach its tolerance."""
+    """An iteration has stopped getting closer to its tolerance."""
 
 
 @dataclass(frozen=True)
@@ -104,13 +106,16 @@ def _extrapolation_weights(dot_products: list[float]) -> list[float]:
     return (weights if pays_off else identity[-1]).tolist()
 
 
-def solve_flow(graph: Graph, base: Column, tolerance: float, max_steps: int = 5_000) -> DataFrame:
+def solve_flow(graph: Graph, base: Column, tolerance: float) -> DataFrame:
     """Add the ``value`` of each node: its ``base`` plus the weighted values of its sources.
 
     Bases and weights must not be negative, and what circulates must die away, as in a random walk
     that can end. Steps go on until no value changes by more than ``tolerance`` of itself. Between
     batches of steps, reduced rank extrapolation (Eddy, 1979) jumps to the mix of their results that
     changes least, which also copes with cycles that die away very slowly.
+
+    There is no limit on the steps. ``NotConverged`` is raised only if the values have long neither
+    reached a new node nor changed less than ever since they last did.
     """
     gain = 1 / F.when(F.col("loop_weight") < 1, 1 - F.col("loop_weight")).otherwise(1)
     constants = ["id", "shards", "base", "gain"]
@@ -122,19 +127,25 @@ def solve_flow(graph: Graph, base: Column, tolerance: float, max_steps: int = 5_
     changes = [f"try_divide({after} - {before}, {last})" for before, after in pairwise(values)]
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
     measures = {"change": F.expr(f"max(abs({changes[-1]}))"), "gram": F.expr(f"array({products})")}
+    measures |= {"reached": F.count_if(F.col(last) > 0), "moved": F.expr(f"sum(abs({last} - x0))")}
 
     iterations = Iterations("flow")
-    for _ in range(0, max_steps, _SOLVER_STEPS):
+    best, stalled = (0, 0.0), 0
+    while stalled < _SOLVER_PATIENCE:
         for before, after in pairwise(values):
             inflow = f"{_own('gain')} * ({_own('base')} + sum(weight * {before}))"
             state = graph.step(state, f"{before} > 0", **{after: inflow})
         state, measured = iterations.advance(state, **measures)
         if (measured["change"] or 0) <= tolerance:
             return graph.named(state, F.col(last).alias("value"))
+        if (measured["reached"], -measured["moved"] * (1 + tolerance)) > best:
+            best, stalled = (measured["reached"], -measured["moved"]), 0
+        else:
+            stalled += 1
         weights = _extrapolation_weights(measured["gram"])
         mix = sum(weight * F.col(value) for weight, value in zip(weights, values[1:]))
         state = state.select(*constants, F.when(mix > 0, mix).otherwise(F.col(last)).alias("x0"))
-    raise NotConverged(f"values still change by more than {tolerance} after {max_steps} steps")
+    raise NotConverged(f"values keep changing by more than {tolerance}")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

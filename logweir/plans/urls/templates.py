@@ -71,23 +71,25 @@ def _generalised(level: int) -> Column:
     return F.transform("segments", replace).alias("segments")
 
 
+def _varied_levels(urls: DataFrame, many_values: int) -> list[int]:
+    """The path levels with enough different values for any of them to be variable."""
+    values = urls.select(F.posexplode("segments").alias("level", "value")).where("level > 0")
+    varied = values.distinct().groupBy("level").count().where(F.col("count") >= many_values)
+    return sorted(row.level for row in varied.collect())
+
+
 def learn_templates(
-    visited: DataFrame, many_values: int = 20, rare_share: float = 0.001, levels: int = 8
+    visited: DataFrame, many_values: int = 20, rare_share: float = 0.001
 ) -> DataFrame:
-    """Add a ``template`` to a table of distinct ``url`` and their ``visits``.
-
-    Beyond the first ``levels`` of a path, only numbers and ids count as variable.
-    """
+    """Add a ``template`` to a table of distinct ``url`` and their ``visits``."""
     url_states, value_states = Iterations("templates"), Iterations("template-values")
-    urls = visited.withColumn("segments", _segments())
-    for level in range(1, levels + 1):
+    urls = materialize(visited.withColumn("segments", _segments()), "url-segments")
+    for level in _varied_levels(urls, many_values):
         position = {
             "prefix": F.array_join(F.slice("segments", 1, level), "/"),
             "value": F.get("segments", level),
         }
-        urls, deeper = url_states.advance(urls.withColumns(position), urls=F.count("value"))
-        if deeper["urls"] < many_values:
-            break
+        urls, _ = url_states.advance(urls.withColumns(position), urls=F.count("*"))
         values = _classify_values(urls, many_values, rare_share)
         values, widest = value_states.advance(values, urls=F.max("prefix_urls"))
         if widest["urls"] < many_values:

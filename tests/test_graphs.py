@@ -1,6 +1,7 @@
 """Graph algorithms and the jobs built on them, against direct solutions."""
 
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -53,15 +54,21 @@ def test_flow_through_a_cycle_that_hardly_leaks(spark):
     assert dict(rows_of(values)) == pytest.approx({0: 1, 1: 0.999_99, 2: 0.999_99, 3: 0}, rel=1e-4)
 
 
-def test_flow_down_a_chain_takes_no_more_steps_than_it_must(spark):
+def test_flow_down_a_chain_takes_as_many_steps_as_it_must_and_no_more(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_SOLVER_PATIENCE", 1)
     chain = build(spark, [(n, n + 1, 0.5) for n in range(25)])
-    base = (F.col("node") == 0).cast("int")
-    with pytest.raises(graphs.NotConverged):
-        graphs.solve_flow(chain, base, 1e-9, max_steps=10)
-    values = graphs.solve_flow(chain, base, 1e-9, max_steps=30)
+    with patch.object(graphs.Graph, "step", autospec=True, side_effect=graphs.Graph.step) as step:
+        values = graphs.solve_flow(chain, (F.col("node") == 0).cast("int"), 1e-9)
+    assert step.call_count == 30
     assert rows_of(values) == [(n, 0.5**n) for n in range(26)]
 
 
+def test_flow_that_grows_without_end_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_SOLVER_PATIENCE", 1)
+    with pytest.raises(graphs.NotConverged):
+        graphs.solve_flow(build(spark, [(0, 1, 2.0), (1, 0, 2.0)]), F.lit(1), 1e-9)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(200)] + [(-1, -n) for n in range(2, 60)] + [(500, 500)]
     found = graphs.connected_components(spark.createDataFrame(edges, "a int, b int"))

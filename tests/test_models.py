@@ -280,6 +280,12 @@ def test_templates_recover_the_routes_that_made_the_urls(spark):
     assert dict(rows_of(learnt, "url", "template")) == expected
 
 
+def test_a_variable_is_found_however_deep_in_the_path_it_lies(spark):
+    names = [first + second for first in "klmnopq" for second in "rstuvw"]
+    lines = lines_frame(spark, [(0, log_line(url="/down" * 11 + f"/{name}/x")) for name in names])
+    assert set(rows_of(route_templates(lines), "template")) == {("/down" * 11 + "/*/x",)}
+
+
 def test_templates_cover_every_url_with_far_fewer_routes(spark, data_dir, has_signal):
     query = "SELECT url, count(*) FROM hits WHERE url <> 'InvalidLogFound' GROUP BY 1 ORDER BY 1"
     result = rows_of(url_templates(spark, data_dir))
