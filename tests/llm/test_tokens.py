@@ -22,7 +22,8 @@ from tests.support import rows_of
 BYTE_LEVEL, WORD_LEVEL = Vocabulary.read("byte_bpe_50k.json"), Vocabulary.read("word_bpe_49k.json")
 TOKENIZERS = {vocabulary: vocabulary.tokenizer() for vocabulary in (BYTE_LEVEL, WORD_LEVEL)}
 
-_PARTS = [*" \n\t\r'.,!<|>_1sA\xe9\xa0\x85\u0301\u2003\u3000\u03a3", "  ", "the", "ll", "<|endoftext|>"]
+_CHARACTERS = " \n\t\r'.,!<|>_1sA\xe9\xa0\x85\u0301\u2003\u3000\u03a3"
+_PARTS = [*_CHARACTERS, "  ", "the", "ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_PARTS), max_size=14).map("".join) | st.text())
 
 
