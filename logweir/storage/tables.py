@@ -3,9 +3,10 @@
 import json
 import re
 import uuid
-from collections import deque
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +60,13 @@ class SnapshotTable:
 
     Plain Parquet has no MERGE, so a merge reads the latest version and writes the next one beside
     it. A version counts only once its commit file exists; a writer that stops halfway leaves the
-    earlier one readable. So that readers can finish, a writer keeps the last ``retain`` versions
-    that it wrote. It never removes those of another run.
+    earlier one readable. So that readers can finish, an application keeps the last ``retain``
+    versions that it wrote to a path. It never removes those of another application.
     """
 
     _VERSION_FOLDER = re.compile(r"v(\d{12})-[0-9a-f]+")
     _COMMIT_FILE = "_commit.json"
+    _written_by_path: ClassVar[dict[str, dict[str, files.OwnFolder]]] = defaultdict(dict)
 
     def __init__(
         self,
@@ -79,7 +81,7 @@ class SnapshotTable:
         self._schema = schema
         self._retain = retain
         self._partition_by = partition_by
-        self._written: deque[files.OwnFolder] = deque()
+        self._written = self._written_by_path[path]
 
     def latest(self) -> Snapshot:
         """The newest committed version, or an empty version -1 before the first commit."""
@@ -98,15 +100,22 @@ class SnapshotTable:
         rows.write.mode("append").partitionBy(*self._partition_by).parquet(folder.path)
         commit_file = files.join(folder.path, self._COMMIT_FILE)
         files.publish_text(self._spark, commit_file, json.dumps(notes))
-        self._written.append(folder)
-        while len(self._written) > self._retain:
-            self._written.popleft().remove()
+        self._written[name] = folder
+        for oldest in list(self._written)[: -self._retain]:
+            self._written.pop(oldest).remove()
         return self._snapshot(version, folder.path, notes)
 
     def replace(self, rows: DataFrame, **notes) -> Snapshot:
         """Commit the version after the latest."""
         return self.commit(rows, self.latest().version + 1, **notes)
 
+    def _renew(self, name: str) -> None:
+        """Retain a version as if it had just been written."""
+        if name in self._written:
+            self._written[name] = self._written.pop(name)
+
+    def _read(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(folder)
+
     def _snapshot(self, version: int, folder: str, notes: dict) -> Snapshot:
-        rows = self._spark.read.schema(self._schema).parquet(folder)
-        return Snapshot(version, rows, notes, folder)
+        return Snapshot(version, self._read(folder), notes, folder)
