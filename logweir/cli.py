@@ -16,15 +16,23 @@ from logweir.plans.ingest.publish import publish_to_folder, publish_to_topic
 from logweir.session import many_small_files, session_builder, set_defaults
 from logweir.sources.tables import RECORDS
 from logweir.streaming.console import Preview
-from logweir.streaming.feeds import Feed, ParquetFeed, SocketFeed, TextFolderFeed, TopicFeed, Until
+from logweir.streaming.feeds import (
+    Feed,
+    FileTime,
+    ParquetFeed,
+    SocketFeed,
+    TextFolderFeed,
+    TopicFeed,
+    Until,
+)
 from logweir.streaming.output import Output
-from logweir.streaming.replay import replay
+from logweir.streaming.replay import SLICE_HOURS, replay
 from logweir.streaming.supervise import keep_running
 
 _SOURCE_FORMS = {
     "socket": "socket://HOST:PORT",
     "kafka": "kafka://SERVER[,SERVER]/TOPIC[?OPTION=VALUE&...]",
-    "text": "text:FOLDER",
+    "text": "text:FOLDER[?time=discovery|modification|name]",
     "parquet": "parquet:FOLDER",
     "replay": "replay:TABLE",
 }
@@ -59,7 +67,8 @@ def open_feed(spark: SparkSession, kind: str, address: str, schema: str, **timin
         return TopicFeed(spark, servers, topic, options=options, **timing)
     if kind == "text":
         set_defaults(spark, many_small_files(spark))
-        return TextFolderFeed(spark, address, **timing)
+        folder, _, file_time = address.partition("?time=")
+        return TextFolderFeed(spark, folder, file_time=FileTime(file_time or "discovery"), **timing)
     if kind == "parquet":
         return ParquetFeed(spark, address, schema, **timing)
     raise ValueError("a replay cannot be combined with a live source")
@@ -103,13 +112,16 @@ def _run_stream(spark: SparkSession, arguments: Namespace) -> None:
     output = Output(spark, arguments.output, Preview(arguments.preview))
     sources = list(zip(arguments.source, job.schemas))
     if all(kind == "replay" for (kind, _), _ in sources):
-        replay(start, {path: schema for (_, path), schema in sources}, output)
+        schemas = {path: schema for (_, path), schema in sources}
+        replay(start, schemas, output, arguments.slice_hours)
         return
     timing = {"until": Until(arguments.until)}
     if arguments.lateness_seconds is not None:
         timing["lateness_seconds"] = arguments.lateness_seconds
     if arguments.wall_clock:
         timing["wall_clock"] = True
+    if arguments.in_order:
+        timing["in_order"] = True
     feeds = [open_feed(spark, *source, schema, **timing) for source, schema in sources]
     keep_running(lambda: start(*feeds, output))
 
@@ -156,6 +168,10 @@ def _add_stream_arguments(parser: ArgumentParser, sources: int) -> None:
     parser.add_argument("--until", choices=[mode.value for mode in Until], default="stopped")
     parser.add_argument("--lateness-seconds", type=int, help="how long to wait for stragglers")
     parser.add_argument("--wall-clock", action="store_true", help="close windows in silence too")
+    parser.add_argument("--in-order", action="store_true", help="no row can be late; do not look")
+    parser.add_argument(
+        "--slice-hours", type=int, default=SLICE_HOURS, help="history per trigger of a replay"
+    )
     parser.add_argument("--preview", choices=[mode.value for mode in Preview], default="all")
 
 

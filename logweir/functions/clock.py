@@ -14,7 +14,9 @@ HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH = datetime(1970, 1, 1)
+
+_EPOCH = f"TIMESTAMP_NTZ '{EPOCH}'"
 
 
 def _column(value: Column | str) -> Column:

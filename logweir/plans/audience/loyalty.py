@@ -59,7 +59,8 @@ def start_new_and_returning(
     presence = tumbling_counts(timed, ["device"], {"views": F.count("*")}, window_seconds)
     announcements = timed.select("device").dropDuplicates()
     both = presence.drop("views").unionByName(announcements, allowMissingColumns=True)
-    return output.start_merge(both, source.trigger(trigger_seconds), state, merge)
+    watchful = output.keeping_late(source.deadlines(window_seconds))
+    return watchful.start_merge(both, source.trigger(trigger_seconds), state, merge)
 
 
 def cohort_retention(messages: DataFrame, period_seconds: int = 1_800) -> DataFrame:

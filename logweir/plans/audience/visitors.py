@@ -41,6 +41,7 @@ def start_page_visitors(
         .agg(F.sum("count").alias("views"), F.count("*").alias("unique_devices"))
     )
     trigger, most_viewed = source.trigger(period), [F.desc("views"), "page"]
+    output = output.keeping_late(source.deadlines(period))
     return output.start_report(with_window_end(visitors), trigger, "page visitors", most_viewed)
 
 

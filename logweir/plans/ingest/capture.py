@@ -20,15 +20,16 @@ from logweir.sources.tables import (
 )
 from logweir.storage.scratch import scratch_folder
 from logweir.streaming.console import PREVIEW_ROWS
-from logweir.streaming.feeds import Feed, ParquetFeed, Until
+from logweir.streaming.feeds import Feed, ParquetFeed, SocketFeed, Until
 from logweir.streaming.output import Output
 from logweir.streaming.supervise import keep_running
 
 
 def start_capture(source: Feed, output: Output, *, trigger_seconds: int = 1) -> StreamingQuery:
     """Append a feed's raw rows, each once, to a table partitioned by hour of arrival."""
-    rows = source.rows().withColumn(ARRIVAL_HOUR, hour_label("ts"))
-    return output.start_table(rows, source.trigger(trigger_seconds), ARRIVAL_HOUR)
+    rows = source.numbered_rows() if isinstance(source, SocketFeed) else source.rows()
+    dated = rows.withColumn(ARRIVAL_HOUR, hour_label("ts"))
+    return output.start_partitioned(dated, source.trigger(trigger_seconds), ARRIVAL_HOUR)
 
 
 def start_viewer(source: Feed, output: Output, *, trigger_seconds: int = 1) -> StreamingQuery:

@@ -61,6 +61,7 @@ def start_page_conversion(
         )
         .withColumn("cart_rate", F.try_divide("add_to_carts", "views"))
     )
+    output = output.keeping_late(view_source.deadlines(None), activity_source.deadlines(None))
     return output.start_table(with_window_end(conversion), view_source.trigger(trigger_seconds))
 
 

@@ -54,6 +54,7 @@ def start_visit_summaries(
         F.col("first_event.page").alias("landing_page"),
         *COUNTERS,
     )
+    output = output.keeping_late(source.deadlines(pane_seconds=None))
     return output.start_table(summaries, source.trigger(trigger_seconds))
 
 

@@ -41,6 +41,7 @@ def start_traffic_status(
     status = per_address.groupBy("window").agg(
         *sums(counters), narrowed(F.sum("bytes")).alias("bytes"), F.count("ip").alias("unique_ips")
     )
+    output = output.keeping_late(source.deadlines(window_seconds))
     return output.start_table(with_window_end(status), source.trigger(trigger_seconds))
 
 
@@ -57,12 +58,13 @@ def start_error_alerts(
     """Write one alert for each sliding window and URL with many server errors."""
     counters = {"requests": F.count("*"), "errors": F.count_if(access_log.is_server_error())}
     requests = access_log.requests(source.timed())
+    counts = SlidingCounts(requests, ["url"], counters, window_seconds, slide_seconds)
     alerts = (
-        SlidingCounts(requests, ["url"], counters, window_seconds, slide_seconds)
-        .windows()
+        counts.windows()
         .withColumn("error_rate", F.col("errors") / F.col("requests"))
         .where((F.col("errors") >= min_errors) & (F.col("error_rate") >= min_error_rate))
     )
+    output = output.keeping_late(source.deadlines(counts.pane_seconds))
     return output.start_table(alerts, source.trigger(trigger_seconds))
 
 

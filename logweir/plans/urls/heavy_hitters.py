@@ -40,9 +40,10 @@ def start_heavy_urls(
     heavy = periods.select("window_end", frequent, "window_hits").where(
         F.col("approx_visits") / F.col("window_hits") >= min_share
     )
+    output = output.keeping_late(source.deadlines(period_seconds))
     return output.start_table(heavy, source.trigger(trigger_seconds))
 
 
 def heavy_urls_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs with about 1% or more of the hits in each ten minutes of the stored log."""
-    return replayed(spark, data_dir, start_heavy_urls, ACCESS_LINES, slices=1).read(HEAVY_URLS)
+    return replayed(spark, data_dir, start_heavy_urls, ACCESS_LINES).read(HEAVY_URLS)

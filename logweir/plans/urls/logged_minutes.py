@@ -39,11 +39,9 @@ def start_logged_url_counts(
     timely = F.abs(F.col("ts") - F.col("log_ts")) <= duration(tolerance_seconds)
     # A line that is set aside is timed by its arrival, so a wrong date cannot move the watermark.
     # One timely line can be early by the tolerance and the next late by it, hence twice the delay.
-    lines = watermarked(
-        access_log.parse(source.with_heartbeats()),
-        F.when(timely, F.col("log_ts")).otherwise(F.col("ts")),
-        2 * tolerance_seconds + source.lateness_seconds,
-    )
+    time = F.when(timely, F.col("log_ts")).otherwise(F.col("ts"))
+    delay = 2 * tolerance_seconds + source.lateness_seconds
+    lines = watermarked(access_log.parse(source.with_heartbeats()), time, delay)
     keys = {
         "url": F.when(timely, F.col("url")),
         "set_aside": F.when(timely, None).otherwise(F.struct("seq", "ts", "line")),
@@ -57,8 +55,11 @@ def start_logged_url_counts(
             untimely = rows.where(F.col("url").isNull()).select("set_aside.*")
             output.append(untimely, trigger_id, _UNTIMELY)
 
-    writer = counts.writeStream.foreachBatch(write_both)
-    return output.start(writer, source.trigger(trigger_seconds))
+    def as_logged(rows: DataFrame) -> DataFrame:
+        return access_log.parse(rows).withColumn("ts", time)
+
+    watchful = output.keeping_late(source.deadlines(window_seconds, as_logged))
+    return watchful.start_batches(counts, source.trigger(trigger_seconds), write_both)
 
 
 def read_untimely_lines(output: Output) -> DataFrame:

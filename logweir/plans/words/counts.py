@@ -22,17 +22,17 @@ def batch_counts(source: Feed, batch_seconds: int) -> DataFrame:
     return tumbling_counts(words(source.timed()), ["word"], {"n": F.count("*")}, batch_seconds)
 
 
-def _sliding_counts(source: Feed, window_seconds: int, slide_seconds: int) -> DataFrame:
-    counts = SlidingCounts(
+def _sliding_counts(source: Feed, window_seconds: int, slide_seconds: int) -> SlidingCounts:
+    return SlidingCounts(
         words(source.timed()), ["word"], {"n": F.count("*")}, window_seconds, slide_seconds
     )
-    return counts.windows()
 
 
 def start_word_count(source: Feed, output: Output, *, batch_seconds: int = 1) -> StreamingQuery:
     """Count the words of each batch of a socket, a watched text folder or any other line feed."""
     counts = batch_counts(source, batch_seconds)
     trigger = source.trigger(batch_seconds)
+    output = output.keeping_late(source.deadlines(batch_seconds))
     return output.start_report(counts, trigger, "word counts", [F.desc("n"), "word"])
 
 
@@ -42,7 +42,8 @@ def start_sliding_word_count(
     """Count the words of a sliding window over a line feed."""
     counts = _sliding_counts(source, window_seconds, slide_seconds)
     trigger = source.trigger(slide_seconds)
-    return output.start_report(counts, trigger, "word counts", [F.desc("n"), "word"])
+    output = output.keeping_late(source.deadlines(counts.pane_seconds))
+    return output.start_report(counts.windows(), trigger, "word counts", [F.desc("n"), "word"])
 
 
 def start_top_words(
@@ -59,8 +60,9 @@ def start_top_words(
             )
             output.report(ranking, trigger_id, "top words", ["rank"], limit=top)
 
-    windows = _sliding_counts(source, window_seconds, slide_seconds)
-    return output.start(windows.writeStream.foreachBatch(rank), source.trigger(slide_seconds))
+    sliding = _sliding_counts(source, window_seconds, slide_seconds)
+    watchful = output.keeping_late(source.deadlines(sliding.pane_seconds))
+    return watchful.start_batches(sliding.windows(), source.trigger(slide_seconds), rank)
 
 
 def stored_word_counts(

@@ -30,6 +30,6 @@ def read_lifetime_totals(output: Output) -> DataFrame:
 
 
 def word_totals_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored text feed in two runs, the second resuming where the first stopped."""
-    output = replayed(spark, data_dir, start_lifetime_word_count, TEXT_LINES, slices=2)
+    """Count the stored text feed in one run per slice, each resuming where the last stopped."""
+    output = replayed(spark, data_dir, start_lifetime_word_count, TEXT_LINES)
     return read_lifetime_totals(output)

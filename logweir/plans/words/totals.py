@@ -2,7 +2,8 @@
 
 A word's state is its ``total`` occurrences and ``batches_seen``, the number of batches that held
 it. The state table has a row for every word ever seen, so it doubles as the snapshot that other
-systems read. A batch is an interval of arrival time, so results do not depend on the triggers.
+systems read, but a trigger looks up and writes only its own words. A batch is an interval of
+arrival time, so results do not depend on the triggers.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,7 +17,9 @@ from logweir.plans.words.counts import WORD_COUNTS
 from logweir.sources.tables import TEXT_LINES
 from logweir.sources.text import line_words
 from logweir.storage import files
+from logweir.storage.keyed import Keys
 from logweir.storage.tables import Snapshot, empty, replace_partitions
+from logweir.streaming.console import PREVIEW_ROWS, Preview, first_rows
 from logweir.streaming.feeds import Feed
 from logweir.streaming.output import Output, cached
 from logweir.streaming.replay import replayed
@@ -45,6 +48,19 @@ def _running_state(batches: DataFrame, earlier_state: DataFrame) -> DataFrame:
     return history.withColumns({**running, "is_current": is_current})
 
 
+def _show_state(preview: Preview, counts: DataFrame, measure: str, leaders: dict) -> dict:
+    """Print the words that lead the whole state after each batch, and return the last ``leaders``.
+
+    The measure never falls, so a word can join them only by also leading within a batch.
+    """
+    for moment, rows in first_rows(counts.drop("n"), [F.desc(measure), "word"]):
+        contenders = leaders | {row["word"]: row[measure] for row in rows}
+        best = sorted(contenders, key=lambda word: (-contenders[word], word))[:PREVIEW_ROWS]
+        leaders = {word: contenders[word] for word in best}
+        preview.show_rows([{"word": w, measure: leaders[w]} for w in best], "word state", moment)
+    return leaders
+
+
 def _start_word_state(
     source: Feed,
     output: Output,
@@ -53,24 +69,30 @@ def _start_word_state(
     export: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Report each batch's counts with the running ``measure``, and keep the state table."""
-    state = output.state(WORD_STATE)
+    state = output.keyed_state(WORD_STATE, "word")
 
     def merge(batches: DataFrame, previous: Snapshot, trigger_id: int) -> None:
         as_of = batches.agg(epoch_seconds(F.max("window_end"))).first()[0]
-        with cached(_running_state(batches, previous.rows)) as history:
+        touched, leaders = Keys.of(batches, "word"), previous.notes.get("leaders", {})
+        with cached(_running_state(batches, touched.select(previous.rows))) as history:
             counts = history.dropna(subset="n").select("window_end", "word", "n", measure)
-            output.report(counts, trigger_id, "word counts", [F.desc("n"), "word"])
-            every_word = history.where("is_current").select("word", "total", "batches_seen")
+            counts = output.report(counts, trigger_id, "word counts", [F.desc("n"), "word"])
+            leaders = _show_state(output.preview, counts, measure, leaders)
+            changed = history.where("is_current").select("word", "total", "batches_seen")
             if export is not None:
-                export(every_word, as_of)
-            snapshot = state.commit(every_word, trigger_id, as_of=as_of).rows
-        dated = snapshot.select(from_seconds(F.lit(as_of)).alias("window_end"), "word", measure)
-        output.preview.show(dated, "word state", [F.desc(measure), "word"])
+                export(touched.replace(previous.rows, changed), as_of)
+            state.update(previous, touched, changed, trigger_id, as_of=as_of, leaders=leaders)
 
     # A line without words gives a null word, so that its batch still dates a snapshot.
     occurrences = source.timed().select("event_time", F.explode_outer(line_words()).alias("word"))
     batches = tumbling_counts(occurrences, ["word"], {"n": F.count("*")}, batch_seconds)
-    return output.start_merge(batches, source.trigger(batch_seconds), state, merge)
+    watchful = output.keeping_late(source.deadlines(batch_seconds))
+    return watchful.start_merge(batches, source.trigger(batch_seconds), state, merge)
+
+
+def read_word_state(output: Output) -> DataFrame:
+    """Every word so far with its ``total`` and ``batches_seen``."""
+    return output.keyed_state(WORD_STATE, "word").latest().rows
 
 
 def start_word_totals(source: Feed, output: Output, *, batch_seconds: int = 5) -> StreamingQuery:
@@ -103,7 +125,7 @@ def start_word_state_export(
 
 def read_latest_export(output: Output) -> DataFrame:
     """The lines of the newest complete export, with its time; none before the first word."""
-    as_of = output.state(WORD_STATE).latest().notes.get("as_of")
+    as_of = output.keyed_state(WORD_STATE, "word").latest().notes.get("as_of")
     folder = output.folder(f"{_EXPORT}/as_of={as_of}")
     if not files.exists(output.spark, folder):
         return empty(output.spark, EXPORTED_LINES)

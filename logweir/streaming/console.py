@@ -1,24 +1,37 @@
 """Previews of results on standard output."""
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import datetime
 from enum import Enum
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from logweir.operators.ranking import top_per_group
 
 PREVIEW_ROWS = 10
 
 
+def first_rows(
+    results: DataFrame,
+    order: Sequence[Column | str],
+    time: str = "window_end",
+    limit: int = PREVIEW_ROWS,
+) -> Iterator[tuple[datetime, list[dict]]]:
+    """Each ``time`` in ascending order, with the other columns of its first ``limit`` rows."""
+    leaders = top_per_group(results, [time], order, limit, "_place")
+    in_order = leaders.coalesce(1).sortWithinPartitions(time, "_place").drop("_place")
+    names = results.columns
+    for moment, rows in groupby(in_order.toLocalIterator(), itemgetter(names.index(time))):
+        yield moment, [{a: b for a, b in zip(names, row) if a != time} for row in rows]
+
+
 class Preview(Enum):
-    """Which of the windows that a trigger completes are printed."""
+    """Whether the first rows of every batch or window are printed."""
 
     ALL = "all"
-    NEWEST = "newest"
     NONE = "none"
 
     def show(
@@ -31,24 +44,20 @@ class Preview(Enum):
     ) -> None:
         """Print the first ``limit`` rows of each ``time`` under a heading."""
         if self is Preview.ALL:
-            first_rows = top_per_group(results, [time], order, limit).orderBy(time, "rank")
-            _print(first_rows.select(*results.columns).toLocalIterator(), title, time)
-        elif self is Preview.NEWEST:
-            rows = results.orderBy(F.desc(time), *order).take(limit)
-            _print([row for row in rows if row[time] == rows[0][time]], title, time)
+            for moment, rows in first_rows(results, order, time, limit):
+                self.show_rows(rows, title, moment)
 
-
-def _print(rows: Iterable[Row], title: str, time: str) -> None:
-    for moment, group in groupby(rows, itemgetter(time)):
-        lines = [f"--- {title} at {moment} ---", *(_line(row, time) for row in group)]
-        encoding = getattr(sys.stdout, "encoding", None) or "utf-8"
-        print("\n".join(lines).encode(encoding, "backslashreplace").decode(encoding), flush=True)
+    def show_rows(self, rows: Iterable[Mapping], title: str, moment: datetime) -> None:
+        """Print rows that are already at hand under a heading."""
+        if self is Preview.ALL:
+            text = "\n".join([f"--- {title} at {moment} ---", *map(_line, rows)])
+            encoding = getattr(sys.stdout, "encoding", None) or "utf-8"
+            print(text.encode(encoding, "backslashreplace").decode(encoding), flush=True)
 
 
-def _line(row: Row, time: str) -> str:
+def _line(row: Mapping) -> str:
     """Text is quoted and escaped, since feeds hold empty strings and control characters."""
     return "  ".join(
         f"{name}={value!r}" if isinstance(value, str) else f"{name}={value}"
-        for name, value in row.asDict().items()
-        if name != time
+        for name, value in row.items()
     )

@@ -1,18 +1,24 @@
 """Sources of raw lines and messages. A job works with any feed of the right layout."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import KW_ONLY, dataclass, field
 from enum import Enum
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from logweir.functions.clock import from_instant, from_seconds, to_instant
+from logweir.functions.clock import (
+    MICROS,
+    epoch_micros,
+    from_instant,
+    from_seconds,
+    interval_end,
+    to_instant,
+)
 from logweir.session import ship_with_tasks
 from logweir.sources.tables import ARRIVAL_HOUR
 from logweir.storage import files
@@ -23,6 +29,9 @@ _END_OF_TIME = "TIMESTAMP_NTZ '9999-01-01 00:00:00'"
 # Watermarks have millisecond precision and treat a row that lies exactly on them as late.
 _WATERMARK_SLACK_MILLIS = 1
 
+# By default, a file stream silently skips files that are a week older than its newest.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Until(Enum):
     """How long a job keeps reading its feed. A checkpoint can be resumed under any of these."""
@@ -42,8 +51,9 @@ class Feed(ABC):
     """A stream of raw rows with their arrival time ``ts``.
 
     A window closes once the feed's clock is ``lateness_seconds`` past its end; rows that come later
-    still are dropped. The clock is the greatest ``ts`` so far. With ``wall_clock``, a job that
-    runs until stopped also goes by real time, so that a silent feed keeps reporting.
+    still are set aside. The clock is the greatest ``ts`` so far. With ``wall_clock``, a job that
+    runs until stopped also goes by real time, so that a silent feed keeps reporting. ``in_order``
+    promises that no row can be late, which saves reading each trigger a second time to look.
     """
 
     spark: SparkSession = field(repr=False)
@@ -51,6 +61,7 @@ class Feed(ABC):
     until: Until = Until.STOPPED
     lateness_seconds: int = 0
     wall_clock: bool = False
+    in_order: bool = False
 
     @abstractmethod
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -83,6 +94,20 @@ class Feed(ABC):
         """The stream with ``ts`` also as the watermarked column ``event_time``."""
         return watermarked(self.with_heartbeats(), F.col("ts"), self.lateness_seconds, name)
 
+    def deadlines(
+        self, pane_seconds: int | None, timed_by: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame | None:
+        """Each ``raw`` row with the ``deadline`` for counting it; nothing if none can be late.
+
+        That is the end of its interval of ``pane_seconds`` or, without one, its time, in epoch
+        microseconds. The time is ``ts``, unless ``timed_by`` replaces that column.
+        """
+        if self.in_order:
+            return None
+        rows = self.rows().withColumn("raw", F.struct("*"))
+        deadline = interval_end("ts", pane_seconds) * MICROS if pane_seconds else epoch_micros("ts")
+        return (timed_by(rows) if timed_by else rows).select("raw", deadline.alias("deadline"))
+
     def trigger(self, every_seconds: int) -> dict:
         """The arguments for ``DataStreamWriter.trigger``."""
         if self.until is Until.STOPPED:
@@ -142,18 +167,34 @@ class ParquetFeed(Feed):
         if files.exists(self.spark, path) and files.is_file(self.spark, path):
             # A file stream accepts a folder or a pattern, but not the plain name of one file.
             path = f"{path[:-1]}[{path[-1]}]"
-        options = self._rate_limit("maxBytesPerTrigger", self.bytes_per_trigger)
+        options = self._rate_limit("maxBytesPerTrigger", self.bytes_per_trigger) | _FILES_OF_ANY_AGE
         # A capture is partitioned, which must be declared in case it is still empty.
         reader = reader.schema(f"{self.schema}, {ARRIVAL_HOUR} string").options(**options)
         return reader.parquet(path).drop(ARRIVAL_HOUR)
 
 
-def _line_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Numbers that rise through each task's input, which streams have no built-in for."""
-    first = TaskContext.get().partitionId() << 40
+def _counted_on(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Add 0, 1, 2, ... to each run of equal numbers, which streams have no built-in for."""
+    last, run_length = None, 0
     for batch in batches:
-        yield pa.array(np.arange(first, first + len(batch)))
-        first += len(batch)
+        values, places = batch.to_numpy(), np.arange(len(batch))
+        opens_run = np.append(values[0] != last, values[1:] != values[:-1])
+        steps = places - np.maximum.accumulate(np.where(opens_run, places, -run_length))
+        last, run_length = values[-1], steps[-1] + 1
+        yield pa.array(values + steps)
+
+
+class FileTime(Enum):
+    """What dates the lines of a file."""
+
+    DISCOVERY = "discovery"
+    """When the job noticed the file, so it is never late. A batch read uses the next instead."""
+
+    MODIFICATION = "modification"
+    """When the file was last written, for folders that no longer grow."""
+
+    NAME = "name"
+    """The last UTC time in its name that is written like ``20240601T043000``."""
 
 
 @dataclass(frozen=True)
@@ -161,42 +202,70 @@ class TextFolderFeed(Feed):
     """The lines of the text files that appear in a folder, each file once.
 
     Files must appear complete, so write them under a name starting with ``.`` or ``_``, which is
-    ignored, and rename them. ``ts`` is when a following job noticed the file; a job that catches up
-    or drains takes the file's modification time instead.
+    ignored, and rename them. ``seq`` rises through a file from a 62-bit hash of its path.
     """
 
     path: str
     _: KW_ONLY
     wall_clock: bool = True
+    file_time: FileTime = FileTime.DISCOVERY
+
+    def deadlines(self, pane_seconds, timed_by=None):
+        if self.file_time is FileTime.DISCOVERY:
+            return None
+        return super().deadlines(pane_seconds, timed_by)
+
+    def _time(self, file: Column, is_stream: bool) -> Column:
+        if self.file_time is FileTime.NAME:
+            stamp = F.regexp_extract(file["file_name"], r".*(\d{8}T\d{6})", 1)
+            return F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss"))
+        if self.file_time is FileTime.DISCOVERY and is_stream:
+            return from_instant(F.current_timestamp())
+        return from_instant(file["file_modification_time"])
 
     def _load(self, reader):
         file = F.col("_metadata")
-        following = self.until is Until.STOPPED and isinstance(reader, DataStreamReader)
-        appeared = F.current_timestamp() if following else file["file_modification_time"]
-        visible = reader.text(self.path).where(~file["file_name"].rlike(r"\A[._]"))
+        lines = reader.options(**_FILES_OF_ANY_AGE).text(self.path)
+        visible = lines.where(~file["file_name"].rlike(r"\A[._]"))
+        file_number = F.shiftrightunsigned(F.xxhash64(file["file_path"]), 2)
+        # A task's part of a file has fewer lines than twice its bytes.
+        first = file_number + 2 * file["file_block_start"]
         ship_with_tasks()
         # Only the jobs that read the order of lines pay for numbering them.
-        seq = F.arrow_udf(_line_numbers, "bigint")(file["file_block_start"])
-        return visible.select(seq, from_instant(appeared), "value").toDF("seq", "ts", "line")
+        seq = F.arrow_udf(_counted_on, "bigint")(first)
+        ts = self._time(file, lines.isStreaming)
+        return visible.select(seq, ts, "value").toDF("seq", "ts", "line")
 
 
 @dataclass(frozen=True)
 class SocketFeed(Feed):
-    """Lines from a TCP endpoint, numbered and stamped as they arrive."""
+    """Lines from a TCP endpoint through Spark's socket source, stamped as they arrive.
+
+    That source neither reconnects nor resumes, and has no line numbers: ``seq`` is a hash, which
+    orders the lines of one millisecond arbitrarily. Jobs that need more should follow a capture.
+    """
 
     host: str
     port: int
     _: KW_ONLY
     lateness_seconds: int = 1
     wall_clock: bool = True
+    in_order: bool = True
 
     def __post_init__(self):
         if self.until is not Until.STOPPED:
             raise ValueError("a socket has no end to catch up with; capture it to a folder first")
 
     def _load(self, reader):
+        address = {"host": self.host, "port": self.port}
+        lines = reader.format("socket").options(**address, includeTimestamp=True).load()
+        seq = F.xxhash64("timestamp", "value")
+        return lines.select(seq, from_instant("timestamp"), "value").toDF("seq", "ts", "line")
+
+    def numbered_rows(self) -> DataFrame:
+        """The stream for a capture: consecutively numbered, across disconnects and restarts."""
         SocketLines.register(self.spark)
-        return reader.format(SocketLines.name()).load(host=self.host, port=self.port)
+        return self.spark.readStream.format(SocketLines.name()).load(host=self.host, port=self.port)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,11 @@
 """The folder that a streaming job owns: its results, its state table and its checkpoint."""
 
+import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.session import defaults, streaming_settings
 from logweir.storage import files
+from logweir.storage.keyed import KeyedTable
 from logweir.storage.tables import Snapshot, SnapshotTable, read_table, replace_partitions
 from logweir.streaming.console import PREVIEW_ROWS, Preview
 
 RESULTS = "results"
+LATE = "late"
+
+_log = logging.getLogger(__name__)
 
 
 @contextmanager
@@ -33,6 +40,15 @@ class Output:
     spark: SparkSession = field(repr=False)
     path: str
     preview: Preview = Preview.ALL
+    deadlines: DataFrame | None = field(default=None, repr=False)
+
+    def keeping_late(self, *deadlines: DataFrame | None) -> "Output":
+        """This output, set to keep the raw rows that come too late to count in the table ``late``.
+
+        Pass ``Feed.deadlines`` of each of the job's feeds.
+        """
+        watched = [rows for rows in deadlines if rows is not None]
+        return replace(self, deadlines=reduce(DataFrame.union, watched)) if watched else self
 
     def folder(self, name: str) -> str:
         return files.join(self.path, name)
@@ -62,34 +78,66 @@ class Output:
         order: Sequence[Column | str],
         time: str = "window_end",
         limit: int = PREVIEW_ROWS,
-    ) -> None:
-        """Append a trigger's results and print the first rows of each window."""
+    ) -> DataFrame:
+        """Append a trigger's results, print the first rows of each window, and return them."""
         stored = self.append(rows, trigger_id)
         if stored.inputFiles():
             self.preview.show(stored, title, order, time, limit)
+        return stored
 
     def state(self, schema: str) -> SnapshotTable:
         """The table that the job merges each trigger into. Others may read it at any time."""
         return SnapshotTable(self.spark, self.folder("state"), schema)
 
+    def keyed_state(self, schema: str, *key: str) -> KeyedTable:
+        """The state table of a job whose triggers touch only some of its keys."""
+        return KeyedTable(self.spark, self.folder("state"), schema, *key)
+
     def start(self, writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
         """Start a query with this folder's checkpoint."""
         writer = writer.option("checkpointLocation", self.folder("checkpoint")).trigger(**trigger)
         with defaults(self.spark, streaming_settings(self.spark)):
             return writer.start()
 
-    def start_table(self, results: DataFrame, trigger: dict, *partition_by: str) -> StreamingQuery:
-        """Append a stream to the results through Spark's exactly-once file sink."""
-        writer = results.writeStream.format("parquet").option("path", self.folder(RESULTS))
-        return self.start(writer.partitionBy(*partition_by), trigger)
+    def start_partitioned(self, rows: DataFrame, trigger: dict, *by: str) -> StreamingQuery:
+        """Append a stream without windows to the results, by Spark's exactly-once file sink."""
+        writer = rows.writeStream.format("parquet").option("path", self.folder(RESULTS))
+        return self.start(writer.partitionBy(*by), trigger)
+
+    def start_batches(
+        self, stream: DataFrame, trigger: dict, handle: Callable[[DataFrame, int], object]
+    ) -> StreamingQuery:
+        """Call ``handle(rows, trigger id)`` for each trigger."""
+        if self.deadlines is None:
+            return self.start(stream.writeStream.foreachBatch(handle), trigger)
+
+        def set_aside_and_handle(batch: DataFrame, trigger_id: int) -> None:
+            is_late = F.col("deadline") <= self._clock_before(trigger_id)
+            with cached(batch.where(F.isnull("deadline") | is_late)) as rows:
+                if late := rows.where(is_late).count():
+                    self.append(rows.where(is_late).select("raw.*"), trigger_id, LATE)
+                    _log.warning("%d late rows are in %s", late, self.folder(LATE))
+                handle(rows.where(F.isnull("deadline")).drop("raw", "deadline"), trigger_id)
+
+        # Spark polls the first branch first, so no row is judged before its window has seen it.
+        both = self.deadlines.unionByName(stream, allowMissingColumns=True)
+        return self.start(both.writeStream.foreachBatch(set_aside_and_handle), trigger)
+
+    def _clock_before(self, trigger_id: int) -> int:
+        """The watermark by which a trigger drops rows: that of the one before, in microseconds."""
+        if trigger_id == 0:
+            return 0
+        entry = files.read_text(self.spark, self.folder(f"checkpoint/offsets/{trigger_id - 1}"))
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1_000
+
+    def start_table(self, results: DataFrame, trigger: dict) -> StreamingQuery:
+        """Append a stream of closed windows to the results."""
+        return self.start_batches(results, trigger, self.append)
 
     def start_updates(self, totals: DataFrame, trigger: dict) -> StreamingQuery:
         """Append the rows of a running aggregation to the results whenever they change."""
-
-        def append(changed: DataFrame, trigger_id: int) -> None:
-            self.append(changed, trigger_id)
-
-        return self.start(totals.writeStream.outputMode("update").foreachBatch(append), trigger)
+        writer = totals.writeStream.outputMode("update").foreachBatch(self.append)
+        return self.start(writer, trigger)
 
     def start_report(
         self, results: DataFrame, trigger: dict, title: str, order: Sequence[Column | str]
@@ -99,7 +147,7 @@ class Output:
         def report(rows: DataFrame, trigger_id: int) -> None:
             self.report(rows, trigger_id, title, order)
 
-        return self.start(results.writeStream.foreachBatch(report), trigger)
+        return self.start_batches(results, trigger, report)
 
     def start_merge(
         self,
@@ -124,4 +172,4 @@ class Output:
                 if has_rows and previous.version < trigger_id:
                     merge(rows, previous, trigger_id)
 
-        return self.start(stream.writeStream.foreachBatch(merge_once), trigger)
+        return self.start_batches(stream, trigger, merge_once)

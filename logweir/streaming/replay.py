@@ -1,97 +1,120 @@
-"""Running streaming jobs over stored feeds, to backfill them or to try out a change."""
+"""Running streaming jobs over stored feeds, to backfill them or to try out a change.
 
-import json
-import math
-from collections.abc import Callable, Iterable, Mapping
+History is fed to a job in slices of arrival time, one trigger for each. How a table is cut depends
+on nothing but its ``ts``, so every report, export and printout is the same on any cluster.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.session import parallelism
-from logweir.sources.tables import RawTable
+from logweir.functions.clock import hour_label
+from logweir.session import defaults
+from logweir.sources.tables import ARRIVAL_HOUR, RawTable
 from logweir.storage import files
 from logweir.storage.scratch import scratch_folder
 from logweir.storage.tables import SnapshotTable
-from logweir.streaming.console import Preview
-from logweir.streaming.feeds import ParquetFeed, Until
+from logweir.streaming.feeds import Feed, ParquetFeed, Until
 from logweir.streaming.output import Output
 from logweir.streaming.supervise import finish
 
-# The Spark setting for how much compressed input one trigger takes on, and its default per task.
-BYTES_PER_TRIGGER = "spark.logweir.replay.bytesPerTrigger"
-_BYTES_PER_TASK = 64 * 2**20
-
-_FILE_BYTES = 512 * 2**20
+SLICE_HOURS = 2
 
 # Takes one feed per table and then the output.
 StartJob = Callable[..., StreamingQuery]
 
+_HOUR_FOLDER = f"{ARRIVAL_HOUR}="
+# The trigger of the next slice closes the windows of this one anyway.
+_NO_CLOSING_TRIGGER = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+def _hours(spark: SparkSession, folder: str) -> list[str]:
+    names = files.list_names(spark, folder)
+    return [name.removeprefix(_HOUR_FOLDER) for name in names if name.startswith(_HOUR_FOLDER)]
+
+
+def _hour_number(label: str) -> int:
+    return int(np.datetime64(label, "h").astype(np.int64))
+
+
+def _is_stored_by_hour(spark: SparkSession, path: str, schema: str) -> bool:
+    """A capture that once crashed may have files in its hour folders that it never committed."""
+    if not _hours(spark, path):
+        return False
+    whole, by_hour = (
+        spark.read.schema(schema).parquet(pattern).inputFiles()
+        for pattern in (path, files.join(path, f"{_HOUR_FOLDER}*"))
+    )
+    return len(whole) == len(by_hour)
+
+
+def _by_hour(spark: SparkSession, path: str, schema: str, spare_folder: str) -> str:
+    """The table itself if it has hour folders; otherwise a copy, made once without a shuffle."""
+    copies = SnapshotTable(spark, spare_folder, schema, partition_by=[ARRIVAL_HOUR])
+    if earlier_copy := copies.latest().path:
+        return earlier_copy
+    if _is_stored_by_hour(spark, path, schema):
+        return path
+    rows = spark.read.schema(schema).parquet(path)
+    return copies.commit(rows.withColumn(ARRIVAL_HOUR, hour_label("ts")), 0).path
 
-def _slice_count(paths: Iterable[str], output: Output, wanted: int | None) -> int:
-    """Decide once, since a resumed replay must read the same files on a cluster of any size."""
-    spark, plan_file = output.spark, output.folder("replay.json")
-    if not files.exists(spark, plan_file):
-        budget = spark.conf.get(BYTES_PER_TRIGGER, None) or parallelism(spark) * _BYTES_PER_TASK
-        size = sum(files.total_bytes(spark, path) for path in paths)
-        plan = {"slices": wanted or math.ceil(size / int(budget))}
-        files.publish_text(spark, plan_file, json.dumps(plan))
-    return json.loads(files.read_text(spark, plan_file))["slices"]
-
-
-def _slices(
-    spark: SparkSession, path: str, schema: str, folder: str, slice_count: int
-) -> list[str]:
-    """Copy a table, once, into slices that follow each other in ``ts``; return their patterns."""
-    table = SnapshotTable(spark, folder, schema, partition_by=["slice"])
-    copy = table.latest()
-    if copy.path is None:
-        tasks = max(files.total_bytes(spark, path) / _FILE_BYTES, parallelism(spark))
-        files_per_slice = math.ceil(tasks / slice_count)
-        rows = spark.read.schema(schema).parquet(path)
-        by_time = rows.repartitionByRange(slice_count * files_per_slice, "ts")
-        sliced = by_time.withColumn("slice", F.floor(F.spark_partition_id() / files_per_slice))
-        copy = table.commit(sliced, 0)
-    return [files.join(copy.path, f"slice={n}", "part-*") for n in range(slice_count)]
+
+def feed_in_slices(
+    start: StartJob,
+    feeds: Mapping[str, Callable[..., Feed]],
+    output: Output,
+    slice_hours: int = SLICE_HOURS,
+) -> None:
+    """Run a job over folders of ``arrival_hour`` partitions, and then close all its windows.
+
+    ``feeds`` maps each folder to a function that opens a feed on a path. A file stream cannot be
+    told to stop at a partition, so the job resumes from its checkpoint for each slice.
+    """
+    hours = {hour for folder in feeds for hour in _hours(output.spark, folder)}
+    hours = sorted(hours, key=_hour_number)
+    slices = groupby(hours, lambda hour: _hour_number(hour) // slice_hours)
+    *earlier, last = [list(members) for _, members in slices] or [[]]
+    # Spark's clock starts at 1970, so earlier rows are late even when they come in order.
+    in_order = all(_hour_number(hour) > 0 for hour in hours)
+
+    def run(members: Sequence[str], until: Until) -> None:
+        pattern = _HOUR_FOLDER + "{" + ",".join(members) + "}"
+        opened = [
+            open_feed(files.join(folder, pattern), until=until, in_order=in_order)
+            for folder, open_feed in feeds.items()
+        ]
+        finish(start(*opened, output))
+
+    with defaults(output.spark, _NO_CLOSING_TRIGGER):
+        for members in earlier:
+            run(members, Until.CAUGHT_UP)
+    run(last, Until.DRAINED)
 
 
 def replay(
-    start: StartJob, schemas: Mapping[str, str], output: Output, slices: int | None = None
+    start: StartJob, schemas: Mapping[str, str], output: Output, slice_hours: int = SLICE_HOURS
 ) -> None:
     """Run a job over whole Parquet tables, given as ``{path: schema}``, and close all its windows.
 
-    No row is late, in whatever order the tables are stored. Tables that fit into one trigger are
-    read in place. Larger ones are first cut into slices of arrival time, and the job is restarted
-    from its checkpoint for each, which keeps its state small. ``slices`` sets their number, for
-    example to 1 for a job whose state is small anyway. The checkpoint knows the files that have
-    been read, so an interrupted replay resumes if it is given the same ``output``.
+    No row is late, in whatever order the tables are stored. The checkpoint knows the files that
+    have been read, so an interrupted replay resumes if it is given the same ``output``.
     """
-    spark = output.spark
-    slice_count = _slice_count(schemas, output, slices)
-    steps = [list(schemas)]
-    if slice_count > 1:
-        per_table = [
-            _slices(spark, path, schema, output.folder(f"replay-{number}"), slice_count)
-            for number, (path, schema) in enumerate(schemas.items())
-        ]
-        steps = list(zip(*per_table))
-    for paths in steps:
-        until = Until.DRAINED if paths is steps[-1] else Until.CAUGHT_UP
-        tables = zip(paths, schemas.values())
-        finish(start(*[ParquetFeed(spark, *table, until=until) for table in tables], output))
+    spark, feeds = output.spark, {}
+    for number, (path, schema) in enumerate(schemas.items()):
+        folder = _by_hour(spark, path, schema, output.folder(f"replay-{number}"))
+        feeds[folder] = partial(ParquetFeed, spark, schema=schema)
+    feed_in_slices(start, feeds, output, slice_hours)
 
 
 def replayed(
-    spark: SparkSession,
-    data_dir: str,
-    start: StartJob,
-    *tables: RawTable,
-    slices: int | None = None,
-    **settings,
+    spark: SparkSession, data_dir: str, start: StartJob, *tables: RawTable, **settings
 ) -> Output:
-    """Replay tables of a data folder into a scratch output, printing only the newest windows."""
-    output = Output(spark, scratch_folder(spark, "replay"), Preview.NEWEST)
+    """Replay tables of a data folder into a scratch output."""
+    output = Output(spark, scratch_folder(spark, "replay"))
     schemas = {table.path(data_dir): table.schema for table in tables}
-    replay(partial(start, **settings), schemas, output, slices)
+    replay(partial(start, **settings), schemas, output)
     return output

@@ -1,4 +1,4 @@
-"""A socket source that can run unattended.
+"""The socket source of the capture job, which has to run unattended.
 
 Spark's built-in one goes silent when the peer hangs up, does not number its lines and cannot resume
 from a checkpoint. This one reconnects, and continues ``seq`` from the checkpoint. A socket cannot
@@ -18,7 +18,7 @@ from logweir.session import ship_with_tasks
 from logweir.sources.tables import LINES
 
 _CONNECT_SECONDS = 5
-_READ_SECONDS = 0.5
+_READ_SECONDS = 1
 _CHUNK_BYTES = 1 << 16
 
 

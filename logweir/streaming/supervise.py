@@ -9,28 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 _log = logging.getLogger(__name__)
 
-_CHECK_SECONDS = 30
-
-
-def late_rows(query: StreamingQuery) -> dict[int, int]:
-    """For each recent trigger, how many rows or partial aggregates were dropped as late."""
-    return {
-        progress.batchId: sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        for progress in query.recentProgress
-        if progress.stateOperators
-    }
-
 
 def finish(query: StreamingQuery) -> None:
-    """Wait until a query ends, warning of late rows, and stop it if the wait is interrupted."""
-    checked, ended = -1, False
+    """Wait until a query ends, and stop it if the wait is interrupted."""
     try:
-        while not ended:
-            ended = query.awaitTermination(_CHECK_SECONDS)
-            for trigger_id, dropped in late_rows(query).items():
-                if trigger_id > checked and dropped:
-                    _log.warning("trigger %d dropped at least %d late rows", trigger_id, dropped)
-                checked = max(checked, trigger_id)
+        query.awaitTermination()
     finally:
         query.stop()
 

@@ -47,10 +47,13 @@ class SlidingCounts:
     length: int
     slide: int
 
+    @property
+    def pane_seconds(self) -> int:
+        """Each row is counted once, in the longest intervals that no window boundary cuts."""
+        return math.gcd(self.length, self.slide)
+
     def _panes(self) -> DataFrame:
-        """Count each row once, in the longest intervals that no window boundary cuts."""
-        pane = tumbling(math.gcd(self.length, self.slide))
-        return self.rows.groupBy(pane, *self.keys).agg(*named(self.counters))
+        return self.rows.groupBy(tumbling(self.pane_seconds), *self.keys).agg(*named(self.counters))
 
     def windows(self) -> DataFrame:
         """A stream of ``window_end``, keys and counters.
@@ -113,4 +116,5 @@ class SlidingCounts:
                 kept = current.where(is_active).unionByName(idle)
                 state.commit(kept, trigger_id, next_window=next_window)
 
-        return output.start_merge(changes, source.trigger(self.slide), state, merge)
+        watchful = output.keeping_late(source.deadlines(self.pane_seconds))
+        return watchful.start_merge(changes, source.trigger(self.slide), state, merge)

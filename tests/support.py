@@ -1,6 +1,7 @@
 """Builders for made-up feeds, and comparisons of results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -97,11 +98,11 @@ class Inbox:
         self._output, self._schema, self._start, self._settings = output, schema, start, settings
         self._delivered = 0
 
-    def deliver_rows(self, rows: list[tuple]) -> StreamingQuery:
+    def deliver_rows(self, rows: list[tuple], until: Until = Until.CAUGHT_UP) -> StreamingQuery:
         file = self._folder / f"{self._delivered}.parquet"
         pq.write_table(_arrow_table(rows, self._schema), file)
         self._delivered += len(rows)
-        return self.run()
+        return self.run(until)
 
     def deliver(self, *timed: tuple[float, str | None]) -> StreamingQuery:
         build = as_lines if self._schema == LINES else as_messages
@@ -123,6 +124,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def printed_times(printed: str, title: str) -> list[tuple[datetime]]:
+    """The time of each printed heading with ``title``, as rows."""
+    headings = re.findall(rf"^--- {title} at (.+) ---$", printed, re.MULTILINE)
+    return [(datetime.fromisoformat(time),) for time in headings]
+
+
 def duck(data_dir: str, query: str, *statements: str) -> duckdb.DuckDBPyRelation:
     """Run ``query`` in DuckDB over a data folder, with the named statements as tables."""
     connection = duckdb.connect()

@@ -4,6 +4,7 @@ import os
 import time
 from datetime import UTC
 from itertools import pairwise
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -12,20 +13,37 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logweir.plans.addresses import monitor
-from logweir.plans.addresses.sessions import SessionRules
+from logweir.plans.addresses.sessions import PIECES, SessionRules
+from logweir.plans.audience import visitors
 from logweir.plans.ingest.capture import start_capture
 from logweir.plans.ingest.publish import publish_to_topic
 from logweir.plans.urls import rankings
 from logweir.plans.words import counts
-from logweir.session import defaults
-from logweir.sources.tables import LINES, RECORDS, TEXT_LINES
+from logweir.sources.tables import LINES, MESSAGES, RECORDS, TEXT_LINES
 from logweir.streaming import feeds
-from logweir.streaming.feeds import ParquetFeed, SocketFeed, TextFolderFeed, TopicFeed, Until
-from logweir.streaming.output import RESULTS, Output
-from logweir.streaming.replay import BYTES_PER_TRIGGER, replay
+from logweir.streaming.feeds import (
+    FileTime,
+    ParquetFeed,
+    SocketFeed,
+    TextFolderFeed,
+    TopicFeed,
+    Until,
+)
+from logweir.streaming.output import LATE, RESULTS, Output
+from logweir.streaming.replay import replay
 from logweir.streaming.socket_source import LineReader, SocketLines
 from logweir.streaming.supervise import finish, keep_running
-from tests.support import Inbox, assert_matches_statement, at, log_line, rows_of
+from tests.support import (
+    Inbox,
+    as_lines,
+    assert_matches_statement,
+    at,
+    log_line,
+    messages_frame,
+    rows_of,
+    view,
+    write_tables,
+)
 
 
 def scripted_reader(*connections: list) -> LineReader:
@@ -94,7 +112,21 @@ def scripted_socket(spark, monkeypatch) -> SocketFeed:
     return SocketFeed(spark, "peer.example", 9999)
 
 
-def test_the_wall_clock_closes_the_windows_of_a_silent_socket(scripted_socket, output):
+def test_analytic_jobs_read_a_socket_through_sparks_own_source(spark):
+    received = [("a b", at(1.5).replace(tzinfo=UTC))]
+    session = Mock()
+    source = session.readStream.format.return_value
+    lines = spark.createDataFrame(received, "value string, timestamp timestamp")
+    source.options.return_value.load.return_value = lines
+    rows = SocketFeed(session, "peer.example", 9999).rows()
+    assert rows.columns == ["seq", "ts", "line"]
+    assert rows_of(rows, "ts", "line") == [(at(1.5), "a b")]
+    session.readStream.format.assert_called_once_with("socket")
+    source.options.assert_called_once_with(host="peer.example", port=9999, includeTimestamp=True)
+
+
+def test_the_wall_clock_closes_the_windows_of_a_silent_socket(scripted_socket, output, monkeypatch):
+    monkeypatch.setattr(SocketFeed, "rows", SocketFeed.numbered_rows)
     query = counts.start_word_count(scripted_socket, output)
     wait_until(lambda: word_totals(output) == {"a": 2, "b": 1}, query)
 
@@ -141,20 +173,59 @@ def test_log_files_keep_their_order_and_their_sessions_expire_in_silence(spark,
     query = monitor.start_traffic_monitor(TextFolderFeed(spark, str(folder)), output, rules=rules)
 
     def has_expired() -> bool:
-        table = output.state("ip string").latest()
+        table = output.keyed_state(PIECES, "ip").latest()
         return table.version > 0 and table.rows.isEmpty()
 
     wait_until(has_expired, query)
     assert set(rows_of(output.read(monitor.MONITOR_REPORT), "clickstream")) == {("/z /a /m",)}
 
 
-def test_a_drained_folder_goes_by_modification_times(spark, output, tmp_path):
+def test_a_file_renamed_late_is_counted_and_numbered_when_catching_up(spark, output, tmp_path):
+    folder, capture = tmp_path / "watched", Output(spark, str(tmp_path / "capture"))
+    folder.mkdir()
+    for name, until in {"first": Until.CAUGHT_UP, "second": Until.DRAINED}.items():
+        (folder / ".draft").write_text(f"{name} 1\n{name} 2")
+        if name == "second":
+            os.utime(folder / ".draft", (time.time() - 30 * 86_400,) * 2)
+        (folder / ".draft").rename(folder / name)
+        feed = TextFolderFeed(spark, str(folder), until=until)
+        finish(counts.start_word_count(feed, output))
+        finish(start_capture(feed, capture))
+    assert word_totals(output) == {"first": 2, "second": 2, "1": 2, "2": 2}
+    seq = dict(rows_of(capture.read(LINES), "line", "seq"))
+    assert len(set(seq.values())) == 4
+    assert seq["first 1"] < seq["first 2"] and seq["second 1"] < seq["second 2"]
+
+
+def test_every_row_of_a_lagging_partition_is_either_counted_or_set_aside(spark, output, tmp_path):
+    folder = str(tmp_path / "topic")
+    for now in range(100, 220, 20):
+        lags = [(now - lag, view("d", f"/{now}-{lag}")) for lag in (0, 15, 35, 45, 55, 90)]
+        messages_frame(spark, lags).coalesce(1).write.mode("append").parquet(folder)
+    timing = {"until": Until.CAUGHT_UP, "lateness_seconds": 10, "bytes_per_trigger": 1}
+    for changes in ({}, {"until": Until.DRAINED}):
+        feed = ParquetFeed(spark, folder, MESSAGES, **timing | changes)
+        finish(visitors.start_page_visitors(feed, output))
+    counted = [view("d", page) for page, in rows_of(output.read(visitors.PAGE_VISITORS), "page")]
+    set_aside = [value for value, in rows_of(output.read(MESSAGES, LATE), "msg_value")]
+    assert counted and set_aside
+    assert sorted(zip(counted + set_aside)) == rows_of(spark.read.parquet(folder), "msg_value")
+
+
+def test_a_replay_sets_aside_what_arrived_before_1970(output, tmp_path):
+    data_dir = write_tables(tmp_path / "data", text_lines=as_lines([(-2e9, "old"), (0, "new")]))
+    replay(counts.start_word_count, {TEXT_LINES.path(data_dir): LINES}, output)
+    assert word_totals(output) == {"new": 1}
+    assert rows_of(output.read(LINES, LATE), "line") == [("old",)]
+
+
+def test_an_archived_folder_can_go_by_modification_times(spark, output, tmp_path):
     folder = tmp_path / "archive"
     folder.mkdir()
     for name, second in {"first": 0.5, "second": 7, ".hidden": 7}.items():
         (folder / name).write_text("a\n\n")
         os.utime(folder / name, (at(second).replace(tzinfo=UTC).timestamp(),) * 2)
-    feed = TextFolderFeed(spark, str(folder), until=Until.DRAINED)
+    feed = TextFolderFeed(spark, str(folder), until=Until.DRAINED, file_time=FileTime.MODIFICATION)
     assert feed.stored().count() == 4
     finish(counts.start_word_count(feed, output))
     assert rows_of(output.read(counts.WORD_COUNTS)) == [
@@ -170,6 +241,18 @@ def test_a_job_can_follow_a_capture(spark, output, tmp_path):
     assert word_totals(follower) == {"a": 2, "b": 1}
 
 
+@pytest.mark.parametrize("has_stray_file", [False, True])
+def test_a_capture_is_replayed_in_place_unless_a_crash_left_files(output, tmp_path, has_stray_file):
+    Inbox(output, LINES, start_capture).deliver((0, "a"), (9_000, "a b"))
+    if has_stray_file:
+        committed = next(Path(output.folder(RESULTS)).glob("arrival_hour=*/part-*"))
+        committed.with_name("part-uncommitted.parquet").write_bytes(committed.read_bytes())
+    follower = Output(output.spark, str(tmp_path / "follower"))
+    replay(counts.start_word_count, {output.folder(RESULTS): LINES}, follower)
+    assert word_totals(follower) == {"a": 2, "b": 1}
+    assert Path(follower.folder("replay-0")).exists() == has_stray_file
+
+
 def test_a_topic_feed_subscribes_and_projects_the_connectors_rows(spark):
     records = spark.createDataFrame(
         [(None, b"caf\xc3\xa9\xff", "shop", 3, 2**40, at(1.5).replace(tzinfo=UTC), 0)],
@@ -215,7 +298,7 @@ def test_a_rate_limit_and_the_wall_clock_exclude_each_other(spark, tmp_path):
         feed.rows()
 
 
-def test_a_large_replay_arrives_in_order_and_resumes_after_a_crash(spark, awkward_dir, output):
+def test_a_replay_arrives_in_order_and_resumes_after_a_crash(spark, awkward_dir, output):
     spans = {}
 
     def start(source, output):
@@ -228,7 +311,7 @@ def test_a_large_replay_arrives_in_order_and_resumes_after_a_crash(spark, awkwar
         return output.start(source.rows().writeStream.foreachBatch(record), source.trigger(1))
 
     tables = {TEXT_LINES.path(awkward_dir): LINES}
-    with defaults(spark, {BYTES_PER_TRIGGER: "1500"}), pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException):
         replay(start, tables, output)
     replay(start, tables, output)
     triggers = list(spans.values())

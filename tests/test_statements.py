@@ -5,20 +5,16 @@ a session of its own, and every test then looks at one outcome.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
 from logweir import catalog, sql
-from logweir.streaming.replay import BYTES_PER_TRIGGER
 from tests.support import assert_matches_statement, write_tables
 
 REPORTS = catalog.reports()
 STATED = sorted(set(REPORTS) & set(sql.names()))
 
-# Trigger sizes that cut the awkward feed behind each subject into about four slices.
-TRIGGER_BYTES = {"words": 2_000, "audience": 2_500, "shop": 6_000, "ingest": 6_000}
-ACCESS_LOG_TRIGGER_BYTES = 12_000
-
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -27,24 +23,21 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    def run(name: str, feeds: str, data_dir: str):
-        session = spark.newSession()
-        if feeds == "awkward_dir":
-            subject = REPORTS[name].__module__.split(".")[-2]
-            size = TRIGGER_BYTES.get(subject, ACCESS_LOG_TRIGGER_BYTES)
-            session.conf.set(BYTES_PER_TRIGGER, size)
-        return REPORTS[name](session, data_dir).toArrow()
+    def run(name: str, data_dir: str):
+        return REPORTS[name](spark.newSession(), data_dir).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(min(8, spark.sparkContext.defaultParallelism))
-    yield {
-        (case["name"], case["feeds"]): pool.submit(
-            run, **case, data_dir=request.getfixturevalue(case["feeds"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    # Printing from other threads would slip past the capture between two tests.
+    with patch("logweir.streaming.console.print"):
+        yield {
+            (case["name"], case["feeds"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["feeds"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("feeds", ["sample_dir", "awkward_dir"])
