@@ -1,7 +1,8 @@
 """A change log of per-address state, expiries included, for downstream consumers.
 
 A tick is logged once, so it waits until the feed's clock has passed it. The state table holds each
-live session as of the last logged tick, and the pieces of the ticks that are still open.
+live session as of the last logged tick, and the pieces of the ticks that are still open. A trigger
+works only on the addresses that have new hits, an open tick or an expiry.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from logweir.plans.addresses.sessions import (
 )
 from logweir.sources import access_log
 from logweir.sources.tables import ACCESS_LINES
+from logweir.storage.keyed import Keys
 from logweir.storage.tables import Snapshot
 from logweir.streaming.feeds import Feed, Until
 from logweir.streaming.output import Output, cached
@@ -28,6 +30,9 @@ ADDRESS_CHANGES = (
     "tick timestamp_ntz, ip string, expired boolean, visits bigint, clickstream string"
 )
 
+# A tick before the year 1, for a log that has none yet.
+_NEVER = -(10**11)
+
 
 def _changes(states: DataFrame, after: int, up_to: int) -> DataFrame:
     """The updates and expiries among ``running_sessions`` whose ticks lie in ``(after, up_to]``."""
@@ -47,29 +52,36 @@ def start_address_changes(
     A line that comes after its tick was logged counts at the next open one. Sessions that are live
     when a feed is drained stay open.
     """
-    state = output.state(PIECES)
+    state = output.keyed_state(PIECES, "ip")
     last_hit = F.max(F.when(~F.col("heartbeat"), rules.tick()))
-    passed = interval_start(F.max("ts") - duration(source.lateness_seconds), rules.tick_seconds)
+    now = F.max(F.when(~F.col("heartbeat") | F.lit(source.follows_real_time), F.col("ts")))
+    passed = interval_start(now - duration(source.lateness_seconds), rules.tick_seconds)
+    ticks = [F.coalesce(tick, F.lit(_NEVER)) for tick in (last_hit, passed)]
 
     def merge(rows: DataFrame, previous: Snapshot, trigger_id: int) -> None:
-        logged = previous.notes.get("logged_tick", 0)
+        logged = previous.notes.get("logged_tick", _NEVER)
         rows = rows.withColumn("ts", F.greatest("ts", from_seconds(F.lit(logged))))
-        arrived, clock = rows.agg(last_hit, passed).first()
-        newest = max(arrived or 0, previous.notes.get("newest_tick", 0))
+        arrived, clock = rows.agg(*ticks).first()
+        newest = max(arrived, previous.notes.get("newest_tick", _NEVER))
         closed = max(logged, newest if source.until is Until.DRAINED else clock)
-        if arrived is None and closed == logged:
+        if arrived == _NEVER and closed == logged:
             return
 
-        is_open = rules.tick("last_ts") > closed
-        new_pieces = tick_pieces(rows.where(~F.col("heartbeat")), rules)
-        with (
-            cached(new_pieces.unionByName(previous.rows)) as pieces,
-            cached(running_sessions(pieces.where(~is_open), rules)) as states,
-        ):
-            output.append(_changes(states, logged, closed), trigger_id)
-            live = states.where(F.col("expiry") > closed).select(pieces.columns)
-            kept = live.unionByName(pieces.where(is_open))
-            state.commit(kept, trigger_id, logged_tick=closed, newest_tick=newest)
+        hits, last_tick = rows.where(~F.col("heartbeat")), rules.tick("last_ts")
+        is_due = (last_tick > logged) | (last_tick + rules.expiry_seconds <= closed)
+        is_open = last_tick > closed
+        with cached(hits.select("ip").union(previous.rows.where(is_due).select("ip"))) as addresses:
+            touched = Keys.of(addresses, "ip")
+            known_and_new = tick_pieces(hits, rules).unionByName(touched.select(previous.rows))
+            with (
+                cached(known_and_new) as pieces,
+                cached(running_sessions(pieces.where(~is_open), rules)) as states,
+            ):
+                output.append(_changes(states, logged, closed), trigger_id)
+                live = states.where(F.col("expiry") > closed).select(pieces.columns)
+                kept = live.unionByName(pieces.where(is_open))
+                notes = {"logged_tick": closed, "newest_tick": newest}
+                state.update(previous, touched, kept, trigger_id, rules.expired_at(closed), **notes)
 
     hits = access_log.hits(source.with_heartbeats())
     return output.start_merge(hits, source.trigger(rules.tick_seconds), state, merge)

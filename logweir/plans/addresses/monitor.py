@@ -1,17 +1,18 @@
-"""A queryable table of all live addresses, and the traffic monitor that ranks it.
+"""A queryable table of all live addresses, and the reports on it after each trigger.
 
-Each trigger's hits are merged into the table, which holds one session per live address. Nothing
-waits for a watermark, and a late line still joins its session. The clock is the greatest tick so
-far, or real time if the feed follows it.
+The table holds one session per live address, and a trigger merges only the addresses that it has
+hits for. Nothing waits for a watermark, and a late line still joins its session. The clock is the
+greatest tick so far, or real time if the feed follows it.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.clock import from_seconds
+from logweir.functions.clock import EPOCH, from_seconds
 from logweir.operators.ranking import top_overall
 from logweir.plans.addresses.sessions import (
     DEFAULT_RULES,
@@ -23,12 +24,23 @@ from logweir.plans.addresses.sessions import (
 )
 from logweir.sources import access_log
 from logweir.sources.tables import ACCESS_LINES
+from logweir.storage.keyed import Keys
 from logweir.storage.tables import Snapshot
 from logweir.streaming.feeds import Feed
 from logweir.streaming.output import Output, cached
 from logweir.streaming.replay import replayed
 
 MONITOR_REPORT = "report_ts timestamp_ntz, rank int, ip string, visits bigint, clickstream string"
+URL_PRESENCE = (
+    "report_ts timestamp_ntz, url string, addresses bigint, entries bigint, entry_visits bigint"
+)
+URL_PRESENCE_QUERY = """
+    SELECT url, count(*) AS addresses, count_if(url = clickstream[0]) AS entries,
+           sum(if(url = clickstream[0], visits, 0)) AS entry_visits
+    FROM IPStatus LATERAL VIEW explode(array_distinct(clickstream)) AS url
+    GROUP BY url
+    ORDER BY addresses DESC, url
+"""
 
 
 def _start_live_table(
@@ -37,7 +49,7 @@ def _start_live_table(
     rules: SessionRules,
     report: Callable[[DataFrame, int, int], None] | None = None,
 ) -> StreamingQuery:
-    state = output.state(PIECES)
+    state = output.keyed_state(PIECES, "ip")
     is_hit = ~F.col("heartbeat")
     newest_tick = F.max(F.when(is_hit | F.lit(source.follows_real_time), rules.tick()))
 
@@ -46,11 +58,14 @@ def _start_live_table(
         if newest is None:
             return
         clock = max(newest, previous.notes.get("clock", newest))
-        sessions = merge_pieces(session_pieces(hits, rules).unionByName(previous.rows), rules)
-        with cached(sessions.where(clock - rules.tick("last_ts") <= rules.idle_seconds)) as live:
+        touched = Keys.of(hits, "ip")
+        pieces = session_pieces(hits, rules).unionByName(touched.select(previous.rows))
+        with cached(merge_pieces(pieces, rules)) as changed:
             if report is not None:
-                report(live, clock, trigger_id)
-            state.commit(live, trigger_id, clock=clock)
+                is_live = clock - rules.tick("last_ts") <= rules.idle_seconds
+                report(touched.replace(previous.rows, changed).where(is_live), clock, trigger_id)
+            expired = rules.expired_at(clock)
+            state.update(previous, touched, changed, trigger_id, expired, clock=clock)
 
     trigger = source.trigger(rules.tick_seconds)
     return output.start_merge(access_log.hits(source.with_heartbeats()), trigger, state, merge)
@@ -65,7 +80,7 @@ def start_live_addresses(
 
 def read_live_addresses(output: Output, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """The current session of every live address."""
-    sessions = output.state(PIECES).latest().rows
+    sessions = output.keyed_state(PIECES, "ip").latest().rows
     return sessions.select(
         "ip",
         F.col("first_ts").alias("session_start"),
@@ -89,9 +104,41 @@ def start_traffic_monitor(
     return _start_live_table(source, output, rules, report)
 
 
-def read_latest_report(output: Output) -> DataFrame:
-    """The monitor's report for the last trigger that it completed."""
-    return output.read_trigger(MONITOR_REPORT, output.state(PIECES).latest().version)
+def start_address_sql(
+    source: Feed,
+    output: Output,
+    *,
+    query: str = URL_PRESENCE_QUERY,
+    rules: SessionRules = DEFAULT_RULES,
+    shown_rows: int = 20,
+) -> StreamingQuery:
+    """Run a Spark SQL query over all live addresses after each trigger.
+
+    The query sees the ordinary table ``IPStatus`` of ``ip``, ``visits`` and the array of URLs
+    ``clickstream``. Its rows are stored with ``report_ts``, and the first are printed in its order.
+    """
+
+    def report(live: DataFrame, clock: int, trigger_id: int) -> None:
+        snapshot = live.select("ip", "visits", F.col("clicks.url").alias("clickstream"))
+        snapshot.createOrReplaceTempView("IPStatus")
+        with cached(snapshot.sparkSession.sql(query)) as result:
+            dated = result.select(from_seconds(F.lit(clock)).alias("report_ts"), "*")
+            output.append(dated, trigger_id)
+            first = [row.asDict() for row in result.take(shown_rows)]
+        output.preview.show_rows(first, "query", EPOCH + timedelta(seconds=clock))
+
+    return _start_live_table(source, output, rules, report)
+
+
+def read_latest_report(output: Output, schema: str = MONITOR_REPORT) -> DataFrame:
+    """The report for the last trigger that the monitor or a query completed."""
+    return output.read_trigger(schema, output.keyed_state(PIECES, "ip").latest().version)
+
+
+def ip_state_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that the clickstreams live at the end of the stored log hold and start at."""
+    output = replayed(spark, data_dir, start_address_sql, ACCESS_LINES)
+    return read_latest_report(output, URL_PRESENCE)
 
 
 def traffic_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:

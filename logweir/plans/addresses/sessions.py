@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweir.functions.clock import floor_to, interval_end
+from logweir.functions.clock import MICROS, floor_to, interval_end
 from logweir.functions.measures import named
 from logweir.operators.ranking import top_per_group
 from logweir.operators.sequences import with_sessions
@@ -45,6 +45,10 @@ class SessionRules:
         """From a session's last tick to the first tick at which it is no longer live."""
         return (self.idle_seconds // self.tick_seconds + 1) * self.tick_seconds
 
+    def expired_at(self, tick: int) -> dict[str, int]:
+        """The sessions that are no longer live at ``tick``, as ``KeyedTable.update`` takes them."""
+        return {"last_ts": (tick - self.expiry_seconds) * MICROS}
+
     def tick(self, utc: Column | str = "ts") -> Column:
         """The tick of a time, in epoch seconds."""
         return interval_end(utc, self.tick_seconds)

@@ -1,40 +1,92 @@
 """Your own SQL over each batch of shop events, for questions that no ready-made job answers."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.functions.clock import from_seconds
 from logweir.sources import activity
 from logweir.sources.tables import ACTIVITY_MESSAGES
 from logweir.streaming.feeds import Feed
-from logweir.streaming.output import Output
+from logweir.streaming.output import Output, cached
 from logweir.streaming.replay import replayed
-from logweir.streaming.windows import tumbling, with_window_end
+from logweir.streaming.windows import tumbling
 
 REFERRER_ACTIVITY = (
     "window_end timestamp_ntz, referrer string, visitors bigint, buyers bigint, events bigint"
 )
 REFERRER_ACTIVITY_QUERY = """
-    SELECT window, referrer, count(*) AS visitors, count_if(bought) AS buyers, sum(n) AS events
-    FROM (
-        SELECT window, referrer, visitor, bool_or(action = 'sale') AS bought, count(*) AS n
-        FROM {events}
-        GROUP BY window, referrer, visitor
-    )
-    GROUP BY window, referrer
+    SELECT referrer, count(DISTINCT visitor) AS visitors,
+           count(DISTINCT if(action = 'sale', visitor, NULL)) AS buyers, count(*) AS events
+    FROM events
+    GROUP BY referrer
 """
 
 
+def _on_one_batch(query: str, batch_end: int | str) -> str:
+    return f"""
+        WITH events AS (SELECT * EXCEPT (_end) FROM closed_batches WHERE _end = {batch_end})
+        SELECT * FROM ({query.strip().removesuffix(";")}
+        )"""
+
+
+def _reads_events_once(spark: SparkSession, query: str) -> bool:
+    """Whether the plan filters by batch no more often than that of a plain scan."""
+    marker = str(2**62)
+    plain, actual = (
+        spark.sql(f"EXPLAIN {_on_one_batch(statement, marker)}").first()[0].count(marker)
+        for statement in ("SELECT * FROM events", query)
+    )
+    return actual == plain
+
+
+def _per_batch(events: DataFrame, query: str) -> DataFrame:
+    """The results of ``query`` for each ``_end`` among the events, which they get as ``_batch``.
+
+    As a lateral subquery, Catalyst turns the statement into one plan for all batches. It is only
+    trusted with those that read the events once; the others get one branch of a union per batch.
+    """
+    spark = events.sparkSession
+    events.createOrReplaceTempView("closed_batches")
+    batches = "SELECT DISTINCT _end AS _batch FROM closed_batches"
+    if _reads_events_once(spark, query):
+        correlated = _on_one_batch(query, "_batch")
+        with suppress(AnalysisException):
+            return spark.sql(f"SELECT * FROM ({batches}), LATERAL ({correlated})")
+    branches = [
+        f"SELECT {end}L AS _batch, * FROM ({_on_one_batch(query, end)})"
+        for (end,) in spark.sql(batches).collect()
+    ]
+    return spark.sql(" UNION ALL ".join(branches))
+
+
 def start_activity_sql(
     source: Feed, output: Output, *, query: str = REFERRER_ACTIVITY_QUERY, batch_seconds: int = 10
 ) -> StreamingQuery:
     """Run a Spark SQL query over each batch of shop events.
 
-    The query reads ``{events}``, the typed events with their batch as ``window``. It must group by
-    ``window`` and select it. Spark then runs it incrementally, like any other streaming job.
+    The query sees one whole batch as the ordinary table ``events``, however the triggers fall. Its
+    rows are stored with the batch's ``window_end``, and printed in the order of their columns.
     """
-    events = activity.events(source.timed()).select("*", tumbling(batch_seconds))
-    results = with_window_end(source.spark.sql(query, events=events))
-    return output.start_report(results, source.trigger(batch_seconds), "query", results.columns[1:])
+
+    def run(closed: DataFrame, trigger_id: int) -> None:
+        deliveries = closed.withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
+        with cached(deliveries.drop("count")) as events:
+            if events.count():
+                results = _per_batch(events, query)
+                names = [f"`{name.replace('`', '``')}`" for name in results.columns[1:]]
+                dated = results.select(from_seconds("_batch").alias("window_end"), *names)
+                output.report(dated, trigger_id, "query", names)
+
+    # Grouping by every column holds the events in the state store until their batch closes.
+    typed = activity.events(source.timed()).select("*", tumbling(batch_seconds)).drop("event_time")
+    held = typed.groupBy(*typed.columns).count()
+    closed = held.withColumn("_end", F.unix_seconds("window.end")).drop("window")
+    watchful = output.keeping_late(source.deadlines(batch_seconds))
+    return watchful.start_batches(closed, source.trigger(batch_seconds), run)
 
 
 def referrer_activity_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:

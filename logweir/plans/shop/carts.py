@@ -1,8 +1,8 @@
 """Cart adds that no sale of the same product to the same visitor follows in time.
 
 A stream-stream join would pair every cart add of a shared account with every one of its sales.
-Instead the cart adds and sales of the last half hour are kept in the state table, and each cart add
-looks up a single summary of the sales around it.
+Instead the cart adds and sales of the last half hour wait in the state table, and each cart add
+that falls due looks up a single summary of the sales around it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,10 @@ from logweir.operators.skew import with_group_totals
 from logweir.sources import activity
 from logweir.sources.activity import ADD_TO_CART, SALE, has_product, is_action
 from logweir.sources.tables import ACTIVITY_MESSAGES, MESSAGE_ID, without_redeliveries
+from logweir.storage.keyed import Keys
 from logweir.storage.tables import Snapshot
 from logweir.streaming.feeds import Feed
-from logweir.streaming.output import Output, cached
+from logweir.streaming.output import LATE, Output, cached
 from logweir.streaming.replay import replayed
 
 _CART = "partition_no bigint, msg_offset bigint, visitor string, product string"
@@ -46,23 +47,31 @@ def unsettled(events: DataFrame, patience_seconds: int) -> DataFrame:
 def start_abandoned_carts(
     source: Feed, output: Output, *, patience_seconds: int = 1_800, trigger_seconds: int = 10
 ) -> StreamingQuery:
-    """Write each abandoned cart add once, when the feed has moved past its deadline."""
-    state = output.state(RECENT_EVENTS)
+    """Write each abandoned cart add once, when the feed has moved past its deadline.
+
+    Cart adds and sales that come after their own deadline, mostly redeliveries, are set aside.
+    """
+    state = output.keyed_state(RECENT_EVENTS, *MESSAGE_ID)
     wait = (patience_seconds + source.lateness_seconds) * MICROS
 
     def merge(events: DataFrame, previous: Snapshot, trigger_id: int) -> None:
         relevant = events.where(has_product() & is_action(ADD_TO_CART, SALE))
         horizon = events.agg(epoch_micros(F.max("ts"))).first()[0] - wait
         if "horizon" in previous.notes:
-            # Everything before the last horizon is decided, so what comes now is a redelivery.
-            relevant = relevant.where(F.col("ts") >= from_micros(F.lit(previous.notes["horizon"])))
+            is_late = F.col("ts") < from_micros(F.lit(previous.notes["horizon"]))
+            output.append(relevant.where(is_late), trigger_id, LATE)
+            relevant = relevant.where(~is_late)
             horizon = max(horizon, previous.notes["horizon"])
-        is_decided = F.col("ts") < from_micros(F.lit(horizon))
 
-        with cached(without_redeliveries(relevant.unionByName(previous.rows))) as recent:
-            abandoned = unsettled(recent, patience_seconds).where(is_decided)
-            output.append(abandoned.drop("action").withColumnRenamed("ts", "cart_ts"), trigger_id)
-            state.commit(recent.where(~is_decided), trigger_id, horizon=horizon)
+        with cached(without_redeliveries(relevant)) as new:
+            arrived = Keys.of(new, *MESSAGE_ID)
+            recent = arrived.replace(previous.rows, new)
+            is_due = is_action(ADD_TO_CART) & (F.col("ts") < from_micros(F.lit(horizon)))
+            with cached(recent.where(is_due)) as due:
+                sales = Keys.of(due, "visitor", "product").select(recent.where(is_action(SALE)))
+                abandoned = unsettled(due.unionByName(sales), patience_seconds).drop("action")
+                output.append(abandoned.withColumnRenamed("ts", "cart_ts"), trigger_id)
+            state.update(previous, arrived, new, trigger_id, {"ts": horizon}, horizon=horizon)
 
     stream = activity.events(source.rows()).drop("time_text", "referrer", "page")
     return output.start_merge(stream, source.trigger(trigger_seconds), state, merge)

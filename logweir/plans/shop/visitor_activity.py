@@ -15,10 +15,11 @@ from logweir.operators.timeline import hourly_loads
 from logweir.operators.windows import each_window, sliding_runs, tumbling_counts
 from logweir.sources.activity import COUNTERS, action_counts, events
 from logweir.sources.tables import ACTIVITY_MESSAGES
+from logweir.storage.keyed import KeyedTable, Keys
 from logweir.storage.scratch import scratch_folder
-from logweir.storage.tables import SnapshotTable, clustered, read_table, replace_partitions
+from logweir.storage.tables import clustered, read_table, replace_partitions
 from logweir.streaming.feeds import Feed
-from logweir.streaming.output import Output
+from logweir.streaming.output import Output, cached
 from logweir.streaming.replay import replayed
 from logweir.streaming.windows import SlidingCounts
 
@@ -101,25 +102,26 @@ def write_batch_activity(messages: DataFrame, path: str, *, batch_seconds: int =
 def merge_visitor_totals(messages: DataFrame, path: str, *, load: str) -> None:
     """Add a named load of messages to the lifetime totals, unless it has been added before.
 
-    The totals and the list of merged loads are committed together, so a crash cannot part them.
+    Only the load's own visitors are looked up and written. The totals and the list of merged loads
+    are committed together, so a crash cannot part them.
     """
-    table = SnapshotTable(messages.sparkSession, path, VISITOR_TOTALS)
+    table = KeyedTable(messages.sparkSession, path, VISITOR_TOTALS, "visitor")
     current = table.latest()
     merged_loads = current.notes.get("loads", [])
     if load in merged_loads:
         return
     span = {"first_ts": F.min("ts"), "last_ts": F.max("ts")}
-    additions = events(messages).groupBy("visitor").agg(*named(action_counts() | span))
-    known_and_new = current.rows.unionByName(additions)
-    totals = known_and_new.groupBy("visitor").agg(
-        *sums(COUNTERS), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-    )
-    table.commit(totals, current.version + 1, loads=[*merged_loads, load])
+    merged_span = {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts")}
+    with cached(events(messages).groupBy("visitor").agg(*named(action_counts() | span))) as added:
+        touched = Keys.of(added, "visitor")
+        known_and_new = touched.select(current.rows).unionByName(added)
+        totals = known_and_new.groupBy("visitor").agg(*sums(COUNTERS), *named(merged_span))
+        table.update(current, touched, totals, current.version + 1, loads=[*merged_loads, load])
 
 
 def read_visitor_totals(spark: SparkSession, path: str) -> DataFrame:
     """The lifetime totals as of the last completed merge."""
-    return SnapshotTable(spark, path, VISITOR_TOTALS).latest().rows
+    return KeyedTable(spark, path, VISITOR_TOTALS, "visitor").latest().rows
 
 
 def visitor_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def test_published_records_reach_batch_and_sql_jobs(spark, tmp_path, output):
 
     run(
         "stream activity-sql --until drained",
-        "--query=SELECT window, product, count(*) AS n FROM {events} GROUP BY window, product",
+        "--query=SELECT product, count(*) AS n FROM events GROUP BY product",
         f"--source=parquet:{topic}",
         f"--output={output.path}",
     )

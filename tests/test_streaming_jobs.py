@@ -6,19 +6,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logweir.functions.clock import interval_end
 from logweir.plans.addresses import changes, monitor
 from logweir.plans.addresses.sessions import SessionRules
-from logweir.plans.audience import loyalty, visitors
+from logweir.plans.audience import loyalty, reach, visitors
 from logweir.plans.ingest import typed_tables
-from logweir.plans.shop import carts, visitor_activity, visits
+from logweir.plans.shop import adhoc, carts, visitor_activity, visits
 from logweir.plans.traffic import status
-from logweir.plans.urls import logged_minutes, rankings
+from logweir.plans.urls import heavy_hitters, logged_minutes, rankings
 from logweir.plans.words import counts, resumable, totals
+from logweir.sources import activity
 from logweir.sources.tables import ACCESS_LINES, LINES, MESSAGES
 from logweir.storage.tables import SnapshotTable
 from logweir.streaming.console import Preview
-from logweir.streaming.output import RESULTS
-from logweir.streaming.supervise import late_rows
+from logweir.streaming.feeds import Until
+from logweir.streaming.output import LATE, RESULTS
 from tests.support import (
     Inbox,
     as_messages,
@@ -37,13 +39,14 @@ def stored_keys(output) -> int:
     return output.spark.read.format("statestore").load(output.folder("checkpoint")).count()
 
 
-def test_a_window_is_written_once_the_feed_passes_it_and_late_rows_are_reported(output):
+def test_a_window_is_written_once_the_feed_passes_it_and_late_rows_are_set_aside(output):
     inbox = Inbox(output, LINES, counts.start_word_count, batch_seconds=5)
     inbox.deliver((0, "a b"), (5, "a"))
     assert output.read(counts.WORD_COUNTS).isEmpty()
     inbox.deliver((5.001, None))
     assert rows_of(output.read(counts.WORD_COUNTS)) == [(at(5), "a", 1), (at(5), "b", 1)]
-    assert sum(late_rows(inbox.deliver((1, "late"), (6, "a"))).values()) == 1
+    inbox.deliver((1, "late"), (6, "a"))
+    assert rows_of(output.read(LINES, LATE), "ts", "line") == [(at(1), "late")]
     inbox.drain()
     assert rows_of(output.read(counts.WORD_COUNTS))[2:] == [(at(10), "a", 2)]
     assert stored_keys(output) == 0
@@ -58,10 +61,16 @@ def test_up_to_ten_rows_of_each_batch_and_of_the_state_are_printed(output, capsy
         "--- word counts at 2024-01-01 00:00:10 ---",
         r"word='\x1b'  n=1  total=1",
         "word='z'  n=1  total=3",
+        "--- word state at 2024-01-01 00:00:05 ---",
+        "word='z'  total=2",
+    ]
+    assert printed[25:29] == [
         "--- word state at 2024-01-01 00:00:10 ---",
         "word='z'  total=3",
+        r"word='\x1b'  total=1",
+        "word='a'  total=1",
     ]
-    assert len(printed) == 25
+    assert len(printed) == 36
 
 
 def test_a_resumed_count_reads_only_new_lines(output):
@@ -168,7 +177,7 @@ def test_the_change_log_reports_expiries_and_frees_their_state(output):
         (at(70), "10.0.0.1", True, 3, "/a /b"),
         (at(70), "10.0.0.2", True, 1, "/x"),
     ]
-    assert rows_of(output.state("ip string").latest().rows) == [("10.0.0.1",)]
+    assert rows_of(monitor.read_live_addresses(output), "ip") == [("10.0.0.1",)]
 
 
 def test_the_change_log_counts_a_late_line_at_the_next_open_tick(output):
@@ -220,6 +229,7 @@ def test_cart_adds_wait_for_their_deadline_across_restarts(output):
     inbox.deliver((1_800.000_001, event("sale", product="left")))
     inbox.deliver_rows(adds)
     assert abandoned() == [("left",)]
+    assert rows_of(output.read("product string", LATE)) == [("bought",), ("left",)]
 
 
 def test_a_visit_is_written_once_after_it_has_ended(output):
@@ -261,3 +271,64 @@ def test_a_spot_check_counts_only_the_end_of_each_period(output):
     inbox = Inbox(output, MESSAGES, visitors.start_page_visitors, every_seconds=30)
     inbox.deliver(*[(second, view("d", "/")) for second in (19, 20, 29, 30)], (31, None))
     assert rows_of(output.read(visitors.PAGE_VISITORS)) == [(at(30), "/", 2, 1)]
+
+
+def test_sketches_are_merged_across_triggers(spark, output, tmp_path):
+    devices = Inbox(output, MESSAGES, reach.start_page_reach)
+    for names in ("abc", "cd"):
+        devices.deliver(*[(0, view(name, "/")) for name in names])
+    assert rows_of(reach.read_page_reach(output)) == [("/", 5, 4)]
+
+    (tmp_path / "urls").mkdir()
+    other = replace(output, path=str(tmp_path / "urls" / "output"))
+    urls = Inbox(other, LINES, heavy_hitters.start_heavy_urls, min_share=0.5)
+    for names in ("aab", "ac"):
+        urls.deliver(*[(0, log_line(url=name)) for name in names])
+    urls.drain()
+    assert rows_of(other.read(heavy_hitters.HEAVY_URLS)) == [(at(600), "a", 3, 5)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT visitor, count(DISTINCT product) n FROM events GROUP BY visitor ORDER BY n DESC;",
+        "SELECT visitor, count(*) AS rank FROM events GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1 -- top",
+        "SELECT count(*) AS n, max(visitor) AS last FROM events WHERE action = 'sale'",
+        "WITH v AS (SELECT DISTINCT visitor FROM events) SELECT count(*) OVER () AS n FROM v",
+        "SELECT product FROM events WHERE ts = (SELECT max(ts) FROM events)",
+        "SELECT visitor, count(*) AS n FROM events GROUP BY ROLLUP (visitor)",
+        "SELECT a.product FROM events a JOIN events b ON a.visitor < b.visitor UNION SELECT '{}'",
+    ],
+)
+def test_ordinary_sql_sees_each_batch_whole_however_the_triggers_fall(spark, output, query):
+    timed = [
+        (1, event("sale", "a", "x")),
+        (2, event("page_view", "b", "x")),
+        (9, event("sale", "a", "y")),
+        (10, event("page_view", "b", "z")),
+        (35, event("sale", "c", "x")),
+    ]
+    first, *later = as_messages(timed)
+    inbox = Inbox(output, MESSAGES, adhoc.start_activity_sql, query=query)
+    inbox.deliver_rows([first])
+    inbox.deliver_rows([first, *later], Until.DRAINED)
+
+    events, expected = activity.events(messages_frame(spark, [timed[0], *timed])), []
+    for end in (10, 20, 40):
+        events.where(interval_end("ts", 10) % 3_600 == end).createOrReplaceTempView("events")
+        expected += [(at(end), *row) for row in rows_of(spark.sql(query))]
+    schema = f"window_end timestamp_ntz, {spark.sql(query).schema.toDDL()}"
+    assert rows_of(output.read(schema)) == expected
+
+
+def test_sql_sees_unchanged_addresses_too_and_prints_in_its_order(output, capsys):
+    query = "SELECT ip, visits, size(clickstream) AS urls FROM IPStatus ORDER BY visits DESC"
+    printing = replace(output, preview=Preview.ALL)
+    inbox = Inbox(printing, LINES, monitor.start_address_sql, query=query)
+    inbox.deliver((0, log_line("10.0.0.1")), *[(900, log_line("10.0.0.3"))] * 21)
+    inbox.deliver((1_805, log_line("10.0.0.2")))
+    assert capsys.readouterr().out.splitlines()[3:] == [
+        "--- query at 2024-01-01 00:30:10 ---",
+        "ip='10.0.0.3'  visits=21  urls=20",
+        "ip='10.0.0.2'  visits=1  urls=1",
+    ]
