@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from logweir import plans
 from logweir.plans.addresses import anomalies, changes, crawlers, monitor
 from logweir.plans.audience import forecast, loyalty, reach, visitors
-from logweir.plans.ingest import capture, quarantine, typed_tables
+from logweir.plans.ingest import capture, quarantine, reconciliation, repair, typed_tables
 from logweir.plans.navigation import prediction
 from logweir.plans.shop import (
     adhoc,
@@ -25,7 +25,7 @@ from logweir.plans.shop import (
 from logweir.plans.traffic import status
 from logweir.plans.urls import heavy_hitters, logged_minutes, rankings
 from logweir.plans.words import archive, counts, resumable, sketch, totals
-from logweir.sources.tables import LINES, MESSAGES
+from logweir.sources.tables import LINES, MESSAGES, RECORDS
 
 
 @dataclass(frozen=True)
@@ -55,11 +55,13 @@ STREAMS = {
     "error-alerts": Job(status.start_error_alerts, [LINES]),
     "traffic-monitor": Job(monitor.start_traffic_monitor, [LINES]),
     "live-addresses": Job(monitor.start_live_addresses, [LINES]),
+    "address-sql": Job(monitor.start_address_sql, [LINES]),
     "address-changes": Job(changes.start_address_changes, [LINES]),
     "page-visitors": Job(visitors.start_page_visitors, [MESSAGES]),
     "page-reach": Job(reach.start_page_reach, [MESSAGES]),
     "new-and-returning": Job(loyalty.start_new_and_returning, [MESSAGES]),
     "activity-table": Job(typed_tables.start_activity_table, [MESSAGES]),
+    "received-counts": Job(reconciliation.start_received_counts, [MESSAGES]),
     "activity-sql": Job(adhoc.start_activity_sql, [MESSAGES]),
     "visitor-activity": Job(visitor_activity.start_visitor_activity, [MESSAGES]),
     "visit-summaries": Job(visits.start_visit_summaries, [MESSAGES]),
@@ -70,6 +72,8 @@ STREAMS = {
 
 BATCHES = {
     "access-log-table": Job(typed_tables.write_access_log_table, [LINES]),
+    "repaired-access-log-table": Job(repair.load_and_repair_access_log, [LINES]),
+    "reconcile-activity": Job(reconciliation.reconcile_activity, [RECORDS]),
     "page-view-table": Job(typed_tables.write_page_view_table, [MESSAGES]),
     "quarantine": Job(quarantine.write_quarantine, [LINES, MESSAGES, MESSAGES]),
     "word-archive": Job(archive.write_word_archive, [LINES]),

@@ -1,8 +1,8 @@
 """Loading raw feeds into typed tables.
 
-Each feed is parsed once and written once. Rows that do not fit go, with their raw text, to the side
-folder ``is_valid=false``; the others to ``is_valid=true``. Below that, tables are partitioned by
-hour of arrival. A batch load replaces the hours it holds, so it must hold them whole.
+Tables are partitioned by hour of arrival. Rows that do not fit have ``is_valid`` false and alone
+keep their raw text; they are the table's side output, its quarantine. A batch load is merged by key
+into the hours it touches, valid and invalid rows in one write, so a row is never on both sides.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from logweir.sources.tables import (
     without_redeliveries,
 )
 from logweir.storage import files
+from logweir.storage.hourly import HourlyTable
 from logweir.storage.scratch import scratch_folder
 from logweir.storage.tables import clustered, read_table, replace_partitions
 from logweir.streaming.feeds import Feed
@@ -41,17 +42,34 @@ _VALID = "is_valid=true"
 _INVALID = "is_valid=false"
 
 
+def _side(spark: SparkSession, path: str, schema: str, is_valid: bool) -> DataFrame:
+    rows = read_table(spark, path, f"{schema}, is_valid boolean")
+    return rows.where(F.col("is_valid") == is_valid).drop("is_valid")
+
+
+def access_log_hours(spark: SparkSession, path: str) -> HourlyTable:
+    """An access-log table with all that it stores."""
+    return HourlyTable(spark, path, f"{ACCESS_LOG}, is_repaired boolean, line string", ["seq"])
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines as an access-log table stores them."""
+    stored = {"is_repaired": F.lit(False), "line": F.when(~F.col("is_valid"), F.col("line"))}
+    return access_log.parse(lines).withColumns(stored)
+
+
 def write_access_log_table(lines: DataFrame, path: str) -> DataFrame:
-    """Load access-log lines, without a shuffle, and return the table with its invalid lines."""
-    typed = access_log.parse(lines).drop("has_url")
-    stored = {"line": F.when(~F.col("is_valid"), F.col("line")), ARRIVAL_HOUR: hour_label("ts")}
-    replace_partitions(typed.withColumns(stored), path, "is_valid", ARRIVAL_HOUR)
+    """Load access-log lines, and return the table with its invalid lines.
+
+    A line replaces an earlier one with its ``seq``. Loading new hours shuffles nothing.
+    """
+    access_log_hours(lines.sparkSession, path).merge(typed_lines(lines))
     return read_table(lines.sparkSession, path, ACCESS_LOG)
 
 
 def read_invalid_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines that an access-log table could not type."""
-    return read_table(spark, files.join(path, _INVALID), LINES)
+    return _side(spark, path, LINES, is_valid=False)
 
 
 def _once_each(parsed: DataFrame) -> DataFrame:
@@ -64,13 +82,14 @@ def _once_each(parsed: DataFrame) -> DataFrame:
 def write_page_view_table(messages: DataFrame, path: str) -> DataFrame:
     """Load page-view messages, each once, and return the accepted ones read back."""
     typed = clustered(_once_each(page_views.parse(messages)), ARRIVAL_HOUR, hour_label("ts"))
-    replace_partitions(typed, path, "is_valid", ARRIVAL_HOUR)
-    return read_table(messages.sparkSession, files.join(path, _VALID), PAGE_VIEWS)
+    stored = f"{PAGE_VIEWS}, is_valid boolean, reason string, msg_value string"
+    HourlyTable(messages.sparkSession, path, stored, MESSAGE_ID).merge(typed)
+    return _side(messages.sparkSession, path, PAGE_VIEWS, is_valid=True)
 
 
 def read_rejected_messages(spark: SparkSession, path: str) -> DataFrame:
     """The messages that a page-view or activity table rejected, with the reason."""
-    return read_table(spark, files.join(path, _INVALID), REJECTED_MESSAGES)
+    return _side(spark, path, REJECTED_MESSAGES, is_valid=False)
 
 
 def _not_yet_loaded(messages: DataFrame, path: str, trigger_id: int) -> DataFrame:
@@ -109,8 +128,8 @@ def start_activity_table(
             numbered = new.withColumn("trigger", F.lit(trigger_id))
             replace_partitions(numbered, path, "is_valid", ARRIVAL_HOUR, "trigger")
 
-    writer = activity.parse(source.rows()).writeStream.foreachBatch(load)
-    return output.start(writer, source.trigger(trigger_seconds))
+    messages = activity.parse(source.rows())
+    return output.start_batches(messages, source.trigger(trigger_seconds), load)
 
 
 def read_activity_table(output: Output) -> DataFrame:

@@ -1,17 +1,23 @@
 """Tables stay whole when loads are repeated, reordered or interrupted."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from logweir.plans.ingest import quarantine, typed_tables
+from logweir.functions.clock import from_micros
+from logweir.plans.ingest import quarantine, reconciliation, repair, typed_tables
 from logweir.plans.shop import visitor_activity
 from logweir.plans.urls.logged_minutes import merge_url_counts, read_url_counts
 from logweir.plans.words import archive
-from logweir.storage import files, scratch
-from logweir.storage.tables import SnapshotTable
+from logweir.session import defaults
+from logweir.sources.tables import RECORDS
+from logweir.storage import files, hourly, keyed, scratch
+from logweir.storage.keyed import KeyedTable, Keys
+from logweir.storage.tables import SnapshotTable, replace_partitions
+from logweir.streaming.output import Output
 from tests.support import at, event, lines_frame, log_line, messages_frame, rows_of, view
 
 START_SECOND = 1_704_067_200
@@ -22,16 +28,49 @@ def path(tmp_path) -> str:
     return str(tmp_path / "table")
 
 
-def test_a_snapshot_table_removes_only_versions_that_its_writer_made(spark, path):
-    SnapshotTable(spark, path, "id bigint").replace(spark.range(1))
-    table = SnapshotTable(spark, path, "id bigint", retain=1)
-    table.replace(spark.range(2))
-    table.replace(spark.range(3), note="third")
+def test_a_snapshot_table_removes_only_what_this_application_wrote(spark, path, monkeypatch):
+    with monkeypatch.context() as another_application:
+        another_application.setattr(SnapshotTable, "_written_by_path", defaultdict(dict))
+        SnapshotTable(spark, path, "id bigint").replace(spark.range(1))
+    for size in (2, 3):
+        table = SnapshotTable(spark, path, "id bigint", retain=1)
+        table.replace(spark.range(size), size=size)
     latest = table.latest()
-    assert (latest.version, latest.rows.count(), latest.notes) == (2, 3, {"note": "third"})
+    assert (latest.version, latest.rows.count(), latest.notes) == (2, 3, {"size": 3})
     assert [int(name[1:13]) for name in files.list_names(spark, path)] == [0, 2]
 
 
+def test_small_updates_neither_shuffle_nor_rewrite_a_large_table(spark, path, capsys):
+    def update(rows):
+        table = KeyedTable(spark, path, "key bigint, n bigint", "key")
+        return table.update(table.latest(), Keys.of(rows, "key"), rows, table.latest().version + 1)
+
+    update(spark.range(1_000_000).selectExpr("nullif(id, 0) AS key", "0L AS n"))
+    for n in range(1, 16):
+        latest = update(spark.range(n, numPartitions=1).selectExpr("nullif(id, 0) key", f"{n}L n"))
+    assert spark.read.parquet(latest.path).count() == 15
+    assert rows_of(latest.rows.groupBy("n").count()) == [(0, 999_985), (15, 15)]
+    assert len(files.list_names(spark, path)) == 12
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        Keys.of(spark.range(50).toDF("key"), "key").select(latest.rows).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_expired_rows_vanish_at_once_and_are_not_in_the_next_base(spark, path, monkeypatch):
+    monkeypatch.setattr(keyed, "_BROADCAST_BYTES", 0)
+    table = KeyedTable(spark, path, "id bigint, ts timestamp_ntz", "id")
+
+    def update(start, stop, expiry):
+        rows = spark.range(start, stop).withColumn("ts", from_micros("id"))
+        latest = table.latest()
+        return table.update(latest, Keys.of(rows, "id"), rows, latest.version + 1, {"ts": expiry})
+
+    update(0, 1_000, expiry=0)
+    assert rows_of(update(999, 1_001, expiry=998).rows, "id") == [(998,), (999,), (1_000,)]
+    rebased = update(2_000, 9_000, expiry=1_000)
+    assert spark.read.parquet(rebased.path).count() == rebased.rows.count() == 7_001
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.OwnFolder(spark, str(tmp_path))
@@ -62,10 +101,54 @@ def test_access_log_loads_replace_their_own_hours_only(spark, path):
     assert rows_of(invalid, "seq", "line") == [(1, "made-up garbage"), (2, None)]
 
 
+def test_loads_of_one_hour_add_up_and_a_mended_line_stands_once(spark, path):
+    broken = lines_frame(spark, [(0, log_line()), (1, "made-up garbage"), (1_900, log_line())])
+    mended = broken.where("seq = 1").withColumn("line", F.lit(log_line()))
+    for load in (broken.where("seq < 2"), broken.where("seq = 2"), mended):
+        table = typed_tables.write_access_log_table(load, path)
+    assert rows_of(table, "seq", "is_valid") == [(0, True), (1, True), (2, True)]
+    assert typed_tables.read_invalid_lines(spark, path).isEmpty()
+
+
+def test_a_repair_that_was_stopped_halfway_is_completed_by_the_next(spark, path, monkeypatch):
+    common_format = log_line().removesuffix(' "-" "browser"')
+    texts = [log_line(), log_line() + " \r\n", common_format + "\n", "made-up garbage ", None]
+    typed_tables.write_access_log_table(lines_frame(spark, enumerate(texts)), path)
+
+    def write_one_row_and_crash(rows, *target):
+        replace_partitions(rows.limit(1), *target)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(hourly, "replace_partitions", write_one_row_and_crash)
+        repair.replay_quarantine(spark, path)
+    for _ in range(2):
+        assert rows_of(repair.replay_quarantine(spark, path), "seq", "outcome", "agent") == [
+            (0, "valid", "browser"),
+            (1, "repaired", "browser"),
+            (2, "repaired", "-"),
+            (3, "rejected", None),
+            (4, "rejected", None),
+        ]
+    assert rows_of(typed_tables.read_invalid_lines(spark, path), "line") == [(None,), (texts[3],)]
+
+
+def test_a_reconciliation_resumes_without_doubles_and_notices_missing_messages(spark, path):
+    rows = [(0, None, "r", "sale", None, "/", "two\nlines"), (1, at(0), "a,b", "sale", "", "/", "")]
+    records, output = spark.createDataFrame(rows, RECORDS), Output(spark, path)
+    reconciliation.reconcile_activity(records.where("record_id = 0"), path, topic=f"{path}-topic")
+    with pytest.raises(quarantine.UnaccountedRows):
+        reconciliation.compare(records, output)
+    report = reconciliation.reconcile_activity(records, path, topic=f"{path}-topic")
+    assert rows_of(report) == [("", 2, 1, 1, 2, 1)]
+    rejected = reconciliation.read_rejected(output)
+    assert rows_of(rejected, "msg_offset", "reason") == [(1, "too_many_fields")]
+
+
 def test_page_views_and_their_rejects_are_stored_once(spark, path):
     messages = messages_frame(spark, [(0, view("d", "/")), (0, view("d", "/")), (1, "short")])
-    for _ in range(2):
-        table = typed_tables.write_page_view_table(messages.union(messages), path)
+    for load in (messages.union(messages), messages.union(messages), messages.limit(1)):
+        table = typed_tables.write_page_view_table(load, path)
     assert rows_of(table, "msg_offset") == [(0,), (1,)]
     rejected = typed_tables.read_rejected_messages(spark, path)
     assert rows_of(rejected) == [(0, 2, at(1), "too_few_fields", "short")]
