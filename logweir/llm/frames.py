@@ -1,8 +1,10 @@
 """DataFrame plumbing that the corpus operators share."""
 
+import io
 from collections.abc import Callable, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def save_arrays(spark: SparkSession, path: str, **arrays: Any) -> None:
+    """Keep the parameters of a model in a new folder on any file system that Spark can reach."""
+    archive = io.BytesIO()
+    np.savez(archive, **arrays)
+    spark.createDataFrame(pa.table({"npz": [archive.getvalue()]})).write.parquet(path)
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """What ``save_arrays`` kept."""
+    return dict(np.load(io.BytesIO(spark.read.parquet(path).first().npz)))
+
+
 def spare_names(rows: DataFrame, *names: str) -> list[str]:
     """Names for working columns that clash with no column of ``rows``."""
     prefix = "_"

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from logweir.llm.frames import text_function
+from logweir.llm.frames import load_arrays, save_arrays, text_function
 from logweir.llm.labels import labelled_sample
 from logweir.llm.network import Network, fit_network
 from logweir.llm.random_indexing import RandomIndexing, pooled
@@ -48,6 +48,15 @@ class QualityModel:
         matrix = matrix.reshape(len(examples), 3 * indexing.dimensions)
         return cls(vectors, fit_network(matrix, examples["label"].to_numpy(), hidden_units))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, path, word_vectors=self.word_vectors, **vars(self.network))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        saved = load_arrays(spark, path)
+        return cls(saved.pop("word_vectors"), Network(**saved))
+
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability that each whole ``text`` is good. Nothing is shuffled.
 

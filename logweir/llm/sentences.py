@@ -60,7 +60,9 @@ class Sentences:
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the total of its words' values."""
-        return np.bincount(self.sentence, word_values[self.word], self.text_bounds[-1])
+        # On a binary grid the sums are exact, so they do not depend on the rest of the batch.
+        on_grid = np.round(word_values * 2**32) / 2**32
+        return np.bincount(self.sentence, on_grid[self.word], self.text_bounds[-1])
 
     def leaders(self, values: np.ndarray, count: int) -> np.ndarray:
         """Per text, its ``count`` sentences with the greatest values first, padded with -1."""

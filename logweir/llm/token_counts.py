@@ -64,13 +64,16 @@ class TokenCounter:
         return pa.array(np.diff(bounds_of(counts)[bounds]))
 
 
-def with_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def with_token_counts(
+    docs: DataFrame, vocabulary: Vocabulary, whole_tokens: dict[str, str] | None = None
+) -> DataFrame:
     """Add ``n_tokens``: the length of each whole ``text`` when encoded. Nothing is shuffled.
 
     No begin or end token is added, and a special token's string inside a text counts as that token.
     A null or empty text has 0 tokens. Every row is counted on its own, repeated or not.
+    ``whole_tokens`` may be a kept result of ``prove_whole_tokens``, which takes about a second.
     """
-    whole = prove_whole_tokens(vocabulary.tokenizer())
+    whole = whole_tokens or prove_whole_tokens(vocabulary.tokenizer())
     counter = PerWorker(docs.sparkSession, TokenCounter, *astuple(vocabulary), whole)
     count = text_function(lambda texts: counter.get()(texts), "bigint", SLICE_BYTES)
     return docs.withColumn("n_tokens", count("text"))

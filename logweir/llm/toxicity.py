@@ -9,7 +9,7 @@ and at least the worst of a toxic one is toxic (Andrews, Tsochantaridis and Hofm
 is judged by its few worst sentences, however much harmless text surrounds them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import chain, pairwise
@@ -18,11 +18,11 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import Memo, bounds_of, owners, slices, sorted_distinct
-from logweir.llm.frames import PerWorker, stored, text_function
+from logweir.llm.frames import PerWorker, load_arrays, save_arrays, stored, text_function
 from logweir.llm.labels import labelled_sample, logistic
 from logweir.llm.sentences import Sentences, letters_only
 from logweir.llm.subsequence_kernel import Landmarks
@@ -33,7 +33,9 @@ _EXAMPLE = "example bigint, label int, plain array<float>, disguised array<float
 _SLICE_BYTES = 3 << 20
 _SUSPECT_WORDS = 20_000
 _NOMINATIONS_PER_TEXT = 8
+_LEAST_SHARE_OF_ODDS = 1 / 3
 _SENTENCES_PER_TEXT = 4
+_DISGUISED_KEPT = 0.95
 _PASSES = 2
 _RELABELLINGS = 3
 _NEWTON_STEPS = 30
@@ -56,14 +58,17 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _choose_landmarks(sample: DataFrame, count: int) -> dict[str, float]:
     """The words most peculiar to toxic texts, with the odds that a text which has them is toxic.
 
-    Each text may nominate only a few, or the near copies of one would take all places.
+    Each text may nominate only a few, or the near copies of one would take all places. It names
+    none that is far less suspect than its best, since the machine would learn those by heart.
     """
     words = sample.mapInArrow(_distinct_words, "example bigint, label int, word string")
     odds = F.sum("label") / (F.sum(1 - F.col("label")) + 1)
     order = [F.desc("odds"), "word"]
     suspects = words.groupBy("word").agg(odds.alias("odds")).orderBy(*order).limit(_SUSPECT_WORDS)
     used = words.where("label = 1 AND word != ''").join(F.broadcast(suspects), "word")
-    nominated = top_per_group(used, ["example"], order, _NOMINATIONS_PER_TEXT)
+    leading = top_per_group(used, ["example"], order, _NOMINATIONS_PER_TEXT)
+    share = F.col("odds") / F.max("odds").over(Window.partitionBy("example"))
+    nominated = leading.withColumn("share", share).where(F.col("share") >= _LEAST_SHARE_OF_ODDS)
     best = nominated.select("word", "odds").distinct().orderBy(*order).limit(count)
     return dict(best.collect())
 
@@ -72,23 +77,26 @@ def _word_weights(landmarks: Landmarks, weights: np.ndarray, words: pa.Array) ->
     return pa.array(np.einsum("ij,j->i", landmarks.likeness(letters_only(words)), weights))
 
 
-def _worst_sentences(texts: pa.Array, weight_of: Memo) -> Iterator[list[list[str]]]:
-    """The words of the few sentences of each text that have the greatest totals."""
+def _worst_sentences(texts: pa.Array, weight_of: Memo) -> Iterator[list[dict[str, float]]]:
+    """The few sentences of each text that have the greatest totals, as words with their weights."""
     split = Sentences.of(texts)
-    totals = split.sums(weight_of(split.vocabulary).to_numpy())
+    weights = weight_of(split.vocabulary).to_numpy()
     vocabulary = letters_only(split.vocabulary).to_numpy(zero_copy_only=False)
-    bounds = np.searchsorted(split.sentence, np.arange(len(totals) + 1))
-    for leaders in split.leaders(totals, _SENTENCES_PER_TEXT):
-        worst = leaders[leaders >= 0]
-        yield [vocabulary[split.word[bounds[one] : bounds[one + 1]]].tolist() for one in worst]
+    bounds = np.searchsorted(split.sentence, np.arange(split.text_bounds[-1] + 1))
+    for leaders in split.leaders(split.sums(weights), _SENTENCES_PER_TEXT):
+        worst = [split.word[bounds[one] : bounds[one + 1]] for one in leaders[leaders >= 0]]
+        yield [dict(sorted(zip(vocabulary[words], weights[words]))) for words in worst]
 
 
-def _disguised(sentence: list[str]) -> list[str]:
-    """The sentence with a random letter slipped into every word."""
-    random = Random(" ".join(sentence))
-    cuts = [random.randrange(1, max(len(word), 2)) for word in sentence]
-    letters = random.choices(ascii_lowercase, k=len(sentence))
-    return [word[:cut] + letter + word[cut:] for word, cut, letter in zip(sentence, cuts, letters)]
+def _disguised(sentence: dict[str, float]) -> list[str]:
+    """The sentence with a random letter slipped into each of its heaviest words."""
+    random, heavy = Random(" ".join(sentence)), max(sentence.values()) / 2
+
+    def misspelt(word: str) -> str:
+        cut = random.randrange(1, max(len(word), 2))
+        return word[:cut] + random.choice(ascii_lowercase) + word[cut:]
+
+    return [misspelt(word) if weight >= heavy else word for word, weight in sentence.items()]
 
 
 def _kernel_rows(landmark_words: list[str], weights: np.ndarray, batches: Iterator[pa.RecordBatch]):
@@ -96,7 +104,7 @@ def _kernel_rows(landmark_words: list[str], weights: np.ndarray, batches: Iterat
     landmarks = Landmarks(landmark_words)
     weight_of = Memo(partial(_word_weights, landmarks, weights))
 
-    def kernel(sentences: list[list[str]]) -> np.ndarray:
+    def kernel(sentences: list[Collection[str]]) -> np.ndarray:
         rows = np.zeros((_SENTENCES_PER_TEXT, len(landmark_words)), np.float32)
         by_word = landmarks.likeness(pa.array(chain(*sentences), pa.string()))
         for row, (start, stop) in zip(rows, pairwise(bounds_of(list(map(len, sentences))))):
@@ -147,21 +155,26 @@ def _evidence(totals: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(np.maximum(totals, 0)).sum(axis=1))
 
 
-def _best_threshold(clean: np.ndarray, toxic: np.ndarray, disguised: np.ndarray) -> float:
-    """The evidence at which the fewest real examples are misjudged, then the fewest disguised."""
-    values = np.unique(np.concatenate([[0], clean, toxic, disguised, [toxic.max() + 1]]))
-    cuts = (values[1:] + values[:-1]) / 2
+def _best_threshold(evidence: list[np.ndarray], toxic_share: float) -> float:
+    """A cut through the evidence of clean, toxic and disguised examples.
 
-    def passed(evidence: np.ndarray) -> np.ndarray:
-        return np.sort(evidence).searchsorted(cuts)
-
-    return float(cuts[np.lexsort([passed(disguised), passed(toxic) - passed(clean)])[0]])
+    Of the cuts that misjudge the fewest real texts, when ``toxic_share`` of those are toxic, it is
+    the highest that catches nearly as many disguised ones as the lowest does.
+    """
+    values = np.unique(np.concatenate([[0], *evidence, [evidence[1].max() + 1]]))
+    cuts = (values[1:] + values[:-1]) / 2
+    clean, toxic, disguised = (
+        (len(kind) - np.sort(kind).searchsorted(cuts)) / max(len(kind), 1) for kind in evidence
+    )
+    errors = (1 - toxic_share) * clean + toxic_share * (1 - toxic)
+    is_best = errors == errors.min()
+    return float(cuts[is_best & (disguised >= _DISGUISED_KEPT * disguised[is_best].max())].max())
 
 
 def _refit(
     examples: pa.Table, landmarks: Landmarks, weights: np.ndarray, cost: float
-) -> tuple[np.ndarray, float]:
-    """Better ``weights`` for the landmarks, and a threshold no lower than that for one sentence.
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Better ``weights``, and by them the evidence of the clean, toxic and disguised examples.
 
     A toxic text's sentences count as toxic if, by the last fit, they are half as bad as its worst.
     """
@@ -180,8 +193,7 @@ def _refit(
         sentences = np.vstack([harmless, toxic[is_guilty], disguised[is_guilty]])
         signs = np.where(np.arange(len(sentences)) < len(harmless), -1, 1)
         weights = to_features @ fit_svm(sentences @ to_features, signs, cost, _BIAS)
-    threshold = _best_threshold(*(_evidence(kind @ weights) for kind in (clean, toxic, disguised)))
-    return weights, max(threshold, -_BIAS)
+    return weights, [_evidence(kind @ weights) for kind in (clean, toxic, disguised)]
 
 
 class Scorer:
@@ -229,12 +241,25 @@ class ToxicityModel:
         sample = labelled_sample(docs, labels, max_examples_per_label, per_label=True)
         sample = stored(sample, "toxicity-sample")
         odds = _choose_landmarks(sample, landmarks)
-        words, weights, threshold = list(odds), np.array(list(odds.values())), -_BIAS
+        words, weights = list(odds), np.array(list(odds.values()))
+        if not words:
+            return cls(words, weights, -_BIAS)
         # Only a text's worst sentences can be support vectors, and each fit finds them better.
-        for _ in range(_PASSES if words else 0):
+        for _ in range(_PASSES):
             rows = sample.mapInArrow(partial(_kernel_rows, words, weights), _EXAMPLE).toArrow()
-            weights, threshold = _refit(rows.sort_by("example"), Landmarks(words), weights, cost)
-        return cls(words, weights, threshold)
+            weights, evidence = _refit(rows.sort_by("example"), Landmarks(words), weights, cost)
+        label = F.col("label").cast("int")
+        toxic_share = labels.where(label.isin(0, 1)).agg(F.avg(label)).first()[0]
+        return cls(words, weights, max(_best_threshold(evidence, toxic_share), -_BIAS))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, path, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = load_arrays(spark, path)
+        return cls(saved["landmarks"].tolist(), saved["weights"], float(saved["threshold"]))
 
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add a score from 0 to 1 for each whole ``text``, toxic from 0.5. Nothing is shuffled.

@@ -70,12 +70,15 @@ def test_with_nothing_to_learn_from_all_odd_rows_pass(spark, model, accepted, la
     assert extras_are_intact(scored, "label")
 
 
-def scores_of(spark, model, texts: list) -> list[float]:
-    scored = model.with_scores(documents(spark, list(enumerate(texts))))
+def scores_of(spark, model, folder, texts: list) -> list[float]:
+    """The scores that a model gives after it has been saved and loaded again."""
+    model.save(spark, str(folder / "model"))
+    loaded = type(model).load(spark, str(folder / "model"))
+    scored = loaded.with_scores(documents(spark, list(enumerate(texts))))
     return [score for _, score in rows_of(scored, "doc_id", "score")]
 
 
-def test_quality_depends_on_the_whole_text_and_on_nothing_else(spark):
+def test_quality_depends_on_the_whole_text_and_on_nothing_else(spark, tmp_path):
     def junk(seed: int, words: int) -> str:
         return prose(seed, words, 300).replace(" ", " | ")
 
@@ -83,7 +86,7 @@ def test_quality_depends_on_the_whole_text_and_on_nothing_else(spark):
     labels = spark.createDataFrame([(n, min(n % 3, 1)) for n, _ in rows], LABELS)
     model = QualityModel.fit(documents(spark, [*rows, *odd_rows()]), labels)
     good = prose(1, 5_000, 300)
-    scores = scores_of(spark, model, [good, f"{good} {junk(2, 60_000)}", None, " ", good])
+    scores = scores_of(spark, model, tmp_path, [good, f"{good} {junk(2, 60_000)}", None, " ", good])
     assert scores[0] == scores[4] > 0.9 and scores[1] < 0.3
     assert 0 <= scores[2] == scores[3] <= 1
 
@@ -150,7 +153,7 @@ def test_sentences_end_at_marks_and_lines_and_spelled_out_words_are_joined():
     assert split.text_bounds.tolist() == [0, 3, 3, 4, 7]
 
 
-def test_disguised_insults_are_caught_anywhere_in_a_text(spark):
+def test_disguised_insults_are_caught_anywhere_in_a_text(spark, tmp_path):
     def text(seed: int, insult: str = "", sentences: int = 6) -> str:
         parts = [prose(1_000 * seed + n, 9) for n in range(sentences)]
         return f"{'. '.join(parts)} {insult} {prose(seed, 4)}."
@@ -162,5 +165,5 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark):
     disguised = ["NITWIT!", *gapped, "bufffoon", "dimxwit", "oaf1ish"]
     toxic = [text(500, insult) for insult in disguised] + [text(501, "oafish", sentences=5_000)]
     clean = [text(n) for n in range(500, 600)] + [text for _, text in odd_rows()]
-    scores = scores_of(spark, model, toxic + clean)
+    scores = scores_of(spark, model, tmp_path, toxic + clean)
     assert [score >= 0.5 for score in scores] == [True] * len(toxic) + [False] * len(clean)
