@@ -158,8 +158,8 @@ def _evidence(totals: np.ndarray) -> np.ndarray:
 def _best_threshold(evidence: list[np.ndarray], toxic_share: float) -> float:
     """A cut through the evidence of clean, toxic and disguised examples.
 
-    Of the cuts that misjudge the fewest real texts, when ``toxic_share`` of those are toxic, it is
-    the highest that catches nearly as many disguised ones as the lowest does.
+    It lies midway among the cuts that misjudge the fewest real texts, when ``toxic_share`` of those
+    are toxic, and that catch nearly as many disguised ones as any of them does.
     """
     values = np.unique(np.concatenate([[0], *evidence, [evidence[1].max() + 1]]))
     cuts = (values[1:] + values[:-1]) / 2
@@ -168,7 +168,8 @@ def _best_threshold(evidence: list[np.ndarray], toxic_share: float) -> float:
     )
     errors = (1 - toxic_share) * clean + toxic_share * (1 - toxic)
     is_best = errors == errors.min()
-    return float(cuts[is_best & (disguised >= _DISGUISED_KEPT * disguised[is_best].max())].max())
+    good = cuts[is_best & (disguised >= _DISGUISED_KEPT * disguised[is_best].max())]
+    return float(good[0] + good[-1]) / 2
 
 
 def _refit(
