@@ -25,6 +25,8 @@ _LOCAL_STREAMING = {
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
+    # Hadoop already keeps a checksum beside every local file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
