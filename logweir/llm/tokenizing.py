@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from logweir.llm.arrays import Memo, flat_bytes, strings
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 # The two splitters for which the cuts hold: the standard byte-level one, and this pattern.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -127,4 +127,6 @@ class Encoder:
         """The ids of all texts, and the bounds of each text's."""
         fragments, bounds = self._vocabulary.fragments(texts)
         ids = self._ids_of(fragments)
+        # Arrow's allocator would otherwise hold on to the lookup's hash tables.
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds]
