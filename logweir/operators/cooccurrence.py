@@ -27,6 +27,7 @@ from logweir.storage.scratch import materialize
 
 _PLACES = ["place_a", "place_b"]
 _CELLS_AT_ONCE = 1 << 20
+_BLOCKS_PER_SPLIT = 16
 
 
 def _cells(rows: pa.ListArray, columns: pa.ListArray, width: int) -> Iterator[np.ndarray]:
@@ -86,6 +87,19 @@ def _catalogue(members: DataFrame, min_shared: int, width: int, per_task: int) -
     return materialize(catalogue, "item-places")
 
 
+def _block_pairs(lists: DataFrame) -> DataFrame:
+    """Each owner's lists of ``slots`` side by side, once for every tile that the owner enters.
+
+    An owner in many blocks is joined in several tasks. Each takes a few of them as ``block_a``, and
+    gets a copy of the lists from there on. An owner in few blocks costs no copies.
+    """
+    earlier_blocks = F.row_number().over(Window.partitionBy("owner").orderBy("block")) - 1
+    lists = lists.withColumn("split", F.floor(earlier_blocks / _BLOCKS_PER_SPLIT))
+    left, right = (_suffixed(lists, side, "block", "shards", "slots") for side in "ab")
+    copies = right.withColumn("split", F.explode(F.sequence(F.lit(0), "split")))
+    return left.join(copies, ["owner", "split"]).where("block_a <= block_b").drop("split")
+
+
 def overlaps(
     memberships: DataFrame,
     owner: str,
@@ -111,11 +125,9 @@ def overlaps(
         .groupBy("owner", "block", "shards")
         .agg(F.collect_list(slot.cast("int")).alias("slots"))
     )
-    left, right = (_suffixed(lists, side, "block", "shards", "slots") for side in "ab")
     # A tile has no more owners than its rarer block, which is the second.
     cells = (
-        left.join(right, "owner")
-        .where(F.col("block_a") <= F.col("block_b"))
+        _block_pairs(lists)
         .withColumn("shard", F.pmod(F.xxhash64("owner"), F.col("shards_b")))
         .drop("owner", "shards_a")
         .groupBy("block_a", "block_b", "shards_b", "shard")

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, combinations_with_replacement, groupby
 
 import pytest
 from pyspark.sql import Window
@@ -13,6 +13,7 @@ from logweir.operators import cooccurrence, ranking, sequences, windows
 from logweir.operators.cooccurrence import overlaps
 from logweir.operators.quantiles import values_at_positions
 from logweir.operators.skew import spread_join, with_group_totals
+from logweir.session import defaults
 from tests.support import at, rows_of
 
 _random = random.Random(7)
@@ -185,3 +186,19 @@ def test_an_owner_of_everything_makes_no_pairs_of_its_own(spark, monkeypatch):
     memberships = spark.range(4_000).selectExpr("explode(array(-1, greatest(id, 1))) AS who", "id")
     assert rows_of(overlaps(memberships, "who", "id", 2, 1_024, 1_000)) == [(0, 1, 2, 2, 2)]
     assert cells.value == 4_002
+
+
+def test_the_tiles_of_an_owner_in_many_blocks_are_listed_once_and_by_several_tasks(spark):
+    lists = spark.range(100).selectExpr(
+        "id div 99 AS owner", "id AS block", "1 AS shards", "array(id) AS slots"
+    )
+    plain_shuffles = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with defaults(spark, plain_shuffles):
+        pairs = cooccurrence._block_pairs(lists)
+        tiles = pairs.withColumn("task", F.spark_partition_id()).collect()
+    expected = [*combinations_with_replacement(range(99), 2), (99, 99)]
+    assert sorted((*tile.slots_a, *tile.slots_b) for tile in tiles) == expected
+    assert len({tile.task for tile in tiles if tile.owner == 0}) > 2
