@@ -30,7 +30,8 @@ class Sentences:
     """Sentence ``sentence[i]`` holds ``vocabulary[word[i]]``; both are in ascending order.
 
     ``text_bounds`` are the bounds of each text's sentences. A sentence ends at ``.``, ``!``, ``?``
-    or a line end, or after ``MAX_SENTENCE_WORDS``.
+    or a line end, or after ``MAX_SENTENCE_WORDS``. It may hold no word: one that is spelled out
+    across such ends, as in "o. a. f.", belongs to the sentence in which it starts.
     """
 
     vocabulary: pa.Array

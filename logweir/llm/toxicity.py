@@ -89,8 +89,8 @@ def _worst_sentences(texts: pa.Array, weight_of: Memo) -> Iterator[list[dict[str
 
 
 def _disguised(sentence: dict[str, float]) -> list[str]:
-    """The sentence with a random letter slipped into each of its heaviest words."""
-    random, heavy = Random(" ".join(sentence)), max(sentence.values()) / 2
+    """The sentence with a random letter slipped into each of its heaviest words, if it has any."""
+    random, heavy = Random(" ".join(sentence)), max(sentence.values(), default=0) / 2
 
     def misspelt(word: str) -> str:
         cut = random.randrange(1, max(len(word), 2))

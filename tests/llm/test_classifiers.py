@@ -167,3 +167,15 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, tmp_path):
     clean = [text(n) for n in range(500, 600)] + [text for _, text in odd_rows()]
     scores = scores_of(spark, model, tmp_path, toxic + clean)
     assert [score >= 0.5 for score in scores] == [True] * len(toxic) + [False] * len(clean)
+
+
+@pytest.mark.parametrize("ending", ["J. R. R.", "\no\na\nf"], ids=["initials", "lines"])
+def test_toxic_texts_that_spell_across_sentence_ends_are_learnt_from(spark, tmp_path, ending):
+    def text(seed: int, insult: str) -> str:
+        return f"{prose(seed, 9)} {insult}. {ending}"
+
+    rows = [(n, text(n, "" if n % 4 else "nitwit")) for n in range(80)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    scores = scores_of(spark, model, tmp_path, [text(100, "nitwit"), text(101, ""), ending])
+    assert [score >= 0.5 for score in scores] == [True, False, False]
