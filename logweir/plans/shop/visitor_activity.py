@@ -3,6 +3,7 @@
 These reports count deliveries, so a redelivered message counts again.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,7 +87,10 @@ def backfill_visitor_activity(
         wanted &= F.col("window_end") <= utc_literal(until)
     # Runs are far fewer than windows, so it is they that are grouped by hour for writing.
     runs = _activity_runs(messages, window_seconds, slide_seconds)
-    activity = each_window(clustered(runs, "hour", _hour_of(from_seconds("start"))), slide_seconds)
+    most_rows = messages.count() * math.ceil(window_seconds / slide_seconds)
+    first_hour = _hour_of(from_seconds("start"))
+    grouped = clustered(runs, "hour", first_hour, expands_to=most_rows, split_by=["visitor"])
+    activity = each_window(grouped, slide_seconds)
     dated = activity.where(wanted).withColumn("hour", _hour_of(F.col("window_end")))
     replace_partitions(dated, path, "hour")
     return read_table(messages.sparkSession, path, VISITOR_ACTIVITY)

@@ -1,6 +1,7 @@
 """Parquet output whose writes can be repeated after a failure without duplicating rows."""
 
 import json
+import math
 import re
 import uuid
 from collections import defaultdict
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from logweir.storage import files
 
+_ROWS_PER_WRITER = 4_000_000
+
 
 def replace_partitions(
     rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet"
@@ -23,12 +26,25 @@ def replace_partitions(
     writer.partitionBy(*partition_by).format(file_format).save(path)
 
 
-def clustered(rows: DataFrame, name: str, partition: Column) -> DataFrame:
+def clustered(
+    rows: DataFrame,
+    name: str,
+    partition: Column,
+    *,
+    expands_to: int | None = None,
+    split_by: Sequence[str] = (),
+) -> DataFrame:
     """Add a partition column and group rows by it, so that a write makes few, evenly sized files.
 
-    Adaptive execution splits a large partition over many tasks.
+    Adaptive execution splits a large partition over many tasks, but sees only what is shuffled,
+    while a task sorts all that it writes. For rows that are multiplied before the write, give the
+    most that they can become as ``expands_to``, and columns to split a large partition by.
     """
-    return rows.withColumn(name, partition).hint("rebalance", name)
+    labelled = rows.withColumn(name, partition)
+    if expands_to is None:
+        return labelled.hint("rebalance", name)
+    writers = max(1, math.ceil(expands_to / _ROWS_PER_WRITER))
+    return labelled.repartitionByRange(writers, name, *split_by)
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:

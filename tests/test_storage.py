@@ -210,6 +210,20 @@ def test_a_backfill_of_one_hour_leaves_its_neighbours_whole(spark, path):
         visitor_activity.backfill_visitor_activity(complete, path, since=at(60))
 
 
+def test_a_backfill_divides_a_busy_hour_by_the_rows_it_writes(spark, path):
+    visitors = 150_000
+    messages = messages_frame(spark, [(100, event("sale", f"v{n}")) for n in range(visitors)])
+    report = visitor_activity.backfill_visitor_activity(messages, path)
+    per_file = [count for _, count in report.groupBy(F.input_file_name()).count().collect()]
+    assert max(per_file) <= 4_000_000
+    per_window = report.groupBy("window_end").agg(F.count("*"), F.sum("sales"))
+    assert rows_of(per_window) == [(at(end), visitors, visitors) for end in range(110, 401, 10)]
+
+
+def test_a_backfill_without_messages_is_empty(spark, path):
+    assert not rows_of(visitor_activity.backfill_visitor_activity(messages_frame(spark, []), path))
+
+
 def test_one_word_snapshot_can_be_read_alone(spark, path):
     archive.write_word_archive(lines_frame(spark, [(0, "a a"), (7, "a"), (4_000, "b")]), path)
     snapshot = archive.read_word_snapshot(spark, path, START_SECOND + 3_600)
