top_words_sliding_stream: sum windows from closed panes

Symptom: Ranking the words of 400,000 lines took 5,721 CPU seconds a GB.
Evidence: Each five-second count was copied into four windows before a shuffle of 6.4 million rows, then written to and evicted from a second state store; that store's two stages took 47 of 78 JVM CPU seconds.
Fix: Only panes go through Spark's state store. Each trigger shuffles its closed panes once by word and sums the windows in place, and panes of still open windows wait in the job's state table. The checkpoint has one store fewer, so an existing top-words job needs a new output folder.
Effect: at 1 GB of input CPU 1438 -> 873 s, shuffle 1.41 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.87 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 149 -> 134 MB; at 6 GB of input CPU 3405 -> 1781 s, shuffle 5.52 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 3.52 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1316 -> 1433 s, shuffle 1.41 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.87 GB, longest task 4 -> 16 s, peak JVM execution memory of a task 142 -> 134 MB.

@@ -9,7 +9,7 @@ from logweir.operators.windows import each_window, sliding_runs
 from logweir.sources.tables import TEXT_LINES
 from logweir.sources.text import words
 from logweir.streaming.feeds import Feed
-from logweir.streaming.output import Output, cached
+from logweir.streaming.output import Output
 from logweir.streaming.replay import replayed
 from logweir.streaming.windows import SlidingCounts, tumbling_counts
 
@@ -50,19 +50,18 @@ def start_top_words(
     source: Feed, output: Output, *, window_seconds: int = 20, slide_seconds: int = 5, top: int = 10
 ) -> StreamingQuery:
     """List the commonest words of each sliding window with their share of all its words."""
+    sliding = _sliding_counts(source, window_seconds, slide_seconds)
 
-    def rank(batch: DataFrame, trigger_id: int) -> None:
-        with cached(batch) as counts:
-            totals = counts.groupBy("window_end").agg(F.sum("n").alias("all_words"))
-            leaders = top_per_group(counts, ["window_end"], [F.desc("n"), "word"], top)
-            ranking = leaders.join(totals, "window_end").select(
-                "window_end", "rank", "word", "n", (F.col("n") / F.col("all_words")).alias("share")
-            )
-            output.report(ranking, trigger_id, "top words", ["rank"], limit=top)
+    def rank(panes: DataFrame, trigger_id: int) -> None:
+        all_words = F.sum("n").alias("all_words")
+        totals = each_window(panes, slide_seconds).groupBy("window_end").agg(all_words)
+        leaders = top_per_group(sliding.windows(panes), ["window_end"], [F.desc("n"), "word"], top)
+        ranking = leaders.join(totals, "window_end").select(
+            "window_end", "rank", "word", "n", (F.col("n") / F.col("all_words")).alias("share")
+        )
+        output.report(ranking, trigger_id, "top words", ["rank"], limit=top)
 
-    sliding = _sliding_counts(source, window_seconds, slide_seconds)
-    watchful = output.keeping_late(source.deadlines(sliding.pane_seconds))
-    return watchful.start_batches(sliding.windows(), source.trigger(slide_seconds), rank)
+    return sliding.start_closing(source, output, rank)
 
 
 def stored_word_counts(

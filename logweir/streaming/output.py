@@ -130,6 +130,10 @@ class Output:
         entry = files.read_text(self.spark, self.folder(f"checkpoint/offsets/{trigger_id - 1}"))
         return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1_000
 
+    def clock_at(self, trigger_id: int) -> int:
+        """The watermark up to which a trigger closes windows, in microseconds."""
+        return self._clock_before(trigger_id + 1)
+
     def start_table(self, results: DataFrame, trigger: dict) -> StreamingQuery:
         """Append a stream of closed windows to the results."""
         return self.start_batches(results, trigger, self.append)

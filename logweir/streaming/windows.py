@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.clock import from_instant
+from logweir.functions.clock import MICROS, epoch_seconds, floor_to, from_instant
 from logweir.functions.measures import named, sums
-from logweir.operators.windows import any_positive, closed_at, runs
+from logweir.operators.windows import any_positive, closed_at, each_window, runs
 from logweir.storage.tables import Snapshot
 from logweir.streaming.feeds import Feed, Until
 from logweir.streaming.output import Output, cached
@@ -55,14 +55,54 @@ class SlidingCounts:
     def _panes(self) -> DataFrame:
         return self.rows.groupBy(tumbling(self.pane_seconds), *self.keys).agg(*named(self.counters))
 
-    def windows(self) -> DataFrame:
-        """A stream of ``window_end``, keys and counters.
+    def windows(self, closed_panes: DataFrame | None = None) -> DataFrame:
+        """``window_end``, keys and counters, as a stream or for the panes of ``start_closing``.
 
-        Each pane is added to the state of every window that holds it, which suits windows that
-        overlap a few times. For long overlaps use ``start_incremental``.
+        A stream adds each pane to the state of every window that holds it, which suits windows that
+        overlap a few times. For long overlaps use ``start_incremental``. Closed panes need no
+        state, and are copied into their windows only after the shuffle.
         """
+        totals = sums(self.counters)
+        if closed_panes is not None:
+            copies = each_window(closed_panes.repartition(*self.keys), self.slide)
+            return copies.groupBy("window_end", *self.keys).agg(*totals)
         window = F.window("window", f"{self.length} seconds", f"{self.slide} seconds")
-        return with_window_end(self._panes().groupBy(window, *self.keys).agg(*sums(self.counters)))
+        return with_window_end(self._panes().groupBy(window, *self.keys).agg(*totals))
+
+    def start_closing(
+        self, source: Feed, output: Output, report: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Pass ``report`` all panes of the windows that each trigger closes.
+
+        A pane has the keys and counters, and counts in the windows that end in ``[start, stop)``.
+        Only the panes that also lie in an open window wait in the state table.
+        """
+        second = epoch_seconds("window_end") - self.pane_seconds
+        # As in the stream of ``windows``, a window begins at a multiple of the slide.
+        span = {
+            "start": floor_to(second - self.length, self.slide) + self.slide + self.length,
+            "stop": floor_to(second, self.slide) + self.slide + self.length,
+        }
+        stream = with_window_end(self._panes()).withColumns(span).drop("window_end")
+        state = output.state(stream.schema.toDDL())
+        in_a_window = F.col("start") < F.col("stop")
+
+        def close(batch: DataFrame, trigger_id: int) -> None:
+            previous = state.latest()
+            if previous.version > trigger_id:
+                raise RuntimeError(f"the state in {output.path} is ahead of its checkpoint")
+            slides_passed = (output.clock_at(trigger_id) // MICROS - self.length) // self.slide
+            first_open = F.lit((slides_passed + 1) * self.slide + self.length)
+            with cached(batch.unionByName(previous.rows)) as panes:
+                # Counting runs the whole batch, as its state store needs even if it is skipped.
+                if panes.count() > 0 and previous.version < trigger_id:
+                    closing = panes.withColumn("stop", F.least("stop", first_open))
+                    report(closing.where(in_a_window), trigger_id)
+                    waiting = panes.withColumn("start", F.greatest("start", first_open))
+                    state.commit(waiting.where(in_a_window), trigger_id)
+
+        watchful = output.keeping_late(source.deadlines(self.pane_seconds))
+        return watchful.start_batches(stream, source.trigger(self.slide), close)
 
     def _changes(self, punctual: bool) -> DataFrame:
         """How each key's counters in the window ending ``at`` differ from the window before.

@@ -23,6 +23,7 @@ from logweir.streaming.feeds import Until
 from logweir.streaming.output import LATE, RESULTS
 from tests.support import (
     Inbox,
+    as_lines,
     as_messages,
     assert_matches_statement,
     at,
@@ -113,6 +114,50 @@ def test_a_feed_without_any_word_exports_nothing(output):
     assert totals.read_latest_export(output).isEmpty()
 
 
+def test_top_words_put_a_word_into_the_state_store_once_and_not_for_each_window(output):
+    query = Inbox(output, LINES, counts.start_top_words).deliver((0, "a b"), (1, "a"), (60, None))
+    stores = [store for progress in query.recentProgress for store in progress.stateOperators]
+    assert sum(store.numRowsUpdated for store in stores) == 2
+    assert output.read(counts.TOP_WORDS).count() == 8
+
+
+def test_top_words_close_uneven_windows_in_silence_and_count_odd_lines(output):
+    def ranking():
+        return rows_of(output.read(counts.TOP_WORDS))
+
+    lines = as_lines([(1, "b a"), (7, "c  c "), (7, ""), (8, "  "), (10.001, None)])
+    inbox = Inbox(output, LINES, counts.start_top_words, window_seconds=25, slide_seconds=10, top=2)
+    inbox.deliver_rows([*lines, lines[0]])
+    assert ranking() == [(at(5), 1, "a", 2, 0.5), (at(5), 2, "b", 2, 0.5)]
+    inbox.deliver((9, "late late late"), (25, None))
+    assert ranking()[2:] == [(at(15), 1, "", 2, 0.25), (at(15), 2, "a", 2, 0.25)]
+    inbox.drain()
+    assert ranking()[4:] == [(at(25), 1, "", 2, 0.25), (at(25), 2, "a", 2, 0.25)]
+    assert rows_of(output.read(LINES, LATE), "line") == [("late late late",)]
+    assert output.state("word string").latest().rows.isEmpty()
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_top_words_neither_lose_nor_recount_panes_in_a_crash(output, monkeypatch, committed):
+    commit = SnapshotTable.commit
+
+    def crash(*arguments, **notes):
+        if committed:
+            commit(*arguments, **notes)
+        raise OSError("made-up crash")
+
+    inbox = Inbox(output, LINES, counts.start_top_words, window_seconds=10)
+    inbox.deliver((0, "a"), (6, "a a"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(SnapshotTable, "commit", crash)
+        inbox.deliver((11, None))
+    inbox.run()
+    inbox.drain()
+    assert rows_of(output.read(counts.TOP_WORDS), "window_end", "n") == [
+        (at(5), 1), (at(10), 3), (at(15), 2),
+    ]
+
+
 def test_incremental_windows_equal_the_backfill_for_uneven_durations(spark, output):
     deliveries = [
         [(1, event("sale", "a")), (7, event("page_view", "a")), (12, event("wish", "b"))],
