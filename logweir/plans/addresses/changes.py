ip_state_changes_stream: make fewer passes over a trigger's hits

Symptom: Logging 1.5 million lines took 1,200 CPU seconds a GB, with 38 cache scans in its plans.
Evidence: Each trigger scanned and shuffled its hits once for counts and again for first clicks, joined the two, cached the result only to split it into open and closed ticks, and kept rereading an address list with one row per hit.
Fix: Counts and clicks come from one shuffle, open ticks ride through the session pass unmerged, and each address is listed once. A trigger that would give a task over twice the mean load, as a flood does, is still cut down before the shuffle, and a large one still does not broadcast its addresses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1061 -> 786 s, shuffle 1.65 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 15.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4023 -> 2594 s, shuffle 9.73 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 93.02 -> 71.80 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1112 -> 756 s, shuffle 1.65 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 15.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,6 +5,8 @@ live session as of the last logged tick, and the pieces of the ticks that are st
 works only on the addresses that have new hits, an open tick or an expiry.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +35,18 @@ ADDRESS_CHANGES = (
 # A tick before the year 1, for a log that has none yet.
 _NEVER = -(10**11)
 
+# If a task would get more than this many times the mean, hits are cut down before the shuffle.
+_MAX_TASK_LOAD = 2
+
+# The most that an address takes as a key: fifteen characters and the overhead of a row.
+_ADDRESS_BYTES = 47
+
+
+def _task_loads(rows: DataFrame, rules: SessionRules, tasks: int) -> DataFrame:
+    """The number ``n`` and latest ``ts`` of each task's rows, if dealt out by tick and address."""
+    task = F.pmod(F.hash(rules.tick(), "ip"), F.lit(tasks))
+    return rows.groupBy("heartbeat", task).agg(F.max("ts").alias("ts"), F.count("*").alias("n"))
+
 
 def _changes(states: DataFrame, after: int, up_to: int) -> DataFrame:
     """The updates and expiries among ``running_sessions`` whose ticks lie in ``(after, up_to]``."""
@@ -61,7 +75,10 @@ def start_address_changes(
     def merge(rows: DataFrame, previous: Snapshot, trigger_id: int) -> None:
         logged = previous.notes.get("logged_tick", _NEVER)
         rows = rows.withColumn("ts", F.greatest("ts", from_seconds(F.lit(logged))))
-        arrived, clock = rows.agg(*ticks).first()
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_even = F.max("n") <= _MAX_TASK_LOAD * F.sum("n") / tasks
+        loads = _task_loads(rows, rules, tasks)
+        arrived, clock, row_count, one_pass = loads.agg(*ticks, F.sum("n"), is_even).first()
         newest = max(arrived, previous.notes.get("newest_tick", _NEVER))
         closed = max(logged, newest if source.until is Until.DRAINED else clock)
         if arrived == _NEVER and closed == logged:
@@ -69,17 +86,16 @@ def start_address_changes(
 
         hits, last_tick = rows.where(~F.col("heartbeat")), rules.tick("last_ts")
         is_due = (last_tick > logged) | (last_tick + rules.expiry_seconds <= closed)
-        is_open = last_tick > closed
-        with cached(hits.select("ip").union(previous.rows.where(is_due).select("ip"))) as addresses:
+        with_repeats = hits.select("ip").union(previous.rows.where(is_due).select("ip"))
+        new = tick_pieces(hits, rules, one_pass=one_pass)
+        with cached(with_repeats.distinct()) as addresses:
             touched = Keys.of(addresses, "ip")
-            known_and_new = tick_pieces(hits, rules).unionByName(touched.select(previous.rows))
-            with (
-                cached(known_and_new) as pieces,
-                cached(running_sessions(pieces.where(~is_open), rules)) as states,
-            ):
+            # Sized by its hits, a large trigger shuffles its addresses and does not broadcast them.
+            touched = replace(touched, size=touched.size + row_count * _ADDRESS_BYTES)
+            pieces = new.unionByName(touched.select(previous.rows))
+            with cached(running_sessions(pieces, rules, up_to=closed)) as states:
                 output.append(_changes(states, logged, closed), trigger_id)
-                live = states.where(F.col("expiry") > closed).select(pieces.columns)
-                kept = live.unionByName(pieces.where(is_open))
+                kept = states.where(F.col("expiry") > closed).select(pieces.columns)
                 notes = {"logged_tick": closed, "newest_tick": newest}
                 state.update(previous, touched, kept, trigger_id, rules.expired_at(closed), **notes)
 

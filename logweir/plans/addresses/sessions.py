@@ -73,19 +73,32 @@ def clickstream() -> Column:
     return F.array_join("clicks.url", " ").alias("clickstream")
 
 
-def _pieces(hits: DataFrame, within: Sequence[Column], length: int) -> DataFrame:
-    """One piece per address and value of ``within``. ``hits`` is read twice.
+def _pieces(
+    hits: DataFrame, within: Sequence[Column], length: int, *, one_pass: bool = False
+) -> DataFrame:
+    """One piece per address and value of ``within``.
 
-    Counts and first clicks are both cut down inside each task, so a busy address is never shuffled.
+    Counts and first clicks are both cut down inside each task, so a busy address is never shuffled,
+    but ``hits`` is read twice. With ``one_pass``, all hits of a piece meet in one task instead.
     """
+    totals = {"first_ts": F.min("ts"), "last_ts": F.max("ts"), "visits": F.count("*")}
+    clicks = F.collect_list(F.struct(*LINE_ORDER, "url"))
+    if one_pass:
+        keyed = hits.select(*within, "ip", *LINE_ORDER, "url")
+        key = keyed.columns[: len(within) + 1]
+        in_order = Window.partitionBy(*key).orderBy(*LINE_ORDER)
+        piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        counted = keyed.withColumns({name: total.over(piece) for name, total in totals.items()})
+        first = top_per_group(counted, key, LINE_ORDER, length)
+        pieces = first.withColumn("clicks", clicks.over(piece)).where(F.col("rank") == 1)
+        return pieces.select("ip", *totals, "clicks")
+
     keyed = hits.withColumn("key", F.struct("ip", *within))
-    counts = keyed.groupBy("key").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("visits")
-    )
+    counts = keyed.groupBy("key").agg(*named(totals))
     first_clicks = (
         top_per_group(keyed, ["key"], LINE_ORDER, length)
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "url"))).alias("clicks"))
+        .agg(F.sort_array(clicks).alias("clicks"))
     )
     pieces = counts.join(first_clicks, "key")
     return pieces.select("key.ip", "first_ts", "last_ts", "visits", "clicks")
@@ -97,16 +110,16 @@ def session_pieces(hits: DataFrame, rules: SessionRules) -> DataFrame:
     return _pieces(hits, [period], rules.clickstream_length)
 
 
-def tick_pieces(hits: DataFrame, rules: SessionRules) -> DataFrame:
-    """Cut hits into one piece per address and tick."""
-    return _pieces(hits, [rules.tick().alias("tick")], rules.clickstream_length)
+def tick_pieces(hits: DataFrame, rules: SessionRules, *, one_pass: bool = False) -> DataFrame:
+    """Cut hits into one piece per address and tick. Use ``one_pass`` if each tick fits a task."""
+    return _pieces(hits, [rules.tick().alias("tick")], rules.clickstream_length, one_pass=one_pass)
 
 
 def _in_session() -> WindowSpec:
     return Window.partitionBy("ip", "session").orderBy("first_ts", "last_ts")
 
 
-def _numbered(pieces: DataFrame, rules: SessionRules) -> DataFrame:
+def _numbered(pieces: DataFrame, rules: SessionRules, up_to: int | None = None) -> DataFrame:
     """Number each address's sessions, and drop the clicks that come after a full clickstream.
 
     Only a handful of pieces per session keep their clicks, however long the session lasts.
@@ -114,8 +127,10 @@ def _numbered(pieces: DataFrame, rules: SessionRules) -> DataFrame:
     in_order = Window.partitionBy("ip").orderBy("first_ts", "last_ts")
     earlier = (Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("reached", F.max("last_ts").over(in_order.rowsBetween(*earlier)))
-    pause = rules.tick("first_ts") - rules.tick("reached")
-    numbered = pieces.withColumn("session", F.count_if(pause > rules.idle_seconds).over(in_order))
+    starts_anew = rules.tick("first_ts") - rules.tick("reached") > rules.idle_seconds
+    if up_to is not None:
+        starts_anew |= rules.tick("last_ts") > up_to
+    numbered = pieces.withColumn("session", F.count_if(starts_anew).over(in_order))
 
     hits_before = F.sum("visits").over(_in_session().rowsBetween(*earlier))
     is_full = (hits_before >= rules.clickstream_length) & (F.col("reached") < F.col("first_ts"))
@@ -141,15 +156,16 @@ def merge_pieces(pieces: DataFrame, rules: SessionRules) -> DataFrame:
     return sessions.withColumn("clicks", _first_clicks(rules)).drop("session")
 
 
-def running_sessions(pieces: DataFrame, rules: SessionRules) -> DataFrame:
+def running_sessions(pieces: DataFrame, rules: SessionRules, up_to: int | None = None) -> DataFrame:
     """Each session as it stood after each ``tick`` that ends one of its pieces.
 
-    A session's last row has the tick of its ``expiry``, should no more hits come.
+    A session's last row has the tick of its ``expiry``, should no more hits come. Pieces after the
+    tick ``up_to`` join no earlier piece, and come back as sessions of their own.
     """
     so_far = _in_session().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: merged.over(so_far) for name, merged in _merging().items()}
     states = (
-        _numbered(pieces, rules)
+        _numbered(pieces, rules, up_to)
         .withColumn("tick", rules.tick("last_ts"))
         .withColumns({"next_tick": F.lead("tick").over(_in_session()), **running})
         .where(~F.col("next_tick").eqNullSafe(F.col("tick")))

@@ -6,12 +6,12 @@ import pytest
 
 from logweir import catalog
 from logweir.operators.timeline import hourly_loads
-from logweir.plans.addresses.sessions import address_sessions
+from logweir.plans.addresses.sessions import SessionRules, address_sessions, tick_pieces
 from logweir.plans.audience.visitors import visitor_totals
 from logweir.plans.shop.products import funnels
 from logweir.sources import access_log
 from logweir.sources.tables import ACCESS_LINES
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, rows_of
 
 REPORTS = catalog.reports()
 
@@ -59,6 +59,15 @@ def test_a_busy_address_is_cut_down_before_the_shuffle(plan_of):
     assert "partial_count" in plan
 
 
+def test_one_pass_over_the_hits_gives_the_same_pieces_as_two(spark, awkward_dir, plan_of):
+    hits = access_log.hits(ACCESS_LINES.read(spark, awkward_dir))
+    rules = SessionRules(clickstream_length=3)
+    plan = plan_of(tick_pieces(hits, rules, one_pass=True))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    twice = hits.union(hits)
+    assert rows_of(tick_pieces(twice, rules, one_pass=True)) == rows_of(tick_pieces(twice, rules))
+
+
 def test_the_offset_audit_reads_no_message_values(plan_of):
     schemas = re.findall("ReadSchema: (.*)", plan_of("topic_offset_audit"))
     assert schemas == ["struct<partition_no:bigint,msg_offset:bigint>"] * 2

@@ -1,5 +1,6 @@
 """What the streaming jobs do over time: closing windows, restarts, crashes, expiry and printing."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from logweir.plans.urls import heavy_hitters, logged_minutes, rankings
 from logweir.plans.words import counts, resumable, totals
 from logweir.sources import activity
 from logweir.sources.tables import ACCESS_LINES, LINES, MESSAGES
+from logweir.storage.keyed import KeyedTable
 from logweir.storage.tables import SnapshotTable
 from logweir.streaming.console import Preview
 from logweir.streaming.feeds import Until
@@ -234,6 +236,39 @@ def test_the_change_log_counts_a_late_line_at_the_next_open_tick(output):
     assert logged == [(at(5), "/a"), (at(25), "/a /late /b")]
 
 
+def test_the_change_log_keeps_odd_and_repeated_lines_of_an_open_tick_apart(output):
+    first, second = as_lines([(7, log_line("", "/b")), (6, log_line("", "/c"))], 10)
+    inbox = Inbox(output, LINES, changes.start_address_changes)
+    inbox.deliver_rows([*as_lines([(0, log_line("", "/a")), (6, None), (6, "")]), first])
+    assert rows_of(output.read(changes.ADDRESS_CHANGES)) == [(at(5), None, False, 1, "/a")]
+    inbox.deliver_rows([first])
+    inbox.deliver_rows([second], Until.DRAINED)
+    assert rows_of(output.read(changes.ADDRESS_CHANGES))[1:] == [
+        (at(10), None, False, 4, "/a /c /b /b"),
+        (at(10), "InvalidLogFound", False, 2, "InvalidLogFound InvalidLogFound"),
+    ]
+
+
+@pytest.mark.parametrize("is_flood", [False, True])
+def test_the_change_log_shuffles_hits_once_but_cuts_a_flood_down_first(
+    output, monkeypatch, capsys, is_flood
+):
+    update, addresses = KeyedTable.update, []
+
+    def explain_and_update(table, previous, touched, new_rows, *arguments, **notes):
+        new_rows.explain()
+        addresses.extend(rows_of(touched.rows))
+        return update(table, previous, touched, new_rows, *arguments, **notes)
+
+    monkeypatch.setattr(KeyedTable, "update", explain_and_update)
+    hits = [(0 if is_flood else 5 * n, log_line()) for n in range(400)]
+    Inbox(output, LINES, changes.start_address_changes).deliver(*hits)
+    plan = capsys.readouterr().out
+    assert bool(re.search("Join .* Inner", plan)) == is_flood
+    assert bool(re.search("WindowGroupLimit .* Partial", plan)) == is_flood
+    assert addresses == [("10.0.0.1",)]
+
+
 def test_a_device_is_new_in_its_first_window_however_long_that_stays_open(output):
     inbox = Inbox(output, MESSAGES, loyalty.start_new_and_returning)
     inbox.deliver((0, view("a", "/")), (61, view("b", "/")))
